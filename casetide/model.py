@@ -1,0 +1,41 @@
+"""The vocabulary of the feed and the defaults that all jobs share."""
+
+from datetime import date
+
+# Each measure, in published order, with the label that the feed's Type column gives it.
+MEASURE_LABELS = {
+    "hospital_admissions": "Ziekenhuisopname",
+    "cases": "Totaal",
+    "deaths": "Overleden",
+}
+MEASURES = tuple(MEASURE_LABELS)
+
+# Each report column with its header in the feed CSV.
+FEED_HEADERS = {
+    "report_date": "Datum",
+    "municipality": "Gemeentenaam",
+    "province": "Provincienaam",
+    "report_type": "Type",
+    "number": "Aantal",
+    "number_cumulative": "AantalCumulatief",
+}
+
+REPORT_SCHEMA = (
+    "report_date date, municipality string, municipality_code bigint, province string, "
+    "report_type string, number int, number_cumulative int, received_at timestamp_ntz"
+)
+DELIVERY_SCHEMA = "file_id bigint, file_name string, received_at timestamp_ntz, csv_text string"
+
+# For each measure: the latest day's count, and the window's mean and standard deviation.
+STATISTICS = tuple(f"{measure}{part}" for measure in MEASURES for part in ("", "_avg", "_stddev"))
+
+WINDOW_DAYS = 7
+
+# A report date starts at midnight in this fixed zone, in summer and winter alike.
+UTC_OFFSET_HOURS = 2
+
+# Cases in seven days per 100,000 inhabitants from which a municipality counts as a hotspot.
+ALERT_LEVEL = 250
+
+SECOND_WAVE_START = date(2020, 7, 1)
+CHART_MUNICIPALITIES = ("Amsterdam", "Rotterdam", "Utrecht")
