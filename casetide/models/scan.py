@@ -15,6 +15,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,8 +120,9 @@ def _best_runs(zone_days: DataFrame, max_days: int, min_score: float) -> DataFra
         first, last = first[fits], last[fits]
 
         def totals(column: str) -> np.ndarray:
-            running = np.append(0, np.cumsum(zone[column].to_numpy()))
-            return running[last + 1] - running[first]
+            # Differences of one running sum would lose the small days after a huge one.
+            ahead = sliding_window_view(np.pad(zone[column].to_numpy(), (0, max_days - 1)), max_days)
+            return ahead.cumsum(axis=1).ravel()[fits]
 
         cases, expected = totals("cases"), totals("expected")
         excess = (cases > expected) & (expected > 0)

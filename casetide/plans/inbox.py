@@ -25,7 +25,8 @@ FROM checked QUALIFY count(reason) OVER (PARTITION BY file_id) = 0
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every unreadable delivery and bad line, with position and reason."""
-    return inbox.quarantine(feed_files(spark, tables_dir), new_folder(spark, "quarantine"))
+    written = inbox.quarantine(feed_files(spark, tables_dir), new_folder(spark, "quarantine"))
+    return written.drop("file_name")
 
 
 FEED_QUARANTINE_SQL = f"""

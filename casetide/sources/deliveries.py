@@ -4,7 +4,7 @@ A delivery is a row with ``file_id``, ``file_name``, ``received_at`` and the who
 Its header is read once and travels with its lines, so decoding needs no shuffle and no join.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.cells import first_fault, split_cells, typed_cells, unquote
@@ -12,33 +12,14 @@ from casetide.functions.measures import measure_name
 from casetide.model import FEED_HEADERS
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-LEDGER_SCHEMA = "file_id bigint, verdict string, n_lines bigint, n_invalid bigint"
-QUARANTINE_SCHEMA = "file_id bigint, line_no bigint, reason string, line string"
+FILE = ["file_id", "file_name"]
+LEDGER_SCHEMA = "file_id bigint, file_name string, verdict string, n_lines bigint, n_invalid bigint"
 TYPED_REPORT_SCHEMA = (
     "file_id bigint, report_date date, municipality string, province string, measure string, "
     "number int, number_cumulative int"
 )
 
 
-def read_inbox(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The files in a folder and its subfolders as deliveries.
-
-    ``file_id`` is a hash of a file's path and ``received_at`` its modification time in UTC. A file
-    is resent by putting it in another subfolder under the same name.
-    """
-    reader = spark.readStream if streaming else spark.read
-    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    since_epoch = F.unix_micros("_metadata.file_modification_time") * F.expr(
-        "interval 1 microsecond"
-    )
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        (F.expr("timestamp_ntz '1970-01-01 00:00:00'") + since_epoch).alias("received_at"),
-        F.col("value").alias("csv_text"),
-    )
-
-
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per file name the delivery received last; the greatest ``file_id`` settles a tie."""
     newest = deliveries.groupBy("file_name").agg(
@@ -71,7 +52,7 @@ def checked_lines(deliveries: DataFrame) -> DataFrame:
 def bad_lines(deliveries: DataFrame) -> DataFrame:
     """Every unreadable file and invalid line, with its position and the reason."""
     bad = checked_lines(deliveries).where(F.col("reason").isNotNull())
-    return bad.select("file_id", "line_no", "reason", "line")
+    return bad.select(*FILE, "line_no", "reason", "line")
 
 
 def valid_reports(deliveries: DataFrame) -> DataFrame:
@@ -80,9 +61,17 @@ def valid_reports(deliveries: DataFrame) -> DataFrame:
     return valid.select("file_id", *typed_cells())
 
 
+def strict_reports(deliveries: DataFrame) -> DataFrame:
+    """The lines of all files as reports. An unreadable file or an invalid line fails the job."""
+    reason = F.col("reason")
+    message = F.format_string("bad %s in line %d of a feed file: %s", reason, "line_no", "line")
+    is_data = F.when(reason.isNull(), F.col("line_no") > 1).otherwise(F.raise_error(message))
+    return checked_lines(deliveries).where(is_data).select(typed_cells())
+
+
 def file_verdicts(deliveries: DataFrame) -> DataFrame:
     """Per file ``accepted``, ``refused`` or ``unreadable``, with its data lines and invalid lines."""
-    counted = checked_lines(deliveries).groupBy("file_id").agg(
+    counted = checked_lines(deliveries).groupBy(*FILE).agg(
         (F.count("line") - 1).alias("n_lines"), F.count("reason").alias("n_invalid")
     )
     readable = F.col("n_lines") >= 0
@@ -92,7 +81,7 @@ def file_verdicts(deliveries: DataFrame) -> DataFrame:
         .otherwise("accepted")
     )
     return counted.select(
-        "file_id",
+        *FILE,
         verdict.alias("verdict"),
         *[F.when(readable, F.col(count)).alias(count) for count in ("n_lines", "n_invalid")],
     )
@@ -117,20 +106,20 @@ def _lines(deliveries: DataFrame) -> DataFrame:
         for name, header in FEED_HEADERS.items()
     }
     files = (
-        deliveries.select("file_id", F.split("csv_text", r"\r?\n").alias("lines"))
+        deliveries.select(*FILE, F.split("csv_text", r"\r?\n").alias("lines"))
         .withColumn("header", F.transform(split_cells(first_line), unquote))
         .withColumns({"width": F.size("header"), **positions})
     )
     readable_lines = F.when(F.least(*positions) >= 0, F.col("lines"))
     lines = (
         files.select(
-            "file_id", "width", *positions, F.posexplode_outer(readable_lines).alias("at", "line")
+            *FILE, "width", *positions, F.posexplode_outer(readable_lines).alias("at", "line")
         )
         .where(~F.col("line").eqNullSafe(""))
         .withColumn("cells", split_cells(F.col("line")))
     )
     picked = lines.select(
-        "file_id",
+        *FILE,
         (F.coalesce("at", F.lit(0)) + 1).cast("bigint").alias("line_no"),
         "line",
         (F.size("cells") == F.col("width")).alias("complete"),

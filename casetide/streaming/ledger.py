@@ -1,5 +1,7 @@
 """Watching the inbox: each arriving file is checked, loaded if it is good, and put in a ledger."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,6 +11,7 @@ from casetide.sources.deliveries import (
     accepted_reports,
     file_verdicts,
 )
+from casetide.sources.inbox import empty_files, read_inbox_stream
 from casetide.sources.stored import StoredTable
 from casetide.sources.tables import spread
 from casetide.streaming.runner import start_batches
@@ -22,15 +25,19 @@ def start_feed_ledger(
     The rows are loaded by the verdicts as stored. If the job stops between the two tables, it
     replays that batch first and loads what is missing, so they agree again.
     """
-    ledger = _ledger(deliveries.sparkSession, output)
-    reports = _reports(deliveries.sparkSession, output)
+    return start_batches(deliveries, partial(_load, output), progress, available_now)
+
+
+def start_inbox_ledger(
+    spark: SparkSession, inbox: str, output: str, progress: str, available_now: bool = False
+) -> StreamingQuery:
+    """``start_feed_ledger`` for the files that arrive in a folder, those of zero bytes included."""
 
     def load(change: str, batch: DataFrame) -> None:
-        files = spread(batch)
-        ledger.commit(change, file_verdicts(files))
-        reports.commit(change, accepted_reports(files, ledger.read_change(change)))
+        failed = empty_files(spark, inbox).join(read_ledger(spark, output), "file_id", "left_anti")
+        _load(output, change, batch.unionByName(failed))
 
-    return start_batches(deliveries, load, progress, available_now)
+    return start_batches(read_inbox_stream(spark, inbox), load, progress, available_now)
 
 
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
@@ -43,6 +50,13 @@ def read_loaded_reports(spark: SparkSession, output: str) -> DataFrame:
     return _reports(spark, output).read()
 
 
+def _load(output: str, change: str, batch: DataFrame) -> None:
+    ledger, reports = _ledger(batch.sparkSession, output), _reports(batch.sparkSession, output)
+    files = spread(batch)
+    ledger.commit(change, file_verdicts(files))
+    reports.commit(change, accepted_reports(files, ledger.read_change(change)))
+
+
 def _ledger(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/ledger", LEDGER_SCHEMA)
 
