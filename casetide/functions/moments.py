@@ -11,65 +11,55 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 LARGE = 2**20
 WIDE = "decimal(38, 0)"
 
-# The sums behind both figures: the term that a value x adds to each, and the sum's type.
-TERMS = {
-    "n": ("if({x} is null, null, 1L)", "bigint"),
-    "total": ("{x}", "bigint"),
-    "small": (f"if(abs({{x}}) < {LARGE}, {{x}} * {{x}}, 0L)", "bigint"),
-    "large": (f"if(abs({{x}}) >= {LARGE}, cast({{x}} as {WIDE}) * {{x}}, null)", WIDE),
-}
 
+def moment_terms(values: Mapping[str, str]) -> dict[str, str]:
+    """For named bigint expressions, the SQL terms whose sums ``with_moments`` needs, by column."""
+    terms = {}
+    for name, x in values.items():
+        terms[f"_{name}_total"] = x
+        terms[f"_{name}_small"] = f"if(abs({x}) < {LARGE}, {x} * {x}, 0L)"
+        terms[f"_{name}_large"] = f"if(abs({x}) >= {LARGE}, cast({x} as {WIDE}) * {x}, null)"
+    return terms
 
-def with_frame_moments(rows: DataFrame, values: Mapping[str, str], frame: WindowSpec) -> DataFrame:
-    """Add ``<name>_avg`` and ``<name>_stddev`` of each named bigint expression over a frame.
-
-    Nulls are skipped, and a frame without values gives nulls.
-    """
-    sums = {
-        f"_{name}_{part}": F.expr(f"sum({term.format(x=value)})").over(frame)
-        for name, value in values.items()
-        for part, (term, _) in TERMS.items()
-    }
-    return _with_moments(rows.withColumns(sums), values).drop(*sums)
 
+def with_moments(summed: DataFrame, counts: Mapping[str, str]) -> DataFrame:
+    """Replace the sums of ``moment_terms`` by ``<name>_avg`` and ``<name>_stddev``.
 
-def with_array_moments(rows: DataFrame, arrays: Mapping[str, str]) -> DataFrame:
-    """Add ``<name>_avg`` and ``<name>_stddev`` of each named bigint array, skipping nulls."""
-    sums = {
-        f"_{name}_{part}": F.expr(
-            f"aggregate({array}, cast(null as {kind}), "
-            f"(so_far, x) -> coalesce(coalesce(so_far, 0) + {term.format(x='x')}, so_far))"
-        )
-        for name, array in arrays.items()
-        for part, (term, kind) in TERMS.items()
-    }
-    return _with_moments(rows.withColumns(sums), arrays).drop(*sums)
+    ``counts`` gives for each name the column that counts its values, which is null if there are none.
+    """
+    spreads, roots, figures = {}, {}, {}
+    for name, n in counts.items():
+        total, small, large = moment_terms({name: name})
+        spread, root = f"_{name}_spread", f"_{name}_root"
+        # The spread is n^2 times the variance. Its rounded root is the answer, or one too many.
+        spreads[spread] = f"{n} * ({large} + {small}) - cast({total} as {WIDE}) * {total}"
+        roots[root] = f"bigint(sqrt({spread}) / {n} + 0.5D)"
+        wide = f"{root} - int(cast({n} * {root} as {WIDE}) * ({n} * {root}) > {spread})"
+        narrow = f"floor(sqrt(({n} * {small} - {total} * {total}) div ({n} * {n})))"
+        figures[f"{name}_avg"] = f"{total} div {n}"
+        figures[f"{name}_stddev"] = f"coalesce({wide}, {narrow})"
+    # Written as one expression, the generated code would be too long for the JVM to compile.
+    for step in (spreads, roots, figures):
+        summed = summed.selectExpr("*", *[f"{sql} as {name}" for name, sql in step.items()])
+    return summed.drop(*moment_terms(counts), *spreads, *roots)
+
+
+def with_array_moments(rows: DataFrame, arrays: Mapping[str, str], count: str) -> DataFrame:
+    """``with_moments`` of named bigint arrays, which each hold ``count`` values beside any nulls."""
+    sums = {}
+    for name, array in arrays.items():
+        terms = moment_terms({name: "x"})
+        for (column, term), kind in zip(terms.items(), ("bigint", "bigint", WIDE)):
+            step = f"coalesce(coalesce(so_far, 0) + {term}, so_far)"
+            sums[column] = F.expr(f"aggregate({array}, cast(null as {kind}), (so_far, x) -> {step})")
+    return with_moments(rows.withColumns(sums), dict.fromkeys(arrays, count))
 
 
 def middle(ordered: str) -> Column:
     """The median of a sorted array column: its middle value, or the mean of the middle two."""
     lower, upper = f"(size({ordered}) - 1) div 2", f"size({ordered}) div 2"
     return F.expr(f"({ordered}[{lower}] + {ordered}[{upper}]) / 2")
-
-
-def _with_moments(summed: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    figures = {}
-    for name in names:
-        n, total, small, large = (f"_{name}_{part}" for part in TERMS)
-        figures[f"{name}_avg"] = F.expr(f"{total} div {n}")
-        figures[f"{name}_stddev"] = F.expr(_stddev(n, total, small, large))
-    return summed.withColumns(figures)
-
-
-def _stddev(n: str, total: str, small: str, large: str) -> str:
-    narrow = f"floor(sqrt(({n} * {small} - {total} * {total}) div ({n} * {n})))"
-    # The spread is n^2 times the variance. A floating-point root of it can be one off either way.
-    spread = f"({n} * ({large} + {small}) - cast({total} as {WIDE}) * {total})"
-    nearest = f"bigint(sqrt({spread}) / {n} + 0.5D)"
-    wide = f"{nearest} - int(cast({n} * {nearest} as {WIDE}) * ({n} * {nearest}) > {spread})"
-    return f"if({large} is null, {narrow}, {wide})"

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.measures import is_measure, number
-from casetide.functions.moments import with_frame_moments
+from casetide.functions.moments import moment_terms, with_moments
 from casetide.model import MEASURES, WINDOW_DAYS
-from casetide.operators.windows import dates_between, once, window_frame, window_rows
+from casetide.operators.windows import by_date, dates_between, with_window_sums
 
 DAY = ["municipality", "report_date"]
 VERSION_TYPE = "struct<issued_at: timestamp_ntz, correction_id: bigint>"
@@ -68,7 +68,7 @@ def daily_counts_of(cells: DataFrame) -> DataFrame:
 def restated_windows(reports: DataFrame, corrections: DataFrame) -> DataFrame:
     """The windows whose case statistics the corrections add, change or remove, old beside new.
 
-    Both states slide through the same frame, and only over the days within a window's reach of a
+    Both states are computed in the same pass, and only over the days within a window's reach of a
     day that differs.
     """
     keys = ["municipality"]
@@ -83,12 +83,16 @@ def restated_windows(reports: DataFrame, corrections: DataFrame) -> DataFrame:
         .withColumn("needed", F.max("differs").over(within_reach))
         .where("needed")
     )
-    frame = window_frame(keys)
-    sides = {side: once(side) for side in ("old", "new")}
-    latest = {
-        f"{side}_cases": F.last(F.expr(value), ignorenulls=True).over(frame)
-        for side, value in sides.items()
-    }
+    sides = {"old": "old", "new": "new"}
+    counts = {side: f"{side}_days" for side in sides}
+    latest = {f"{side}_cases": F.last(side, True).over(by_date(*keys)) for side in sides}
+    terms = moment_terms(sides) | {counts[side]: f"int({side} is not null)" for side in sides}
+    windows = with_window_sums(days.withColumns(latest), keys, terms)
+    for side, count in counts.items():
+        exists = F.col(count) > 0
+        windows = windows.withColumns(
+            {name: F.when(exists, F.col(name)) for name in (count, f"{side}_cases")}
+        )
     old, new = ([f"{side}_{part}" for part in ("cases", "avg", "stddev")] for side in sides)
     outcome = (
         F.when(F.col("old_cases").isNull(), "added")
@@ -96,7 +100,7 @@ def restated_windows(reports: DataFrame, corrections: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        with_frame_moments(window_rows(days, keys).withColumns(latest), sides, frame)
+        with_moments(windows, counts)
         .where(F.array(*old) != F.array(*new))
         .select(*keys, "window_date", outcome.alias("outcome"), *old, *new)
     )

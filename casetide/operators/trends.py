@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.measures import ratio, sums
-from casetide.functions.moments import with_frame_moments
+from casetide.functions.moments import moment_terms, with_moments
 from casetide.model import MEASURES, SECOND_WAVE_START, WINDOW_DAYS
 from casetide.operators.daily import daily_cases, daily_counts, weekly_cases
 from casetide.operators.windows import by_date, dates_between, trailing_days
@@ -79,9 +79,10 @@ def band_breaches(reports: DataFrame, deviations: int = 3, min_days: int = 4) ->
     """
     preceding = dates_between(-WINDOW_DAYS, -1, "municipality")
     threshold = F.col("baseline_avg") + deviations * F.greatest("baseline_stddev", F.lit(1))
-    daily = daily_cases(reports).withColumn("baseline_days", F.count("cases").over(preceding))
+    terms = {"baseline_days": "1", **moment_terms({"baseline": "cases"})}
+    baseline = {name: F.sum(F.expr(term)).over(preceding) for name, term in terms.items()}
     return (
-        with_frame_moments(daily, {"baseline": "cases"}, preceding)
+        with_moments(daily_cases(reports).withColumns(baseline), {"baseline": "baseline_days"})
         .withColumn("threshold", threshold)
         .where((F.col("baseline_days") >= min_days) & (F.col("cases") > F.col("threshold")))
     )

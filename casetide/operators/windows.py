@@ -4,18 +4,18 @@ A window is named by ``window_date``, the last date that it covers, and exists i
 reported day. So N consecutive days give N + 6 seven-day windows, and an absent day is not a zero.
 
 Days are not copied into every window that holds them. A day only gets an extra row for each
-following silent date on which a window ends, and a frame then slides over the rows: one shuffle by
-series, and no more rows than the result has.
+following silent date on which a window ends. A window's days are then among its last seven rows:
+one shuffle by series, and no more rows than the result has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from casetide.functions.dates import DAY_SECONDS, event_seconds, event_time, utc_midnight_seconds
-from casetide.functions.moments import middle, with_frame_moments
+from casetide.functions.moments import middle, moment_terms, with_moments
 from casetide.model import MEASURES, WINDOW_DAYS
 from casetide.operators.daily import daily_cases, daily_counts_with_province
 
@@ -58,13 +58,28 @@ def once(column: str) -> str:
     return f"if(window_date = report_date, {column}, null)"
 
 
+def with_window_sums(
+    daily: DataFrame, keys: Sequence[str], terms: Mapping[str, str], days: int = WINDOW_DAYS
+) -> DataFrame:
+    """``window_rows`` with the sum of each named SQL term over the window's days.
+
+    It is the running sum less that of ``days`` rows before, so longer windows cost no more.
+    """
+    series = f"partition by {', '.join(keys)}"
+    running = f"over ({series} order by report_date rows unbounded preceding)"
+    before = f"over ({series} order by window_date)"
+    summed = daily.withColumns({name: F.expr(f"sum({term}) {running}") for name, term in terms.items()})
+    return window_rows(summed, keys, days).withColumns(
+        {name: F.expr(f"{name} - coalesce(lag({name}, {days}) {before}, 0)") for name in terms}
+    )
+
+
 def window_sums(
     daily: DataFrame, keys: Sequence[str], measures: Sequence[str], days: int = WINDOW_DAYS
 ) -> DataFrame:
     """The total of each measure per series and window."""
-    frame = window_frame(keys, days)
-    totals = [F.sum(F.expr(once(measure))).over(frame).alias(measure) for measure in measures]
-    return window_rows(daily, keys, days).select(*keys, "window_date", *totals)
+    totals = with_window_sums(daily, keys, {name: name for name in measures}, days)
+    return totals.select(*keys, "window_date", *measures)
 
 
 def window_statistics(
@@ -78,13 +93,13 @@ def window_statistics(
     ``n_days`` counts the window's reported days. ``date``, the plain measures and any further
     columns of ``daily`` are those of the latest one.
     """
-    frame = window_frame(keys, days)
     carried = [name for name in daily.columns if name not in (*keys, "report_date", *measures)]
-    rows = window_rows(daily, keys, days)
-    return with_frame_moments(rows, {name: once(name) for name in measures}, frame).select(
+    terms = {"n_days": "1", **moment_terms({name: name for name in measures})}
+    summed = with_window_sums(daily, keys, terms, days)
+    return with_moments(summed, dict.fromkeys(measures, "n_days")).select(
         *keys,
         "window_date",
-        F.count(F.expr(once("report_date"))).over(frame).alias("n_days"),
+        "n_days",
         F.col("report_date").alias("date"),
         *carried,
         *[f"{measure}{part}" for measure in measures for part in ("", "_avg", "_stddev")],

@@ -61,15 +61,16 @@ def closed_windows(
         .withColumn("age", F.datediff(window_date, "report_date"))
         .groupBy("window", "municipality")
         .agg(latest.alias("latest"), *daily_sums)
+        .withColumn("n_days", F.size(F.array_compact("cases_by_age")).cast("bigint"))
     )
     by_age = {measure: f"{measure}_by_age" for measure in MEASURES}
     return (
-        with_array_moments(windows, by_age)
+        with_array_moments(windows, by_age, "n_days")
         .withColumns({name: F.get(array, F.col("latest.age")) for name, array in by_age.items()})
         .select(
             "municipality",
             window_date.alias("window_date"),
-            F.size(F.array_compact("cases_by_age")).cast("bigint").alias("n_days"),
+            "n_days",
             F.date_sub(window_date, F.col("latest.age")).alias("date"),
             "latest.province",
             *STATISTICS,

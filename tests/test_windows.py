@@ -67,9 +67,10 @@ def test_moments_are_exact_on_and_next_to_whole_deviations(spark):
         for values in ([0, 0, 5 * size, 0, 0], [0, 1, 5 * size, 0, 0], [size] * 7, [-size, size - 1])
     ] + [[-1, -2], [LARGE - 1, 1 - LARGE] * 1024]
     rows = spark.createDataFrame(
-        [(at, [None, *values]) for at, values in enumerate(lists)], "at int, days array<bigint>"
+        [(at, len(values), [None, *values]) for at, values in enumerate(lists)],
+        "at int, n bigint, days array<bigint>",
     )
-    assert tuples(with_array_moments(rows, {"x": "days"}), "at", "x_avg", "x_stddev") == [
+    assert tuples(with_array_moments(rows, {"x": "days"}, "n"), "at", "x_avg", "x_stddev") == [
         (at, *exact_moments(values)) for at, values in enumerate(lists)
     ]
 
