@@ -13,7 +13,7 @@ from casetide import plans
 from casetide.jobs import charts, inbox, report
 from casetide.jobs.stores import CorrectedCountsStore, StatisticsStore
 from casetide.model import CHART_MUNICIPALITIES, FEED_HEADERS, SECOND_WAVE_START, WINDOW_DAYS
-from casetide.sources.deliveries import strict_reports
+from casetide.sources.deliveries import checked_lines, strict_reports
 from casetide.sources.feed import read_feed, read_feed_stream
 from casetide.sources.inbox import read_inbox
 from casetide.sources.published import write_csv
@@ -239,7 +239,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.mixed_layouts:
-        return strict_reports(read_inbox(spark, args.input))
+        return strict_reports(checked_lines(read_inbox(spark, args.input)))
     return read_feed(spark, args.input, args.multiline)
 
 

@@ -1,4 +1,4 @@
-"""Splitting, checking and typing the cells of feed lines."""
+"""Splitting, checking and typing the cells of feed lines, as Spark SQL over named columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,58 +11,55 @@ DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 COUNT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
-def split_cells(line: Column) -> Column:
-    """The cells of a CSV line, still quoted as they were sent."""
-    return F.when(
-        line.contains('"'),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CELL_PATTERN), 1),
-    ).otherwise(F.split(line, ","))
+def name_or_empty(name: str) -> Column:
+    """A name column in which an unknown name is ``''``, so that it can serve as a key."""
+    return F.coalesce(name, F.lit("")).alias(name)
 
 
-def unquote(cell: Column) -> Column:
-    """The text of a cell, without outer quotes and with doubled quotes made single."""
-    inner = cell.substr(F.lit(2), F.length(cell) - 2)
-    return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def split_cells(line: str) -> str:
+    """The cells of a CSV line, still quoted as they were sent."""
+    with_quotes = f"regexp_extract_all({line} || ',', r'{CELL_PATTERN}')"
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
-def name_or_empty(name: str) -> Column:
-    """A name column in which an unknown name is ``''``, so that it can serve as a key."""
-    return F.coalesce(name, F.lit("")).alias(name)
+def unquote(cell: str) -> str:
+    """The text of a cell, without outer quotes and with doubled quotes made single."""
+    inner = f"substr({cell}, 2, length({cell}) - 2)"
+    return f"""if({cell} like '"%"', replace({inner}, '""', '"'), {cell})"""
 
 
-def is_date(cell: Column) -> Column:
+def is_date(cell: str) -> str:
     """Whether a cell is a real date written as ``yyyy-MM-dd``."""
-    return cell.try_cast("date").isNotNull() & cell.rlike(DATE_PATTERN)
+    return f"(try_cast({cell} as date) is not null and {cell} rlike r'{DATE_PATTERN}')"
 
 
-def is_label(cell: Column) -> Column:
+def is_label(cell: str) -> str:
     """Whether a cell is exactly one of the three type labels."""
-    return cell.isNotNull() & cell.isin(*MEASURE_LABELS.values())
+    return f"({cell} is not null and {cell} in {tuple(MEASURE_LABELS.values())})"
 
 
-def is_optional_count(cell: Column) -> Column:
+def is_optional_count(cell: str) -> str:
     """Whether a cell is empty or a 32-bit integer in plain digits."""
-    integer = cell.rlike(COUNT_PATTERN) & cell.try_cast("int").isNotNull()
-    return cell.isNull() | (cell == "") | integer
-
-
-def first_fault() -> Column:
-    """Which of a row's text cells is the first bad one; null if all are good."""
-    return (
-        F.when(~is_date(F.col("report_date")), "date")
-        .when(~is_label(F.col("report_type")), "type")
-        .when(~is_optional_count(F.col("number")), "number")
-        .when(~is_optional_count(F.col("number_cumulative")), "cumulative")
-    )
-
-
-def typed_cells() -> list[Column]:
-    """The report columns made from text cells in which ``first_fault`` found nothing."""
-    return [
-        F.col("report_date").try_cast("date").alias("report_date"),
-        name_or_empty("municipality"),
-        name_or_empty("province"),
-        F.col("report_type"),
-        F.col("number").try_cast("int").alias("number"),
-        F.col("number_cumulative").try_cast("int").alias("number_cumulative"),
-    ]
+    integer = f"{cell} rlike r'{COUNT_PATTERN}' and try_cast({cell} as int) is not null"
+    return f"({cell} is null or {cell} = '' or {integer})"
+
+
+# Which of a row's text cells is the first bad one; null if all are good.
+FIRST_FAULT = f"""
+    case when not {is_date("report_date")} then 'date'
+         when not {is_label("report_type")} then 'type'
+         when not {is_optional_count("number")} then 'number'
+         when not {is_optional_count("number_cumulative")} then 'cumulative'
+    end
+"""
+
+# The report columns made from text cells without a fault. A cast that fails costs an exception, so
+# the many empty counts are kept from it.
+TYPED_CELLS = (
+    "try_cast(report_date as date) as report_date",
+    "coalesce(municipality, '') as municipality",
+    "coalesce(province, '') as province",
+    "report_type",
+    "try_cast(nullif(number, '') as int) as number",
+    "try_cast(nullif(number_cumulative, '') as int) as number_cumulative",
+)

@@ -1,13 +1,17 @@
 """The mean and population standard deviation of integers, exact and truncated toward zero.
 
 Truncating ``stddev_pop`` is not good enough: for 0, 0, 20, 0, 0 it can give 7.999999999999999
-where the answer is 8. So both figures come from the count, the sum and the sum of squares.
+where the answer is 8. So both figures come from the count n, the sum and the sum of squares:
+
+    spread = n * sum(x * x) - sum(x) * sum(x)
+    deviation = the greatest d with (n * d)^2 <= spread
+
 Squares of everyday values are summed as 64-bit integers. Only those of large values are summed as
-decimals, which are slower but don't overflow. The result is exact for up to 2,048 values of a size
-up to 10^15.
+decimals, which don't overflow but take three times as long. The result is exact for up to 2,048
+values of a size up to 10^15.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,47 +20,47 @@ LARGE = 2**20
 WIDE = "decimal(38, 0)"
 
 
-def moment_terms(values: Mapping[str, str]) -> dict[str, str]:
-    """For named bigint expressions, the SQL terms whose sums ``with_moments`` needs, by column."""
+def moment_terms(columns: Iterable[str]) -> dict[str, str]:
+    """For bigint columns, the named SQL terms whose sums ``with_moments`` needs."""
     terms = {}
-    for name, x in values.items():
-        terms[f"_{name}_total"] = x
-        terms[f"_{name}_small"] = f"if(abs({x}) < {LARGE}, {x} * {x}, 0L)"
-        terms[f"_{name}_large"] = f"if(abs({x}) >= {LARGE}, cast({x} as {WIDE}) * {x}, null)"
+    for x in columns:
+        terms[f"_{x}_total"] = x
+        terms[f"_{x}_small"] = f"if(abs({x}) < {LARGE}, {x} * {x}, 0L)"
+        terms[f"_{x}_large"] = f"if(abs({x}) >= {LARGE}, cast({x} as {WIDE}) * {x}, null)"
     return terms
 
 
+def moment_sums(columns: Iterable[str]) -> list[Column]:
+    """The sums of ``moment_terms`` as aggregates."""
+    return [F.expr(f"sum({term}) as {name}") for name, term in moment_terms(columns).items()]
+
+
+def spreads(column: str, n: str) -> tuple[str, str]:
+    """SQL for a column's spread: a decimal that is null without large values, and else a bigint."""
+    total, small, large = moment_terms([column])
+    wide = f"({n} * ({large} + {small}) - cast({total} as {WIDE}) * {total})"
+    return wide, f"({n} * {small} - {total} * {total})"
+
+
 def with_moments(summed: DataFrame, counts: Mapping[str, str]) -> DataFrame:
-    """Replace the sums of ``moment_terms`` by ``<name>_avg`` and ``<name>_stddev``.
+    """Replace the sums of ``moment_terms`` by ``<column>_avg`` and ``<column>_stddev``.
 
-    ``counts`` gives for each name the column that counts its values, which is null if there are none.
+    ``counts`` names for each column the count of its values, which is null if there are none.
     """
-    spreads, roots, figures = {}, {}, {}
-    for name, n in counts.items():
-        total, small, large = moment_terms({name: name})
-        spread, root = f"_{name}_spread", f"_{name}_root"
-        # The spread is n^2 times the variance. Its rounded root is the answer, or one too many.
-        spreads[spread] = f"{n} * ({large} + {small}) - cast({total} as {WIDE}) * {total}"
+    wide_spreads, roots, figures = {}, {}, {}
+    for column, n in counts.items():
+        spread, root = f"_{column}_spread", f"_{column}_root"
+        wide_spreads[spread], narrow_spread = spreads(column, n)
+        # A double can't hold a wide spread, so its rounded root is the answer or one too many.
         roots[root] = f"bigint(sqrt({spread}) / {n} + 0.5D)"
         wide = f"{root} - int(cast({n} * {root} as {WIDE}) * ({n} * {root}) > {spread})"
-        narrow = f"floor(sqrt(({n} * {small} - {total} * {total}) div ({n} * {n})))"
-        figures[f"{name}_avg"] = f"{total} div {n}"
-        figures[f"{name}_stddev"] = f"coalesce({wide}, {narrow})"
+        narrow = f"floor(sqrt({narrow_spread} div ({n} * {n})))"
+        figures[f"{column}_avg"] = f"_{column}_total div {n}"
+        figures[f"{column}_stddev"] = f"coalesce({wide}, {narrow})"
     # Written as one expression, the generated code would be too long for the JVM to compile.
-    for step in (spreads, roots, figures):
+    for step in (wide_spreads, roots, figures):
         summed = summed.selectExpr("*", *[f"{sql} as {name}" for name, sql in step.items()])
-    return summed.drop(*moment_terms(counts), *spreads, *roots)
-
-
-def with_array_moments(rows: DataFrame, arrays: Mapping[str, str], count: str) -> DataFrame:
-    """``with_moments`` of named bigint arrays, which each hold ``count`` values beside any nulls."""
-    sums = {}
-    for name, array in arrays.items():
-        terms = moment_terms({name: "x"})
-        for (column, term), kind in zip(terms.items(), ("bigint", "bigint", WIDE)):
-            step = f"coalesce(coalesce(so_far, 0) + {term}, so_far)"
-            sums[column] = F.expr(f"aggregate({array}, cast(null as {kind}), (so_far, x) -> {step})")
-    return with_moments(rows.withColumns(sums), dict.fromkeys(arrays, count))
+    return summed.drop(*moment_terms(counts), *wide_spreads, *roots)
 
 
 def middle(ordered: str) -> Column:

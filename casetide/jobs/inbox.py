@@ -8,11 +8,13 @@ from casetide.operators.windows import window_statistics
 from casetide.sources.deliveries import (
     accepted_reports,
     bad_lines,
+    checked_lines,
     file_verdicts,
     latest_deliveries,
     valid_reports,
 )
 from casetide.sources.tables import write_table
+from casetide.workspace import cached
 
 
 def ingest(deliveries: DataFrame, output: str) -> DataFrame:
@@ -21,14 +23,15 @@ def ingest(deliveries: DataFrame, output: str) -> DataFrame:
     ``<output>/refused`` lists the files that are unreadable or hold a bad line.
     ``<output>/reports`` has the typed lines of all others.
     """
-    verdicts = file_verdicts(deliveries)
-    refused = write_table(verdicts.where(F.col("verdict") != "accepted"), f"{output}/refused")
-    return write_table(accepted_reports(deliveries, refused), f"{output}/reports")
+    with cached(checked_lines(deliveries)) as checked:
+        verdicts = file_verdicts(checked)
+        refused = write_table(verdicts.where(F.col("verdict") != "accepted"), f"{output}/refused")
+        return write_table(accepted_reports(checked, refused), f"{output}/reports")
 
 
 def quarantine(deliveries: DataFrame, output: str) -> DataFrame:
     """Write every unreadable file and bad line to a table, so that senders can repair them."""
-    return write_table(bad_lines(deliveries), output)
+    return write_table(bad_lines(checked_lines(deliveries)), output)
 
 
 def inbox_report(deliveries: DataFrame, output: str) -> DataFrame:
@@ -36,7 +39,7 @@ def inbox_report(deliveries: DataFrame, output: str) -> DataFrame:
 
     They are written to ``<output>/statistics``, and what was left out to ``<output>/quarantine``.
     """
-    current = latest_deliveries(deliveries)
-    quarantine(current, f"{output}/quarantine")
-    statistics = window_statistics(daily_counts(valid_reports(current)))
-    return write_table(statistics, f"{output}/statistics")
+    with cached(checked_lines(latest_deliveries(deliveries))) as checked:
+        write_table(bad_lines(checked), f"{output}/quarantine")
+        statistics = window_statistics(daily_counts(valid_reports(checked)))
+        return write_table(statistics, f"{output}/statistics")

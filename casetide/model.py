@@ -29,6 +29,9 @@ DELIVERY_SCHEMA = "file_id bigint, file_name string, received_at timestamp_ntz,
 # For each measure: the latest day's count, and the window's mean and standard deviation.
 STATISTICS = tuple(f"{measure}{part}" for measure in MEASURES for part in ("", "_avg", "_stddev"))
 
+# The column by which reports, register and borders name a municipality for certain.
+CODE = "municipality_code"
+
 WINDOW_DAYS = 7
 
 # A report date starts at midnight in this fixed zone, in summer and winter alike.

@@ -1,11 +1,12 @@
 """Groups of municipalities whose epidemic ran a similar course."""
 
+from itertools import pairwise
 from math import sqrt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.operators.daily import weekly_cases
@@ -18,26 +19,29 @@ def epidemic_curves(reports: DataFrame, min_cases: int = 100) -> DataFrame:
     A negative week counts as 0. All curves stand still in a week for which nobody reported, so such
     a week adds no element and gives the one before more weight, which keeps all distances the same.
     """
-    weekly = checkpoint(
-        weekly_cases(reports).select(
-            "municipality",
-            F.unix_date("week_start").alias("week"),
-            F.greatest("cases", F.lit(0)).alias("cases"),
-        )
-    )
-    weeks = sorted(row.week for row in weekly.select("week").distinct().collect())
-    lengths = [(later - week) // 7 for week, later in zip(weeks, weeks[1:])] + [1]
+    weekly = checkpoint(weekly_cases(reports).withColumn("cases", F.greatest("cases", F.lit(0))))
+    # One value per week, so bounded by the calendar.
+    weeks = weekly.agg(F.sort_array(F.collect_set("week_start"))).first()[0]
+    weights = [sqrt((later - week).days / 7) for week, later in pairwise(weeks)] + [1.0]
+    series = Window.partitionBy("municipality").orderBy("week_start")
+    place = F.array_position(F.lit(weeks).cast("array<date>"), F.col("week_start")).cast("int")
+    # A running total stands until the municipality's next reported week.
+    stands_for = F.lead("place", 1, len(weeks) + 1).over(series) - F.col("place")
+    step = F.array_repeat(F.sum("cases").over(series), stands_for)
+    zeros = F.array_repeat(F.lit(0), F.min("place") - 1)
     shares = F.zip_with(
-        F.expr(f"array({', '.join(f'sum(if(week <= {week}, cases, 0))' for week in weeks)})").cast(
-            "array<double>"
-        ),
-        F.expr(f"array({', '.join(f'{sqrt(length)}D' for length in lengths)})"),
-        lambda reached, weight: weight * F.try_divide(reached, F.sum("cases")),
+        "reached", F.lit(weights), lambda cases, weight: weight * cases / F.col("total_cases")
     )
     return (
-        weekly.groupBy("municipality")
-        .agg(F.sum("cases").alias("total_cases"), shares.alias("curve"))
+        weekly.withColumn("place", place)
+        .withColumn("step", step)
+        .groupBy("municipality")
+        .agg(
+            F.sum("cases").alias("total_cases"),
+            F.concat(zeros, F.sort_array(F.flatten(F.collect_list("step")))).alias("reached"),
+        )
         .where(F.col("total_cases") >= max(min_cases, 1))
+        .select("municipality", "total_cases", shares.alias("curve"))
     )
 
 

@@ -8,7 +8,7 @@ cases, which backlogs and keying errors pull on far less than they would on leas
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +37,7 @@ def case_forecast(reports: DataFrame, last_date: date, min_days: int = 28) -> Da
     periods = _described(checkpoint(_periods(reports, first_forecast)))
     examples = periods.where(F.col("period") < -1).select("*", F.inline("following"))
     log_forecast = _fit(examples.withColumn("label", log_count("cases")))
+    predicted = F.expm1(F.least(F.greatest(log_forecast, F.lit(0)), F.lit(LOG_CEILING)))
     actual = F.get(F.filter("following", lambda each: each["day"] == F.col("day")), 0)["cases"]
     return (
         periods.where((F.col("period") == -1) & (F.col("days_so_far") >= min_days))
@@ -44,9 +45,7 @@ def case_forecast(reports: DataFrame, last_date: date, min_days: int = 28) -> Da
         .select(
             "municipality",
             F.date_add(first_forecast, "day").alias("forecast_date"),
-            F.expm1(F.least(F.greatest(log_forecast, F.lit(0)), F.lit(LOG_CEILING))).alias(
-                "predicted"
-            ),
+            predicted.alias("predicted"),
             "baseline",
             actual.alias("actual"),
         )
@@ -97,7 +96,8 @@ def _fit(examples: DataFrame) -> Column:
     if examples.isEmpty():
         return forecast
     features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
-    regression = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight")
+    # Unlike LinearRegression, this fits in one pass and takes no second one for a summary.
+    regression = GeneralizedLinearRegression(regParam=RIDGE, weightCol="weight")
     for _ in range(REWEIGHTINGS):
         weight = 1 / F.greatest(F.abs(F.col("label") - forecast), F.lit(ERROR_FLOOR))
         model = regression.fit(examples.withColumns({"features": features, "weight": weight}))

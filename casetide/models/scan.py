@@ -11,22 +11,21 @@ replicas of the data. Real counts scatter more than Poisson counts, so scores ar
 the scatter that a typical municipality's day shows.
 """
 
-from math import log
+from math import expm1, log
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.measures import sums
+from casetide.model import CODE
 from casetide.operators.daily import daily_cases
 from casetide.operators.geography import border_graph
-from casetide.operators.incidence import CODE, inhabited
+from casetide.operators.incidence import inhabited
 from casetide.workspace import checkpoint
 
 ZONE = ["centre_code", "crossings"]
-RUN_COLUMNS = ["start_date", "end_date", "cases", "expected", "score"]
 RUN_SCHEMA = (
     "centre_code bigint, crossings int, start_date date, end_date date, cases bigint, "
     "expected double, score double"
@@ -48,23 +47,17 @@ def space_time_cluster_scan(
     is a cluster if no stronger one holds any of its municipalities on any of its dates. A cluster
     is named by ``centre_code`` and ``start_date``; its figures are those of all members together.
     """
-    days = checkpoint(expected_cases(reports, register))
+    days = expected_cases(reports, register)
     members = checkpoint(_zone_members(register, borders))
-    squared_residual = F.try_divide((F.col("cases") - F.col("expected")) ** 2, "expected")
-    dates, typical = days.agg(
-        F.datediff(F.max("report_date"), F.min("report_date")) + 1,
-        # Rounded to two digits, the residuals have few values, so their exact median is cheap.
-        F.median(F.round(F.log1p(squared_residual), 2)),
-    ).first()
-    scatter = max(1.0, float(np.expm1(typical or 0.0)) / TYPICAL_SQUARED_RESIDUAL)
-    cylinders = max(1, members.where(F.col(CODE) == F.col("centre_code")).count() * (dates or 0))
-    cylinders *= max_days
+    n_dates, scatter = _span_and_scatter(days)
+    n_zones = members.where(F.col(CODE) == F.col("centre_code")).count()
+    cylinders = max(1, n_zones * n_dates * max_days)
     zone_days = (
         days.join(members, CODE).groupBy(*ZONE, "report_date").agg(*sums(["cases", "expected"]))
     )
-    runs = _best_runs(zone_days, max_days, scatter * log(cylinders / significance))
+    runs = _best_runs(zone_days, max_days, min_score=scatter * log(cylinders / significance))
     return (
-        _unbeaten(runs, members)
+        _unbeaten(checkpoint(runs), members)
         .join(members, ZONE)
         .select(
             "centre_code",
@@ -91,11 +84,22 @@ def expected_cases(reports: DataFrame, register: DataFrame) -> DataFrame:
     # One row per date, so bounded by the calendar.
     rates = days.groupBy("report_date").agg((F.sum("cases") / F.sum("population")).alias("rate"))
     expected = F.col("population") * F.col("rate")
-    return days.join(F.broadcast(rates), "report_date").select(
+    return days.join(F.broadcast(checkpoint(rates)), "report_date").select(
         CODE, "report_date", "cases", expected.alias("expected")
     )
 
 
+def _span_and_scatter(days: DataFrame) -> tuple[int, float]:
+    """The dates from first to last, and how many times the Poisson variance a typical day has."""
+    squared_residual = F.try_divide((F.col("cases") - F.col("expected")) ** 2, "expected")
+    n_dates, typical = days.agg(
+        F.datediff(F.max("report_date"), F.min("report_date")) + 1,
+        # Rounded to two digits, the logarithms have few values, so their exact median is cheap.
+        F.median(F.rint(100 * F.log1p(squared_residual))) / 100,
+    ).first()
+    return n_dates or 0, max(1.0, expm1(typical or 0.0) / TYPICAL_SQUARED_RESIDUAL)
+
+
 def _zone_members(register: DataFrame, borders: DataFrame) -> DataFrame:
     centres = inhabited(register).select(F.col(CODE).alias("centre_code"))
     alone = centres.select("*", F.lit(0).alias("crossings"), F.col("centre_code").alias(CODE))
@@ -113,45 +117,64 @@ def _best_runs(zone_days: DataFrame, max_days: int, min_score: float) -> DataFra
 
     def choose(zone: pa.Table) -> pa.Table:
         zone = zone.sort_by("report_date")
-        dates = zone["report_date"].to_numpy()
-        first, extra = np.divmod(np.arange(len(dates) * max_days), max_days)
-        last = first + extra
-        fits = last < np.searchsorted(dates, dates + max_days)[first]
-        first, last = first[fits], last[fits]
-
-        def totals(column: str) -> np.ndarray:
-            # Differences of one running sum would lose the small days after a huge one.
-            ahead = sliding_window_view(np.pad(zone[column].to_numpy(), (0, max_days - 1)), max_days)
-            return ahead.cumsum(axis=1).ravel()[fits]
-
-        cases, expected = totals("cases"), totals("expected")
-        excess = (cases > expected) & (expected > 0)
-        risk = np.divide(cases, expected, out=np.ones(len(cases)), where=excess)
-        score = np.where(excess, cases * np.log(risk) - cases + expected, 0.0)
+        dates, seen, due = (zone[name].to_numpy() for name in ("report_date", "cases", "expected"))
+        # A first or last day without an excess would only lower a run's score.
+        is_high = seen > due
+        starts = np.flatnonzero(is_high)[:, None]
+        ahead = starts + np.arange(max_days)
+        is_run = is_high.take(ahead, mode="clip")
+        is_run &= ahead < np.searchsorted(dates, dates[starts] + max_days)
+        first, last = np.broadcast_to(starts, ahead.shape)[is_run], ahead[is_run]
+        # Differences of one running sum would lose the small days after a huge one.
+        cases, expected = (x.take(ahead, mode="clip").cumsum(axis=1)[is_run] for x in (seen, due))
+        score = np.where(cases > expected, cases * np.log(cases / expected) - cases + expected, 0)
+
         chosen, free = [], np.flatnonzero(score >= min_score)
         while free.size:
             best = free[score[free].argmax()]
             chosen.append(best)
             free = free[(last[free] < first[best]) | (first[free] > last[best])]
-        figures = (dates[first], dates[last], cases, expected, score)
-        names = {name: zone[name][: len(chosen)] for name in ZONE}
-        return pa.table(names | {name: each[chosen] for name, each in zip(RUN_COLUMNS, figures)})
+        return pa.table(
+            {
+                **{name: zone[name][: len(chosen)] for name in ZONE},
+                "start_date": dates[first[chosen]],
+                "end_date": dates[last[chosen]],
+                "cases": cases[chosen],
+                "expected": expected[chosen],
+                "score": score[chosen],
+            }
+        )
 
     return zone_days.groupBy(*ZONE).applyInArrow(choose, RUN_SCHEMA)
 
 
 def _unbeaten(runs: DataFrame, members: DataFrame) -> DataFrame:
-    """Every cylinder claims its municipalities' dates, and stays if it wins all of them."""
-    contest = Window.partitionBy(CODE, "date").orderBy(F.desc("strength"), "crossings", *ZONE)
-    on_first_date = F.col("date") == F.col("start_date")
+    """Every cylinder claims its municipalities' dates, and stays if it wins all of them.
+
+    The least rank wins. That is an aggregate, so the claims on a municipality that lies in a great
+    many zones are never brought together.
+    """
+    # Zones with the same reporting members tie, whatever order their sums were taken in.
+    strongest_first = [F.col("score").cast("float").desc(), "crossings", "centre_code"]
+    ranked = checkpoint(
+        runs.orderBy(*strongest_first).withColumns(
+            {
+                "rank": F.monotonically_increasing_id(),
+                "n_dates": F.datediff("end_date", "start_date") + 1,
+            }
+        )
+    )
+    wins = (
+        ranked.join(members, ZONE)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("n_dates") - 1)))
+        .groupBy(CODE, F.date_add("start_date", "ahead"))
+        .agg(F.min("rank").alias("rank"))
+        .groupBy("rank")
+        .agg(F.count("*").alias("n_wins"))
+    )
+    sizes = members.groupBy(*ZONE).agg(F.count("*").alias("n_municipalities"))
     return (
-        # Zones with the same reporting members tie, whatever order their sums were taken in.
-        runs.withColumn("strength", F.col("score").cast("float"))
-        .join(members, ZONE)
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.datediff("end_date", "start_date"))))
-        .withColumn("date", F.date_add("start_date", "day"))
-        .withColumn("place", F.row_number().over(contest))
-        .groupBy(*ZONE, *RUN_COLUMNS)
-        .agg(F.max("place").alias("place"), F.count_if(on_first_date).alias("n_municipalities"))
-        .where(F.col("place") == 1)
+        ranked.join(wins, "rank")
+        .join(sizes, ZONE)
+        .where(F.col("n_wins") == F.col("n_municipalities") * F.col("n_dates"))
     )

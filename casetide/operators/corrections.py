@@ -83,7 +83,7 @@ def restated_windows(reports: DataFrame, corrections: DataFrame) -> DataFrame:
         .withColumn("needed", F.max("differs").over(within_reach))
         .where("needed")
     )
-    sides = {"old": "old", "new": "new"}
+    sides = ("old", "new")
     counts = {side: f"{side}_days" for side in sides}
     latest = {f"{side}_cases": F.last(side, True).over(by_date(*keys)) for side in sides}
     terms = moment_terms(sides) | {counts[side]: f"int({side} is not null)" for side in sides}

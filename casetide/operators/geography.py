@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.measures import per_100k, sums
-from casetide.model import ALERT_LEVEL
+from casetide.model import ALERT_LEVEL, CODE
 from casetide.operators.daily import daily_cases
 from casetide.operators.graph import Adjacency, chain_ends, connected_components
-from casetide.operators.incidence import CODE, weekly_hotspots, weekly_incidence
+from casetide.operators.incidence import weekly_hotspots, weekly_incidence
 from casetide.operators.windows import window_statistics
 from casetide.workspace import checkpoint
 

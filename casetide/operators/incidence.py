@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.measures import is_measure, per_100k, reaches_level
-from casetide.model import ALERT_LEVEL, MEASURES
+from casetide.model import ALERT_LEVEL, CODE, MEASURES
 from casetide.operators.daily import daily_cases, daily_counts, weekly_cases
 from casetide.operators.trends import peak_date
 from casetide.operators.windows import window_sums
 
-CODE = "municipality_code"
-
 
 def inhabited(register: DataFrame) -> DataFrame:
     """The register entries for which a rate can be given."""

@@ -8,33 +8,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.measures import ratio, sums
-from casetide.functions.moments import moment_terms, with_moments
+from casetide.functions.moments import moment_terms, spreads, with_moments
 from casetide.model import MEASURES, SECOND_WAVE_START, WINDOW_DAYS
 from casetide.operators.daily import daily_cases, daily_counts, weekly_cases
-from casetide.operators.windows import by_date, dates_between, trailing_days
+from casetide.operators.windows import (
+    by_date,
+    dates_between,
+    gained,
+    trailing_days,
+    window_rows,
+    with_running_sums,
+)
 
 # Relative chance that a case causes the next one 1, 2, ... days later.
 GENERATION_WEIGHTS = (1, 2, 3, 4, 3, 2, 1)
 
 
 def multi_length_statistics(reports: DataFrame, lengths: Sequence[int] = (7, 14, 28)) -> DataFrame:
-    """Per reported day and length, the untruncated statistics of the trailing reported days."""
+    """Per reported day and length, the untruncated statistics of the trailing reported days.
 
-    def over_length(days: int) -> Column:
-        frame = trailing_days("municipality", days)
-        n_days, total = F.count("cases").over(frame), F.sum("cases").over(frame)
-        return F.struct(
+    All lengths are taken from the same running sums, so a long one costs no more than a short one.
+    """
+    keys = ["municipality"]
+    terms = {"n_days": "1", **moment_terms(["cases"])}
+    per_length = [
+        F.struct(
             F.lit(days).alias("length_days"),
-            n_days.alias("n_days"),
-            total.alias("cases_sum"),
-            (total / n_days).alias("cases_avg"),
-            F.stddev_pop("cases").over(frame).alias("cases_stddev"),
+            *[gained(name, keys, days).alias(name) for name in terms],
         )
-
+        for days in lengths
+    ]
+    wide, narrow = spreads("cases", "n_days")
     return (
-        daily_cases(reports)
-        .withColumn("lengths", F.array(*map(over_length, lengths)))
-        .select("municipality", "report_date", F.inline("lengths"))
+        window_rows(with_running_sums(daily_cases(reports), keys, terms), keys, max(lengths))
+        .withColumn("lengths", F.array(*per_length))
+        .where(F.col("window_date") == F.col("report_date"))
+        .select(*keys, "report_date", F.inline("lengths"))
+        .selectExpr(
+            *keys,
+            "report_date",
+            "length_days",
+            "n_days",
+            "_cases_total as cases_sum",
+            "_cases_total / n_days as cases_avg",
+            f"coalesce(sqrt({wide}), sqrt({narrow})) / n_days as cases_stddev",
+        )
     )
 
 
@@ -79,10 +97,11 @@ def band_breaches(reports: DataFrame, deviations: int = 3, min_days: int = 4) ->
     """
     preceding = dates_between(-WINDOW_DAYS, -1, "municipality")
     threshold = F.col("baseline_avg") + deviations * F.greatest("baseline_stddev", F.lit(1))
-    terms = {"baseline_days": "1", **moment_terms({"baseline": "cases"})}
+    terms = {"baseline_days": "1", **moment_terms(["cases"])}
     baseline = {name: F.sum(F.expr(term)).over(preceding) for name, term in terms.items()}
     return (
-        with_moments(daily_cases(reports).withColumns(baseline), {"baseline": "baseline_days"})
+        with_moments(daily_cases(reports).withColumns(baseline), {"cases": "baseline_days"})
+        .withColumnsRenamed({"cases_avg": "baseline_avg", "cases_stddev": "baseline_stddev"})
         .withColumn("threshold", threshold)
         .where((F.col("baseline_days") >= min_days) & (F.col("cases") > F.col("threshold")))
     )

@@ -58,6 +58,14 @@ def once(column: str) -> str:
     return f"if(window_date = report_date, {column}, null)"
 
 
+def with_running_sums(daily: DataFrame, keys: Sequence[str], terms: Mapping[str, str]) -> DataFrame:
+    """Add the sum of each named SQL term from a series' first day through the row's own."""
+    so_far = f"partition by {', '.join(keys)} order by report_date rows unbounded preceding"
+    return daily.withColumns(
+        {name: F.expr(f"sum({term}) over ({so_far})") for name, term in terms.items()}
+    )
+
+
 def with_window_sums(
     daily: DataFrame, keys: Sequence[str], terms: Mapping[str, str], days: int = WINDOW_DAYS
 ) -> DataFrame:
@@ -65,13 +73,14 @@ def with_window_sums(
 
     It is the running sum less that of ``days`` rows before, so longer windows cost no more.
     """
-    series = f"partition by {', '.join(keys)}"
-    running = f"over ({series} order by report_date rows unbounded preceding)"
-    before = f"over ({series} order by window_date)"
-    summed = daily.withColumns({name: F.expr(f"sum({term}) {running}") for name, term in terms.items()})
-    return window_rows(summed, keys, days).withColumns(
-        {name: F.expr(f"{name} - coalesce(lag({name}, {days}) {before}, 0)") for name in terms}
-    )
+    windows = window_rows(with_running_sums(daily, keys, terms), keys, days)
+    return windows.withColumns({name: gained(name, keys, days) for name in terms})
+
+
+def gained(running_sum: str, keys: Sequence[str], days: int) -> Column:
+    """What a running sum gained in so many days, on ``window_rows`` of at least that length."""
+    in_order = f"partition by {', '.join(keys)} order by window_date"
+    return F.expr(f"{running_sum} - coalesce(lag({running_sum}, {days}) over ({in_order}), 0)")
 
 
 def window_sums(
@@ -87,14 +96,15 @@ def window_statistics(
     keys: Sequence[str] = ("municipality",),
     measures: Sequence[str] = MEASURES,
     days: int = WINDOW_DAYS,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
     """Per series and window: its latest day, and each measure's truncated mean and deviation.
 
     ``n_days`` counts the window's reported days. ``date``, the plain measures and any further
-    columns of ``daily`` are those of the latest one.
+    columns of ``daily`` are those of the latest one, except that ``totals`` are summed over all.
     """
     carried = [name for name in daily.columns if name not in (*keys, "report_date", *measures)]
-    terms = {"n_days": "1", **moment_terms({name: name for name in measures})}
+    terms = {"n_days": "1", **moment_terms(measures), **{name: name for name in totals}}
     summed = with_window_sums(daily, keys, terms, days)
     return with_moments(summed, dict.fromkeys(measures, "n_days")).select(
         *keys,

@@ -27,7 +27,7 @@ def incremental_stats_upsert(
     store = StatisticsStore(spark, new_folder(spark, "statistics"))
     store.upsert("start", reports.where(received_date() < stored_before))
     store.upsert("increment", reports.where(received_date() >= stored_before))
-    return store.windows.read_with_outcome()
+    return store.windows.read_with_outcome("increment")
 
 
 INCREMENTAL_STATS_UPSERT_SQL = f"""

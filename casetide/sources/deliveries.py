@@ -1,18 +1,25 @@
 """Delivered CSV files of any layout, decoded line by line without failing on bad ones.
 
 A delivery is a row with ``file_id``, ``file_name``, ``received_at`` and the whole ``csv_text``.
-Its header is read once and travels with its lines, so decoding needs no shuffle and no join.
+Its header is read once and travels with its lines, so decoding needs no join. Only very large files
+are shuffled, in pieces, so that no task is left alone with one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.functions.cells import first_fault, split_cells, typed_cells, unquote
+from casetide.functions.cells import FIRST_FAULT, TYPED_CELLS, split_cells, unquote
 from casetide.functions.measures import measure_name
 from casetide.model import FEED_HEADERS
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = r"\A\x{FEFF}"
+LINE_END = r"\r?\n"
 FILE = ["file_id", "file_name"]
+# For each report column, the column that holds its position in a file's header.
+POSITIONS = {name: f"{name}_at" for name in FEED_HEADERS}
+LAYOUT = [*FILE, "width", *POSITIONS.values()]
+LARGE_FILE_BYTES = 2**20
+PIECE_LINES = 5_000
 LEDGER_SCHEMA = "file_id bigint, file_name string, verdict string, n_lines bigint, n_invalid bigint"
 TYPED_REPORT_SCHEMA = (
     "file_id bigint, report_date date, municipality string, province string, measure string, "
@@ -31,50 +38,52 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 def checked_lines(deliveries: DataFrame) -> DataFrame:
     """Every file's header and non-empty lines, each with the ``reason`` that it is bad, or null.
 
-    An unreadable file gives only line 1, with the reason ``header`` and no text.
+    A valid data line has the typed report columns, and a bad one its text as ``line``. An
+    unreadable file gives only line 1, with the reason ``header`` and no text.
+    """
+    fault = f"""
+        case when line is null then 'header'
+             when line_no = 1 then null
+             when not complete then 'cells'
+             else {FIRST_FAULT}
+        end
     """
-    reason = (
-        F.when(F.col("line").isNull(), "header")
-        .when(F.col("line_no") == 1, None)
-        .when(~F.col("complete"), "cells")
-        .otherwise(first_fault())
-    )
     # Coming from a generator, the reason can be filtered on without that filter being pushed below
     # the projections, where every check in it would split the line again.
     return (
         _lines(deliveries)
-        .withColumn("fault", reason)
-        .withColumn("reason", F.explode(F.array("fault")))
-        .drop("complete", "fault")
+        .withColumn("fault", F.expr(fault))
+        .withColumn("reason", F.expr("explode(array(fault))"))
+        .selectExpr(*FILE, "line_no", "reason", "nvl2(reason, line, null) as line", *TYPED_CELLS)
     )
 
 
-def bad_lines(deliveries: DataFrame) -> DataFrame:
-    """Every unreadable file and invalid line, with its position and the reason."""
-    bad = checked_lines(deliveries).where(F.col("reason").isNotNull())
-    return bad.select(*FILE, "line_no", "reason", "line")
+def bad_lines(checked: DataFrame) -> DataFrame:
+    """Of ``checked_lines``, every unreadable file and invalid line."""
+    return checked.where(F.col("reason").isNotNull()).select(*FILE, "line_no", "reason", "line")
 
 
-def valid_reports(deliveries: DataFrame) -> DataFrame:
-    """The valid lines of all readable files as reports."""
-    valid = checked_lines(deliveries).where((F.col("line_no") > 1) & F.col("reason").isNull())
-    return valid.select("file_id", *typed_cells())
+def valid_reports(checked: DataFrame) -> DataFrame:
+    """Of ``checked_lines``, the valid data lines as reports."""
+    valid = checked.where((F.col("line_no") > 1) & F.col("reason").isNull())
+    return valid.select("file_id", *FEED_HEADERS)
 
 
-def strict_reports(deliveries: DataFrame) -> DataFrame:
-    """The lines of all files as reports. An unreadable file or an invalid line fails the job."""
+def strict_reports(checked: DataFrame) -> DataFrame:
+    """All ``checked_lines`` as reports. An unreadable file or an invalid line fails the job."""
     reason = F.col("reason")
-    message = F.format_string("bad %s in line %d of a feed file: %s", reason, "line_no", "line")
+    message = F.format_string("bad %s in line %d of %s: %s", reason, "line_no", "file_name", "line")
     is_data = F.when(reason.isNull(), F.col("line_no") > 1).otherwise(F.raise_error(message))
-    return checked_lines(deliveries).where(is_data).select(typed_cells())
+    return checked.where(is_data).select(*FEED_HEADERS)
 
 
-def file_verdicts(deliveries: DataFrame) -> DataFrame:
-    """Per file ``accepted``, ``refused`` or ``unreadable``, with its data lines and invalid lines."""
-    counted = checked_lines(deliveries).groupBy(*FILE).agg(
-        (F.count("line") - 1).alias("n_lines"), F.count("reason").alias("n_invalid")
+def file_verdicts(checked: DataFrame) -> DataFrame:
+    """Per file ``accepted``, ``refused`` or ``unreadable``, with its data and invalid lines."""
+    counted = checked.groupBy(*FILE).agg(
+        (F.count("*") - 1).alias("n_lines"), F.count("reason").alias("n_invalid")
     )
-    readable = F.col("n_lines") >= 0
+    # Only a bad header makes more lines invalid than there are after it.
+    readable = F.col("n_invalid") <= F.col("n_lines")
     verdict = (
         F.when(~readable, "unreadable")
         .when(F.col("n_invalid") > 0, "refused")
@@ -87,12 +96,12 @@ def file_verdicts(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def accepted_reports(deliveries: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The typed data lines of the files that ``verdicts`` accepts; they aren't checked again."""
+def accepted_reports(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The reports in ``checked_lines`` of the files that ``verdicts`` doesn't reject."""
     rejected = verdicts.where(F.col("verdict") != "accepted")
-    lines = _lines(deliveries.join(rejected, "file_id", "left_anti")).where(F.col("line_no") > 1)
     return (
-        lines.select("file_id", *typed_cells())
+        valid_reports(checked)
+        .join(rejected, "file_id", "left_anti")
         .withColumn("report_type", measure_name())
         .withColumnRenamed("report_type", "measure")
     )
@@ -100,29 +109,48 @@ def accepted_reports(deliveries: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _lines(deliveries: DataFrame) -> DataFrame:
     """Numbered lines with the text of their six feed cells, found by the file's own header."""
-    first_line = F.regexp_replace(F.get("lines", 0), rf"\A{BYTE_ORDER_MARK}", "")
-    positions = {
-        f"{name}_at": (F.array_position("header", header) - 1).cast("int")
-        for name, header in FEED_HEADERS.items()
-    }
-    files = (
-        deliveries.select(*FILE, F.split("csv_text", r"\r?\n").alias("lines"))
-        .withColumn("header", F.transform(split_cells(first_line), unquote))
-        .withColumns({"width": F.size("header"), **positions})
-    )
-    readable_lines = F.when(F.least(*positions) >= 0, F.col("lines"))
-    lines = (
-        files.select(
-            *FILE, "width", *positions, F.posexplode_outer(readable_lines).alias("at", "line")
+    return (
+        _pieces(_files(deliveries))
+        .selectExpr(*LAYOUT, "piece", "posexplode_outer(lines) as (at, line)")
+        .where("line is distinct from ''")
+        .withColumn("cells", F.expr(split_cells("line")))
+        .selectExpr(
+            *FILE,
+            f"coalesce(piece * {PIECE_LINES} + at, 0) + 1L as line_no",
+            "line",
+            "size(cells) = width as complete",
+            *[f"get(cells, {position}) as {name}" for name, position in POSITIONS.items()],
         )
-        .where(~F.col("line").eqNullSafe(""))
-        .withColumn("cells", split_cells(F.col("line")))
+        .withColumns({name: F.expr(unquote(name)) for name in FEED_HEADERS})
     )
-    picked = lines.select(
-        *FILE,
-        (F.coalesce("at", F.lit(0)) + 1).cast("bigint").alias("line_no"),
-        "line",
-        (F.size("cells") == F.col("width")).alias("complete"),
-        *[F.get("cells", F.col(f"{name}_at")).alias(name) for name in FEED_HEADERS],
+
+
+def _pieces(files: DataFrame) -> DataFrame:
+    """The small files as they are, and the large ones cut into numbered pieces and dealt out."""
+    starts = f"sequence(1, array_size(lines), {PIECE_LINES})"
+    slices = f"transform({starts}, start -> slice(lines, start, {PIECE_LINES}))"
+    small = files.where("not is_large").selectExpr(*LAYOUT, "0 as piece", "lines")
+    large = files.where("is_large")
+    pieces = large.selectExpr(*LAYOUT, f"posexplode_outer({slices}) as (piece, lines)")
+    return small.unionByName(pieces.repartition("file_id", "piece"))
+
+
+def _files(deliveries: DataFrame) -> DataFrame:
+    """Each file's ``LAYOUT`` and ``lines``, which are null if the header lacks a feed column."""
+    first_line = f"regexp_replace(get(lines, 0), r'{BYTE_ORDER_MARK}', '')"
+    header = f"transform({split_cells(first_line)}, cell -> {unquote('cell')})"
+    positions = [
+        f"int(array_position(header, '{FEED_HEADERS[name]}') - 1) as {position}"
+        for name, position in POSITIONS.items()
+    ]
+    is_readable = f"least({', '.join(POSITIONS.values())}) >= 0"
+    return (
+        deliveries.selectExpr(
+            *FILE,
+            f"coalesce(octet_length(csv_text), 0) > {LARGE_FILE_BYTES} as is_large",
+            f"split(csv_text, r'{LINE_END}') as lines",
+        )
+        .withColumn("header", F.expr(header))
+        .selectExpr("*", "size(header) as width", *positions)
+        .selectExpr(*LAYOUT, "is_large", f"if({is_readable}, lines, null) as lines")
     )
-    return picked.withColumns({name: unquote(F.col(name)) for name in FEED_HEADERS})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from casetide.functions.cells import first_fault, typed_cells
+from casetide.functions.cells import FIRST_FAULT, TYPED_CELLS
 from casetide.model import FEED_HEADERS
 
 # Every file's header is compared with the expected one, and every line must have as many cells as
@@ -52,7 +52,7 @@ def decode_feed(cells: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"the feed has no column {', '.join(missing)}")
     named = cells.select([F.col(header).alias(name) for name, header in FEED_HEADERS.items()])
-    fault = first_fault()
+    fault = F.expr(FIRST_FAULT)
     shown = F.array_join(F.array(*FEED_HEADERS), ",", "")
     message = F.format_string("bad %s in feed row: %s", fault, shown)
-    return named.where(F.assert_true(fault.isNull(), message).isNull()).select(typed_cells())
+    return named.where(F.assert_true(fault.isNull(), message).isNull()).selectExpr(*TYPED_CELLS)

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.sources.stored import locate
+from casetide.workspace import locate
 
 WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide.functions.cells import name_or_empty
 from casetide.model import DELIVERY_SCHEMA, REPORT_SCHEMA, STATISTICS
+from casetide.partitioning import spread
 
 SCHEMAS = {
     "case_reports": REPORT_SCHEMA,
@@ -29,12 +30,6 @@ def with_names_filled(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: name_or_empty(name) for name in names})
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores if it has far fewer splits. A wide scan is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every count that a sender reported."""
     return with_names_filled(read_table(spark, tables_dir, "case_reports"))

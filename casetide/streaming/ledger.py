@@ -5,16 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from casetide.partitioning import spread
 from casetide.sources.deliveries import (
     LEDGER_SCHEMA,
     TYPED_REPORT_SCHEMA,
     accepted_reports,
+    checked_lines,
     file_verdicts,
 )
 from casetide.sources.inbox import empty_files, read_inbox_stream
 from casetide.sources.stored import StoredTable
-from casetide.sources.tables import spread
 from casetide.streaming.runner import start_batches
+from casetide.workspace import cached
 
 
 def start_feed_ledger(
@@ -52,9 +54,9 @@ def read_loaded_reports(spark: SparkSession, output: str) -> DataFrame:
 
 def _load(output: str, change: str, batch: DataFrame) -> None:
     ledger, reports = _ledger(batch.sparkSession, output), _reports(batch.sparkSession, output)
-    files = spread(batch)
-    ledger.commit(change, file_verdicts(files))
-    reports.commit(change, accepted_reports(files, ledger.read_change(change)))
+    with cached(checked_lines(spread(batch))) as checked:
+        ledger.commit(change, file_verdicts(checked))
+        reports.commit(change, accepted_reports(checked, ledger.read_change(change)))
 
 
 def _ledger(spark: SparkSession, output: str) -> StoredTable:

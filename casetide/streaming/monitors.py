@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casetide.functions.measures import reaches_level
-from casetide.jobs.stores import REACH, DailyTotals
-from casetide.model import ALERT_LEVEL, WINDOW_DAYS
+from casetide.jobs.stores import DailyTotals
+from casetide.model import ALERT_LEVEL, CODE, WINDOW_DAYS
 from casetide.operators.daily import daily_cases
-from casetide.operators.incidence import CODE, inhabited
+from casetide.operators.incidence import inhabited
 from casetide.operators.timeliness import missed_windows, received_date
 from casetide.operators.windows import trailing_days
 from casetide.sources.stored import StoredTable
@@ -32,13 +32,14 @@ def start_late_reports(
     fronts = StoredTable(reports.sparkSession, f"{output}/fronts", "front_date date")
 
     def set_aside(change: str, batch: DataFrame) -> None:
-        front = F.lit(fronts.read().agg(F.max("front_date")).first()[0]).cast("date")
+        stored = fronts.read_last_change().first()
+        front = F.lit(stored.front_date if stored else None).cast("date")
         late = batch.where(F.col("report_date") < front).withColumns(
             {"front_date": front, "missed_windows": missed_windows(front)}
         )
         # The front moves last, so a replayed batch is never held against its own dates.
         late_reports.commit(change, late)
-        fronts.commit(change, batch.agg(F.max("report_date").alias("front_date")))
+        fronts.commit(change, batch.agg(F.greatest(F.max("report_date"), front)).toDF("front_date"))
 
     return start_batches(reports, set_aside, progress, available_now)
 
@@ -68,15 +69,15 @@ def start_incidence_alerts(
     spark = reports.sparkSession
     alerts = _alerts(spark, output)
     totals = DailyTotals(spark, f"{output}/days", ["cases"], CODE, "bigint")
-    week_cases = F.sum("cases").over(trailing_days(CODE, WINDOW_DAYS))
+    week = trailing_days(CODE, WINDOW_DAYS)
 
     def raise_alerts(change: str, batch: DataFrame) -> None:
         totals.add(change, daily_cases(batch, CODE))
         month = batch.agg(F.trunc(F.max(received_date()), "month")).scalar()
         raised = (
             totals.around(change)
-            .withColumn("cases", week_cases)
-            .where(F.datediff("report_date", "last_touched") <= REACH)
+            .withColumns({name: F.sum(name).over(week) for name in ("cases", "touched")})
+            .where(F.col("touched") > 0)
             .join(inhabited(register), CODE)
             .where(reaches_level("cases", level))
             .withColumnRenamed("report_date", "window_date")

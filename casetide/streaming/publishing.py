@@ -4,18 +4,21 @@ The feed's front is the greatest report date of all earlier batches. It drives t
 one report dated far ahead closes everything before it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casetide.functions.dates import date_at, utc_midnight_seconds
-from casetide.functions.measures import measure_sums
-from casetide.functions.moments import with_array_moments
+from casetide.functions.dates import DAY_SECONDS, date_at, utc_midnight_seconds
+from casetide.functions.measures import measure_sums, sums
+from casetide.functions.moments import moment_sums, with_moments
 from casetide.model import MEASURES, STATISTICS, WINDOW_DAYS
 from casetide.operators.daily import route_measures
 from casetide.sources.published import VERBATIM_CSV
+from casetide.sources.stored import StoredTable
 from casetide.sources.tables import with_names_filled
-from casetide.streaming.runner import start
+from casetide.streaming.runner import start, start_stateful_append
 
 CLOSED_WINDOW_SCHEMA = (
     "municipality string, window_date date, n_days bigint, date date, province string, "
@@ -39,43 +42,51 @@ def with_date_watermark(reports: DataFrame, lateness_days: int) -> DataFrame:
 def closed_windows(
     reports: DataFrame, days: int = WINDOW_DAYS, lateness_days: int = 0
 ) -> DataFrame:
-    """The statistics of each municipality's windows, as they close.
+    """As each window closes, its daily sums per municipality and province.
 
-    A late report still counts in those of its windows that are open, so daily sums must be kept per
-    window. They are the columns of one state row per open window, which takes a single aggregate
-    where a sum per day followed by one per window would take two, and eight times the state.
+    ``<measure>_<age>`` is the sum for the date so many days before ``window_date``, and null if that
+    date had no report. A late report still counts in those of its windows that are open, so the sums
+    must be kept per window; as columns they take one state row instead of seven. With the province
+    among the keys, the state holds only numbers, and Spark adds the reports up without sorting them.
     """
-    ages = range(days)
+    age = F.expr(f"(unix_seconds(window.end) - unix_seconds(day_start)) div {DAY_SECONDS} - 1")
     daily_sums = [
-        F.expr(
-            f"array({', '.join(f'sum({measure}) filter (where age = {age})' for age in ages)})"
-        ).alias(f"{measure}_by_age")
+        F.expr(f"sum({measure}) filter (where age = {each}) as {measure}_{each}")
+        for each in range(days)
         for measure in MEASURES
     ]
-    # The latest day, and of its provinces the first that is known.
-    latest = F.min(F.struct("age", (F.col("province") == "").alias("unknown"), "province"))
-    window_date = F.date_sub(date_at("window.end"), 1)
-    windows = (
+    return (
         with_date_watermark(route_measures(reports), lateness_days)
         .withColumn("window", F.window("day_start", f"{days} days", "1 day"))
-        .withColumn("age", F.datediff(window_date, "report_date"))
-        .groupBy("window", "municipality")
-        .agg(latest.alias("latest"), *daily_sums)
-        .withColumn("n_days", F.size(F.array_compact("cases_by_age")).cast("bigint"))
+        .withColumn("age", age)
+        .groupBy("window", "municipality", "province")
+        .agg(F.min("age").alias("latest_age"), *daily_sums)
+        .withColumn("window_date", F.date_sub(date_at("window.end"), 1))
+        .drop("window")
     )
-    by_age = {measure: f"{measure}_by_age" for measure in MEASURES}
-    return (
-        with_array_moments(windows, by_age, "n_days")
-        .withColumns({name: F.get(array, F.col("latest.age")) for name, array in by_age.items()})
-        .select(
-            "municipality",
-            window_date.alias("window_date"),
-            "n_days",
-            F.date_sub(window_date, F.col("latest.age")).alias("date"),
-            "latest.province",
-            *STATISTICS,
+
+
+def closed_window_statistics(closed: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """From one batch of ``closed_windows`` to the statistics per municipality and window."""
+    by_age = [[f"{measure}_{age}" for measure in MEASURES] for age in range(days)]
+    stacked = ", ".join(f"{age}, {', '.join(columns)}" for age, columns in enumerate(by_age))
+    # Of the latest day's provinces, the first that is known.
+    province = F.min(F.struct("latest_age", F.col("province") == "", "province"))["province"]
+    window = ["municipality", "window_date", "province"]
+    summed = (
+        closed.groupBy("municipality", "window_date")
+        .agg(province.alias("province"), *sums([name for columns in by_age for name in columns]))
+        .select(*window, F.expr(f"stack({days}, {stacked})").alias("age", *MEASURES))
+        .where(F.col("cases").isNotNull())
+        .groupBy(*window)
+        .agg(
+            F.count("*").alias("n_days"),
+            F.date_sub("window_date", F.min("age")).alias("date"),
+            *[F.min_by(measure, "age").alias(measure) for measure in MEASURES],
+            *moment_sums(MEASURES),
         )
     )
+    return with_moments(summed, dict.fromkeys(MEASURES, "n_days"))
 
 
 def start_rolling_report(
@@ -84,17 +95,25 @@ def start_rolling_report(
     progress: str,
     available_now: bool = False,
     lateness_days: int = 0,
+    days: int = WINDOW_DAYS,
 ) -> StreamingQuery:
     """Append every window to a CSV folder exactly once, when it closes."""
-    windows = closed_windows(reports, lateness_days=lateness_days)
-    writer = windows.writeStream.format("csv").options(**VERBATIM_CSV, path=output)
-    return start(reports.sparkSession, writer, progress, available_now)
+    return start_stateful_append(
+        closed_windows(reports, days, lateness_days),
+        partial(closed_window_statistics, days=days),
+        _published_windows(reports.sparkSession, output),
+        progress,
+        available_now,
+    )
 
 
 def read_rolling_report(spark: SparkSession, output: str) -> DataFrame:
-    """The windows published so far. Spark's log in the folder hides files of unfinished batches."""
-    reader = spark.read.schema(CLOSED_WINDOW_SCHEMA)
-    return with_names_filled(reader.csv(output, header=True, escape='"', multiLine=True))
+    """The windows published so far."""
+    return with_names_filled(_published_windows(spark, output).read())
+
+
+def _published_windows(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, output, CLOSED_WINDOW_SCHEMA, "csv", VERBATIM_CSV | {"multiLine": True})
 
 
 def closed_province_weeks(reports: DataFrame, lateness_days: int = 7) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casetide.model import REPORT_SCHEMA
+from casetide.sources.stored import StoredTable
 from casetide.sources.tables import with_names_filled
 
 # To allow chains of stateful steps, Spark judges lateness by the watermark of the batch before.
@@ -69,3 +70,23 @@ def start_batches(
         lambda rows, batch_id: apply(f"batch-{batch_id}", rows)
     )
     return start(stream.sparkSession, writer, progress, available_now)
+
+
+def start_stateful_append(
+    state_changes: DataFrame,
+    finish: Callable[[DataFrame], DataFrame],
+    table: StoredTable,
+    progress: str,
+    available_now: bool,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Append ``finish(rows)`` to a table exactly once for each batch of a stateful stream."""
+
+    def append(change: str, rows: DataFrame) -> None:
+        if table.has(change):
+            # The table has this batch already, but the state only advances if the batch is run.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.commit(change, finish(rows))
+
+    return start_batches(state_changes, append, progress, available_now, mode)

@@ -1,7 +1,9 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""The cluster's shared folder, where intermediate results outlive any executor, and its files."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +32,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep costly rows on the executors for several writes. Lost ones are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def locate(spark: SparkSession, path: str):
+    """A path's Hadoop file system and path object, so that any URI Spark can write to works."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def matching_paths(spark: SparkSession, glob: str) -> list[str]:
+    """The files and folders that match a glob, also those that Spark's readers pass over."""
+    file_system, pattern = locate(spark, glob)
+    return [status.getPath().toString() for status in file_system.globStatus(pattern) or ()]

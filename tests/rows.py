@@ -1,6 +1,8 @@
 """Building a few reports by hand, and reading results back."""
 
+from contextlib import redirect_stdout
 from datetime import date, datetime, time, timedelta
+from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,3 +40,10 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a result, or of some of its columns, sorted with nulls last."""
     rows = result.select(*columns or "*").collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it, last step first."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()

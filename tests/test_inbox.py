@@ -4,9 +4,17 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from casetide.cli import main
-from casetide.sources.deliveries import bad_lines
+from casetide.sources.deliveries import (
+    LARGE_FILE_BYTES,
+    PIECE_LINES,
+    bad_lines,
+    checked_lines,
+    file_verdicts,
+    valid_reports,
+)
 from casetide.sources.inbox import read_inbox
 from casetide.streaming.ledger import read_ledger, read_loaded_reports
 from tests.odd_tables import BAD_LINES, HEADER
@@ -64,12 +72,36 @@ def test_quarantine_counts_empty_lines_and_keeps_the_text(spark, inbox, tmp_path
 
 def test_each_bad_line_gets_its_first_fault(spark):
     delivery = (1, "a.csv", datetime(2020, 7, 1), "\n".join([HEADER, *BAD_LINES]))
-    found = tuples(bad_lines(table(spark, "feed_files", [delivery])), "line_no", "reason")
+    checked = checked_lines(table(spark, "feed_files", [delivery]))
+    found = tuples(bad_lines(checked), "line_no", "reason")
     assert [reason for _, reason in found] == (
         ["cells"] * 3 + ["date"] * 6 + ["type"] * 3 + ["number", "cumulative"] * 7
     )
 
 
+def test_a_large_file_is_spread_over_tasks_and_keeps_its_line_numbers(spark, many_partitions):
+    lines = [HEADER] + [f"2020-07-01,Aa,Noord,Totaal,{n}," for n in range(2, 8 * PIECE_LINES + 1)]
+    damaged = [2, PIECE_LINES, PIECE_LINES + 1, len(lines)]
+    for line_no in damaged:
+        lines[line_no - 1] = "damaged"
+    text = "\r\n".join(lines)
+    assert len(text) > LARGE_FILE_BYTES
+    texts = [text, text.lower(), text[: text.index("\r\n2020")]]
+    files = [(at, "a.csv", datetime(2020, 7, 1), each) for at, each in enumerate(texts)]
+    checked = checked_lines(table(spark, "feed_files", files))
+    assert tuples(bad_lines(checked), "file_id", "line_no") == [
+        *[(0, line_no) for line_no in damaged],
+        (1, 1),
+        (2, 2),
+    ]
+    assert tuples(file_verdicts(checked), "file_id", "verdict", "n_lines") == [
+        (0, "refused", len(lines) - 1),
+        (1, "unreadable", None),
+        (2, "refused", 1),
+    ]
+    assert valid_reports(checked).select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_report_uses_the_resent_file_and_the_good_lines_of_a_bad_one(spark, inbox, tmp_path):
     main(["inbox-report", f"--inbox={inbox}", f"--output={tmp_path}/out"])
     statistics = spark.read.parquet(f"{tmp_path}/out/statistics")

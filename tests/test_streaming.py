@@ -214,6 +214,14 @@ def test_live_tables_survive_restarts_and_crashes(spark, site, tmp_path, monkeyp
     check(site)
 
 
+def test_a_crash_after_publishing_neither_repeats_windows_nor_loses_reports(site, monkeypatch):
+    for arrives, _ in ARRIVALS[:4]:
+        site.deliver([report(day, cases) for day, cases in arrives.items()])
+        run = partial(site.start, publishing.start_rolling_report)
+        assert crash_after_each_commit(monkeypatch, run) > 0
+    assert published(site) == published_after(4)
+
+
 def test_ledger_and_loaded_reports_agree_after_crashes(spark, site, monkeypatch):
     texts = [f"{HEADER}\n2020-07-01,A,P,Totaal,{number}," for number in (7, "NA")] + [None, HEADER]
     site.deliver([(at, "a.csv", datetime(2020, 7, 2), text) for at, text in enumerate(texts)], "feed_files")

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from casetide.functions.moments import LARGE, with_array_moments
+from casetide.functions.moments import LARGE, moment_sums, with_moments
 from casetide.operators.daily import daily_cases
 from casetide.operators.windows import (
     event_window,
@@ -17,7 +17,7 @@ from casetide.operators.windows import (
     with_event_time,
 )
 from casetide.sources.tables import case_reports
-from tests.rows import july, report, reports_of, tuples
+from tests.rows import july, plan_of, report, reports_of, tuples
 
 CASE_FIGURES = ("window_date", "n_days", "date", "cases", "cases_avg", "cases_stddev")
 
@@ -61,16 +61,13 @@ def test_moments_are_exact_on_and_next_to_whole_deviations(spark):
     chance = random.Random(3)
     sizes = [4, LARGE // 5, LARGE // 5 + 1, 2**31, 10**12, 2 * 10**14]
     sizes += [chance.randrange(10**14) for _ in range(200)]
-    lists = [
-        values
-        for size in sizes
-        for values in ([0, 0, 5 * size, 0, 0], [0, 1, 5 * size, 0, 0], [size] * 7, [-size, size - 1])
-    ] + [[-1, -2], [LARGE - 1, 1 - LARGE] * 1024]
-    rows = spark.createDataFrame(
-        [(at, len(values), [None, *values]) for at, values in enumerate(lists)],
-        "at int, n bigint, days array<bigint>",
-    )
-    assert tuples(with_array_moments(rows, {"x": "days"}, "n"), "at", "x_avg", "x_stddev") == [
+    lists = [[-1, -2], [LARGE - 1, 1 - LARGE] * 1024]
+    for size in sizes:
+        lists += [[0, 0, 5 * size, 0, 0], [0, 1, 5 * size, 0, 0], [size] * 7, [-size, size - 1]]
+    rows = [(at, value) for at, values in enumerate(lists) for value in (None, *values)]
+    groups = spark.createDataFrame(rows, "at int, x bigint").groupBy("at")
+    summed = groups.agg(F.count("x").alias("n"), *moment_sums(["x"]))
+    assert tuples(with_moments(summed, {"x": "n"}), "at", "x_avg", "x_stddev") == [
         (at, *exact_moments(values)) for at, values in enumerate(lists)
     ]
 
@@ -117,9 +114,8 @@ def test_timestamps_agree_with_sparks_event_time_windows(spark, odd_tables):
     assert tuples(window_timestamps(reports), *columns) == tuples(expected)
 
 
-def test_reports_are_summed_before_the_first_of_two_shuffles(spark, sample_tables, capsys):
-    report_statistics(case_reports(spark, sample_tables)).explain()
-    steps = capsys.readouterr().out.split("Exchange")
+def test_reports_are_summed_before_the_first_of_two_shuffles(spark, sample_tables):
+    steps = plan_of(report_statistics(case_reports(spark, sample_tables))).split("Exchange")
     assert len(steps) == 3
     assert "HashAggregate" in steps[-1] and "Sort" not in steps[-1]
     assert "received_at" not in steps[-1]
