@@ -1,18 +1,15 @@
 """The command line: one subcommand per job. The master and other settings are Spark's own."""
 
-import importlib
-import inspect
-import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetide import plans
 from casetide.jobs import charts, inbox, report
 from casetide.jobs.stores import CorrectedCountsStore, StatisticsStore
 from casetide.model import CHART_MUNICIPALITIES, FEED_HEADERS, SECOND_WAVE_START, WINDOW_DAYS
+from casetide.plans.catalog import named_queries
 from casetide.sources.deliveries import checked_lines, strict_reports
 from casetide.sources.feed import read_feed, read_feed_stream
 from casetide.sources.inbox import read_inbox
@@ -23,6 +20,18 @@ from casetide.streaming.runner import read_report_stream
 
 Command = Callable[[SparkSession, Namespace], None]
 
+STORE_READERS = {
+    "statistics": live_tables.read_statistics,
+    "corrected-counts": lambda spark, store: CorrectedCountsStore(spark, store).read(),
+    "closed-windows": publishing.read_rolling_report,
+    "deduplicated-daily": live_tables.read_deduplicated_daily,
+    "latest-status": live_tables.read_latest_status,
+    "late-reports": monitors.read_late_reports,
+    "alerts": monitors.read_incidence_alerts,
+    "ledger": ledger.read_ledger,
+    "loaded-reports": ledger.read_loaded_reports,
+}
+
 OPTIONS = {
     "input": {"required": True, "help": "feed CSV: a file, a folder or a glob"},
     "multiline": {"action": "store_true", "help": "quoted names may hold line breaks"},
@@ -41,11 +50,13 @@ OPTIONS = {
     "name": {"required": True, "help": "name of the query"},
     "output": {"required": True, "help": "folder to write"},
     "store": {"required": True, "help": "folder of the stored table"},
+    "kind": {"required": True, "choices": STORE_READERS, "help": "what the store holds"},
     "change": {"required": True, "help": "name of this update; a name takes effect only once"},
     "progress": {"required": True, "help": "folder in which the stream keeps its progress"},
     "available-now": {"action": "store_true", "help": "stop after the files that are there"},
     "lateness-days": {"type": int, "default": 0, "help": "days to keep a window open"},
     "days": {"type": int, "default": WINDOW_DAYS, "help": "length of a window"},
+    "period": {"type": int, "default": 1, "help": "days from one window to the next"},
     "municipalities": {"nargs": "+", "default": CHART_MUNICIPALITIES, "help": "names to chart"},
     "since": {"type": date.fromisoformat, "default": SECOND_WAVE_START, "help": "first chart date"},
     "first": {"type": date.fromisoformat, "required": True, "help": "first window date"},
@@ -68,10 +79,10 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command(*FEED, "output", "days")
+@command(*FEED, "output", "days", "period")
 def rolling_report(spark: SparkSession, args: Namespace) -> None:
     """Write the sliding statistics of a feed as the 12-column CSV."""
-    report.export_statistics(_feed(spark, args), args.output, args.days)
+    report.export_statistics(_feed(spark, args), args.output, args.days, args.period)
 
 
 @command(*FEED, "output")
@@ -148,17 +159,25 @@ def correct(spark: SparkSession, args: Namespace) -> None:
     CorrectedCountsStore(spark, args.store).correct(args.change, issued)
 
 
-@command("input", "header", "multiline", "lateness-days", *LIVE)
+@command("kind", "store", "output")
+def export_store(spark: SparkSession, args: Namespace) -> None:
+    """Write what a stored or live table holds now as plain Parquet, for other tools to read."""
+    write_table(STORE_READERS[args.kind](spark, args.store), args.output)
+
+
+@command("input", "header", "multiline", "days", "lateness-days", *LIVE)
 def stream_rolling_report(spark: SparkSession, args: Namespace) -> None:
     """Publish each window of a live feed once, when it closes."""
     feed = read_feed_stream(spark, args.input, args.header, args.multiline)
-    _run_live(publishing.start_rolling_report, feed, args, lateness_days=args.lateness_days)
+    windows = {"days": args.days, "lateness_days": args.lateness_days}
+    _run_live(publishing.start_rolling_report, feed, args, **windows)
 
 
 @command("reports", *LIVE)
 def stream_weekly_province_totals(spark: SparkSession, args: Namespace) -> None:
     """Publish final weekly totals per province, seven days after each week."""
-    _run_live(publishing.start_weekly_province_totals, read_report_stream(spark, args.reports), args)
+    reports = read_report_stream(spark, args.reports)
+    _run_live(publishing.start_weekly_province_totals, reports, args)
 
 
 @command("reports", *LIVE)
@@ -208,22 +227,6 @@ def query(spark: SparkSession, args: Namespace) -> None:
     write_table(known[args.name](spark, args.tables), args.output)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``casetide.plans`` that take ``(spark, tables_dir)``."""
-    modules = [
-        importlib.import_module(f"{plans.__name__}.{module.name}")
-        for module in pkgutil.iter_modules(plans.__path__)
-    ]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and "tables_dir" in inspect.signature(function).parameters
-    }
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
     parser = ArgumentParser(prog="casetide", description=__doc__)

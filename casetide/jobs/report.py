@@ -9,9 +9,12 @@ from casetide.sources import published
 from casetide.sources.feed import read_feed
 
 
-def export_statistics(reports: DataFrame, output: str, days: int = WINDOW_DAYS) -> DataFrame:
+def export_statistics(
+    reports: DataFrame, output: str, days: int = WINDOW_DAYS, period: int = 1
+) -> DataFrame:
     """Write each municipality's sliding statistics as the 12-column CSV and return its rows."""
-    published.write_csv(published.statistics_layout(report_statistics(reports, days)), output)
+    statistics = report_statistics(reports, days, period)
+    published.write_csv(published.statistics_layout(statistics), output)
     return published.read_csv(reports.sparkSession, output, multiline=True)
 
 

@@ -88,7 +88,8 @@ def _fit(examples: DataFrame) -> Column:
     """The fitted log forecast as an expression; the last period's median if nothing is to learn."""
     terms = ["median", "ln(1 + baseline)", "growth", "national_growth", "national_growth * median"]
     # The weekly reporting rhythm shows more in large counts than in small ones.
-    terms += [f"if(day = {day}, {size}, 0)" for day in range(1, HORIZON) for size in ("1", "median")]
+    for day in range(1, HORIZON):
+        terms += [f"if(day = {day}, 1, 0)", f"if(day = {day}, median, 0)"]
     examples = checkpoint(
         examples.select("label", "day", "median", "baseline", "growth", "national_growth")
     )

@@ -14,22 +14,19 @@ the scatter that a typical municipality's day shows.
 from math import expm1, log
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.measures import sums
 from casetide.model import CODE
+from casetide.models.batching import map_series
 from casetide.operators.daily import daily_cases
 from casetide.operators.geography import border_graph
 from casetide.operators.incidence import inhabited
 from casetide.workspace import checkpoint
 
 ZONE = ["centre_code", "crossings"]
-RUN_SCHEMA = (
-    "centre_code bigint, crossings int, start_date date, end_date date, cases bigint, "
-    "expected double, score double"
-)
+RUN_SCHEMA = "start_date date, end_date date, cases bigint, expected double, score double"
 # The median of a squared standard normal value.
 TYPICAL_SQUARED_RESIDUAL = 0.4549
 
@@ -115,9 +112,7 @@ def _zone_members(register: DataFrame, borders: DataFrame) -> DataFrame:
 def _best_runs(zone_days: DataFrame, max_days: int, min_score: float) -> DataFrame:
     """Per zone its best run, then the best one that overlaps no earlier choice, and so on."""
 
-    def choose(zone: pa.Table) -> pa.Table:
-        zone = zone.sort_by("report_date")
-        dates, seen, due = (zone[name].to_numpy() for name in ("report_date", "cases", "expected"))
+    def choose(dates: np.ndarray, seen: np.ndarray, due: np.ndarray) -> tuple[np.ndarray, ...]:
         # A first or last day without an excess would only lower a run's score.
         is_high = seen > due
         starts = np.flatnonzero(is_high)[:, None]
@@ -134,18 +129,10 @@ def _best_runs(zone_days: DataFrame, max_days: int, min_score: float) -> DataFra
             best = free[score[free].argmax()]
             chosen.append(best)
             free = free[(last[free] < first[best]) | (first[free] > last[best])]
-        return pa.table(
-            {
-                **{name: zone[name][: len(chosen)] for name in ZONE},
-                "start_date": dates[first[chosen]],
-                "end_date": dates[last[chosen]],
-                "cases": cases[chosen],
-                "expected": expected[chosen],
-                "score": score[chosen],
-            }
-        )
+        figures = cases[chosen], expected[chosen], score[chosen]
+        return dates[first[chosen]], dates[last[chosen]], *figures
 
-    return zone_days.groupBy(*ZONE).applyInArrow(choose, RUN_SCHEMA)
+    return map_series(zone_days, ZONE, choose, RUN_SCHEMA)
 
 
 def _unbeaten(runs: DataFrame, members: DataFrame) -> DataFrame:
@@ -166,6 +153,7 @@ def _unbeaten(runs: DataFrame, members: DataFrame) -> DataFrame:
     )
     wins = (
         ranked.join(members, ZONE)
+        .hint("rebalance", CODE)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("n_dates") - 1)))
         .groupBy(CODE, F.date_add("start_date", "ahead"))
         .agg(F.min("rank").alias("rank"))

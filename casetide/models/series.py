@@ -4,32 +4,18 @@ Spark sums the reports and hands each municipality's days or weeks to a task as
 series is never longer than the calendar, however many reports lie behind it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from casetide.functions.measures import log_count
+from casetide.models.batching import map_series
 from casetide.operators.daily import daily_cases, weekly_cases
 
 # Relative chance that an infection is confirmed 0, 1, 2, ... days later.
 TEST_DELAY_WEIGHTS = (0, 0, 1, 2, 3, 4, 3, 2, 1)
 
-SeriesModel = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
-
-
-def per_municipality(series: DataFrame, model: SeriesModel, schema: str) -> DataFrame:
-    """Run ``model(dates, values)`` on each series of (municipality, date, value), in date order."""
-
-    def run(rows: pa.Table) -> pa.Table:
-        dates, values = rows.column(1).to_numpy(), rows.column(2).to_numpy()
-        order = np.argsort(dates)
-        fitted = pa.table(model(dates[order], values[order]))
-        return fitted.add_column(0, "municipality", pa.repeat(rows.column(0)[0], len(fitted)))
-
-    return series.groupBy("municipality").applyInArrow(run, f"municipality string, {schema}")
-
 
 def smoothed_level_trend(
     reports: DataFrame, level_weight: float = 0.3, trend_weight: float = 0.1
@@ -39,22 +25,17 @@ def smoothed_level_trend(
     Over silent days the level follows the trend, and the trend stays as it is.
     """
 
-    def smooth(dates: np.ndarray, cases: np.ndarray) -> dict[str, np.ndarray]:
+    def smooth(dates: np.ndarray, cases: np.ndarray) -> tuple[np.ndarray, ...]:
         levels, trends = [float(cases[0])], [0.0]
         for gap, observed in zip(np.diff(dates).astype(int).tolist(), cases[1:].tolist()):
             expected = levels[-1] + gap * trends[-1]
             correction = level_weight * (observed - expected)
             levels.append(expected + correction)
             trends.append(trends[-1] + trend_weight * correction)
-        return {
-            "report_date": dates,
-            "cases": cases,
-            "smoothed_level": np.array(levels),
-            "smoothed_trend": np.array(trends),
-        }
+        return dates, cases, np.array(levels), np.array(trends)
 
     schema = "report_date date, cases bigint, smoothed_level double, smoothed_trend double"
-    return per_municipality(daily_cases(reports), smooth, schema)
+    return map_series(daily_cases(reports), ["municipality"], smooth, schema)
 
 
 def infection_back_projection(
@@ -68,7 +49,7 @@ def infection_back_projection(
     delay = np.array(delay_weights) / sum(delay_weights)
     longest = len(delay) - 1
 
-    def project(dates: np.ndarray, cases: np.ndarray) -> dict[str, np.ndarray]:
+    def project(dates: np.ndarray, cases: np.ndarray) -> tuple[np.ndarray, ...]:
         # Days further apart than the longest delay share no infections, so such gaps are shortened.
         slots = np.append(0, np.cumsum(np.minimum(np.diff(dates).astype(int), longest + 1)))
 
@@ -83,12 +64,11 @@ def infection_back_projection(
             misfit = np.divide(observed, expected, out=np.zeros(len(slots)), where=expected > 0)
             infections[estimated] *= traced_back(misfit)[estimated] / seen[estimated]
         next_report = np.searchsorted(slots, estimated - longest)
-        return {
-            "infection_date": dates[next_report] - (slots[next_report] - (estimated - longest)),
-            "infections": infections[estimated],
-        }
+        days_before = slots[next_report] - (estimated - longest)
+        return dates[next_report] - days_before, infections[estimated]
 
-    return per_municipality(daily_cases(reports), project, "infection_date date, infections double")
+    schema = "infection_date date, infections double"
+    return map_series(daily_cases(reports), ["municipality"], project, schema)
 
 
 def wave_segments(reports: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -98,7 +78,7 @@ def wave_segments(reports: DataFrame, penalty: float = 1.0) -> DataFrame:
     partitioning (Jackson et al., 2005).
     """
 
-    def cut(weeks: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
+    def cut(weeks: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
         # The sum of all squares is the same for every cutting, so the costs leave it out.
         totals = np.append(0.0, np.cumsum(values))
         least_cost, last_cut = np.zeros(len(totals)), np.zeros(len(totals), int)
@@ -110,14 +90,10 @@ def wave_segments(reports: DataFrame, penalty: float = 1.0) -> DataFrame:
         while cuts[0]:
             cuts.insert(0, last_cut[cuts[0]])
         starts, ends = np.array(cuts[:-1]), np.array(cuts[1:])
-        return {
-            "segment_no": np.arange(1, len(cuts), dtype=np.int32),
-            "first_week": weeks[starts],
-            "last_week": weeks[ends - 1],
-            "n_weeks": ends - starts,
-            "mean_log_cases": np.add.reduceat(values, starts) / (ends - starts),
-        }
+        numbers, lengths = np.arange(1, len(cuts), dtype=np.int32), ends - starts
+        means = np.add.reduceat(values, starts) / lengths
+        return numbers, weeks[starts], weeks[ends - 1], lengths, means
 
     weekly = weekly_cases(reports).withColumn("cases", log_count("cases"))
-    schema = "segment_no int, first_week date, last_week date, n_weeks bigint, mean_log_cases double"
-    return per_municipality(weekly, cut, schema)
+    schema = "segment_no int, first_week date, last_week date, n_weeks long, mean_log_cases double"
+    return map_series(weekly, ["municipality"], cut, schema)

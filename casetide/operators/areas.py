@@ -30,7 +30,7 @@ def province_national_statistics(reports: DataFrame) -> DataFrame:
 def weekly_area_totals(reports: DataFrame) -> DataFrame:
     """Weekly totals by municipality, province and country, each level adding up to the same."""
     totals = [*MEASURES, "n_reports"]
-    levels = [["week_start", "province", "municipality"], ["week_start", "province"], ["week_start"]]
+    keys = ["week_start", "province", "municipality"]
     area_level = (
         F.when(F.grouping("province") == 1, "nation")
         .when(F.grouping("municipality") == 1, "province")
@@ -40,7 +40,7 @@ def weekly_area_totals(reports: DataFrame) -> DataFrame:
     return (
         reports.groupBy(week_start("report_date").alias("week_start"), "province", "municipality")
         .agg(*measure_sums(), F.count("*").alias("n_reports"))
-        .groupingSets(levels, *levels[0])
+        .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(area_level.alias("area_level"), *sums(totals))
         .select("week_start", "area_level", *names, *totals)
     )

@@ -76,7 +76,8 @@ def all_measure_bands(statistics: DataFrame) -> DataFrame:
     long = statistics.select(
         "municipality", "report_date", F.inline(F.array(*map(_as_value, MEASURES)))
     )
-    return with_deviation_band(long, "value").withColumn("placement", placement).drop("value_stddev")
+    banded = with_deviation_band(long, "value").drop("value_stddev")
+    return banded.withColumn("placement", placement)
 
 
 def _as_value(measure: str) -> Column:

@@ -1,9 +1,9 @@
 """Statistics that follow borders and mergers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetide.functions.measures import per_100k, sums
+from casetide.functions.measures import log_count, per_100k, ratio, sums
 from casetide.model import ALERT_LEVEL, CODE
 from casetide.operators.daily import daily_cases
 from casetide.operators.graph import Adjacency, chain_ends, connected_components
@@ -11,6 +11,9 @@ from casetide.operators.incidence import weekly_hotspots, weekly_incidence
 from casetide.operators.windows import window_statistics
 from casetide.workspace import checkpoint
 
+# Where everyone borders everyone, Moran's I can't vary, and its variance is a rounding error.
+LEAST_VARIANCE = 1e-14
+
 
 def border_graph(borders: DataFrame) -> Adjacency:
     """The graph in which municipalities that share a border are neighbours."""
@@ -41,6 +44,51 @@ def neighbourhood_incidence(
     )
 
 
+def spatial_autocorrelation(
+    reports: DataFrame, register: DataFrame, borders: DataFrame
+) -> DataFrame:
+    """Per week, Moran's I of log incidence: how much alike bordering municipalities are.
+
+    It is near 0 for a random map and near 1 where high and low incidence form regions.
+    ``z_score`` is its distance from a random map's in standard deviations (Cliff and Ord, 1981).
+    Both are null if no two reporting municipalities border each other, or all have one incidence.
+    """
+    level = log_count("cases_per_100k").alias("level")
+    weekly = checkpoint(weekly_incidence(reports, register).select(CODE, "week_start", level))
+    is_own = F.col(CODE) == F.col("neighbour")
+    own, around, degree = F.col("own"), F.col("around"), F.col("degree")
+    # The sum over all borders, both ways, of the product of both sides' distances from the mean.
+    products = (
+        F.sum(own * around) - 2 * F.avg(own) * F.sum(around) + F.avg(own) ** 2 * F.sum(degree)
+    )
+    n, links = F.count("*").cast("double"), F.sum(degree).cast("double")
+    morans_i = ratio(products, links * F.var_pop(own))
+    by_chance = ratio(F.lit(-1), n - 1)
+    mean_square = ratio(
+        2 * n * n * links - 4 * n * F.sum(degree**2) + 3 * links**2, (n * n - 1) * links**2
+    )
+    variance = mean_square - by_chance**2
+    z_score = F.when(variance > LEAST_VARIANCE, (morans_i - by_chance) / F.sqrt(variance))
+    return (
+        border_graph(borders)
+        .step(weekly, CODE, stay=True)
+        .groupBy("neighbour", "week_start")
+        .agg(
+            F.max(F.when(is_own, F.col("level"))).alias("own"),
+            F.sum(F.when(~is_own, F.col("level"))).alias("around"),
+            F.count_if(~is_own).alias("degree"),
+        )
+        .where(own.isNotNull())
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("n_municipalities"),
+            F.expr("sum(degree) div 2").alias("n_borders"),
+            morans_i.alias("morans_i"),
+            z_score.alias("z_score"),
+        )
+    )
+
+
 def hotspot_clusters(
     reports: DataFrame, register: DataFrame, borders: DataFrame, level: int = ALERT_LEVEL
 ) -> DataFrame:
@@ -71,6 +119,49 @@ def hotspot_clusters(
     return members.join(clusters, ["week_start", "component"]).drop("component", "cases")
 
 
+def outbreak_tracks(clusters: DataFrame) -> DataFrame:
+    """Follow ``hotspot_clusters`` through time, with one row per outbreak and week.
+
+    Regions of consecutive weeks that share a municipality are one outbreak, however they merge and
+    split. It is named by its ``first_week`` and ``origin_code``, the smallest code in that week.
+    """
+    region = ["week_start", "cluster_code"]
+    clusters = checkpoint(clusters)
+    regions = checkpoint(
+        clusters.where(F.col(CODE) == F.col("cluster_code"))
+        .select(*region, "cluster_size", "cluster_cases")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    history = Window.partitionBy(CODE).orderBy("week_start")
+    goes_on = F.datediff(F.lead("week_start").over(history), "week_start") == 7
+    links = (
+        clusters.join(regions, region)
+        .select("node", F.when(goes_on, F.lead("node").over(history)).alias("neighbour"))
+        .where(F.col("neighbour").isNotNull())
+        .distinct()
+        .withColumn("graph", F.lit(0).cast("bigint"))
+    )
+    outbreak = Window.partitionBy("outbreak").orderBy("week_start")
+    return (
+        regions.join(connected_components(links), "node", "left")
+        .groupBy(F.coalesce("component", "node").alias("outbreak"), "week_start")
+        .agg(
+            F.min("cluster_code").alias("least_code"),
+            F.count("*").alias("n_regions"),
+            F.sum("cluster_size").alias("n_municipalities"),
+            F.sum("cluster_cases").alias("cases"),
+        )
+        .select(
+            F.first("week_start").over(outbreak).alias("first_week"),
+            F.first("least_code").over(outbreak).alias("origin_code"),
+            "week_start",
+            "n_regions",
+            "n_municipalities",
+            "cases",
+        )
+    )
+
+
 def hotspot_buffer_zones(
     reports: DataFrame,
     register: DataFrame,

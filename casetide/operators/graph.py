@@ -39,7 +39,7 @@ class Adjacency:
         self._edges = edges
 
     def step(self, rows: DataFrame, node: str, stay: bool = False) -> DataFrame:
-        """Each row once per ``neighbour`` of its node; with ``stay`` also once for the node itself."""
+        """Each row once per ``neighbour`` of its node; with ``stay`` also for the node itself."""
         edges, keys = self._edges, ["_node"]
         leaving = rows.withColumn("_node", F.col(node))
         if self._lanes:

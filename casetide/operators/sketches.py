@@ -58,7 +58,7 @@ def approx_affected_municipalities(reports: DataFrame) -> DataFrame:
 
 
 def approx_delay_quantiles(reports: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Per province and month, quantiles of the seconds from a report's event time to its arrival."""
+    """Per province and month, quantiles of the seconds from event time to arrival."""
     delay = utc_seconds(F.col("received_at")) - event_seconds("report_date")
     ranks = [percent / 100 for percent in percents]
     quantiles = [F.col("delays")[at].alias(f"p{each}_seconds") for at, each in enumerate(percents)]

@@ -6,8 +6,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetide.functions.measures import is_measure, measure_sums, number, ratio
+from casetide.functions.measures import is_measure, measure_sums, number, ratio, sums
 from casetide.model import MEASURES, WINDOW_DAYS
+from casetide.operators.daily import daily_cases
 from casetide.operators.windows import dates_between
 
 LATENESS_CHOICES = (0, 1, 2, 3, 7, 14, 28)
@@ -122,3 +123,22 @@ def nowcast_cases(
         .select(*day, "known_cases", "completeness")
         .withColumn("nowcast", F.col("known_cases") / F.col("completeness"))
     )
+
+
+def nowcast_backtest(reports: DataFrame, as_of: date, recent_days: int = 14) -> DataFrame:
+    """Per province and recent date: the cases known on a past date, their nowcast and the outcome.
+
+    The two ``_error`` columns are relative to ``final_cases``, and null unless those are above 0.
+    """
+    day = ["province", "report_date"]
+    then = nowcast_cases(reports, as_of, recent_days).groupBy(*day)
+    is_recent = F.col("report_date").between(as_of - timedelta(recent_days - 1), as_of)
+    final = F.col("final_cases")
+    return (
+        daily_cases(reports.where(is_measure("cases") & is_recent), "province")
+        .withColumnRenamed("cases", "final_cases")
+        .join(then.agg(*sums(["known_cases", "nowcast"])), day, "left")
+        .fillna({"known_cases": 0})
+        .withColumn("known_error", ratio(F.col("known_cases"), final) - 1)
+        .withColumn("nowcast_error", ratio(F.col("nowcast"), final) - 1)
+    )

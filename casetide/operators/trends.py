@@ -90,20 +90,51 @@ def weekly_growth(reports: DataFrame) -> DataFrame:
     )
 
 
-def band_breaches(reports: DataFrame, deviations: int = 3, min_days: int = 4) -> DataFrame:
-    """The days whose cases exceed the preceding week's mean by more than so many deviations.
-
-    A deviation counts as at least 1, so that a flat week doesn't turn every rise into a breach.
-    """
+def with_baseline(daily: DataFrame, min_days: int) -> DataFrame:
+    """The days with ``min_days`` reported in the week before, and that week's case statistics."""
     preceding = dates_between(-WINDOW_DAYS, -1, "municipality")
-    threshold = F.col("baseline_avg") + deviations * F.greatest("baseline_stddev", F.lit(1))
     terms = {"baseline_days": "1", **moment_terms(["cases"])}
     baseline = {name: F.sum(F.expr(term)).over(preceding) for name, term in terms.items()}
     return (
-        with_moments(daily_cases(reports).withColumns(baseline), {"cases": "baseline_days"})
+        with_moments(daily.withColumns(baseline), {"cases": "baseline_days"})
         .withColumnsRenamed({"cases_avg": "baseline_avg", "cases_stddev": "baseline_stddev"})
-        .withColumn("threshold", threshold)
-        .where((F.col("baseline_days") >= min_days) & (F.col("cases") > F.col("threshold")))
+        .where(F.col("baseline_days") >= min_days)
+    )
+
+
+def baseline_deviation() -> Column:
+    """The baseline's deviation, but at least 1, so that not every rise after a flat week counts."""
+    return F.greatest("baseline_stddev", F.lit(1))
+
+
+def band_breaches(reports: DataFrame, deviations: int = 3, min_days: int = 4) -> DataFrame:
+    """The days whose cases exceed the preceding week's mean by more than so many deviations."""
+    return (
+        with_baseline(daily_cases(reports), min_days)
+        .withColumn("threshold", F.col("baseline_avg") + deviations * baseline_deviation())
+        .where(F.col("cases") > F.col("threshold"))
+    )
+
+
+def sustained_rises(
+    reports: DataFrame, deviations: int = 3, max_step: int = 2, min_days: int = 4
+) -> DataFrame:
+    """The days on which a cumulative sum (Page, 1954) has built up more than so many deviations.
+
+    Each day adds what its cases lie above the preceding week's mean plus one deviation, and the
+    ``excess`` never falls below 0. A day adds no more than ``max_step`` deviations, so a single
+    backlog or keying error raises no alarm.
+    """
+    series, deviation = by_date("municipality"), baseline_deviation()
+    step = F.least(F.col("cases") - F.col("baseline_avg") - deviation, max_step * deviation)
+    # A sum that restarts at 0 is the plain running sum less its lowest point so far.
+    lowest = F.least(F.min("summed").over(series), F.lit(0))
+    return (
+        with_baseline(daily_cases(reports), min_days)
+        .withColumn("summed", F.sum(step).over(series))
+        .withColumn("excess", F.col("summed") - lowest)
+        .where(F.col("excess") > deviations * deviation)
+        .drop("baseline_days", "summed")
     )
 
 

@@ -116,9 +116,15 @@ def window_statistics(
     )
 
 
-def report_statistics(reports: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """From reports to each municipality's window statistics, with its province."""
-    return window_statistics(daily_counts_with_province(reports), days=days)
+def report_statistics(reports: DataFrame, days: int = WINDOW_DAYS, period: int = 1) -> DataFrame:
+    """From reports to each municipality's window statistics, with its province.
+
+    A window starts every ``period`` days, counted from the epoch as in ``event_window``.
+    """
+    if period < 1:
+        raise ValueError(f"windows start at least one day apart, not {period}")
+    statistics = window_statistics(daily_counts_with_province(reports), days=days)
+    return statistics.where(f"(unix_date(window_date) - {days}) % {period} = 0")
 
 
 def rolling_median(reports: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
@@ -149,13 +155,13 @@ def with_event_time(reports: DataFrame) -> DataFrame:
     return reports.withColumn("event_time", event_time("report_date"))
 
 
-def event_window(days: int = WINDOW_DAYS) -> Column:
-    """The half-open windows that hold ``event_time``. One starts at every UTC midnight.
+def event_window(days: int = WINDOW_DAYS, period: int = 1) -> Column:
+    """The half-open windows that hold ``event_time``, which start at every so many UTC midnights.
 
     A report date starts shortly before UTC midnight, so a window's ``window_date`` is the UTC date
     of its end.
     """
-    return F.window("event_time", f"{days} days", "1 day")
+    return F.window("event_time", f"{days} days", f"{period} days")
 
 
 def window_timestamps(reports: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:

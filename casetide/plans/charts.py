@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casetide.model import CHART_MUNICIPALITIES, MEASURES, SECOND_WAVE_START
 from casetide.operators import charts, profile
 from casetide.plans import sql
-from casetide.sources.published import STATISTICS_HEADERS, TEXT_COLUMNS, typed_statistics
+from casetide.sources.published import typed_statistics
 from casetide.sources.tables import stats_exports
 
 
@@ -18,15 +18,7 @@ def stats_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.column_profile(stats_exports(spark, tables_dir))
 
 
-STATS_PROFILE_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{column}' AS column_name, '{"text" if column in TEXT_COLUMNS else "integer"}' AS kind,
-           count(*) AS n_rows, count(*) - count({column}) AS n_nulls,
-           min({column})::TEXT AS min_value, max({column})::TEXT AS max_value
-    FROM stats_exports
-    """
-    for column in STATISTICS_HEADERS
-)
+STATS_PROFILE_SQL = sql.profile("stats_exports")
 
 
 def municipality_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +66,14 @@ FROM exports
 """
 
 
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, kind and range of every column of the long chart table, as a check before drawing."""
+    return profile.column_profile(unpivot_measures(spark, tables_dir))
+
+
+TABLE_PROFILE_SQL = sql.profile(f"({UNPIVOT_MEASURES_SQL})")
+
+
 def deviation_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every exported row's cases, their mean and the band of one deviation around it."""
     return charts.chart_points(_statistics(spark, tables_dir))
@@ -92,7 +92,9 @@ def log_scale_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.with_log_scale(deviation_band(spark, tables_dir))
 
 
-LOGARITHMS = ", ".join(f"log10(if({name} > 0, {name}, NULL)) AS log_{name}" for name in charts.PLOTTED)
+LOGARITHMS = ", ".join(
+    f"log10(if({name} > 0, {name}, NULL)) AS log_{name}" for name in charts.PLOTTED
+)
 LOG_SCALE_SERIES_SQL = f"SELECT *, {LOGARITHMS} FROM ({DEVIATION_BAND_SQL})"
 
 

@@ -16,7 +16,8 @@ MAP = f"""{sql.WEEKLY_INCIDENCE}, borders AS (
 
 
 def _map_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
-    return [read(spark, tables_dir) for read in (case_reports, municipalities, municipality_borders)]
+    readers = (case_reports, municipalities, municipality_borders)
+    return [read(spark, tables_dir) for read in readers]
 
 
 def neighbourhood_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,6 +39,34 @@ FROM weekly w LEFT JOIN around a USING (municipality_code, week_start)
 """
 
 
+def spatial_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each week's cases form regions or lie scattered, which decides how local to act."""
+    return geography.spatial_autocorrelation(*_map_tables(spark, tables_dir))
+
+
+SPATIAL_AUTOCORRELATION_SQL = f"""
+WITH {MAP}, levels AS (
+    SELECT week_start, municipality_code, ln(1 + greatest(cases, 0) * 100000 / population) AS level,
+           level - avg(level) OVER (PARTITION BY week_start) AS z
+    FROM weekly
+), places AS (
+    SELECT a.week_start, a.municipality_code, a.z, count(b.z) AS degree, sum(a.z * b.z) AS products
+    FROM levels a LEFT JOIN borders USING (municipality_code)
+    LEFT JOIN levels b ON b.week_start = a.week_start AND b.municipality_code = neighbour_code
+    GROUP BY ALL
+), weeks AS (
+    SELECT week_start, count(*) AS n, sum(degree) AS w,
+           if(min(z) < max(z), n / w * sum(products) / sum(z * z), NULL) AS morans_i,
+           (n - 1) * (2 * n * n * w - 4 * n * sum(degree * degree) + 3 * w * w) - (n + 1) * w * w
+               AS spread
+    FROM places GROUP BY week_start
+)
+SELECT week_start, n AS n_municipalities, (w // 2)::BIGINT AS n_borders, morans_i,
+       if(spread > 0, (morans_i * (n - 1) + 1) * w * sqrt((n + 1) / spread), NULL) AS z_score
+FROM weeks
+"""
+
+
 def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each week's hotspots, grouped into connected outbreak regions."""
     return geography.hotspot_clusters(*_map_tables(spark, tables_dir))
@@ -61,6 +90,28 @@ WINDOW region AS (PARTITION BY week_start, cluster_code)
 """
 
 
+def outbreak_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when each outbreak began, and its extent and cases in every week that it lasted."""
+    return geography.outbreak_tracks(hotspot_clusters(spark, tables_dir))
+
+
+OUTBREAK_TRACKS_SQL = f"""
+WITH RECURSIVE members AS (
+    SELECT *, {{'week': week_start, 'code': cluster_code}} AS region FROM ({HOTSPOT_CLUSTERS_SQL})
+), links AS (
+    SELECT DISTINCT a.region, b.region AS other
+    FROM members a JOIN members b USING (municipality_code)
+    WHERE abs(a.week_start - b.week_start) = 7
+), reached AS (
+    SELECT region AS origin, region FROM members
+    UNION SELECT origin, other FROM reached JOIN links USING (region) WHERE origin < other
+), origins AS (SELECT region, min(origin) AS origin FROM reached GROUP BY region)
+SELECT origin.week AS first_week, origin.code AS origin_code, week_start, count(*) AS n_regions,
+       sum(cluster_size)::BIGINT AS n_municipalities, sum(cluster_cases)::BIGINT AS cases
+FROM members JOIN origins USING (region) WHERE municipality_code = cluster_code GROUP BY ALL
+"""
+
+
 def hotspot_buffer_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each week's watch zones: all codes within three border crossings of a hotspot."""
     return geography.hotspot_buffer_zones(*_map_tables(spark, tables_dir))
@@ -107,5 +158,5 @@ FROM ({sql.windows(keys="current_code")}) JOIN members USING (current_code)
 
 
 def space_time_cluster_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Neighbourhoods and runs of days with more cases than population and national trend explain."""
+    """Places and runs of days with more cases than population and national trend explain."""
     return scan.space_time_cluster_scan(*_map_tables(spark, tables_dir))

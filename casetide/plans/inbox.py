@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.jobs import inbox
+from casetide.operators import resends
 from casetide.plans import sql
 from casetide.sources.tables import feed_files
 from casetide.workspace import new_folder
@@ -52,3 +53,21 @@ WITH latest AS (
 ), daily AS (SELECT municipality, report_date, {sql.TOTALS} FROM reports GROUP BY ALL)
 {sql.windows()}
 """
+
+
+def resent_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The totals that each resent file adds, changes or drops, to check before it takes over."""
+    return resends.resent_file_changes(feed_files(spark, tables_dir))
+
+
+RESENT_FILE_CHANGES_SQL = f"""
+WITH resent AS (
+    SELECT *, row_number() OVER (name ORDER BY received_at DESC, file_id DESC) AS age
+    FROM feed_files WINDOW name AS (PARTITION BY file_name) QUALIFY count(*) OVER name > 1
+), {sql.checked_lines("resent")}
+SELECT file_name, municipality, try_cast(report_date AS DATE) AS report_date, report_type,
+       (sum(coalesce(try_cast(number AS INT), 0)) FILTER (age = 2))::BIGINT AS old_total,
+       (sum(coalesce(try_cast(number AS INT), 0)) FILTER (age = 1))::BIGINT AS new_total
+FROM checked JOIN resent USING (file_id) WHERE reason IS NULL
+GROUP BY ALL HAVING old_total IS DISTINCT FROM new_total
+"""

@@ -24,7 +24,8 @@ ROLLING_INCIDENCE_SQL = f"""
 WITH {WINDOW_TOTALS}
 SELECT * EXCLUDE (population),
        hospital_admissions * 100000 / population AS hospital_admissions_per_100k,
-       cases * 100000 / population AS cases_per_100k, deaths * 100000 / population AS deaths_per_100k
+       cases * 100000 / population AS cases_per_100k,
+       deaths * 100000 / population AS deaths_per_100k
 FROM totals
 """
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casetide.jobs.stores import CorrectedCountsStore, StatisticsStore
 from casetide.operators import corrections, timeliness
 from casetide.operators.timeliness import received_date
+from casetide.operators.windows import window_statistics
 from casetide.plans import sql
 from casetide.sources.tables import case_reports, report_corrections, write_table
 from casetide.workspace import new_folder
@@ -46,7 +47,7 @@ def backfill_window_range(
     first: date = date(2020, 7, 1),
     last: date = date(2020, 7, 31),
 ) -> DataFrame:
-    """The statistics as stored at the end of a range, with that range recomputed from all reports."""
+    """The statistics as stored at the end of a range, with that range redone from all reports."""
     reports = case_reports(spark, tables_dir)
     store = StatisticsStore(spark, new_folder(spark, "statistics"))
     store.upsert("start", reports.where(received_date() <= last))
@@ -130,7 +131,19 @@ WITH {sql.REPORTS}, arrivals AS (
         OVER (PARTITION BY municipality, report_date ORDER BY valid_from)
 )
 SELECT municipality, report_date, valid_from,
-       lead(valid_from) OVER (PARTITION BY municipality, report_date ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY municipality, report_date ORDER BY valid_from)
+           AS valid_to,
        hospital_admissions, cases, deaths
 FROM versions
 """
+
+
+def statistics_as_known(
+    spark: SparkSession, tables_dir: str, day: date = date(2020, 10, 15)
+) -> DataFrame:
+    """The window statistics as they stood at the end of a past date, from the stored history."""
+    history = daily_count_history(spark, tables_dir)
+    return window_statistics(timeliness.daily_counts_known_on(history, day))
+
+
+STATISTICS_AS_KNOWN_SQL = f"WITH {_stored_and_full_windows('2020-10-16')} SELECT * FROM stored"

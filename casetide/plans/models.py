@@ -64,6 +64,7 @@ WITH {sql.REPORTS}, weekly AS (
     FROM observations GROUP BY province HAVING n_weeks >= 20
 )
 SELECT province, n_weeks, my - coef_cases * mu - coef_previous * mv AS intercept,
-       coef_cases, coef_previous, (coef_cases * uy + coef_previous * vy) / nullif(yy, 0) AS r_squared
+       coef_cases, coef_previous,
+       (coef_cases * uy + coef_previous * vy) / nullif(yy, 0) AS r_squared
 FROM fits
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetide.operators import names, quality
+from casetide.operators import names, quality, repairs
 from casetide.plans import sql
 from casetide.sources.tables import case_reports, municipalities
 
@@ -80,7 +80,8 @@ WITH named AS (
            count(DISTINCT report_date) FILTER (shared) AS shared_days
     FROM named GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY municipality ORDER BY n_rows DESC, province) = 1 AS is_main
+SELECT *,
+       row_number() OVER (PARTITION BY municipality ORDER BY n_rows DESC, province) = 1 AS is_main
 FROM pairs QUALIFY count(*) OVER (PARTITION BY municipality) > 1
 """
 
@@ -124,15 +125,15 @@ FROM spellings LEFT JOIN closest USING (reported_name) GROUP BY reported_name, n
 
 def absorb_negative_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-negative daily series for logarithmic charts and models."""
-    return quality.absorb_negative_counts(case_reports(spark, tables_dir))
+    return repairs.absorb_negative_counts(case_reports(spark, tables_dir))
 
 
 ABSORB_NEGATIVE_COUNTS_SQL = f"""
 WITH {sql.REPORTS}, raw AS (
     SELECT municipality, report_type, report_date, sum(coalesce(number, 0))::BIGINT AS raw_count,
-           (sum(raw_count) OVER (PARTITION BY municipality, report_type ORDER BY report_date))::BIGINT
-               AS raw_total
+           (sum(raw_count) OVER series)::BIGINT AS raw_total
     FROM reports GROUP BY municipality, report_type, report_date
+    WINDOW series AS (PARTITION BY municipality, report_type ORDER BY report_date)
 ), repaired AS (
     SELECT *, greatest(0, min(raw_total) OVER (
         PARTITION BY municipality, report_type ORDER BY report_date
@@ -146,3 +147,59 @@ SELECT * EXCLUDE (repaired_total),
        repaired_total
 FROM repaired
 """
+
+
+def redistribute_backlogs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily cases with what was sent in one go after a silence shared out over the silent dates."""
+    return repairs.redistribute_backlogs(case_reports(spark, tables_dir))
+
+
+REDISTRIBUTE_BACKLOGS_SQL = f"""
+WITH {sql.CALENDAR}, covered AS (
+    SELECT c.municipality, c.report_date AS calendar_date, d.report_date, d.cases AS backlog
+    FROM calendar c ASOF JOIN daily d
+        ON c.municipality = d.municipality AND c.report_date <= d.report_date
+    WHERE d.report_date - c.report_date < if(d.cases > 0, 14, 1)
+)
+SELECT municipality, calendar_date, report_date,
+       (backlog + row_number() OVER (day ORDER BY calendar_date) - 1) // count(*) OVER day AS cases
+FROM covered WINDOW day AS (PARTITION BY municipality, report_date)
+"""
+
+
+def cleaned_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sliding 7-day statistics without resent copies, and with misspelt series joined."""
+    return repairs.cleaned_statistics(
+        case_reports(spark, tables_dir), municipalities(spark, tables_dir)
+    )
+
+
+CLEANED_STATISTICS_SQL = f"""
+WITH {sql.REPORTS}, certain AS (
+    SELECT reported_name, municipality AS official
+    FROM ({MATCH_NAMES_TO_REGISTER_SQL}) JOIN municipalities USING (municipality_code)
+    WHERE n_candidates = 1
+), daily AS (
+    SELECT coalesce(official, municipality) AS municipality, report_date, {sql.TOTALS}
+    FROM (SELECT DISTINCT * EXCLUDE (municipality_code, received_at) FROM reports)
+    LEFT JOIN certain ON reported_name = municipality GROUP BY ALL
+)
+{sql.windows()}
+"""
+
+
+def sender_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each municipality's gaps and late, resent, blank and negative rows, to see who needs help."""
+    return quality.sender_scorecard(case_reports(spark, tables_dir))
+
+
+SENDER_SCORECARD_SQL = f"""
+WITH {sql.REPORTS}
+SELECT municipality, count(DISTINCT report_date) AS n_days,
+       n_days / (max(report_date) - min(report_date) + 1) AS coverage, count(*) AS n_rows,
+       count(*) FILTER (received_at::DATE > report_date + 1) AS n_late,
+       n_rows - count(DISTINCT (report_date, province, report_type, number, number_cumulative))
+           AS n_resent,
+       n_rows - count(number) AS n_blank, count(*) FILTER (number < 0) AS n_negative
+FROM reports GROUP BY municipality
+"""

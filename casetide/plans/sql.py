@@ -10,7 +10,6 @@ TOTALS = ", ".join(
 )
 WEEK = "date_trunc('week', report_date)::DATE"
 EVENT_SECONDS = "((report_date - DATE '1970-01-01')::BIGINT * 86400 - 7200)"
-STATISTICS_LIST = ", ".join(STATISTICS)
 
 REPORTS = """reports AS (
     SELECT * REPLACE (
@@ -24,6 +23,17 @@ DAILY = f"""{REPORTS}, daily AS (
     FROM reports GROUP BY municipality, report_date
 )"""
 
+CALENDAR = f"""{DAILY}, calendar AS (
+    SELECT municipality,
+           unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE
+               AS report_date
+    FROM daily GROUP BY municipality
+), filled AS (
+    SELECT municipality, report_date, daily.cases IS NOT NULL AS reported,
+           coalesce(daily.cases, 0) AS cases
+    FROM calendar LEFT JOIN daily USING (municipality, report_date)
+)"""
+
 WEEKLY = f"""{REPORTS}, weekly AS (
     SELECT municipality, {WEEK} AS week_start, {TOTALS} FROM reports GROUP BY ALL
 )"""
@@ -85,8 +95,24 @@ def published_date(day: str) -> str:
     return f"strftime({day} - INTERVAL 2 HOUR, '%Y-%m-%dT%H:%M:%S.000Z')"
 
 
+def profile(table: str) -> str:
+    """A row per column of a table with its kind, rows, nulls and range."""
+    return f"""
+    SELECT name AS column_name, unnest(value) FROM (
+        UNPIVOT (
+            SELECT struct_pack(
+                kind := CASE typeof(min(COLUMNS(*))) WHEN 'VARCHAR' THEN 'text'
+                             WHEN 'DATE' THEN 'date' ELSE 'integer' END,
+                n_rows := count(*), n_nulls := count(*) - count(COLUMNS(*)),
+                min_value := min(COLUMNS(*))::TEXT, max_value := max(COLUMNS(*))::TEXT
+            ) AS "\\0"
+            FROM {table}
+        ) ON COLUMNS(*)
+    )"""
+
+
 def checked_lines(deliveries: str = "feed_files") -> str:
-    """Tables ``files``, with ``readable``, and ``checked``: their data lines, cells and ``reason``."""
+    """Tables ``files``, with ``readable``, and ``checked``: their lines with a ``reason``."""
 
     def cells(line: str) -> str:
         return f"""[
@@ -100,6 +126,7 @@ def checked_lines(deliveries: str = "feed_files") -> str:
             f"AND try_cast({cell} AS INT) IS NOT NULL)"
         )
 
+    first_line = "regexp_replace(lines[1], '^' || chr(65279), '')"
     picked = ", ".join(
         f"cells[list_position(header, '{header}')] AS {name}"
         for name, header in FEED_HEADERS.items()
@@ -107,7 +134,7 @@ def checked_lines(deliveries: str = "feed_files") -> str:
     return f"""files AS (
         SELECT *, coalesce(list_has_all(header, {list(FEED_HEADERS.values())}), false) AS readable
         FROM (
-            SELECT file_id, lines, {cells("regexp_replace(lines[1], '^' || chr(65279), '')")} AS header
+            SELECT file_id, lines, {cells(first_line)} AS header
             FROM (
                 SELECT file_id, regexp_split_to_array(csv_text, '\\r?\\n') AS lines
                 FROM {deliveries}

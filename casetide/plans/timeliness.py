@@ -78,6 +78,28 @@ FROM recent LEFT JOIN learned USING (province, age)
 """
 
 
+def nowcast_backtest(
+    spark: SparkSession, tables_dir: str, as_of: date = date(2020, 10, 15)
+) -> DataFrame:
+    """How much closer a past nowcast came to the final counts than the raw counts of that day."""
+    return timeliness.nowcast_backtest(case_reports(spark, tables_dir), as_of)
+
+
+NOWCAST_BACKTEST_SQL = f"""
+WITH {sql.REPORTS}, outcomes AS (
+    SELECT province, report_date, coalesce(sum(number), 0)::BIGINT AS final_cases,
+           coalesce(sum(number) FILTER (received_at < '2020-10-16'), 0)::BIGINT AS known_cases
+    FROM reports WHERE report_type = 'Totaal' AND report_date BETWEEN '2020-10-02' AND '2020-10-15'
+    GROUP BY ALL
+), nowcasts AS (
+    SELECT province, report_date, sum(nowcast) AS nowcast FROM ({NOWCAST_CASES_SQL}) GROUP BY ALL
+)
+SELECT *, if(final_cases > 0, (known_cases - final_cases) / final_cases, NULL) AS known_error,
+       if(final_cases > 0, (nowcast - final_cases) / final_cases, NULL) AS nowcast_error
+FROM outcomes LEFT JOIN nowcasts USING (province, report_date)
+"""
+
+
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical and worst reporting delays per province and month."""
     return sketches.approx_delay_quantiles(case_reports(spark, tables_dir))

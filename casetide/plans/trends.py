@@ -6,17 +6,6 @@ from casetide.operators import trends
 from casetide.plans import sql
 from casetide.sources.tables import case_reports
 
-CALENDAR = f"""{sql.DAILY}, calendar AS (
-    SELECT municipality,
-           unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE
-               AS report_date
-    FROM daily GROUP BY municipality
-), filled AS (
-    SELECT municipality, report_date, daily.cases IS NOT NULL AS reported,
-           coalesce(daily.cases, 0) AS cases
-    FROM calendar LEFT JOIN daily USING (municipality, report_date)
-)"""
-
 
 def multi_length_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Untruncated trailing statistics over 7, 14 and 28 days, to compare short and long trends."""
@@ -34,12 +23,12 @@ WHERE d.report_date - e.report_date BETWEEN 0 AND length_days - 1 GROUP BY ALL
 
 
 def calendar_filled_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gap-free daily cases, with running totals and a 7-day mean that counts silent days as zero."""
+    """Gap-free daily cases, with running totals and a 7-day mean in which silent days are zero."""
     return trends.calendar_filled_statistics(case_reports(spark, tables_dir))
 
 
 CALENDAR_FILLED_STATISTICS_SQL = f"""
-WITH {CALENDAR}
+WITH {sql.CALENDAR}
 SELECT municipality, report_date AS calendar_date, reported, cases,
        (sum(cases) OVER series)::BIGINT AS cases_total,
        avg(cases) OVER (series ROWS 6 PRECEDING) AS cases_avg
@@ -67,18 +56,39 @@ def band_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.band_breaches(case_reports(spark, tables_dir))
 
 
-BAND_BREACHES_SQL = f"""
-WITH {sql.DAILY}, baselines AS (
+BASELINES = f"""{sql.DAILY}, baselines AS (
     SELECT d.municipality, d.report_date, d.cases, count(*) AS baseline_days,
            {sql.mean("b.cases")} AS baseline_avg, {sql.stddev("b.cases")} AS baseline_stddev
     FROM daily d JOIN daily b USING (municipality)
     WHERE d.report_date - b.report_date BETWEEN 1 AND 7 GROUP BY ALL
-)
+)"""
+BAND_BREACHES_SQL = f"""
+WITH {BASELINES}
 SELECT *, baseline_avg + 3 * greatest(baseline_stddev, 1) AS threshold
 FROM baselines WHERE baseline_days >= 4 AND cases > threshold
 """
 
 
+def sustained_rises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which cases have kept above their recent level for too long to be a one-off."""
+    return trends.sustained_rises(case_reports(spark, tables_dir))
+
+
+SUSTAINED_RISES_SQL = f"""
+WITH {BASELINES}, steps AS (
+    SELECT *, greatest(baseline_stddev, 1) AS deviation,
+           least(cases - baseline_avg - deviation, 2 * deviation) AS step
+    FROM baselines WHERE baseline_days >= 4
+)
+SELECT municipality, report_date, cases, baseline_avg, baseline_stddev,
+       list_reduce(
+           list(step) OVER (PARTITION BY municipality ORDER BY report_date),
+           lambda so_far, added: greatest(so_far + added, 0), 0::BIGINT
+       ) AS excess
+FROM steps QUALIFY excess > 3 * deviation
+"""
+
+
 def wave_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals and peak of the first and the second wave in every municipality."""
     return trends.wave_peaks(case_reports(spark, tables_dir))
@@ -108,7 +118,7 @@ PRESSURE = " + ".join(
     for age, weight in enumerate(trends.GENERATION_WEIGHTS, 1)
 )
 REPRODUCTION_NUMBER_SQL = f"""
-WITH {CALENDAR}, pressures AS (
+WITH {sql.CALENDAR}, pressures AS (
     SELECT *, ({PRESSURE}) / 16 AS pressure
     FROM (SELECT *, greatest(cases, 0) AS y FROM filled)
     WINDOW series AS (PARTITION BY municipality ORDER BY report_date)

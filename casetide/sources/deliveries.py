@@ -27,12 +27,15 @@ TYPED_REPORT_SCHEMA = (
 )
 
 
+def latest_ids(deliveries: DataFrame) -> DataFrame:
+    """Per ``file_name`` the ``file_id`` received last; the greatest one settles a tie."""
+    newest = F.max(F.struct("received_at", "file_id"))["file_id"]
+    return deliveries.groupBy("file_name").agg(newest.alias("file_id"))
+
+
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per file name the delivery received last; the greatest ``file_id`` settles a tie."""
-    newest = deliveries.groupBy("file_name").agg(
-        F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id")
-    )
-    return deliveries.join(newest, "file_id", "left_semi")
+    """The deliveries that no later one of the same name has replaced."""
+    return deliveries.join(latest_ids(deliveries), "file_id", "left_semi")
 
 
 def checked_lines(deliveries: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def with_names_filled(rows: DataFrame) -> DataFrame:
-    """Turn a null municipality or province into ``''``: an unknown place is a key like any other."""
+    """Turn a null municipality or province into ``''``, which is a key like any other."""
     names = [name for name in ("municipality", "province") if name in rows.columns]
     return rows.withColumns({name: name_or_empty(name) for name in names})
 

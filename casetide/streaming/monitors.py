@@ -1,4 +1,4 @@
-"""Live jobs that record events: reports that came too late, and incidence that reached alert level."""
+"""Live jobs that record reports that came too late, and incidence that reached alert level."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

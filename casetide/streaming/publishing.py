@@ -32,7 +32,7 @@ WEEK_ALIGNMENT = "4 days"
 
 
 def with_date_watermark(reports: DataFrame, lateness_days: int) -> DataFrame:
-    """Add ``day_start``, by which a span of dates closes once the front is that far past its end."""
+    """Add ``day_start``, by which a window closes once the front is that far past its end."""
     day_start = F.timestamp_seconds(utc_midnight_seconds("report_date"))
     return reports.withColumn("day_start", day_start).withWatermark(
         "day_start", f"{lateness_days} days"
@@ -44,10 +44,10 @@ def closed_windows(
 ) -> DataFrame:
     """As each window closes, its daily sums per municipality and province.
 
-    ``<measure>_<age>`` is the sum for the date so many days before ``window_date``, and null if that
-    date had no report. A late report still counts in those of its windows that are open, so the sums
-    must be kept per window; as columns they take one state row instead of seven. With the province
-    among the keys, the state holds only numbers, and Spark adds the reports up without sorting them.
+    ``<measure>_<age>`` is the sum for the date so many days before ``window_date``, and null if
+    that date had no report. A late report still counts in those of its windows that are open, so
+    the sums must be kept per window; as columns they take one state row instead of seven. With the
+    province among the keys, the aggregates are all numbers, which Spark adds up without sorting.
     """
     age = F.expr(f"(unix_seconds(window.end) - unix_seconds(day_start)) div {DAY_SECONDS} - 1")
     daily_sums = [
@@ -113,7 +113,8 @@ def read_rolling_report(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _published_windows(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, output, CLOSED_WINDOW_SCHEMA, "csv", VERBATIM_CSV | {"multiLine": True})
+    options = VERBATIM_CSV | {"multiLine": True}
+    return StoredTable(spark, output, CLOSED_WINDOW_SCHEMA, "csv", options)
 
 
 def closed_province_weeks(reports: DataFrame, lateness_days: int = 7) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All names, counts and damaged files are made up for the tests."""
+"""Small tables full of awkward rows. Names, counts and damaged files are made up for tests."""
 
 import random
 from datetime import date, datetime, time, timedelta
@@ -54,7 +54,10 @@ BAD_LINES = [
     "2020-07-01,Aa,Noord,Totaal,1,1,",
     " ",
     HEADER,
-    *[f"{day},Aa,Noord,Totaal,1,1" for day in ("2021-02-29", "2020-7-1", "", "2020-07-01 ", "2020")],
+    *[
+        f"{day},Aa,Noord,Totaal,1,1"
+        for day in ("2021-02-29", "2020-7-1", "", "2020-07-01 ", "2020")
+    ],
     *[f"2020-07-01,Aa,Noord,{label},1,1" for label in ("totaal", "", " Totaal")],
     *[
         f"2020-07-01,Aa,Noord,Totaal,{counts}"
@@ -120,7 +123,8 @@ def _reports(chance: random.Random) -> list[tuple]:
                     rows.append((*row[:-1], row[-1] + timedelta(chance.choice([0, 1, 100]))))
             day += timedelta(chance.choices([1, 6, 7, 8, 20], [80, 1, 1, 1, 1])[0])
     # An arrival at a clock time that the test session's zone skips.
-    rows.append((date(2020, 3, 8), "Once", 20, "Eiland", "Totaal", 1, 1, datetime(2020, 3, 8, 2, 30)))
+    skipped_time = datetime(2020, 3, 8, 2, 30)
+    rows.append((date(2020, 3, 8), "Once", 20, "Eiland", "Totaal", 1, 1, skipped_time))
     chance.shuffle(rows)
     return rows
 
@@ -143,7 +147,9 @@ def _deliveries() -> list[tuple]:
         good.replace(",AantalCumulatief", ""),
     ]
     sent = datetime(2020, 7, 10)
-    deliveries = [(at, f"{at}.csv", sent + timedelta(20 * at), text) for at, text in enumerate(texts)]
+    deliveries = [
+        (at, f"{at}.csv", sent + timedelta(20 * at), text) for at, text in enumerate(texts)
+    ]
     resent = [(50, "0.csv", sent, texts[3]), (51, "1.csv", sent, None), (-1, "9.csv", sent, good)]
     return deliveries + resent + [(52, "x.csv", sent, good), (53, "x.csv", sent, None)]
 

@@ -63,7 +63,8 @@ def test_ingest_takes_a_file_whole_or_not_at_all(spark, inbox, tmp_path):
 
 def test_quarantine_counts_empty_lines_and_keeps_the_text(spark, inbox, tmp_path):
     main(["quarantine", f"--inbox={inbox}", f"--output={tmp_path}/out"])
-    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "file_name", "line_no", "reason", "line") == [
+    quarantined = spark.read.parquet(f"{tmp_path}/out")
+    assert tuples(quarantined, "file_name", "line_no", "reason", "line") == [
         ("east + 100%.csv", 1, "header", None),
         ("south.csv", 4, "number", "1.5,Totaal,2020-07-02,Bee,,"),
         ("west.csv", 1, "header", None),

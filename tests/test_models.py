@@ -29,11 +29,13 @@ def series_of(tables_dir, statement):
 
 
 def daily_series(tables_dir):
-    return series_of(tables_dir, f"WITH {sql.DAILY} SELECT municipality, report_date, cases FROM daily")
+    statement = f"WITH {sql.DAILY} SELECT municipality, report_date, cases FROM daily"
+    return series_of(tables_dir, statement)
 
 
 def weekly_series(tables_dir):
-    return series_of(tables_dir, f"WITH {sql.WEEKLY} SELECT municipality, week_start, cases FROM weekly")
+    statement = f"WITH {sql.WEEKLY} SELECT municipality, week_start, cases FROM weekly"
+    return series_of(tables_dir, statement)
 
 
 def assert_rows_close(result, expected, exact_columns):
@@ -132,7 +134,8 @@ def test_forecast_beats_the_weekly_mean_without_seeing_the_future(spark, sample_
     assert (logs.predicted - logs.actual).abs().mean() < (logs.baseline - logs.actual).abs().mean()
 
     last_date = date(2020, 9, 27)
-    blind = case_forecast(with_another_future(case_reports(spark, sample_tables), last_date), last_date)
+    reports = with_another_future(case_reports(spark, sample_tables), last_date)
+    blind = case_forecast(reports, last_date)
     assert_rows_close(tuples(blind.drop("actual")), tuples(forecast.drop("actual")), 2)
 
 
@@ -146,14 +149,15 @@ def test_forecast_covers_the_municipalities_with_enough_history(spark, odd_table
             days = [first + timedelta(ahead) for ahead in range(7)]
             expected += [(name, day, cases.get(day), baseline) for day in days]
     forecast = models.case_forecast(spark, odd_tables)
-    assert_rows_close(tuples(forecast, "municipality", "forecast_date", "actual", "baseline"), expected, 3)
+    rows = tuples(forecast, "municipality", "forecast_date", "actual", "baseline")
+    assert_rows_close(rows, expected, 3)
     assert all(0 <= predicted < float("inf") for (predicted,) in tuples(forecast, "predicted"))
 
 
 @pytest.mark.parametrize("cases", [0, 5])
 def test_a_constant_series_is_forecast_to_stay(spark, cases):
     forecast = case_forecast(reports_of(spark, [report(day, cases) for day in range(28)]), july(27))
-    assert [predicted for (predicted,) in tuples(forecast, "predicted")] == pytest.approx([cases] * 7)
+    assert [row.predicted for row in forecast.collect()] == pytest.approx([cases] * 7)
 
 
 def test_surges_are_ranked_well_without_seeing_the_future(spark, sample_tables):
@@ -214,6 +218,7 @@ def test_curve_clusters_are_tight_and_distances_true(spark, tables_dir):
 
 def test_weeks_without_any_report_count_in_the_distance(spark):
     reports = reports_of(spark, [report(6, 100, "early"), report(34, 100, "late"), report(6, 99)])
-    assert tuples(curve_clusters(reports), "municipality", "distance") == [("early", 0), ("late", 0)]
+    clusters = curve_clusters(reports)
+    assert tuples(clusters, "municipality", "distance") == [("early", 0), ("late", 0)]
     one, other = (row.curve for row in epidemic_curves(reports).collect())
     assert np.linalg.norm(np.subtract(one, other)) == pytest.approx(2)

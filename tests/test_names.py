@@ -21,7 +21,8 @@ def edit_distance(one, other):
 
 def misspelt(chance, text):
     for _ in range(chance.randrange(4)):
-        at = chance.choice([0, len(text), chance.randint(0, len(text)), chance.randint(0, len(text))])
+        end = len(text)
+        at = chance.choice([0, end, chance.randint(0, end), chance.randint(0, end)])
         text = text[:at] + chance.choice(["", *LETTERS]) + text[at + chance.randrange(2) :]
     return text
 
@@ -34,7 +35,7 @@ def test_blocking_finds_what_all_pairs_would(spark, max_distance, short_text, cr
     stems = ["".join(chance.choices(LETTERS, k=size)) for size in (0, 2, 6, 9, 10, 13, 31, 33, 40)]
     targets = {misspelt(chance, stem) for stem in stems for _ in range(10)}
     probes = {misspelt(chance, target) for target in sorted(targets) for _ in range(2)}
-    sides = [spark.createDataFrame([(text,) for text in side], "text string") for side in (probes, targets)]
+    sides = [spark.createDataFrame(list(zip(side)), "text string") for side in (probes, targets)]
     assert tuples(similar_texts(*sides, max_distance, short_text, crowded_block)) == sorted(
         (probe, target, distance)
         for probe in probes
@@ -45,7 +46,8 @@ def test_blocking_finds_what_all_pairs_would(spark, max_distance, short_text, cr
 
 def test_closest_entries_win_and_ties_are_counted(spark):
     official = ["Bergen", "Bergen", "Borgen", "S\N{LATIN SMALL LETTER U WITH ACUTE}d"]
-    register = table(spark, "municipalities", [(9 - at, name, "P", 1, None) for at, name in enumerate(official)])
+    entries = [(9 - at, name, "P", 1, None) for at, name in enumerate(official)]
+    register = table(spark, "municipalities", entries)
     expected = [
         (" BERGEN ", 1, 8, 0, 2),
         ("Birgen", 1, 7, 1, 3),
@@ -53,5 +55,6 @@ def test_closest_entries_win_and_ties_are_counted(spark):
         ("Elders", 1, None, None, 0),
         ("Su\N{COMBINING ACUTE ACCENT}d", 1, 6, 0, 1),
     ]
-    reports = reports_of(spark, [report(1, 1, name) for name in [None, "", *[row[0] for row in expected]]])
+    names = [None, "", *[row[0] for row in expected]]
+    reports = reports_of(spark, [report(1, 1, name) for name in names])
     assert tuples(match_names_to_register(reports, register)) == expected

@@ -4,8 +4,8 @@ import sys
 
 import pytest
 
-from casetide.cli import named_queries
 from casetide.plans import exports
+from casetide.plans.catalog import named_queries
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
@@ -28,4 +28,4 @@ def test_query_matches_its_sql(spark, tables_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_takes_empty_tables(spark, empty_tables, name):
     rows = QUERIES[name](spark, empty_tables).collect()
-    assert len(rows) == (12 if name == "stats_profile" else 0)
+    assert len(rows) == (12 if name in ("stats_profile", "table_profile") else 0)

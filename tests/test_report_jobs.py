@@ -1,4 +1,4 @@
-"""The CSV jobs from the command line. All feed lines, the bad ones too, are made up for the tests."""
+"""The CSV jobs from the command line. All feed lines, good and bad, are made up for tests."""
 
 import csv
 
@@ -179,7 +179,8 @@ def test_loading_recovers_the_report_dates(spark, statistics, tmp_path):
 def test_any_instant_has_a_report_date(spark, statistics):
     instants = ["2020-06-30T21:59:59Z", "2020-07-01T00:00:00+02:00"]
     statistics.write_text("\n".join([STATISTICS_HEADER, *[f"{at},,{',0' * 9}" for at in instants]]))
-    assert tuples(read_statistics(spark, str(statistics)), "report_date") == [(july(0),), (july(1),)]
+    loaded = read_statistics(spark, str(statistics))
+    assert tuples(loaded, "report_date") == [(july(0),), (july(1),)]
 
 
 def test_wave_report_goes_by_the_printed_date(statistics, tmp_path):

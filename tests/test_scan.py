@@ -38,7 +38,8 @@ def test_planted_outbreaks_are_found_with_their_members_and_dates(spark):
     def risk(code, day):
         return 2.5 if (code in (9, 10, 11) and 20 <= day <= 29) or (code, day) == (31, 50) else 1
 
-    assert tuples(scan(spark, risk), "centre_code", "start_date", "end_date", "municipality_code") == [
+    clusters = scan(spark, risk)
+    assert tuples(clusters, "centre_code", "start_date", "end_date", "municipality_code") == [
         *[(10, july(20), july(29), code) for code in (9, 10, 11)],
         (31, july(50), july(50), 31),
     ]

@@ -36,8 +36,8 @@ class Site:
         os.utime(path, (0, 1_600_000_000 + self.delivered))
 
     def run(self, job, source="reports", *options):
-        folders = [f"--{source}={self.inbox}", f"--output={self.output}", f"--progress={self.progress}"]
-        main([job, *folders, "--available-now", *options])
+        folders = [f"--output={self.output}", f"--progress={self.progress}"]
+        main([job, f"--{source}={self.inbox}", *folders, "--available-now", *options])
 
     def start(self, job, stream=None):
         stream = stream or read_report_stream(self.spark, str(self.inbox))
@@ -66,7 +66,9 @@ ARRIVALS = [
 
 
 def published_after(steps):
-    return [(july(day), *figures) for _, closed in ARRIVALS[:steps] for day, figures in closed.items()]
+    return [
+        (july(day), *figures) for _, closed in ARRIVALS[:steps] for day, figures in closed.items()
+    ]
 
 
 def published(site):
@@ -109,7 +111,8 @@ def test_a_feed_in_date_order_gives_the_batch_windows(spark, site, odd_tables):
 
 
 @pytest.mark.parametrize(
-    "text", [f"{HEADER}\n2020-07-01,A,P,Totaal,1,NA", f"{HEADER[6:]},Datum\nA,P,Totaal,1,1,2020-07-01"]
+    "text",
+    [f"{HEADER}\n2020-07-01,A,P,Totaal,1,NA", f"{HEADER[6:]},Datum\nA,P,Totaal,1,1,2020-07-01"],
 )
 def test_a_bad_cell_or_another_header_stops_the_live_report(site, text):
     (site.inbox / "bad.csv").write_text(text)
@@ -141,9 +144,9 @@ def check_statistics(site):
 
 
 def check_deduplicated(site):
+    days = [(1, 1, 5), (2, 2, -20), (3, 1, 4), (18, 1, 9), (20, 1, 3), (26, 1, 1)]
     assert site.read(live_tables.read_deduplicated_daily, "report_date", "n_reports", "cases") == [
-        (july(day), n_reports, cases)
-        for day, n_reports, cases in [(1, 1, 5), (2, 2, -20), (3, 1, 4), (18, 1, 9), (20, 1, 3), (26, 1, 1)]
+        (july(day), n_reports, cases) for day, n_reports, cases in days
     ]
 
 
@@ -224,9 +227,11 @@ def test_a_crash_after_publishing_neither_repeats_windows_nor_loses_reports(site
 
 def test_ledger_and_loaded_reports_agree_after_crashes(spark, site, monkeypatch):
     texts = [f"{HEADER}\n2020-07-01,A,P,Totaal,{number}," for number in (7, "NA")] + [None, HEADER]
-    site.deliver([(at, "a.csv", datetime(2020, 7, 2), text) for at, text in enumerate(texts)], "feed_files")
+    files = [(at, "a.csv", datetime(2020, 7, 2), text) for at, text in enumerate(texts)]
+    site.deliver(files, "feed_files")
     deliveries = spark.readStream.schema(DELIVERY_SCHEMA).parquet(str(site.inbox))
-    assert crash_after_each_commit(monkeypatch, lambda: site.start(ledger.start_feed_ledger, deliveries)) == 2
+    run = partial(site.start, ledger.start_feed_ledger, deliveries)
+    assert crash_after_each_commit(monkeypatch, run) == 2
     assert site.read(ledger.read_ledger, "file_id", "verdict", "n_lines", "n_invalid") == [
         (0, "accepted", 1, 0),
         (1, "refused", 1, 1),

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from casetide.functions.dates import date_at
 from casetide.functions.moments import LARGE, moment_sums, with_moments
 from casetide.operators.daily import daily_cases
 from casetide.operators.windows import (
@@ -114,6 +115,18 @@ def test_timestamps_agree_with_sparks_event_time_windows(spark, odd_tables):
     assert tuples(window_timestamps(reports), *columns) == tuples(expected)
 
 
+@pytest.mark.parametrize("days, period", [(7, 7), (14, 3)])
+def test_other_lengths_and_periods_agree_with_sparks_windows(spark, odd_tables, days, period):
+    reports = case_reports(spark, odd_tables)
+    stamped = with_event_time(daily_cases(reports))
+    expected = stamped.groupBy("municipality", event_window(days, period)).agg(
+        date_at("window.end"), F.expr("sum(cases) div count(*)")
+    )
+    result = report_statistics(reports, days, period)
+    columns = ("municipality", "window_date", "cases_avg")
+    assert tuples(result, *columns) == tuples(expected.drop("window"))
+
+
 def test_reports_are_summed_before_the_first_of_two_shuffles(spark, sample_tables):
     steps = plan_of(report_statistics(case_reports(spark, sample_tables))).split("Exchange")
     assert len(steps) == 3
@@ -121,6 +134,7 @@ def test_reports_are_summed_before_the_first_of_two_shuffles(spark, sample_table
     assert "received_at" not in steps[-1]
 
 
-def test_a_window_needs_a_length(spark):
+@pytest.mark.parametrize("days, period", [(0, 1), (7, 0)])
+def test_windows_need_a_length_and_a_period(spark, days, period):
     with pytest.raises(ValueError, match="at least one day"):
-        report_statistics(reports_of(spark, []), days=0)
+        report_statistics(reports_of(spark, []), days, period)
