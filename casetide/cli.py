@@ -6,12 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.definitions import CHART_MUNICIPALITIES, FEED_HEADERS, SECOND_WAVE_START, WINDOW_DAYS
 from casetide.jobs import charts, inbox, report
 from casetide.jobs.stores import CorrectedCountsStore, StatisticsStore
-from casetide.model import CHART_MUNICIPALITIES, FEED_HEADERS, SECOND_WAVE_START, WINDOW_DAYS
 from casetide.plans.catalog import named_queries
-from casetide.sources.deliveries import checked_lines, strict_reports
-from casetide.sources.feed import read_feed, read_feed_stream
+from casetide.sources.feed import read_feed, read_feed_stream, read_mixed_feed
 from casetide.sources.inbox import read_inbox
 from casetide.sources.published import write_csv
 from casetide.sources.tables import with_names_filled, write_table
@@ -20,6 +19,8 @@ from casetide.streaming.runner import read_report_stream
 
 Command = Callable[[SparkSession, Namespace], None]
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 STORE_READERS = {
     "statistics": live_tables.read_statistics,
     "corrected-counts": lambda spark, store: CorrectedCountsStore(spark, store).read(),
@@ -237,13 +238,21 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             subcommand.add_argument(f"--{option}", **OPTIONS[option])
     args = parser.parse_args(argv)
-    args.run(SparkSession.builder.getOrCreate(), args)
+    args.run(_session(), args)
+
+
+def _session() -> SparkSession:
+    spark = SparkSession.builder.getOrCreate()
+    context = spark.sparkContext
+    # On one machine, Spark's 200 partitions would make every batch of a stream write 200 states.
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.mixed_layouts:
-        return strict_reports(checked_lines(read_inbox(spark, args.input)))
-    return read_feed(spark, args.input, args.multiline)
+    read = read_mixed_feed if args.mixed_layouts else read_feed
+    return read(spark, args.input, args.multiline)
 
 
 def _chart(args: Namespace) -> tuple:

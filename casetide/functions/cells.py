@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casetide.model import MEASURE_LABELS
+from casetide.definitions import MEASURE_LABELS
 
 # One cell and the comma after it. The possessive quantifiers keep long cells from backtracking.
 CELL_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'

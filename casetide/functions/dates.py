@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casetide.model import UTC_OFFSET_HOURS, WINDOW_DAYS
+from casetide.definitions import UTC_OFFSET_HOURS, WINDOW_DAYS
 
 DAY_SECONDS = 86_400
 OFFSET_SECONDS = UTC_OFFSET_HOURS * 3_600

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casetide.model import ALERT_LEVEL, MEASURE_LABELS, MEASURES
+from casetide.definitions import ALERT_LEVEL, MEASURE_LABELS, MEASURES
 
 RATE_BASE = 100_000
 

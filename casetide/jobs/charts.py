@@ -5,8 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.definitions import CHART_MUNICIPALITIES, SECOND_WAVE_START
 from casetide.jobs.report import rolling_report
-from casetide.model import CHART_MUNICIPALITIES, SECOND_WAVE_START
 from casetide.operators.charts import facet_series, long_measurements, wave_rows, with_log_scale
 from casetide.sources.published import read_statistics
 from casetide.sources.tables import write_table

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetide.model import WINDOW_DAYS
+from casetide.definitions import WINDOW_DAYS
 from casetide.operators.daily import daily_counts_with_province
 from casetide.operators.windows import report_statistics
 from casetide.sources import published

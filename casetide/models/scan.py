@@ -17,8 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetide.definitions import CODE
 from casetide.functions.measures import sums
-from casetide.model import CODE
 from casetide.models.batching import map_series
 from casetide.operators.daily import daily_cases
 from casetide.operators.geography import border_graph

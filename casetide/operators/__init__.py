@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame steps.
 
-An argument called ``reports`` has the columns of ``model.REPORT_SCHEMA`` that the step needs, with
+An argument called ``reports`` has the columns of ``REPORT_SCHEMA`` that the step needs, with
 unknown names as ``''``, as every reader in ``sources`` returns them. Steps add reports up per day
 or week before they sort or group by place, so a place never has more rows than the calendar.
 """

@@ -7,10 +7,10 @@ together by area.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetide.definitions import MEASURES
 from casetide.functions.cells import name_or_empty
 from casetide.functions.dates import week_start
 from casetide.functions.measures import measure_sums, number, ratio, sums
-from casetide.model import MEASURES
 from casetide.operators.daily import daily_counts
 from casetide.operators.windows import dates_between, window_statistics
 

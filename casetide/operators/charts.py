@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.model import CHART_MUNICIPALITIES, MEASURES, SECOND_WAVE_START
+from casetide.definitions import CHART_MUNICIPALITIES, MEASURES, SECOND_WAVE_START
 from casetide.operators.numbering import number_rows
 from casetide.sources.published import STATISTICS_HEADERS
 from casetide.workspace import checkpoint

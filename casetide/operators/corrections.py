@@ -9,9 +9,9 @@ in which corrections arrive, and of how often they do.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetide.definitions import MEASURES, WINDOW_DAYS
 from casetide.functions.measures import is_measure, number
 from casetide.functions.moments import moment_terms, with_moments
-from casetide.model import MEASURES, WINDOW_DAYS
 from casetide.operators.windows import by_date, dates_between, with_window_sums
 
 DAY = ["municipality", "report_date"]

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetide.definitions import MEASURES
 from casetide.functions.dates import week_start
 from casetide.functions.measures import measure_sums, routed, sums
-from casetide.model import MEASURES
 
 
 def route_measures(reports: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetide.definitions import ALERT_LEVEL, CODE
 from casetide.functions.measures import log_count, per_100k, ratio, sums
-from casetide.model import ALERT_LEVEL, CODE
 from casetide.operators.daily import daily_cases
 from casetide.operators.graph import Adjacency, chain_ends, connected_components
 from casetide.operators.incidence import weekly_hotspots, weekly_incidence

@@ -65,71 +65,78 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     nodes whatever the graph's shape (Bögeholz, Brand and Todor, 2020), and most of them where
     sorting the edges into ranges keeps neighbours together.
     """
+    ends = ["node", "neighbour"]
+    passes = []
+    edges = checkpoint(edges.select("graph", *ends))
+    for seed in count():
+        passes.append(checkpoint(_leaders(edges, seed, block_edges)))
+        edges = checkpoint(
+            _relabel(_relabel(edges, "node", passes[-1]), "neighbour", passes[-1])
+            .where(F.col("node") != F.col("neighbour"))
+            .select("graph", F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
+            .distinct()
+        )
+        if edges.isEmpty():
+            break
+    labels = passes.pop()
+    while passes:
+        labels = _relabel(passes.pop(), "component", labels)
+    return labels
 
-    def merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = [], 0
+
+def _leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
+    """For each node, as ``component``, the node of least priority that a block links it to."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
         for batch in batches:
             block.append(batch)
-            size += batch.num_rows
-            if size >= block_edges:
-                yield leaders(pa.Table.from_batches(block))
-                block, size = [], 0
-        if size:
-            yield leaders(pa.Table.from_batches(block))
-
-    def leaders(block: pa.Table) -> pa.RecordBatch:
-        def both_ends(one: str, other: str) -> np.ndarray:
-            return np.concatenate([block[one].to_numpy(), block[other].to_numpy()])
-
-        ends = np.stack(
+            if sum(map(len, block)) >= block_edges:
+                yield pa.concat_batches(block)
+                block = []
+        if block:
+            yield pa.concat_batches(block)
+
+    def numbered_by_priority(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The graph, node and priority of each node, and both ends of each edge by its number."""
+        ends = np.hstack(
             [
-                both_ends("graph", "graph"),
-                both_ends("node", "neighbour"),
-                both_ends("node_priority", "neighbour_priority"),
+                [block[name].to_numpy() for name in ("graph", end, f"{end}_priority")]
+                for end in ("node", "neighbour")
             ]
         )
         order = np.lexsort(ends)
         is_new = np.append(True, (ends[:, order[1:]] != ends[:, order[:-1]]).any(axis=0))
-        graph, node, priority = ends[:, order[is_new]]
-        place = np.empty_like(order)
-        place[order] = np.cumsum(is_new) - 1
-        # Nodes are now numbered by priority. Hook every tree onto a smaller one and flatten them.
-        links, leader = place.reshape(2, -1), np.arange(len(node))
+        numbers = np.empty_like(order)
+        numbers[order] = np.cumsum(is_new) - 1
+        return ends[:, order[is_new]], numbers.reshape(2, -1)
+
+    def least_linked(links: np.ndarray) -> np.ndarray:
+        """Hook every tree of numbers onto a smaller one and flatten them, until no link is left."""
+        leader = np.arange(links.max() + 1)
         while links.size:
             np.minimum.at(leader, links.max(axis=0), links.min(axis=0))
             while (leader != leader[leader]).any():
                 leader = leader[leader]
             links = leader[links]
             links = links[:, links[0] != links[1]]
-        return pa.record_batch(
-            {"graph": graph, "node": node, "component": node[leader], "priority": priority[leader]}
-        )
-
-    passes = []
-    edges = checkpoint(edges.select("graph", "node", "neighbour"))
-    for seed in count():
-        priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in edges.columns[1:]}
-        merged = checkpoint(
-            edges.repartitionByRange(*edges.columns)
-            .withColumns(priorities)
-            .mapInArrow(merge_blocks, "graph long, node long, component long, priority long")
-            .groupBy("graph", "node")
-            .agg(F.min_by("component", "priority").alias("component"))
-        )
-        passes.append(merged)
-        ends = ["node", "neighbour"]
-        edges = checkpoint(
-            _relabel(_relabel(edges, "node", merged), "neighbour", merged)
-            .where(F.col("node") != F.col("neighbour"))
-            .select("graph", F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
-    labels = passes.pop()
-    while passes:
-        labels = _relabel(passes.pop(), "component", labels)
-    return labels
+        return leader
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            (graph, node, priority), links = numbered_by_priority(block)
+            leader = least_linked(links)
+            columns = [graph, node, node[leader], priority[leader]]
+            yield pa.record_batch(columns, ["graph", "node", "component", "priority"])
+
+    priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")}
+    return (
+        edges.repartitionByRange(*edges.columns)
+        .withColumns(priorities)
+        .mapInArrow(merge, "graph long, node long, component long, priority long")
+        .groupBy("graph", "node")
+        .agg(F.min_by("component", "priority").alias("component"))
+    )
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

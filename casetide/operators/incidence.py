@@ -8,8 +8,8 @@ whether to broadcast it is left to Spark, which checks its size.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetide.definitions import ALERT_LEVEL, CODE, MEASURES
 from casetide.functions.measures import is_measure, per_100k, reaches_level
-from casetide.model import ALERT_LEVEL, CODE, MEASURES
 from casetide.operators.daily import daily_cases, daily_counts, weekly_cases
 from casetide.operators.trends import peak_date
 from casetide.operators.windows import window_sums

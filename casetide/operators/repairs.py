@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetide.definitions import CODE, MEASURES
 from casetide.functions.measures import number, sums
-from casetide.model import CODE, MEASURES
 from casetide.operators.daily import daily_cases, daily_counts
 from casetide.operators.names import match_names_to_register
 from casetide.operators.quality import REPORT_IDENTITY

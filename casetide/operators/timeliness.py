@@ -6,8 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetide.definitions import MEASURES, WINDOW_DAYS
 from casetide.functions.measures import is_measure, measure_sums, number, ratio, sums
-from casetide.model import MEASURES, WINDOW_DAYS
 from casetide.operators.daily import daily_cases
 from casetide.operators.windows import dates_between
 

@@ -7,9 +7,9 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetide.definitions import MEASURES, SECOND_WAVE_START, WINDOW_DAYS
 from casetide.functions.measures import ratio, sums
 from casetide.functions.moments import moment_terms, spreads, with_moments
-from casetide.model import MEASURES, SECOND_WAVE_START, WINDOW_DAYS
 from casetide.operators.daily import daily_cases, daily_counts, weekly_cases
 from casetide.operators.windows import (
     by_date,

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from casetide.definitions import MEASURES, WINDOW_DAYS
 from casetide.functions.dates import DAY_SECONDS, event_seconds, event_time, utc_midnight_seconds
 from casetide.functions.moments import middle, moment_terms, with_moments
-from casetide.model import MEASURES, WINDOW_DAYS
 from casetide.operators.daily import daily_cases, daily_counts_with_province
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetide.model import CHART_MUNICIPALITIES, MEASURES, SECOND_WAVE_START
+from casetide.definitions import CHART_MUNICIPALITIES, MEASURES, SECOND_WAVE_START
 from casetide.operators import charts, profile
 from casetide.plans import sql
 from casetide.sources.published import typed_statistics

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from casetide.model import FEED_HEADERS, MEASURE_LABELS, MEASURES, STATISTICS
+from casetide.definitions import FEED_HEADERS, MEASURE_LABELS, MEASURES, STATISTICS
 
 TOTALS = ", ".join(
     f"coalesce(sum(number) FILTER (report_type = '{label}'), 0)::BIGINT AS {measure}"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.definitions import MEASURE_LABELS, MEASURES
 from casetide.functions.dates import date_at
-from casetide.model import MEASURE_LABELS, MEASURES
 from casetide.operators import daily, windows
 from casetide.plans import sql
 from casetide.sources.tables import case_reports

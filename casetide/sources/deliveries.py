@@ -8,9 +8,9 @@ are shuffled, in pieces, so that no task is left alone with one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetide.definitions import FEED_HEADERS
 from casetide.functions.cells import FIRST_FAULT, TYPED_CELLS, split_cells, unquote
 from casetide.functions.measures import measure_name
-from casetide.model import FEED_HEADERS
 
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
 LINE_END = r"\r?\n"
@@ -72,14 +72,6 @@ def valid_reports(checked: DataFrame) -> DataFrame:
     return valid.select("file_id", *FEED_HEADERS)
 
 
-def strict_reports(checked: DataFrame) -> DataFrame:
-    """All ``checked_lines`` as reports. An unreadable file or an invalid line fails the job."""
-    reason = F.col("reason")
-    message = F.format_string("bad %s in line %d of %s: %s", reason, "line_no", "file_name", "line")
-    is_data = F.when(reason.isNull(), F.col("line_no") > 1).otherwise(F.raise_error(message))
-    return checked.where(is_data).select(*FEED_HEADERS)
-
-
 def file_verdicts(checked: DataFrame) -> DataFrame:
     """Per file ``accepted``, ``refused`` or ``unreadable``, with its data and invalid lines."""
     counted = checked.groupBy(*FILE).agg(

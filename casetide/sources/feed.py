@@ -1,13 +1,17 @@
 """The report feed as CSV, read strictly: a missing column or a bad cell fails the job."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from casetide.definitions import FEED_HEADERS
 from casetide.functions.cells import FIRST_FAULT, TYPED_CELLS
-from casetide.model import FEED_HEADERS
 
 # Every file's header is compared with the expected one, and every line must have as many cells as
 # the header, which Spark only checks while it parses all columns.
@@ -19,18 +23,36 @@ STRICT_CSV = {
     "columnPruning": False,
     "recursiveFileLookup": True,
 }
+GLOB_CHARACTER = re.compile(r"[*?{}\[\]\\]")
 
 
-def read_feed(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_feed(spark: SparkSession, path: str | list[str], multiline: bool = False) -> DataFrame:
     """Typed reports from a file, folder or glob of CSV files with one and the same header.
 
-    Columns are picked by header name. A file with another header is an error; files of mixed
-    layouts are for ``sources.deliveries``. ``multiline`` allows line breaks inside quoted names, at
-    the price that a file is no longer split over tasks.
+    Columns are picked by header name, and a file with another header is an error. ``multiline``
+    allows line breaks inside quoted names, at the price that a file is no longer split over tasks.
     """
     return decode_feed(spark.read.options(**STRICT_CSV, multiLine=multiline).csv(path))
 
 
+def read_mixed_feed(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """``read_feed`` for files that order their columns differently, or have other extra ones.
+
+    An extra pass over the text finds each file's header, and each layout is then read on its own.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    # A data line that passes for a header only puts its file in a group of its own.
+    is_header = F.least(*[F.col("value").contains(header) for header in FEED_HEADERS.values()])
+    found = lines.where(is_header).groupBy("_metadata.file_path").agg(F.sum(F.hash("value")))
+    # One row per file, as in the listing that Spark holds already.
+    layout_of = {urlsplit(uri): layout for uri, layout in found.collect()}
+    groups = defaultdict(list)
+    for uri in lines.inputFiles():
+        groups[layout_of.get(urlsplit(uri))].append(GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
+    feeds = [read_feed(spark, files, multiline) for files in groups.values() or [path]]
+    return reduce(DataFrame.union, feeds)
+
+
 def read_feed_stream(
     spark: SparkSession,
     path: str,

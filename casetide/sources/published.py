@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.definitions import MEASURES, STATISTICS
 from casetide.functions.cells import name_or_empty
 from casetide.functions.dates import chart_date_of, published_date, report_date_of
-from casetide.model import MEASURES, STATISTICS
 from casetide.sources.feed import STRICT_CSV
 
 # Each column with its header in the statistics CSV, in file order.

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.definitions import DELIVERY_SCHEMA, REPORT_SCHEMA, STATISTICS
 from casetide.functions.cells import name_or_empty
-from casetide.model import DELIVERY_SCHEMA, REPORT_SCHEMA, STATISTICS
 from casetide.partitioning import spread
 
 SCHEMAS = {

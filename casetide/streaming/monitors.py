@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casetide.definitions import ALERT_LEVEL, CODE, WINDOW_DAYS
 from casetide.functions.measures import reaches_level
 from casetide.jobs.stores import DailyTotals
-from casetide.model import ALERT_LEVEL, CODE, WINDOW_DAYS
 from casetide.operators.daily import daily_cases
 from casetide.operators.incidence import inhabited
 from casetide.operators.timeliness import missed_windows, received_date

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casetide.definitions import MEASURES, STATISTICS, WINDOW_DAYS
 from casetide.functions.dates import DAY_SECONDS, date_at, utc_midnight_seconds
 from casetide.functions.measures import measure_sums, sums
 from casetide.functions.moments import moment_sums, with_moments
-from casetide.model import MEASURES, STATISTICS, WINDOW_DAYS
 from casetide.operators.daily import route_measures
 from casetide.sources.published import VERBATIM_CSV
 from casetide.sources.stored import StoredTable

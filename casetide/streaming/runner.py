@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casetide.model import REPORT_SCHEMA
+from casetide.definitions import REPORT_SCHEMA
 from casetide.sources.stored import StoredTable
 from casetide.sources.tables import with_names_filled
 

@@ -6,8 +6,9 @@ import pytest
 
 from casetide.cli import main
 from casetide.jobs.report import rolling_report
-from casetide.sources.feed import read_feed
+from casetide.sources.feed import read_feed, read_mixed_feed
 from casetide.sources.published import read_statistics
+from casetide.streaming.runner import settings
 from tests.odd_tables import BAD_LINES, GOOD_LINES, HEADER, NAMES
 from tests.rows import july, tuples
 
@@ -108,10 +109,20 @@ def test_mixed_layouts_fail_unless_asked_for(feed, tmp_path):
     assert written(tmp_path / "out")[1] == STATISTICS
 
 
+def test_mixed_layouts_are_split_over_tasks_whatever_the_files_are_called(spark, feed):
+    expected = tuples(read_feed(spark, str(feed)))
+    (feed / "b [2] 100%+{x}.csv").write_bytes(reordered(FEED).encode("utf-8-sig"))
+    (feed / "c.csv").write_text(reordered(FEED).removesuffix("Extra") + f'"{HEADER}"')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        mixed = read_mixed_feed(spark, str(feed))
+        assert mixed.rdd.getNumPartitions() > 6
+        assert tuples(mixed) == [row for row in expected for _ in range(3)]
+
+
 @pytest.mark.parametrize("text", [FEED + BAD_LINES[-1], FEED.lower()])
 def test_mixed_layouts_are_still_strict(feed, tmp_path, text):
     (feed / "b.csv").write_text(text)
-    with pytest.raises(Exception, match="bad (cumulative in line 13|header in line 1)"):
+    with pytest.raises(Exception, match="bad cumulative in feed row|the feed has no column Datum"):
         main(["rolling-report", f"--input={feed}", f"--output={tmp_path}/out", "--mixed-layouts"])
 
 

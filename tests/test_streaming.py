@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from casetide.cli import main
-from casetide.model import DELIVERY_SCHEMA, REPORT_SCHEMA
+from casetide.definitions import DELIVERY_SCHEMA, REPORT_SCHEMA
 from casetide.operators.windows import report_statistics
 from casetide.sources.stored import StoredTable
 from casetide.sources.tables import case_reports
