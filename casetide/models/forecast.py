@@ -35,10 +35,13 @@ def case_forecast(reports: DataFrame, last_date: date, min_days: int = 28) -> Da
     """
     first_forecast = F.lit(last_date + timedelta(1))
     periods = _described(checkpoint(_periods(reports, first_forecast)))
-    examples = periods.where(F.col("period") < -1).select("*", F.inline("following"))
-    log_forecast = _fit(examples.withColumn("label", log_count("cases")))
+    log_forecast = _fit(
+        periods.where(F.col("period") < -1)
+        .select("*", F.posexplode("following").alias("day", "cases"))
+        .where(F.col("cases").isNotNull())
+        .withColumn("label", log_count("cases"))
+    )
     predicted = F.expm1(F.least(F.greatest(log_forecast, F.lit(0)), F.lit(LOG_CEILING)))
-    actual = F.get(F.filter("following", lambda each: each["day"] == F.col("day")), 0)["cases"]
     return (
         periods.where((F.col("period") == -1) & (F.col("days_so_far") >= min_days))
         .withColumn("day", F.explode(F.lit(list(range(HORIZON)))))
@@ -47,25 +50,31 @@ def case_forecast(reports: DataFrame, last_date: date, min_days: int = 28) -> Da
             F.date_add(first_forecast, "day").alias("forecast_date"),
             predicted.alias("predicted"),
             "baseline",
-            actual.alias("actual"),
+            F.get("following", F.col("day")).alias("actual"),
         )
     )
 
 
 def _periods(reports: DataFrame, first_forecast: Column) -> DataFrame:
-    """One row per municipality and period; period 0 is the one to forecast."""
+    """Per municipality and period its ``days``, null if silent. Period 0 is the one to forecast."""
+    days = [F.expr(f"sum(cases) filter (where day = {day})") for day in range(HORIZON)]
+    total = F.aggregate("reported", F.lit(0).cast("bigint"), lambda so_far, cases: so_far + cases)
     offset = F.datediff("report_date", first_forecast)
-    day = F.struct(F.pmod(offset, HORIZON).alias("day"), "cases")
     return (
-        daily_cases(reports.where(offset < HORIZON))
-        .groupBy("municipality", F.floor(offset / HORIZON).alias("period"))
-        .agg(
-            F.collect_list(day).alias("days"),
-            F.greatest(F.avg("cases"), F.lit(0.0)).alias("baseline"),
+        route_measures(reports.where(F.col("report_date") < F.date_add(first_forecast, HORIZON)))
+        .withColumns({"period": F.floor(offset / HORIZON), "day": F.pmod(offset, HORIZON)})
+        .groupBy("municipality", "period")
+        .agg(F.array(*days).alias("days"))
+        .withColumn("reported", F.sort_array(F.array_compact("days")))
+        .withColumn("logs", F.transform("reported", lambda cases: log_count(cases)))
+        .select(
+            "municipality",
+            "period",
+            "days",
+            F.size("reported").alias("n_days"),
+            F.greatest(total / F.size("reported"), F.lit(0.0)).alias("baseline"),
+            middle("logs").alias("median"),
         )
-        .withColumn("logs", F.sort_array(F.transform("days.cases", lambda each: log_count(each))))
-        .withColumn("median", middle("logs"))
-        .drop("logs")
     )
 
 
@@ -76,7 +85,7 @@ def _described(periods: DataFrame) -> DataFrame:
         {
             "growth": F.col("median") - F.max("median").over(series.rangeBetween(-1, -1)),
             "following": F.first("days").over(series.rangeBetween(1, 1)),
-            "days_so_far": F.sum(F.size("days")).over(series),
+            "days_so_far": F.sum("n_days").over(series),
         }
     )
     # One row per period, so bounded by the calendar.

@@ -22,6 +22,7 @@ from casetide.functions.measures import sums
 from casetide.models.batching import map_series
 from casetide.operators.daily import daily_cases
 from casetide.operators.geography import border_graph
+from casetide.operators.graph import Adjacency
 from casetide.operators.incidence import inhabited
 from casetide.workspace import checkpoint
 
@@ -45,29 +46,23 @@ def space_time_cluster_scan(
     is named by ``centre_code`` and ``start_date``; its figures are those of all members together.
     """
     days = expected_cases(reports, register)
-    members = checkpoint(_zone_members(register, borders))
+    graph = _inhabited_graph(register, borders)
     n_dates, scatter = _span_and_scatter(days)
-    n_zones = members.where(F.col(CODE) == F.col("centre_code")).count()
+    n_zones = 2 * inhabited(register).count()
     cylinders = max(1, n_zones * n_dates * max_days)
-    zone_days = (
-        days.join(members, CODE).groupBy(*ZONE, "report_date").agg(*sums(["cases", "expected"]))
-    )
-    runs = _best_runs(zone_days, max_days, min_score=scatter * log(cylinders / significance))
-    return (
-        _unbeaten(checkpoint(runs), members)
-        .join(members, ZONE)
-        .select(
-            "centre_code",
-            "start_date",
-            "end_date",
-            CODE,
-            "n_municipalities",
-            F.col("cases").alias("cluster_cases"),
-            F.col("expected").alias("cluster_expected"),
-            (F.col("cases") / F.col("expected")).alias("relative_risk"),
-            F.col("score").alias("log_likelihood_ratio"),
-            (cylinders * F.exp(-F.col("score") / scatter)).alias("p_value"),
-        )
+    min_score = scatter * log(cylinders / significance)
+    runs = checkpoint(_best_runs(_zone_days(days, graph), max_days, min_score))
+    return _with_members(checkpoint(_unbeaten(runs, graph)), graph).select(
+        "centre_code",
+        "start_date",
+        "end_date",
+        CODE,
+        "n_municipalities",
+        F.col("cases").alias("cluster_cases"),
+        F.col("expected").alias("cluster_expected"),
+        (F.col("cases") / F.col("expected")).alias("relative_risk"),
+        F.col("score").alias("log_likelihood_ratio"),
+        (cylinders * F.exp(-F.col("score") / scatter)).alias("p_value"),
     )
 
 
@@ -97,16 +92,29 @@ def _span_and_scatter(days: DataFrame) -> tuple[int, float]:
     return n_dates or 0, max(1.0, expm1(typical or 0.0) / TYPICAL_SQUARED_RESIDUAL)
 
 
-def _zone_members(register: DataFrame, borders: DataFrame) -> DataFrame:
-    centres = inhabited(register).select(F.col(CODE).alias("centre_code"))
-    alone = centres.select("*", F.lit(0).alias("crossings"), F.col("centre_code").alias(CODE))
-    with_neighbours = (
-        border_graph(borders)
-        .step(centres, "centre_code", stay=True)
-        .select("centre_code", F.lit(1).alias("crossings"), F.col("neighbour").alias(CODE))
-        .join(centres.toDF(CODE), CODE, "left_semi")
+def _inhabited_graph(register: DataFrame, borders: DataFrame) -> Adjacency:
+    for side in (CODE, "neighbour_code"):
+        borders = borders.join(inhabited(register).select(CODE).toDF(side), side, "left_semi")
+    return border_graph(borders)
+
+
+def _zone_days(days: DataFrame, graph: Adjacency) -> DataFrame:
+    """The cases and expected cases of every zone on each date that a member reported."""
+    figures = ["report_date", "cases", "expected"]
+    alone = days.select(F.col(CODE).alias("centre_code"), F.lit(0).alias("crossings"), *figures)
+    return alone.unionByName(
+        graph.step(days, CODE, stay=True)
+        .groupBy(F.col("neighbour").alias("centre_code"), "report_date")
+        .agg(*sums(["cases", "expected"]))
+        .withColumn("crossings", F.lit(1))
     )
-    return alone.unionByName(with_neighbours)
+
+
+def _with_members(zones: DataFrame, graph: Adjacency) -> DataFrame:
+    """Each row once for every municipality in its zone."""
+    around = graph.step(zones.where(F.col("crossings") == 1), "centre_code")
+    centres = zones.withColumn(CODE, F.col("centre_code"))
+    return centres.unionByName(around.withColumnRenamed("neighbour", CODE))
 
 
 def _best_runs(zone_days: DataFrame, max_days: int, min_score: float) -> DataFrame:
@@ -135,7 +143,7 @@ def _best_runs(zone_days: DataFrame, max_days: int, min_score: float) -> DataFra
     return map_series(zone_days, ZONE, choose, RUN_SCHEMA)
 
 
-def _unbeaten(runs: DataFrame, members: DataFrame) -> DataFrame:
+def _unbeaten(runs: DataFrame, graph: Adjacency) -> DataFrame:
     """Every cylinder claims its municipalities' dates, and stays if it wins all of them.
 
     The least rank wins. That is an aggregate, so the claims on a municipality that lies in a great
@@ -151,18 +159,18 @@ def _unbeaten(runs: DataFrame, members: DataFrame) -> DataFrame:
             }
         )
     )
+    claims = _with_members(ranked, graph)
     wins = (
-        ranked.join(members, ZONE)
-        .hint("rebalance", CODE)
+        claims.hint("rebalance", CODE)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("n_dates") - 1)))
         .groupBy(CODE, F.date_add("start_date", "ahead"))
         .agg(F.min("rank").alias("rank"))
         .groupBy("rank")
         .agg(F.count("*").alias("n_wins"))
     )
-    sizes = members.groupBy(*ZONE).agg(F.count("*").alias("n_municipalities"))
+    sizes = claims.groupBy("rank").agg(F.count("*").alias("n_municipalities"))
     return (
         ranked.join(wins, "rank")
-        .join(sizes, ZONE)
+        .join(sizes, "rank")
         .where(F.col("n_wins") == F.col("n_municipalities") * F.col("n_dates"))
     )

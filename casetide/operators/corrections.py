@@ -48,9 +48,11 @@ def corrected_cells(cells: DataFrame, corrections: DataFrame) -> DataFrame:
         merged[measure] = F.when(is_newer, fix["total"]).otherwise(F.col(measure))
         merged[version] = F.when(is_newer, fix["version"]).otherwise(F.col(version))
         overruled.append(is_newer)
+    # Picked out first, the other cells needn't be shuffled when the corrections are few.
+    named = cells.join(corrections.select(DAY).distinct(), DAY, "left_semi")
     return (
         newest_corrections(corrections)
-        .join(cells.join(corrections, DAY, "left_semi"), DAY, "left")
+        .join(named, DAY, "left")
         .where(F.greatest(*overruled))
         .select(*DAY, *[value.alias(name) for name, value in merged.items()])
     )

@@ -9,6 +9,7 @@ from casetide.operators.daily import daily_cases
 from casetide.operators.graph import Adjacency, chain_ends, connected_components
 from casetide.operators.incidence import weekly_hotspots, weekly_incidence
 from casetide.operators.windows import window_statistics
+from casetide.partitioning import with_group_totals
 from casetide.workspace import checkpoint
 
 # Where everyone borders everyone, Moran's I can't vary, and its variance is a rounding error.
@@ -94,8 +95,7 @@ def hotspot_clusters(
 ) -> DataFrame:
     """Each week's hotspots with the region of bordering hotspots that they belong to.
 
-    A region is named by its smallest code. It may span the country, so its totals come from an
-    aggregate and a join, which Spark can split, and not from a window.
+    A region is named by its smallest code, and may span the country.
     """
     week = F.unix_date("week_start").cast("bigint").alias("graph")
     hotspots = checkpoint(
@@ -111,12 +111,15 @@ def hotspot_clusters(
     members = hotspots.join(connected_components(edges), ["graph", "node"], "left").select(
         "week_start", CODE, "cases", F.coalesce("component", "node").alias("component")
     )
-    clusters = members.groupBy("week_start", "component").agg(
-        F.min(CODE).alias("cluster_code"),
-        F.count("*").alias("cluster_size"),
-        F.sum("cases").alias("cluster_cases"),
+    clusters = with_group_totals(
+        members,
+        ["week_start", "component"],
+        salt=CODE,
+        cluster_code=(F.min, CODE),
+        cluster_size=(F.sum, F.lit(1)),
+        cluster_cases=(F.sum, "cases"),
     )
-    return members.join(clusters, ["week_start", "component"]).drop("component", "cases")
+    return clusters.drop("component", "cases")
 
 
 def outbreak_tracks(clusters: DataFrame) -> DataFrame:

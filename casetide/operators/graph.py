@@ -152,7 +152,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     is its own end. Every pass doubles the distance followed. While any chain that ends is still
     open, a pass closes at least one, so a pass that closes none leaves only loops.
     """
-    successors = links.select(F.col("node").alias("successor"), F.col("node").alias("known"))
+    successors = links.select(F.col("node").alias("successor"))
     reached = checkpoint(
         links.where(F.col("successor").isNotNull())
         .join(successors, "successor", "left_semi")

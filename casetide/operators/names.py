@@ -93,7 +93,7 @@ def similar_texts(
         )
         probes = _by_pieces(probes, max_distance, short_text, slack=max_distance)
         targets = _by_pieces(targets, max_distance, short_text, slack=0)
-        targets = checkpoint(targets.join(probes, "block", "left_semi"))
+        targets = checkpoint(targets.join(probes.select("block").distinct(), "block", "left_semi"))
         crowded = checkpoint(targets.groupBy("block").count().where(F.col("count") > crowded_block))
         candidates.append(_same_block(probes, targets.join(crowded, "block", "left_anti")))
         if crowded.isEmpty():

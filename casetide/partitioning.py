@@ -1,11 +1,16 @@
-"""Choices of partitioning and join for data whose stored size misleads Spark."""
+"""Spreading the work where Spark's own choice would be misled by file sizes or by a hot group."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 2**20
 # Spark holds a row in a slot of this size for each column and one for its nulls, plus its texts.
 SLOT_BYTES = 8
+LANES = 4_096
+
+Aggregate = Callable[[Column | str], Column]
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -25,3 +30,20 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), slots)
     size = side.agg(F.sum(row_bytes)).first()[0] or 0
     return side.hint("broadcast" if size <= max_bytes else "merge")
+
+
+def with_group_totals(
+    rows: DataFrame, group: Sequence[str], salt: str, **totals: tuple[Aggregate, Column | str]
+) -> DataFrame:
+    """Give each row aggregates of its whole group, however large that is.
+
+    Each total is a column with a function such as ``sum`` or ``min``, which also combines its own
+    results. A group is cut into lanes by the ``salt`` column, and only the lanes' results meet.
+    """
+    lane = [*group, "_lane"]
+    salted = rows.withColumn("_lane", F.pmod(F.xxhash64(salt), F.lit(LANES)))
+    per_lane = [of(value).alias(name) for name, (of, value) in totals.items()]
+    lanes = salted.groupBy(*lane).agg(*per_lane)
+    whole = Window.partitionBy(*group)
+    combined = lanes.withColumns({name: of(name).over(whole) for name, (of, _) in totals.items()})
+    return salted.join(combined, lane).select(*rows.columns, *totals)
