@@ -12,9 +12,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetide.functions.measures import log_count
+from casetide.functions.measures import log_count, routed
 from casetide.functions.moments import middle
-from casetide.operators.daily import daily_cases
 from casetide.workspace import checkpoint
 
 HORIZON = 7
@@ -61,7 +60,8 @@ def _periods(reports: DataFrame, first_forecast: Column) -> DataFrame:
     total = F.aggregate("reported", F.lit(0).cast("bigint"), lambda so_far, cases: so_far + cases)
     offset = F.datediff("report_date", first_forecast)
     return (
-        route_measures(reports.where(F.col("report_date") < F.date_add(first_forecast, HORIZON)))
+        reports.where(F.col("report_date") < F.date_add(first_forecast, HORIZON))
+        .withColumn("cases", routed("cases"))
         .withColumns({"period": F.floor(offset / HORIZON), "day": F.pmod(offset, HORIZON)})
         .groupBy("municipality", "period")
         .agg(F.array(*days).alias("days"))
