@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casetide.definitions import CHART_MUNICIPALITIES, FEED_HEADERS, SECOND_WAVE_START, WINDOW_DAYS
 from casetide.jobs import charts, inbox, report
 from casetide.jobs.stores import CorrectedCountsStore, StatisticsStore
-from casetide.plans.catalog import named_queries
+from casetide.plans.catalog import date_parameters, named_queries
 from casetide.sources.feed import read_feed, read_feed_stream, read_mixed_feed
 from casetide.sources.inbox import read_inbox
 from casetide.sources.published import write_csv
@@ -49,6 +49,12 @@ OPTIONS = {
     "corrections": {"required": True, "help": "Parquet table of corrections"},
     "tables": {"required": True, "help": "folder of Parquet tables"},
     "name": {"required": True, "help": "name of the query"},
+    "dates": {
+        "type": date.fromisoformat,
+        "nargs": "+",
+        "default": [],
+        "help": "the query's cut-off date or range, if it has one",
+    },
     "output": {"required": True, "help": "folder to write"},
     "store": {"required": True, "help": "folder of the stored table"},
     "kind": {"required": True, "choices": STORE_READERS, "help": "what the store holds"},
@@ -219,13 +225,17 @@ def stream_feed_ledger(spark: SparkSession, args: Namespace) -> None:
     ledger.start_inbox_ledger(spark, *folders, args.available_now).awaitTermination()
 
 
-@command("name", "tables", "output")
+@command("name", "tables", "dates", "output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a folder of tables and write it as Parquet."""
     known = named_queries()
     if args.name not in known:
         raise SystemExit(f"no query {args.name!r}; choose from {', '.join(sorted(known))}")
-    write_table(known[args.name](spark, args.tables), args.output)
+    run = known[args.name]
+    dates = date_parameters(run)
+    if args.dates and len(args.dates) != len(dates):
+        raise SystemExit(f"the dates that {args.name} takes: {', '.join(dates) or 'none'}")
+    write_table(run(spark, args.tables, *args.dates), args.output)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -233,7 +243,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="casetide", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="job")
     for run, options in COMMANDS.items():
-        subcommand = subcommands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
+        name = run.__name__.replace("_", "-")
+        subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subcommand.set_defaults(run=run)
         for option in options:
             subcommand.add_argument(f"--{option}", **OPTIONS[option])

@@ -13,6 +13,7 @@ from casetide.definitions import MEASURES, WINDOW_DAYS
 from casetide.functions.measures import is_measure, number
 from casetide.functions.moments import moment_terms, with_moments
 from casetide.operators.windows import by_date, dates_between, with_window_sums
+from casetide.partitioning import broadcast_if_small
 
 DAY = ["municipality", "report_date"]
 VERSION_TYPE = "struct<issued_at: timestamp_ntz, correction_id: bigint>"
@@ -49,7 +50,7 @@ def corrected_cells(cells: DataFrame, corrections: DataFrame) -> DataFrame:
         merged[version] = F.when(is_newer, fix["version"]).otherwise(F.col(version))
         overruled.append(is_newer)
     # Picked out first, the other cells needn't be shuffled when the corrections are few.
-    named = cells.join(corrections.select(DAY).distinct(), DAY, "left_semi")
+    named = cells.join(broadcast_if_small(corrections.select(DAY).distinct()), DAY, "left_semi")
     return (
         newest_corrections(corrections)
         .join(named, DAY, "left")

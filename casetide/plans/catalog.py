@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +25,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         and not name.startswith("_")
         and "tables_dir" in inspect.signature(function).parameters
     }
+
+
+def date_parameters(query: Callable[..., DataFrame]) -> dict[str, date]:
+    """The dates that a query takes after its tables, in order, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.annotation is date}

@@ -6,7 +6,7 @@ one report dated far ahead closes everything before it.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,16 +27,21 @@ CLOSED_WINDOW_SCHEMA = (
 WEEKLY_TOTALS_SCHEMA = "province string, week_start date, " + ", ".join(
     f"{column} bigint" for column in (*MEASURES, "n_reports")
 )
-# From the epoch, a Thursday, to the first Monday.
-WEEK_ALIGNMENT = "4 days"
+# Spark's watermark starts at the epoch, and would drop all earlier dates as late. So stream time is
+# moved on by this many days. That puts 1 January of the year 1 there, a Monday, where weeks start.
+STREAM_TIME_SHIFT = 719_162
 
 
 def with_date_watermark(reports: DataFrame, lateness_days: int) -> DataFrame:
     """Add ``day_start``, by which a window closes once the front is that far past its end."""
-    day_start = F.timestamp_seconds(utc_midnight_seconds("report_date"))
-    return reports.withColumn("day_start", day_start).withWatermark(
-        "day_start", f"{lateness_days} days"
-    )
+    seconds = utc_midnight_seconds(F.date_add("report_date", STREAM_TIME_SHIFT))
+    timed = reports.withColumn("day_start", F.timestamp_seconds(seconds))
+    return timed.withWatermark("day_start", f"{lateness_days} days")
+
+
+def first_date_of_window() -> Column:
+    """The first report date in a ``window`` over ``day_start``."""
+    return F.date_sub(date_at("window.start"), STREAM_TIME_SHIFT)
 
 
 def closed_windows(
@@ -61,7 +66,7 @@ def closed_windows(
         .withColumn("age", age)
         .groupBy("window", "municipality", "province")
         .agg(F.min("age").alias("latest_age"), *daily_sums)
-        .withColumn("window_date", F.date_sub(date_at("window.end"), 1))
+        .withColumn("window_date", F.date_add(first_date_of_window(), days - 1))
         .drop("window")
     )
 
@@ -119,12 +124,11 @@ def _published_windows(spark: SparkSession, output: str) -> StoredTable:
 
 def closed_province_weeks(reports: DataFrame, lateness_days: int = 7) -> DataFrame:
     """Each province's totals of a Monday-to-Sunday week, once late reports have had their time."""
-    week = F.window("day_start", "7 days", startTime=WEEK_ALIGNMENT)
     return (
         with_date_watermark(reports, lateness_days)
-        .groupBy(week, "province")
+        .groupBy(F.window("day_start", "7 days"), "province")
         .agg(*measure_sums(), F.count("*").alias("n_reports"))
-        .select("province", date_at("window.start").alias("week_start"), *MEASURES, "n_reports")
+        .select("province", first_date_of_window().alias("week_start"), *MEASURES, "n_reports")
     )
 
 

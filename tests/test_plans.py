@@ -1,6 +1,8 @@
 """Every ready-made query against its SQL, and on tables without rows."""
 
+import re
 import sys
+from pathlib import Path
 
 import pytest
 
@@ -29,3 +31,8 @@ def test_query_matches_its_sql(spark, tables_dir, name):
 def test_query_takes_empty_tables(spark, empty_tables, name):
     rows = QUERIES[name](spark, empty_tables).collect()
     assert len(rows) == (12 if name in ("stats_profile", "table_profile") else 0)
+
+
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^### `(\w+)`", text, re.MULTILINE)) == set(QUERIES)

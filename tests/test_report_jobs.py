@@ -221,3 +221,11 @@ def test_a_query_runs_by_name(spark, odd_tables, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 12
     with pytest.raises(SystemExit, match="choose from .*window_statistics"):
         main(["query", "--name=nothing", f"--tables={odd_tables}", f"--output={tmp_path}/none"])
+
+
+def test_a_query_takes_another_date(spark, odd_tables, tmp_path):
+    options = [f"--tables={odd_tables}", f"--output={tmp_path}/out", "--dates=2020-09-01"]
+    with pytest.raises(SystemExit, match="takes: first, last"):
+        main(["query", "--name=backfill_window_range", *options])
+    main(["query", "--name=nowcast_cases", *options])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "report_date")[-1] == (july(63),)

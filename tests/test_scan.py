@@ -1,16 +1,17 @@
-"""The space-time scan on a made-up row of municipalities, each bordering the next."""
+"""The space-time scan on a made-up row of municipalities, and against a brute-force search."""
 
 from math import log
 
 import numpy as np
 import pytest
 
-from casetide.models.scan import space_time_cluster_scan
+from casetide.models.scan import TYPICAL_SQUARED_RESIDUAL, space_time_cluster_scan
 from casetide.plans import geography, sql
 from tests.compare import connect
 from tests.rows import july, report, reports_of, table, tuples
 
 CODES = range(40)
+MAX_DAYS = 28
 
 
 def scan(spark, risk):
@@ -45,7 +46,7 @@ def test_planted_outbreaks_are_found_with_their_members_and_dates(spark):
     ]
 
 
-def test_clusters_do_not_overlap_and_their_figures_add_up(spark, tables_dir):
+def seen_and_expected(tables_dir):
     days = connect(tables_dir).sql(
         f"""WITH {sql.REGISTERED}, daily AS (
             SELECT municipality_code AS code, report_date, population, {sql.TOTALS}
@@ -55,7 +56,62 @@ def test_clusters_do_not_overlap_and_their_figures_add_up(spark, tables_dir):
                population * sum(greatest(cases, 0)) OVER day / sum(population) OVER day AS expected
         FROM daily WINDOW day AS (PARTITION BY report_date)"""
     )
-    days = days.df(date_as_object=True).assign(claims=0)
+    return days.df(date_as_object=True)
+
+
+def zones_of(tables_dir):
+    tables = connect(tables_dir)
+    inhabited = tables.sql("SELECT municipality_code FROM municipalities WHERE population > 0")
+    codes = {code for (code,) in inhabited.fetchall()}
+    borders = tables.sql("FROM municipality_borders").fetchall()
+    for centre in codes:
+        around = {code for pair in borders if centre in pair for code in pair} & codes
+        yield from [(0, centre, {centre}), (1, centre, {centre, *around})]
+
+
+def best_runs(zone_days, min_score):
+    """Score every run of a zone, and take them from the best down unless they overlap."""
+    rows = list(zone_days.groupby("report_date")[["seen", "expected"]].sum().itertuples())
+    runs = []
+    for at, (first, _, _) in enumerate(rows):
+        seen = due = 0
+        for last, cases, expected in rows[at : at + MAX_DAYS]:
+            seen, due = seen + cases, due + expected
+            if (last - first).days < MAX_DAYS and seen > due:
+                runs.append((seen * log(seen / due) - seen + due, first, last))
+    chosen = []
+    for score, first, last in sorted(runs, key=lambda run: (-run[0], run[2] - run[1])):
+        if score >= min_score and all(last < start or first > end for _, start, end in chosen):
+            chosen.append((score, first, last))
+    return chosen
+
+
+def test_the_scan_equals_trying_every_cylinder(spark, odd_tables):
+    days, zones = seen_and_expected(odd_tables), list(zones_of(odd_tables))
+    residuals = ((days.seen - days.expected) ** 2 / days.expected).dropna()
+    scatter = max(1, np.expm1(np.log1p(residuals).round(2).median()) / TYPICAL_SQUARED_RESIDUAL)
+    n_dates = (days.report_date.max() - days.report_date.min()).days + 1
+    min_score = scatter * log(len(zones) * n_dates * MAX_DAYS / 0.05)
+    cylinders = sorted(
+        (-np.float32(score), crossings, centre, first, last, members)
+        for crossings, centre, members in zones
+        for score, first, last in best_runs(days[days.code.isin(members)], min_score)
+    )
+    expected = sorted(
+        (centre, first, last, code)
+        for rank, (_, _, centre, first, last, members) in enumerate(cylinders)
+        if not any(
+            members & others and start <= last and first <= end
+            for *_, start, end, others in cylinders[:rank]
+        )
+        for code in members
+    )
+    found = geography.space_time_cluster_scan(spark, odd_tables)
+    assert tuples(found, "centre_code", "start_date", "end_date", "municipality_code") == expected
+
+
+def test_clusters_do_not_overlap_and_their_figures_add_up(spark, tables_dir):
+    days = seen_and_expected(tables_dir).assign(claims=0)
     clusters = geography.space_time_cluster_scan(spark, tables_dir).toPandas()
     assert len(clusters)
     for _, members in clusters.groupby(["centre_code", "start_date"]):

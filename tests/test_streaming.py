@@ -100,6 +100,13 @@ def test_allowed_lateness_keeps_windows_open(site):
     assert published(site) == [(july(1), 1, 11)]
 
 
+def test_a_feed_from_before_1970_is_not_late(site):
+    day = (date(1918, 10, 1) - july(0)).days
+    site.deliver([report(day, 5), report(day + 1, 7)])
+    site.start(publishing.start_rolling_report)
+    assert published(site) == [(date(1918, 10, 1), 1, 5)]
+
+
 def test_a_feed_in_date_order_gives_the_batch_windows(spark, site, odd_tables):
     rows = odd_rows()["case_reports"]
     for is_early in (True, False):
