@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casetide.definitions import CHART_MUNICIPALITIES, SECOND_WAVE_START
 from casetide.jobs.report import rolling_report
 from casetide.operators.charts import facet_series, long_measurements, wave_rows, with_log_scale
-from casetide.sources.published import read_statistics
+from casetide.sources.published import read_exports, read_statistics
 from casetide.sources.tables import write_table
 
 
@@ -27,7 +27,7 @@ def wave_report(
     multiline: bool = False,
 ) -> DataFrame:
     """Each chosen municipality's series of cases, mean and band, also on a logarithmic scale."""
-    rows = wave_rows(read_statistics(spark, statistics, multiline), municipalities, since)
+    rows = wave_rows(read_exports(spark, statistics, multiline), municipalities, since)
     return with_log_scale(facet_series(rows))
 
 
@@ -39,7 +39,7 @@ def wave_report_long(
     multiline: bool = False,
 ) -> DataFrame:
     """The chosen municipalities' rows, with cases and their mean as separate measurements."""
-    rows = wave_rows(read_statistics(spark, statistics, multiline), municipalities, since)
+    rows = wave_rows(read_exports(spark, statistics, multiline), municipalities, since)
     return long_measurements(rows)
 
 
@@ -53,5 +53,5 @@ def feed_to_wave_report(
 ) -> DataFrame:
     """Publish the statistics CSV of all municipalities, then make the chosen series from it."""
     rolling_report(spark, feed, statistics, multiline=multiline)
-    written = read_statistics(spark, statistics, multiline)
+    written = read_exports(spark, statistics, multiline)
     return facet_series(wave_rows(written, municipalities, since))

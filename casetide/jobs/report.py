@@ -1,5 +1,7 @@
 """The publishing jobs, from the feed to the statistics CSV or the daily CSV."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.definitions import WINDOW_DAYS
@@ -14,14 +16,13 @@ def export_statistics(
 ) -> DataFrame:
     """Write each municipality's sliding statistics as the 12-column CSV and return its rows."""
     statistics = report_statistics(reports, days, period)
-    published.write_csv(published.statistics_layout(statistics), output)
-    return published.read_csv(reports.sparkSession, output, multiline=True)
+    return _publish(published.statistics_layout(statistics), output, published.STATISTICS_HEADERS)
 
 
 def export_daily_counts(reports: DataFrame, output: str) -> DataFrame:
     """Write each municipality's daily counts as the 6-column CSV and return its rows."""
-    published.write_csv(published.daily_layout(daily_counts_with_province(reports)), output)
-    return published.read_csv(reports.sparkSession, output, published.DAILY_HEADERS, multiline=True)
+    daily = daily_counts_with_province(reports)
+    return _publish(published.daily_layout(daily), output, published.DAILY_HEADERS)
 
 
 def rolling_report(
@@ -29,3 +30,8 @@ def rolling_report(
 ) -> DataFrame:
     """The main job: feed CSV in, statistics CSV out. Any bad cell fails it before it publishes."""
     return export_statistics(read_feed(spark, feed, multiline), output, days)
+
+
+def _publish(rows: DataFrame, output: str, headers: Mapping[str, str]) -> DataFrame:
+    published.write_csv(rows, output)
+    return published.read_csv(rows.sparkSession, output, headers, multiline=True).fillna("")

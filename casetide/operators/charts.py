@@ -1,4 +1,8 @@
-"""Chart-ready tables from published statistics, as ``sources.published`` types them."""
+"""Chart-ready tables from published statistics.
+
+Rows are chosen among the ``exports`` as they are stored, so that the filters reach the scan. All
+other steps take ``statistics`` as ``typed_statistics`` returns them.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,20 +12,21 @@ from pyspark.sql import functions as F
 
 from casetide.definitions import CHART_MUNICIPALITIES, MEASURES, SECOND_WAVE_START
 from casetide.operators.numbering import number_rows
-from casetide.sources.published import STATISTICS_HEADERS
+from casetide.sources.published import STATISTICS_HEADERS, typed_statistics
 from casetide.workspace import checkpoint
 
 PLOTTED = ("cases", "cases_avg", "band_low", "band_high")
 
 
-def only_municipalities(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows of the municipalities with exactly these names."""
-    return statistics.where(F.col("municipality").isin(*names))
+def only_municipalities(exports: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows of the municipalities with exactly these names; ``''`` stands for no name."""
+    name = F.col("municipality")
+    return exports.where(name.isin(*names) | (name.isNull() & F.lit("" in names)))
 
 
-def only_since(statistics: DataFrame, since: date) -> DataFrame:
+def only_since(exports: DataFrame, since: date) -> DataFrame:
     """The rows charted on or after a date. Their windows still cover the days before it."""
-    return statistics.where(F.col("chart_date") >= since)
+    return exports.where(F.col("date_text") >= since.isoformat())
 
 
 def with_deviation_band(statistics: DataFrame, measure: str = "cases") -> DataFrame:
@@ -57,12 +62,12 @@ def long_measurements(
 
 
 def wave_rows(
-    statistics: DataFrame,
+    exports: DataFrame,
     municipalities: Sequence[str] = CHART_MUNICIPALITIES,
     since: date = SECOND_WAVE_START,
 ) -> DataFrame:
-    """The rows of the chosen municipalities from the start of a wave on."""
-    return only_since(only_municipalities(statistics, municipalities), since)
+    """The typed rows of the chosen municipalities from the start of a wave on."""
+    return typed_statistics(only_since(only_municipalities(exports, municipalities), since))
 
 
 def all_measure_bands(statistics: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from casetide.definitions import MEASURES, WINDOW_DAYS
 from casetide.functions.measures import is_measure, number
-from casetide.functions.moments import moment_terms, with_moments
-from casetide.operators.windows import by_date, dates_between, with_window_sums
+from casetide.operators.windows import dates_between, window_statistics
 from casetide.partitioning import broadcast_if_small
 
 DAY = ["municipality", "report_date"]
@@ -71,13 +70,11 @@ def daily_counts_of(cells: DataFrame) -> DataFrame:
 def restated_windows(reports: DataFrame, corrections: DataFrame) -> DataFrame:
     """The windows whose case statistics the corrections add, change or remove, old beside new.
 
-    Both states are computed in the same pass, and only over the days within a window's reach of a
-    day that differs.
+    Only the days within a window's reach of a day that differs are put into windows.
     """
-    keys = ["municipality"]
     before = [F.col(measure) for measure in MEASURES]
     after = [F.nvl2(f"{measure}_fix", f"{measure}_fix.total", measure) for measure in MEASURES]
-    within_reach = dates_between(1 - WINDOW_DAYS, WINDOW_DAYS - 1, *keys)
+    within_reach = dates_between(1 - WINDOW_DAYS, WINDOW_DAYS - 1, "municipality")
     days = (
         reported_cells(reports)
         .join(newest_corrections(corrections), DAY, "full")
@@ -85,27 +82,28 @@ def restated_windows(reports: DataFrame, corrections: DataFrame) -> DataFrame:
         .withColumn("differs", ~F.col("old").eqNullSafe(F.col("new")))
         .withColumn("needed", F.max("differs").over(within_reach))
         .where("needed")
+        # Unlike ``unpivot``, this keeps the partitioning by municipality for the steps below.
+        .selectExpr(*DAY, "stack(2, 'old', old, 'new', new) as (side, cases)")
+        .where(F.col("cases").isNotNull())
     )
-    sides = ("old", "new")
-    counts = {side: f"{side}_days" for side in sides}
-    latest = {f"{side}_cases": F.last(side, True).over(by_date(*keys)) for side in sides}
-    terms = moment_terms(sides) | {counts[side]: f"int({side} is not null)" for side in sides}
-    windows = with_window_sums(days.withColumns(latest), keys, terms)
-    for side, count in counts.items():
-        exists = F.col(count) > 0
-        windows = windows.withColumns(
-            {name: F.when(exists, F.col(name)) for name in (count, f"{side}_cases")}
-        )
-    old, new = ([f"{side}_{part}" for part in ("cases", "avg", "stddev")] for side in sides)
+    figures = {"cases": "cases", "avg": "cases_avg", "stddev": "cases_stddev"}
+    side_by_side = [
+        F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{side}_{figure}")
+        for side in ("old", "new")
+        for figure, column in figures.items()
+    ]
+    old, new = ([f"{side}_{figure}" for figure in figures] for side in ("old", "new"))
     outcome = (
         F.when(F.col("old_cases").isNull(), "added")
         .when(F.col("new_cases").isNull(), "removed")
         .otherwise("changed")
     )
     return (
-        with_moments(windows, counts)
+        window_statistics(days, ["municipality", "side"], ["cases"])
+        .groupBy("municipality", "window_date")
+        .agg(*side_by_side)
         .where(F.array(*old) != F.array(*new))
-        .select(*keys, "window_date", outcome.alias("outcome"), *old, *new)
+        .select("municipality", "window_date", outcome.alias("outcome"), *old, *new)
     )
 
 

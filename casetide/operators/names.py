@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetide.partitioning import spread
 from casetide.workspace import checkpoint
 
 MAX_DISTANCE = 2
@@ -52,7 +53,7 @@ def match_names_to_register(
     unknown = spellings.select("text").distinct().join(known, "text", "left_anti")
     exact = known.select("text", F.col("text").alias("match"), F.lit(0).alias("distance"))
     closest = (
-        similar_texts(unknown, known, max_distance)
+        similar_texts(unknown, spread(known), max_distance)
         .unionByName(exact)
         .join(official, "match")
         .groupBy("text", "distance")

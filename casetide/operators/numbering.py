@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.workspace import checkpoint
@@ -25,13 +25,24 @@ def number_rows(
         .sortWithinPartitions(*sort_key)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    # A group has at most one row per partition here, however many rows it holds.
-    earlier = Window.partitionBy(*within).orderBy("_range")
-    shifts = (
-        placed.groupBy(*within, "_range")
-        .agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
-        .select(*within, "_range", (F.sum("rows").over(earlier) - F.col("last_place")).alias("_by"))
-    )
-    return placed.join(shifts, [*within, "_range"]).select(
-        *rows.columns, (F.col("_place") + F.col("_by")).alias(name)
+    # A group has at most one row per range here, however many rows it holds.
+    ranges = placed.groupBy(*within, "_range").agg(
+        F.count("*").alias("rows"), F.max("_place").alias("last_place")
     )
+    if within:
+        rows_so_far = F.sum("rows").over(Window.partitionBy(*within).orderBy("_range"))
+        shifts = ranges.select(*within, "_range", (rows_so_far - F.col("last_place")).alias("_by"))
+        shifted = placed.join(shifts, [*within, "_range"])
+    else:
+        shifted = placed.withColumn("_by", _shift_by_range(ranges))
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_by")).alias(name))
+
+
+def _shift_by_range(ranges: DataFrame) -> Column:
+    """Without groups there is one shift per range, few enough to look up in a constant."""
+    shifts, rows_so_far = {}, 0
+    for at, n_rows, last_place in sorted(ranges.collect()):
+        rows_so_far += n_rows
+        shifts[at] = rows_so_far - last_place
+    by_range = [shifts.get(at, 0) for at in range(max(shifts, default=0) + 1)]
+    return F.get(F.lit(by_range), F.col("_range"))

@@ -124,7 +124,9 @@ def report_statistics(reports: DataFrame, days: int = WINDOW_DAYS, period: int =
     if period < 1:
         raise ValueError(f"windows start at least one day apart, not {period}")
     statistics = window_statistics(daily_counts_with_province(reports), days=days)
-    return statistics.where(f"(unix_date(window_date) - {days}) % {period} = 0")
+    if period > 1:
+        statistics = statistics.where((F.unix_date("window_date") - days) % period == 0)
+    return statistics
 
 
 def rolling_median(reports: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:

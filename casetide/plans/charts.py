@@ -35,7 +35,8 @@ FROM exports GROUP BY municipality
 
 def filter_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported rows of the cities that are charted."""
-    return charts.only_municipalities(_statistics(spark, tables_dir), CHART_MUNICIPALITIES)
+    exports = stats_exports(spark, tables_dir)
+    return typed_statistics(charts.only_municipalities(exports, CHART_MUNICIPALITIES))
 
 
 FILTER_MUNICIPALITIES_SQL = f"""
@@ -45,7 +46,7 @@ WITH {sql.EXPORTS} SELECT * FROM exports WHERE municipality IN {CHART_MUNICIPALI
 
 def filter_since(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported rows that are charted in the second wave."""
-    return charts.only_since(_statistics(spark, tables_dir), SECOND_WAVE_START)
+    return typed_statistics(charts.only_since(stats_exports(spark, tables_dir), SECOND_WAVE_START))
 
 
 FILTER_SINCE_SQL = f"""

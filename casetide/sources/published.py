@@ -65,18 +65,22 @@ def read_csv(
     headers: Mapping[str, str] = STATISTICS_HEADERS,
     multiline: bool = False,
 ) -> DataFrame:
-    """The rows of a published CSV under their headers, with typed counts and ``''`` for no name."""
+    """The rows of a published CSV under their headers, with typed counts and null for no name."""
     schema = ", ".join(
         f"{header} {'string' if column in TEXT_COLUMNS else 'bigint'}"
         for column, header in headers.items()
     )
-    rows = spark.read.schema(schema).options(**STRICT_CSV, multiLine=multiline).csv(path)
-    return rows.withColumns({name: name_or_empty(name) for name in ("Municipality", "Province")})
+    return spark.read.schema(schema).options(**STRICT_CSV, multiLine=multiline).csv(path)
+
+
+def read_exports(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """A statistics CSV with the columns of the ``stats_exports`` table."""
+    return read_csv(spark, path, multiline=multiline).toDF(*STATISTICS_HEADERS)
 
 
 def read_statistics(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A statistics CSV in the form of ``typed_statistics``."""
-    return typed_statistics(read_csv(spark, path, multiline=multiline).toDF(*STATISTICS_HEADERS))
+    return typed_statistics(read_exports(spark, path, multiline))
 
 
 def typed_statistics(exports: DataFrame) -> DataFrame:

@@ -42,8 +42,8 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
     """The physical plan as ``explain`` prints it, last step first."""
     with redirect_stdout(StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()

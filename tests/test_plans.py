@@ -9,6 +9,7 @@ import pytest
 from casetide.plans import exports
 from casetide.plans.catalog import named_queries
 from tests.compare import assert_matches_sql
+from tests.rows import plan_of
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -33,6 +34,33 @@ def test_query_takes_empty_tables(spark, empty_tables, name):
     assert len(rows) == (12 if name in ("stats_profile", "table_profile") else 0)
 
 
+@pytest.mark.parametrize(
+    "name, pushed",
+    [
+        ("filter_municipalities", "In(municipality"),
+        ("filter_since", "GreaterThanOrEqual(date_text"),
+        ("nowcast_cases", "GreaterThanOrEqual(report_date"),
+        ("outbreak_episodes", "EqualTo(report_type"),
+    ],
+)
+def test_filters_reach_the_scan(spark, odd_tables, name, pushed):
+    assert pushed in plan_of(QUERIES[name](spark, odd_tables), "formatted")
+
+
+@pytest.mark.parametrize(
+    "name, shuffles",
+    [
+        ("all_measure_bands", 0),
+        ("duplicate_reports", 1),
+        ("multi_length_statistics", 2),
+        ("admission_lag_correlation", 2),
+        ("restated_windows", 3),
+    ],
+)
+def test_later_steps_reuse_the_partitioning(spark, odd_tables, name, shuffles):
+    assert plan_of(QUERIES[name](spark, odd_tables)).count("Exchange") == shuffles
+
+
 def test_every_query_is_documented():
     text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert set(re.findall(r"^### `(\w+)`", text, re.MULTILINE)) == set(QUERIES)
