@@ -14,6 +14,7 @@ from casetide.operators.daily import daily_cases
 
 # A KLL sketch of this size is off by about 0.07% in rank.
 KLL_SIZE = 4_096
+MERGE_LANES = 256
 # A HyperLogLog sketch of 2^14 registers is off by about 0.8%.
 HLL_LOG_REGISTERS = 14
 # The rank error of ``percentile_approx`` is at most the inverse of this.
@@ -23,13 +24,18 @@ PERCENTILE_ACCURACY = 2_000
 def approx_case_quantiles(
     reports: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)
 ) -> DataFrame:
-    """Per sliding week, quantiles of the daily cases of all municipalities."""
+    """Per sliding week, quantiles of the daily cases of all municipalities.
+
+    One task sees too few of a date's values for its sketch to be any smaller than they are. So the
+    tasks' sketches are merged in lanes first, and no task gets all of a date.
+    """
     ranks = F.lit([percent / 100 for percent in percents])
     merged = F.kll_merge_agg_bigint("sketch", KLL_SIZE)
     quantiles = [F.col("quantiles")[at].alias(f"p{each}") for at, each in enumerate(percents)]
     return (
         daily_cases(reports)
-        .groupBy("report_date")
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("report_date", "lane")
         .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint("cases", KLL_SIZE).alias("sketch"))
         .withColumn("window_date", window_dates("report_date"))
         .groupBy("window_date")

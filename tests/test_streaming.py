@@ -107,13 +107,14 @@ def test_a_feed_from_before_1970_is_not_late(site):
     assert published(site) == [(date(1918, 10, 1), 1, 5)]
 
 
-def test_a_feed_in_date_order_gives_the_batch_windows(spark, site, odd_tables):
+@pytest.mark.parametrize("days", [7, 3])
+def test_a_feed_in_date_order_gives_the_batch_windows(spark, site, odd_tables, days):
     rows = odd_rows()["case_reports"]
     for is_early in (True, False):
         site.deliver([row for row in rows if (row[0] < july(40)) == is_early])
-        site.start(publishing.start_rolling_report)
+        site.start(partial(publishing.start_rolling_report, days=days))
     last_date = max(row[0] for row in rows)
-    batch = tuples(report_statistics(case_reports(spark, odd_tables)))
+    batch = tuples(report_statistics(case_reports(spark, odd_tables), days))
     assert site.read(publishing.read_rolling_report) == [row for row in batch if row[1] < last_date]
 
 
