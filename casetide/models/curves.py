@@ -25,7 +25,7 @@ def epidemic_curves(reports: DataFrame, min_cases: int = 100) -> DataFrame:
     weights = [sqrt((later - week).days / 7) for week, later in pairwise(weeks)] + [1.0]
     series = Window.partitionBy("municipality").orderBy("week_start")
     place = F.array_position(F.lit(weeks).cast("array<date>"), F.col("week_start")).cast("int")
-    # A running total stands until the municipality's next reported week.
+    # A running total stands until the next reported week. It never falls, so sorting orders them.
     stands_for = F.lead("place", 1, len(weeks) + 1).over(series) - F.col("place")
     step = F.array_repeat(F.sum("cases").over(series), stands_for)
     zeros = F.array_repeat(F.lit(0), F.min("place") - 1)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from casetide.definitions import CHART_MUNICIPALITIES, MEASURES, SECOND_WAVE_START
 from casetide.operators.numbering import number_rows
 from casetide.sources.published import STATISTICS_HEADERS, typed_statistics
-from casetide.workspace import checkpoint
 
 PLOTTED = ("cases", "cases_avg", "band_low", "band_high")
 
@@ -48,7 +47,7 @@ def chart_points(statistics: DataFrame) -> DataFrame:
 def facet_series(statistics: DataFrame) -> DataFrame:
     """One series of ``chart_points`` per municipality, with ``point_no`` in drawing order."""
     order = ["chart_date", "cases", "cases_avg", "band_high"]
-    points = number_rows(checkpoint(chart_points(statistics)), "point_no", order, ["municipality"])
+    points = number_rows(chart_points(statistics), "point_no", order, ["municipality"])
     return points.select("municipality", "point_no", "chart_date", *PLOTTED)
 
 

@@ -14,13 +14,12 @@ def number_rows(
     """Number the rows of each group from 1 without gaps, ascending by ``order``.
 
     The rows are sorted into ranges. A row's number is its place in its range plus the group's rows
-    in earlier ranges. Equal rows are told apart by the partition they came from, so even a mass of
-    copies spreads over many ranges. Choosing the ranges reads ``rows`` an extra time: checkpoint
-    them first if that is costly.
+    in earlier ranges. Equal rows are told apart by an id, so even a mass of copies spreads over
+    many ranges. The ids are checkpointed, since a task that is run again might give other ones.
     """
-    sort_key = [*within, *order, "_origin"]
+    sort_key = [*within, *order, "_id"]
     placed = checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
+        checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
         .repartitionByRange(*sort_key)
         .sortWithinPartitions(*sort_key)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
