@@ -10,7 +10,7 @@ from casetide.definitions import CHART_MUNICIPALITIES, FEED_HEADERS, SECOND_WAVE
 from casetide.jobs import charts, inbox, report
 from casetide.jobs.stores import CorrectedCountsStore, StatisticsStore
 from casetide.plans.catalog import date_parameters, named_queries
-from casetide.sources.feed import read_feed, read_feed_stream, read_mixed_feed
+from casetide.sources.feed import read_feed, read_feed_as_table, read_feed_stream, read_mixed_feed
 from casetide.sources.inbox import read_inbox
 from casetide.sources.published import write_csv
 from casetide.sources.tables import with_names_filled, write_table
@@ -98,6 +98,12 @@ def daily_export(spark: SparkSession, args: Namespace) -> None:
     report.export_daily_counts(_feed(spark, args), args.output)
 
 
+@command("input", "output", "multiline")
+def load_reports(spark: SparkSession, args: Namespace) -> None:
+    """Load a feed into the Parquet table of reports that the queries and live jobs read."""
+    write_table(read_feed_as_table(spark, args.input, args.multiline), args.output)
+
+
 @command("statistics", "output", "multiline")
 def load_statistics(spark: SparkSession, args: Namespace) -> None:
     """Load a statistics CSV into a typed Parquet table."""

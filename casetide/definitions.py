@@ -19,6 +19,8 @@ FEED_HEADERS = {
     "number": "Aantal",
     "number_cumulative": "AantalCumulatief",
 }
+# The header of the municipality's code, which a feed may lack.
+CODE_HEADER = "Gemeentecode"
 
 REPORT_SCHEMA = (
     "report_date date, municipality string, municipality_code bigint, province string, "

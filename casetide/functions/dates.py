@@ -62,3 +62,8 @@ def utc_seconds(zoneless: Column) -> Column:
     """Whole seconds since the epoch of a timestamp without zone that holds UTC time."""
     clock = F.hour(zoneless) * 3_600 + F.minute(zoneless) * 60 + F.second(zoneless)
     return utc_midnight_seconds(zoneless.cast("date")) + clock
+
+
+def utc_clock(epoch_ms: Column) -> Column:
+    """The timestamp without zone that holds an instant's UTC time."""
+    return F.expr("timestamp_ntz '1970-01-01'") + epoch_ms * F.expr("interval 1 millisecond")

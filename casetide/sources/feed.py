@@ -2,16 +2,17 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from casetide.definitions import FEED_HEADERS
+from casetide.definitions import CODE, CODE_HEADER, FEED_HEADERS, REPORT_SCHEMA
 from casetide.functions.cells import FIRST_FAULT, TYPED_CELLS
+from casetide.functions.dates import utc_clock
 
 # Every file's header is compared with the expected one, and every line must have as many cells as
 # the header, which Spark only checks while it parses all columns.
@@ -35,6 +36,18 @@ def read_feed(spark: SparkSession, path: str | list[str], multiline: bool = Fals
     return decode_feed(spark.read.options(**STRICT_CSV, multiLine=multiline).csv(path))
 
 
+def read_feed_as_table(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """``read_feed`` with all columns of the ``case_reports`` table.
+
+    A report is received when its file was last modified. Its code is null unless the feed has one.
+    """
+    cells = spark.read.options(**STRICT_CSV, multiLine=multiline).csv(path)
+    code = F.col(CODE_HEADER) if CODE_HEADER in cells.columns else F.lit(None)
+    received = utc_clock(F.unix_millis("_metadata.file_modification_time"))
+    reports = decode_feed(cells, {CODE: code.try_cast("bigint"), "received_at": received})
+    return reports.to(StructType.fromDDL(REPORT_SCHEMA))
+
+
 def read_mixed_feed(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """``read_feed`` for files that order their columns differently, or have other extra ones.
 
@@ -65,16 +78,19 @@ def read_feed_stream(
     return decode_feed(reader.csv(path))
 
 
-def decode_feed(cells: DataFrame) -> DataFrame:
-    """Check and type text cells that are named by their feed headers.
+def decode_feed(cells: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """Check and type text cells that are named by their feed headers, beside any ``extra`` columns.
 
     The check is a filter, so it still runs when later steps use none of the checked columns.
     """
     missing = [header for header in FEED_HEADERS.values() if header not in cells.columns]
     if missing:
         raise ValueError(f"the feed has no column {', '.join(missing)}")
-    named = cells.select([F.col(header).alias(name) for name, header in FEED_HEADERS.items()])
+    extra = extra or {}
+    columns = {name: F.col(header) for name, header in FEED_HEADERS.items()} | dict(extra)
+    named = cells.select([column.alias(name) for name, column in columns.items()])
     fault = F.expr(FIRST_FAULT)
     shown = F.array_join(F.array(*FEED_HEADERS), ",", "")
     message = F.format_string("bad %s in feed row: %s", fault, shown)
-    return named.where(F.assert_true(fault.isNull(), message).isNull()).selectExpr(*TYPED_CELLS)
+    checked = named.where(F.assert_true(fault.isNull(), message).isNull())
+    return checked.selectExpr(*TYPED_CELLS, *extra)

@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.functions.dates import utc_clock
 from casetide.workspace import locate
 
 WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
@@ -44,11 +45,10 @@ def _described(files: DataFrame) -> DataFrame:
 
 
 def _deliveries(files: DataFrame) -> DataFrame:
-    received = F.expr("timestamp_ntz '1970-01-01' + modified_ms * interval 1 millisecond")
     return files.select(
         F.xxhash64(_canonical("uri")).alias("file_id"),
         F.expr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))").alias("file_name"),
-        received.alias("received_at"),
+        utc_clock(F.col("modified_ms")).alias("received_at"),
         F.col("value").alias("csv_text"),
     )
 

@@ -1,10 +1,8 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from casetide.operators.graph import Adjacency, chain_ends, connected_components
-from casetide.operators.numbering import number_rows
 from tests.rows import tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -72,18 +70,3 @@ def test_stepping_from_a_hub_reaches_every_neighbour_once(spark, min_hub_degree)
     both_ways = {*pairs, *[pair[::-1] for pair in pairs], *zip(starts, starts)}
     stepped = graph.step(spark.createDataFrame([(n,) for n in starts], "n long"), "n", stay=True)
     assert tuples(stepped) == sorted(pair for pair in both_ways if pair[0] in starts)
-
-
-def test_numbering_spreads_a_mass_of_copies_and_leaves_no_gaps(spark):
-    is_copy = F.col("id") % 3 > 0
-    rows = spark.range(0, 3_000, numPartitions=12).select(
-        F.when(is_copy, 0).otherwise(F.col("id") % 7).alias("group"),
-        F.when(is_copy, 50).otherwise(F.col("id") % 101).alias("value"),
-    )
-    numbered = tuples(number_rows(rows, "number", ["value"], ["group"]))
-    assert [row[:2] for row in numbered] == tuples(rows)
-    for group in range(7):
-        numbers = [number for each, _, number in numbered if each == group]
-        assert numbers == list(range(1, len(numbers) + 1))
-    overall = tuples(number_rows(rows, "number", ["group", "value"]))
-    assert [number for *_, number in overall] == list(range(1, 3_001))

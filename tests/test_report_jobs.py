@@ -1,6 +1,8 @@
 """The CSV jobs from the command line. All feed lines, good and bad, are made up for tests."""
 
 import csv
+import os
+from datetime import datetime
 
 import pytest
 
@@ -8,6 +10,7 @@ from casetide.cli import main
 from casetide.jobs.report import rolling_report
 from casetide.sources.feed import read_feed, read_mixed_feed
 from casetide.sources.published import read_statistics
+from casetide.sources.tables import case_reports
 from casetide.streaming.runner import settings
 from tests.odd_tables import BAD_LINES, GOOD_LINES, HEADER, NAMES
 from tests.rows import july, tuples
@@ -180,6 +183,16 @@ def test_names_pass_through_unchanged(spark, feed, tmp_path, multiline):
     assert sorted(on_disk) == expected
 
 
+@pytest.mark.parametrize("header, code", [("Gemeentecode", 363), ("Opmerking", None)])
+def test_a_feed_becomes_the_table_of_reports(spark, feed, tmp_path, header, code):
+    (feed / "a.csv").write_text(f"{header},{HEADER}\n363,2020-07-01,Aa,,Totaal,5,")
+    os.utime(feed / "a.csv", (0, 1_600_000_000))
+    main(["load-reports", f"--input={feed}", f"--output={tmp_path}/case_reports.parquet"])
+    assert tuples(case_reports(spark, str(tmp_path))) == [
+        (july(1), "Aa", code, "", "Totaal", 5, None, datetime(2020, 9, 13, 12, 26, 40))
+    ]
+
+
 def test_loading_recovers_the_report_dates(spark, statistics, tmp_path):
     main(["load-statistics", f"--statistics={statistics}", f"--output={tmp_path}/out"])
     loaded = spark.read.parquet(f"{tmp_path}/out")
