@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.measures import number
+from casetide.partitioning import broadcast_if_small
 from casetide.sources.deliveries import checked_lines, latest_ids, valid_reports
 from casetide.workspace import checkpoint
 
@@ -16,9 +17,8 @@ def resent_file_changes(deliveries: DataFrame) -> DataFrame:
     """
     latest = checkpoint(latest_ids(deliveries))
     previous = checkpoint(latest_ids(deliveries.join(latest, "file_id", "left_anti")))
-    compared = previous.withColumn("is_new", F.lit(False)).unionByName(
-        latest.join(previous, "file_name", "left_semi").withColumn("is_new", F.lit(True))
-    )
+    resent = latest.join(previous, "file_name", "left_semi").withColumn("is_new", F.lit(True))
+    compared = broadcast_if_small(previous.withColumn("is_new", F.lit(False)).unionByName(resent))
     is_new = F.col("is_new")
     return (
         valid_reports(checked_lines(deliveries.join(compared, "file_id", "left_semi")))

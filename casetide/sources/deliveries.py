@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casetide.definitions import FEED_HEADERS
 from casetide.functions.cells import FIRST_FAULT, TYPED_CELLS, split_cells, unquote
 from casetide.functions.measures import measure_name
+from casetide.partitioning import broadcast_if_small
 
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
 LINE_END = r"\r?\n"
@@ -35,7 +36,8 @@ def latest_ids(deliveries: DataFrame) -> DataFrame:
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries that no later one of the same name has replaced."""
-    return deliveries.join(latest_ids(deliveries), "file_id", "left_semi")
+    ids = broadcast_if_small(latest_ids(deliveries).select("file_id"))
+    return deliveries.join(ids, "file_id", "left_semi")
 
 
 def checked_lines(deliveries: DataFrame) -> DataFrame:
