@@ -1,3 +1,10 @@
 """Rolling statistics, surveillance tables and live jobs over daily regional case reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the functions that they call, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,14 +5,13 @@ plans stay short and a lost executor costs one pass at most.
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.workspace import checkpoint
+from casetide.workspace import checkpoint, counted_checkpoint
 
 # A hub holds more than this part of all edges, so there are fewer hubs than its inverse.
 HUB_SHARE = 1 / 500
@@ -32,8 +31,8 @@ class Adjacency:
         """``pairs`` has two bigint columns. Direction, repeats and self-loops are ignored."""
         one, other = map(F.col, pairs.columns)
         both_ways = F.stack(F.lit(2), one, other, other, one).alias("_node", "neighbour")
-        edges = checkpoint(pairs.where(one != other).select(both_ways).distinct())
-        lane_size = max(min_hub_degree, int(edges.count() * HUB_SHARE))
+        edges, n_edges = counted_checkpoint(pairs.where(one != other).select(both_ways).distinct())
+        lane_size = max(min_hub_degree, int(n_edges * HUB_SHARE))
         hubs = edges.groupBy("_node").count().where(F.col("count") > lane_size).collect()
         self._lanes = {node: -(-degree // lane_size) for node, degree in hubs}
         self._edges = edges
@@ -63,27 +62,46 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     Each pass merges nodes into the node of least random priority that some task finds them linked
     to, and goes on with the edges between the merged nodes. That removes a constant part of the
     nodes whatever the graph's shape (Bögeholz, Brand and Todor, 2020), and most of them where
-    sorting the edges into ranges keeps neighbours together.
+    sorting the edges into ranges keeps neighbours together. A remainder that fits in one block of
+    ``block_edges`` is finished as that block.
     """
     ends = ["node", "neighbour"]
     passes = []
     edges = checkpoint(edges.select("graph", *ends))
-    for seed in count():
-        passes.append(checkpoint(_leaders(edges, seed, block_edges)))
-        edges = checkpoint(
+    while True:
+        in_ranges = edges.repartitionByRange(*edges.columns)
+        passes.append(checkpoint(_leaders(in_ranges, len(passes), block_edges)))
+        edges, remaining = counted_checkpoint(
             _relabel(_relabel(edges, "node", passes[-1]), "neighbour", passes[-1])
             .where(F.col("node") != F.col("neighbour"))
             .select("graph", F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
             .distinct()
         )
-        if edges.isEmpty():
+        if remaining <= block_edges:
             break
+    if remaining:
+        passes.append(_leaders(edges.repartition(1), len(passes), block_edges))
     labels = passes.pop()
     while passes:
         labels = _relabel(passes.pop(), "component", labels)
     return labels
 
 
+def least_linked(links: np.ndarray) -> np.ndarray:
+    """For each number up to the greatest in two rows of linked numbers, the least one it reaches.
+
+    Hooks every tree of numbers onto a smaller one and flattens them, until no link is left.
+    """
+    leader = np.arange(links.max(initial=-1) + 1)
+    while links.size:
+        np.minimum.at(leader, links.max(axis=0), links.min(axis=0))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+        links = leader[links]
+        links = links[:, links[0] != links[1]]
+    return leader
+
+
 def _leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
     """For each node, as ``component``, the node of least priority that a block links it to."""
 
@@ -111,17 +129,6 @@ def _leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
         numbers[order] = np.cumsum(is_new) - 1
         return ends[:, order[is_new]], numbers.reshape(2, -1)
 
-    def least_linked(links: np.ndarray) -> np.ndarray:
-        """Hook every tree of numbers onto a smaller one and flatten them, until no link is left."""
-        leader = np.arange(links.max() + 1)
-        while links.size:
-            np.minimum.at(leader, links.max(axis=0), links.min(axis=0))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-            links = leader[links]
-            links = links[:, links[0] != links[1]]
-        return leader
-
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             (graph, node, priority), links = numbered_by_priority(block)
@@ -131,8 +138,7 @@ def _leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
 
     priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")}
     return (
-        edges.repartitionByRange(*edges.columns)
-        .withColumns(priorities)
+        edges.withColumns(priorities)
         .mapInArrow(merge, "graph long, node long, component long, priority long")
         .groupBy("graph", "node")
         .agg(F.min_by("component", "priority").alias("component"))
@@ -153,12 +159,11 @@ def chain_ends(links: DataFrame) -> DataFrame:
     open, a pass closes at least one, so a pass that closes none leaves only loops.
     """
     successors = links.select(F.col("node").alias("successor"))
-    reached = checkpoint(
+    reached, still_open = counted_checkpoint(
         links.where(F.col("successor").isNotNull())
         .join(successors, "successor", "left_semi")
         .select("node", F.col("successor").alias("end"), F.lit(False).alias("closed"))
     )
-    still_open = reached.count()
     while still_open:
         onward = reached.toDF("end", "next_end", "next_closed")
         advanced = (
@@ -166,8 +171,10 @@ def chain_ends(links: DataFrame) -> DataFrame:
             .join(onward, "end", "left")
             .select("node", F.coalesce("next_end", "end"), F.coalesce("next_closed", F.lit(True)))
         )
-        reached = checkpoint(reached.where("closed").union(advanced))
-        was_open, still_open = still_open, reached.where(~F.col("closed")).count()
+        was_open = still_open
+        reached, still_open = counted_checkpoint(
+            reached.where("closed").union(advanced), ~F.col("closed")
+        )
         if still_open == was_open:
             break
     ends = links.join(reached.where("closed"), "node", "left")

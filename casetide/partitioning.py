@@ -33,7 +33,11 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 
 
 def with_group_totals(
-    rows: DataFrame, group: Sequence[str], salt: str, **totals: tuple[Aggregate, Column | str]
+    rows: DataFrame,
+    group: Sequence[str],
+    salt: str,
+    n_lanes: int = LANES,
+    **totals: tuple[Aggregate, Column | str],
 ) -> DataFrame:
     """Give each row aggregates of its whole group, however large that is.
 
@@ -41,7 +45,7 @@ def with_group_totals(
     results. A group is cut into lanes by the ``salt`` column, and only the lanes' results meet.
     """
     lane = [*group, "_lane"]
-    salted = rows.withColumn("_lane", F.pmod(F.xxhash64(salt), F.lit(LANES)))
+    salted = rows.withColumn("_lane", F.pmod(F.xxhash64(salt), F.lit(n_lanes)))
     per_lane = [of(value).alias(name) for name, (of, value) in totals.items()]
     lanes = salted.groupBy(*lane).agg(*per_lane)
     whole = Window.partitionBy(*group)

@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,6 +35,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """A checkpoint with its number of rows, or of ``counted`` rows, taken while it is written."""
+    written = Observation()
+    total = F.count_if(F.lit(True) if counted is None else counted).alias("rows")
+    return checkpoint(rows.observe(written, total)), written.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep costly rows on the executors for several writes. Lost ones are computed again."""
