@@ -87,7 +87,7 @@ def _leaks_by_shard(benchmark: DataFrame, rule: LeakRule, text: str) -> Iterator
 
 def _passages(benchmark: DataFrame, rule: LeakRule) -> Iterator[tuple[int | None, np.ndarray]]:
     """The passages of all items, fetched one partition at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text"))
     for item_id, text in items.toLocalIterator():
         item = _fold(f" {text} ", _folding_table())[1:-1]
         if len(item) >= rule.min_chars:
