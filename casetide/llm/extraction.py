@@ -57,9 +57,9 @@ def _main_text(page: str, model: Crf) -> str:
 
 
 def _chain(blocks: list[Block]) -> Chain:
-    """A block is joined to the one before it if both have the same parent."""
-    parents = [block.element.path[1] for block in blocks]
-    joined = [parent == previous for parent, previous in zip(parents, [None, *parents])]
+    """A block is joined to the one before it if both have the same parent and region."""
+    places = [(block.element.path[1], block.element.innermost_region) for block in blocks]
+    joined = [place == previous for place, previous in zip(places, [None, *places])]
     return Chain(block_features(blocks), joined)
 
 

@@ -104,6 +104,8 @@ class _Layout:
             tag = self._random.choice(["div", "div", "section"])
             named = f' class="{self._random.choice(REGION_WORDS[region].split())}"'
             tag = self._random.choice([tag, "p"]) if "<" not in filling else tag
+        elif self._random.random() < 0.3:
+            filling = f"<table><tr><td>{filling}</td></tr></table>"
         return f'<{tag}{named} {LABEL_ATTRIBUTE}="{label}">{filling}</{tag}>'
 
     def _words(self, least: int, most: int) -> str:
