@@ -27,6 +27,7 @@ class Training:
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and of
     those only the ones of up to ``max_example_bytes``. The model has ``2 ** bucket_bits`` vectors.
+    A sample too small for ``min_steps`` in its ``epochs`` is gone through more often.
     """
 
     max_examples: int = 4_000
@@ -35,6 +36,7 @@ class Training:
     dimensions: int = 8
     longest_ngram: int = 4
     epochs: int = 5
+    min_steps: int = 5_000
     output_rate: float = 0.05
     vector_rate: float = 30.0
     seed: int = 0
@@ -124,7 +126,8 @@ def _descend(
     vectors = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (2, training.dimensions))
     bias = np.zeros(2)
-    turns = np.concatenate([random.permutation(len(bags)) for _ in range(training.epochs)])
+    epochs = max(training.epochs, training.min_steps // max(len(bags), 1))
+    turns = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for example, decay in zip(turns, np.linspace(1, 0, len(turns), endpoint=False)):
         buckets, weights = bags[example]
         used = vectors.take(buckets, axis=0)
