@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 # On a labelled page, data-label="main" or "boilerplate" labels all text inside an element.
 LABEL_ATTRIBUTE = "data-label"
+# So many different tags describe a block, which keeps endless nests of invented ones cheap.
+MAX_ANCESTOR_FEATURES = 32
 
 # HTML's elements that flow inside a line, that have no content, and whose content is not shown.
 INLINE = frozenset(
@@ -188,11 +190,12 @@ def _child(parent: Element, tag: str, attribute_text: str, position: int) -> Ele
     region = next((name for name, cues in _REGIONS.items() if not cues.isdisjoint(words)), "")
     invisible = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     inline = tag in INLINE
+    describes = not inline and len(parent.ancestry) < MAX_ANCESTOR_FEATURES
     return Element(
         tag=tag,
         block_tag=parent.block_tag if inline else tag,
         path=parent.path if inline else (position, *parent.path[:2]),
-        ancestry=parent.ancestry if inline or len(parent.ancestry) > 32 else parent.ancestry | {tag},
+        ancestry=parent.ancestry | {tag} if describes else parent.ancestry,
         regions=parent.regions | {region} if region else parent.regions,
         innermost_region=region or parent.innermost_region,
         linked=parent.linked or tag == "a" and "href" in attributes,

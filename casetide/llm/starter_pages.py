@@ -36,7 +36,8 @@ class _Layout:
         if self._style != "plain":
             wrappers = ["{}", "<main>{}</main>", '<div id="content">{}</div>']
             middle = self._random.choice(wrappers).format(middle)
-        before = self._some("notice", "header", "menu", "advert") + self._some("sidebar", chance=0.2)
+        before = self._some("notice", "header", "menu", "advert")
+        before += self._some("sidebar", chance=0.2)
         after = self._some("sidebar", "advert", "notice") + self._some("footer", chance=0.8)
         wrappers = ["{}", "{}", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]
         if self._style == "semantic" and self._random.random() < 0.1:
