@@ -9,12 +9,15 @@ Chance alone lets a score reach s with a probability of at most exp(-s), by Cher
 the number of cylinders, that is a cautious p-value for the whole scan that takes no simulated
 replicas of the data. Real counts scatter more than Poisson counts, so scores are first divided by
 the scatter that a typical municipality's day shows.
+
+An outbreak can be wider than a zone and need not start everywhere at once. So significant cylinders
+that share a municipality on some date are joined into one cluster, of any size and shape.
 """
 
 from math import expm1, log
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.definitions import CODE
@@ -22,47 +25,63 @@ from casetide.functions.measures import sums
 from casetide.models.batching import map_series
 from casetide.operators.daily import daily_cases
 from casetide.operators.geography import border_graph
-from casetide.operators.graph import Adjacency
+from casetide.operators.graph import Adjacency, connected_components
 from casetide.operators.incidence import inhabited
+from casetide.partitioning import with_group_totals
 from casetide.workspace import checkpoint
 
 ZONE = ["centre_code", "crossings"]
+CELL = [CODE, "report_date"]
 RUN_SCHEMA = "start_date date, end_date date, cases bigint, expected double, score double"
 # The median of a squared standard normal value.
 TYPICAL_SQUARED_RESIDUAL = 0.4549
 
 
 def space_time_cluster_scan(
-    reports: DataFrame,
-    register: DataFrame,
-    borders: DataFrame,
-    max_days: int = 28,
-    significance: float = 0.05,
+    reports: DataFrame, register: DataFrame, borders: DataFrame, significance: float = 0.05
 ) -> DataFrame:
     """The significant clusters, one row for each member municipality.
 
-    Each zone puts forward its best runs of up to ``max_days`` that don't overlap. Such a cylinder
-    is a cluster if no stronger one holds any of its municipalities on any of its dates. A cluster
-    is named by ``centre_code`` and ``start_date``; its figures are those of all members together.
+    Each zone puts forward its best runs, of any length, that don't overlap. A cluster is named by
+    its ``start_date`` and ``origin_code``, the smallest member on that date. Its ``centre_code``
+    and ``p_value`` are those of its strongest cylinder, and its other figures count each member's
+    dates once. A member takes part on ``n_days`` dates from ``first_date`` through ``last_date``.
     """
     days = expected_cases(reports, register)
     graph = _inhabited_graph(register, borders)
     n_dates, scatter = _span_and_scatter(days)
     n_zones = 2 * inhabited(register).count()
-    cylinders = max(1, n_zones * n_dates * max_days)
-    min_score = scatter * log(cylinders / significance)
-    runs = checkpoint(_best_runs(_zone_days(days, graph), max_days, min_score))
-    return _with_members(checkpoint(_unbeaten(runs, graph)), graph).select(
-        "centre_code",
-        "start_date",
+    n_cylinders = max(1, n_zones * n_dates * (n_dates + 1) / 2)
+    runs = _best_runs(_zone_days(days, graph), scatter * log(n_cylinders / significance))
+    claims = _claims(_ranked(runs), days, graph)
+    members = _cluster_members(claims, days, scatter * log(max(1, n_dates) / significance))
+    clusters = with_group_totals(
+        members,
+        ["cluster"],
+        salt=CODE,
+        best=(F.min, "strongest"),
+        start=(F.min, F.struct("first_date", CODE)),
+        end_date=(F.max, "last_date"),
+        n_municipalities=(F.sum, F.lit(1)),
+        cluster_cases=(F.sum, "cases"),
+        cluster_expected=(F.sum, "expected"),
+    )
+    cases, expected = F.col("cluster_cases"), F.col("cluster_expected")
+    return clusters.select(
+        "best.centre_code",
+        F.col("start.first_date").alias("start_date"),
         "end_date",
         CODE,
         "n_municipalities",
-        F.col("cases").alias("cluster_cases"),
-        F.col("expected").alias("cluster_expected"),
-        (F.col("cases") / F.col("expected")).alias("relative_risk"),
-        F.col("score").alias("log_likelihood_ratio"),
-        (cylinders * F.exp(-F.col("score") / scatter)).alias("p_value"),
+        cases,
+        expected,
+        (cases / expected).alias("relative_risk"),
+        _score(cases, expected).alias("log_likelihood_ratio"),
+        (n_cylinders * F.exp(-F.col("best.score") / scatter)).alias("p_value"),
+        F.col(f"start.{CODE}").alias("origin_code"),
+        "first_date",
+        "last_date",
+        "n_days",
     )
 
 
@@ -117,16 +136,15 @@ def _with_members(zones: DataFrame, graph: Adjacency) -> DataFrame:
     return centres.unionByName(around.withColumnRenamed("neighbour", CODE))
 
 
-def _best_runs(zone_days: DataFrame, max_days: int, min_score: float) -> DataFrame:
+def _best_runs(zone_days: DataFrame, min_score: float) -> DataFrame:
     """Per zone its best run, then the best one that overlaps no earlier choice, and so on."""
 
     def choose(dates: np.ndarray, seen: np.ndarray, due: np.ndarray) -> tuple[np.ndarray, ...]:
         # A first or last day without an excess would only lower a run's score.
         is_high = seen > due
         starts = np.flatnonzero(is_high)[:, None]
-        ahead = starts + np.arange(max_days)
-        is_run = is_high.take(ahead, mode="clip")
-        is_run &= ahead < np.searchsorted(dates, dates[starts] + max_days)
+        ahead = starts + np.arange(len(dates))
+        is_run = is_high.take(ahead, mode="clip") & (ahead < len(dates))
         first, last = np.broadcast_to(starts, ahead.shape)[is_run], ahead[is_run]
         # Differences of one running sum would lose the small days after a huge one.
         cases, expected = (x.take(ahead, mode="clip").cumsum(axis=1)[is_run] for x in (seen, due))
@@ -143,34 +161,77 @@ def _best_runs(zone_days: DataFrame, max_days: int, min_score: float) -> DataFra
     return map_series(zone_days, ZONE, choose, RUN_SCHEMA)
 
 
-def _unbeaten(runs: DataFrame, graph: Adjacency) -> DataFrame:
-    """Every cylinder claims its municipalities' dates, and stays if it wins all of them.
-
-    The least rank wins. That is an aggregate, so the claims on a municipality that lies in a great
-    many zones are never brought together.
-    """
+def _ranked(runs: DataFrame) -> DataFrame:
+    """The runs as cylinders with a ``rank`` of their own, the least for the strongest."""
     # Zones with the same reporting members tie, whatever order their sums were taken in.
     strongest_first = [F.col("score").cast("float").desc(), "crossings", "centre_code"]
-    ranked = checkpoint(
-        runs.orderBy(*strongest_first).withColumns(
-            {
-                "rank": F.monotonically_increasing_id(),
-                "n_dates": F.datediff("end_date", "start_date") + 1,
-            }
-        )
+    in_order = checkpoint(runs).orderBy(*strongest_first)
+    return checkpoint(in_order.withColumn("rank", F.monotonically_increasing_id()))
+
+
+def _claims(cylinders: DataFrame, days: DataFrame, graph: Adjacency) -> DataFrame:
+    """Each ``cylinder`` once for every member that adds to its score, with the run's dates.
+
+    A zone on the edge of an outbreak is significant too, and would bring in unaffected members.
+    Those are left out whose cases are likelier as expected than at the cylinder's relative risk.
+    """
+    members = _with_members(cylinders, graph).select(
+        F.struct("rank", "centre_code", "score").alias("cylinder"),
+        CODE,
+        "start_date",
+        "end_date",
+        (F.col("cases") / F.col("expected")).alias("risk"),
+    )
+    support = F.col("cases") * F.log("risk") - F.col("expected") * (F.col("risk") - 1)
+    return checkpoint(
+        _by_date(members)
+        .join(days, CELL)
+        .groupBy("cylinder", CODE, "start_date", "end_date")
+        .agg(F.sum(support).alias("support"))
+        .where(F.col("support") > 0)
+    )
+
+
+def _by_date(claims: DataFrame) -> DataFrame:
+    ahead = F.explode(F.sequence(F.lit(0), F.datediff("end_date", "start_date")))
+    dated = claims.withColumn("ahead", ahead)
+    return dated.withColumn("report_date", F.date_add("start_date", "ahead"))
+
+
+def _score(cases: Column, expected: Column) -> Column:
+    return F.when(cases > expected, cases * F.log(cases / expected) - cases + expected)
+
+
+def _cluster_members(claims: DataFrame, days: DataFrame, min_gain: float) -> DataFrame:
+    """Per ``cluster`` and municipality its dates, its figures and its ``strongest`` cylinder.
+
+    The cylinders that claim a municipality's date are linked to the strongest of them, not to each
+    other, so there are no more links than claims. What a cylinder adds to the stronger ones must
+    score ``min_gain`` by itself, or every outbreak would grow a fringe of chance.
+    """
+    claimed = _by_date(claims)
+    cells = checkpoint(
+        claimed.groupBy(*CELL)
+        .agg(F.min("cylinder").alias("strongest"))
+        .withColumn("node", F.col("strongest.rank"))
+        .join(days, CELL, "left")
     )
-    claims = _with_members(ranked, graph)
-    wins = (
-        claims.hint("rebalance", CODE)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("n_dates") - 1)))
-        .groupBy(CODE, F.date_add("start_date", "ahead"))
-        .agg(F.min("rank").alias("rank"))
-        .groupBy("rank")
-        .agg(F.count("*").alias("n_wins"))
+    gains = cells.groupBy("node").agg(_score(F.sum("cases"), F.sum("expected")).alias("gain"))
+    links = (
+        claimed.join(cells, CELL)
+        .selectExpr("0L as graph", "node", "cylinder.rank as neighbour")
+        .where(F.col("node") != F.col("neighbour"))
+        .distinct()
     )
-    sizes = claims.groupBy("rank").agg(F.count("*").alias("n_municipalities"))
-    return (
-        ranked.join(wins, "rank")
-        .join(sizes, "rank")
-        .where(F.col("n_wins") == F.col("n_municipalities") * F.col("n_dates"))
+    return checkpoint(
+        cells.join(gains.where(F.col("gain") >= min_gain), "node", "left_semi")
+        .join(connected_components(links), "node", "left")
+        .groupBy(F.coalesce("component", "node").alias("cluster"), CODE)
+        .agg(
+            F.min("strongest").alias("strongest"),
+            F.min("report_date").alias("first_date"),
+            F.max("report_date").alias("last_date"),
+            F.count("*").alias("n_days"),
+            *sums(["cases", "expected"]),
+        )
     )

@@ -1,5 +1,6 @@
 """The space-time scan on a made-up row of municipalities, and against a brute-force search."""
 
+from datetime import timedelta
 from math import log
 
 import numpy as np
@@ -11,7 +12,7 @@ from tests.compare import connect
 from tests.rows import july, report, reports_of, table, tuples
 
 CODES = range(40)
-MAX_DAYS = 28
+CLUSTER = ("centre_code", "start_date", "end_date", "municipality_code")
 
 
 def scan(spark, risk):
@@ -40,12 +41,29 @@ def test_planted_outbreaks_are_found_with_their_members_and_dates(spark):
         return 2.5 if (code in (9, 10, 11) and 20 <= day <= 29) or (code, day) == (31, 50) else 1
 
     clusters = scan(spark, risk)
-    assert tuples(clusters, "centre_code", "start_date", "end_date", "municipality_code") == [
+    assert tuples(clusters, *CLUSTER) == [
         *[(10, july(20), july(29), code) for code in (9, 10, 11)],
         (31, july(50), july(50), 31),
     ]
 
 
+def test_a_wide_and_long_outbreak_comes_back_whole_and_apart_from_another(spark, many_partitions):
+    def cases(code, day):
+        return 50 if (20 <= code <= 28 and 11 <= day <= 55) or (code == 31 and day >= 50) else 10
+
+    codes = range(60)
+    rows = [report(day, cases(code, day), code=code) for code in codes for day in range(1, 71)]
+    clusters = space_time_cluster_scan(
+        reports_of(spark, rows),
+        table(spark, "municipalities", [(code, "A", "P", 10_000, None) for code in codes]),
+        table(spark, "municipality_borders", [(code, code + 1) for code in codes]),
+    )
+    assert tuples(clusters, "origin_code", *CLUSTER[1:], "n_days", "cluster_cases") == [
+        *[(20, july(11), july(55), code, 45, 9 * 45 * 50) for code in range(20, 29)],
+        (31, july(50), july(70), 31, 21, 21 * 50),
+    ]
+
+
 def seen_and_expected(tables_dir):
     days = connect(tables_dir).sql(
         f"""WITH {sql.REGISTERED}, daily AS (
@@ -75,9 +93,9 @@ def best_runs(zone_days, min_score):
     runs = []
     for at, (first, _, _) in enumerate(rows):
         seen = due = 0
-        for last, cases, expected in rows[at : at + MAX_DAYS]:
+        for last, cases, expected in rows[at:]:
             seen, due = seen + cases, due + expected
-            if (last - first).days < MAX_DAYS and seen > due:
+            if seen > due:
                 runs.append((seen * log(seen / due) - seen + due, first, last))
     chosen = []
     for score, first, last in sorted(runs, key=lambda run: (-run[0], run[2] - run[1])):
@@ -86,43 +104,66 @@ def best_runs(zone_days, min_score):
     return chosen
 
 
-def test_the_scan_equals_trying_every_cylinder(spark, odd_tables):
+def claimed_cells(zone_days, first, last):
+    """The dates of a run, for each member that is likelier at the run's risk than as expected."""
+    run = zone_days[zone_days.report_date.between(first, last)]
+    risk = run.seen.sum() / run.expected.sum()
+    support = (run.seen * log(risk) - run.expected * (risk - 1)).groupby(run.code).sum()
+    dates = [first + timedelta(ahead) for ahead in range((last - first).days + 1)]
+    return {(code, day) for code in support.index[support > 0] for day in dates}
+
+
+def test_the_scan_equals_trying_and_joining_every_cylinder(spark, odd_tables):
     days, zones = seen_and_expected(odd_tables), list(zones_of(odd_tables))
     residuals = ((days.seen - days.expected) ** 2 / days.expected).dropna()
     scatter = max(1, np.expm1(np.log1p(residuals).round(2).median()) / TYPICAL_SQUARED_RESIDUAL)
     n_dates = (days.report_date.max() - days.report_date.min()).days + 1
-    min_score = scatter * log(len(zones) * n_dates * MAX_DAYS / 0.05)
+    min_score = scatter * log(len(zones) * n_dates * (n_dates + 1) / 2 / 0.05)
     cylinders = sorted(
-        (-np.float32(score), crossings, centre, first, last, members)
+        (-np.float32(score), crossings, centre, claimed_cells(zone_days, first, last))
         for crossings, centre, members in zones
-        for score, first, last in best_runs(days[days.code.isin(members)], min_score)
-    )
-    expected = sorted(
-        (centre, first, last, code)
-        for rank, (_, _, centre, first, last, members) in enumerate(cylinders)
-        if not any(
-            members & others and start <= last and first <= end
-            for *_, start, end, others in cylinders[:rank]
-        )
-        for code in members
+        for zone_days in [days[days.code.isin(members)]]
+        for score, first, last in best_runs(zone_days, min_score)
     )
+    by_cell = days.set_index(["code", "report_date"])
+
+    def totals(cells):
+        return by_cell[by_cell.index.isin(cells)].sum()
+
+    clusters = []
+    for *best, claimed in cylinders:
+        overlapping = [each for each in clusters if each[1] & claimed]
+        added = claimed.difference(*[each[1] for each in overlapping])
+        seen, due = totals(added)
+        gain = seen * log(seen / due) - seen + due if seen > due else 0
+        kept = added if gain >= scatter * log(n_dates / 0.05) else set()
+        for other in overlapping:
+            clusters.remove(other)
+            best, claimed, kept = min(best, other[0]), claimed | other[1], kept | other[2]
+        clusters.append((best, claimed, kept))
+    expected = []
+    for (*_, centre), _, cells in clusters:
+        codes, dates = map(set, zip(*cells))
+        expected += [(centre, min(dates), max(dates), code, totals(cells).seen) for code in codes]
     found = geography.space_time_cluster_scan(spark, odd_tables)
-    assert tuples(found, "centre_code", "start_date", "end_date", "municipality_code") == expected
+    assert tuples(found, *CLUSTER, "cluster_cases") == sorted(expected)
 
 
-def test_clusters_do_not_overlap_and_their_figures_add_up(spark, tables_dir):
-    days = seen_and_expected(tables_dir).assign(claims=0)
-    clusters = geography.space_time_cluster_scan(spark, tables_dir).toPandas()
-    assert len(clusters)
-    for _, members in clusters.groupby(["centre_code", "start_date"]):
-        cluster = members.iloc[0]
+def test_clusters_are_significant_and_their_figures_add_up(spark, sample_tables):
+    days = seen_and_expected(sample_tables).assign(claims=0)
+    clusters = geography.space_time_cluster_scan(spark, sample_tables).toPandas()
+    for _, members in clusters.groupby(["origin_code", "start_date"]):
+        cluster, rows = members.iloc[0], list(members.itertuples())
         assert cluster.n_municipalities == len(members) and cluster.p_value <= 0.05
-        assert (cluster.end_date - cluster.start_date).days < 28
-        inside = days.code.isin(members.municipality_code)
-        inside &= days.report_date.between(cluster.start_date, cluster.end_date)
-        days.loc[inside, "claims"] += 1
-        seen, expected = days.seen[inside].sum(), days.expected[inside].sum()
-        assert (cluster.cluster_cases, cluster.cluster_expected) == (seen, pytest.approx(expected))
-        score = seen * log(seen / expected) - seen + expected
-        assert cluster.log_likelihood_ratio == pytest.approx(score)
+        assert cluster.relative_risk > 1
+        if all(row.n_days == (row.last_date - row.first_date).days + 1 for row in rows):
+            inside = False
+            for row in rows:
+                in_run = days.report_date.between(row.first_date, row.last_date)
+                inside |= in_run & (days.code == row.municipality_code)
+            days.loc[inside, "claims"] += 1
+            seen, due = days.seen[inside].sum(), days.expected[inside].sum()
+            assert (cluster.cluster_cases, cluster.cluster_expected) == (seen, pytest.approx(due))
+            score = seen * log(seen / due) - seen + due
+            assert cluster.log_likelihood_ratio == pytest.approx(score)
     assert days.claims.max() == 1
