@@ -56,6 +56,9 @@ def spatial_autocorrelation(
     """
     level = log_count("cases_per_100k").alias("level")
     weekly = checkpoint(weekly_incidence(reports, register).select(CODE, "week_start", level))
+    # One row per week, so bounded by the calendar. Products of uncentred levels would cancel.
+    means = F.broadcast(weekly.groupBy("week_start").agg(F.avg("level").alias("mean")))
+    centred = weekly.join(means, "week_start").withColumn("level", F.col("level") - F.col("mean"))
     is_own = F.col(CODE) == F.col("neighbour")
     own, around, degree = F.col("own"), F.col("around"), F.col("degree")
     # The sum over all borders, both ways, of the product of both sides' distances from the mean.
@@ -63,7 +66,7 @@ def spatial_autocorrelation(
         F.sum(own * around) - 2 * F.avg(own) * F.sum(around) + F.avg(own) ** 2 * F.sum(degree)
     )
     n, links = F.count("*").cast("double"), F.sum(degree).cast("double")
-    morans_i = ratio(products, links * F.var_pop(own))
+    morans_i = F.when(F.max(own) > F.min(own), ratio(products, links * F.var_pop(own)))
     by_chance = ratio(F.lit(-1), n - 1)
     mean_square = ratio(
         2 * n * n * links - 4 * n * F.sum(degree**2) + 3 * links**2, (n * n - 1) * links**2
@@ -72,7 +75,7 @@ def spatial_autocorrelation(
     z_score = F.when(variance > LEAST_VARIANCE, (morans_i - by_chance) / F.sqrt(variance))
     return (
         border_graph(borders)
-        .step(weekly, CODE, stay=True)
+        .step(centred, CODE, stay=True)
         .groupBy("neighbour", "week_start")
         .agg(
             F.max(F.when(is_own, F.col("level"))).alias("own"),

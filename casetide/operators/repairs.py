@@ -31,14 +31,14 @@ def absorb_negative_counts(reports: DataFrame) -> DataFrame:
     )
 
 
-def redistribute_backlogs(reports: DataFrame, max_days: int = 14) -> DataFrame:
-    """Each reported day's cases shared out over that day and the silent dates just before it.
+def redistribute_backlogs(reports: DataFrame) -> DataFrame:
+    """Each reported day's cases shared out over that day and all silent dates just before it.
 
     Shares are whole numbers that add up to the day's cases, the later dates getting the remainder.
-    They reach over ``max_days`` at most. A day without a positive count stays as it is.
+    A day without a positive count stays as it is.
     """
     gap = F.datediff("report_date", F.lag("report_date").over(by_date("municipality")))
-    n_dates = F.least(F.coalesce(F.when(F.col("cases") > 0, gap), F.lit(1)), F.lit(max_days))
+    n_dates = F.coalesce(F.when(F.col("cases") > 0, gap), F.lit(1))
     return (
         daily_cases(reports)
         .withColumn("n_dates", n_dates)

@@ -159,7 +159,7 @@ WITH {sql.CALENDAR}, covered AS (
     SELECT c.municipality, c.report_date AS calendar_date, d.report_date, d.cases AS backlog
     FROM calendar c ASOF JOIN daily d
         ON c.municipality = d.municipality AND c.report_date <= d.report_date
-    WHERE d.report_date - c.report_date < if(d.cases > 0, 14, 1)
+    WHERE d.cases > 0 OR d.report_date = c.report_date
 )
 SELECT municipality, calendar_date, report_date,
        (backlog + row_number() OVER (day ORDER BY calendar_date) - 1) // count(*) OVER day AS cases

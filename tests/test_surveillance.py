@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from casetide.operators import geography, repairs, timeliness
@@ -21,11 +22,13 @@ def test_a_retraction_comes_off_the_most_recent_days(spark):
     assert [count for _, count in tuples(repaired, "report_date", "repaired_count")] == [4, 0, 0, 2]
 
 
-def test_a_backlog_is_shared_out_and_keeps_its_total(spark):
-    reports = reports_of(spark, [report(1, 9), report(4, 8), report(7, -2), report(30, 4)])
-    assert tuples(repairs.redistribute_backlogs(reports, max_days=3), "calendar_date", "cases") == [
-        (july(day), cases)
-        for day, cases in [(1, 9), (2, 2), (3, 3), (4, 3), (7, -2), (28, 1), (29, 1), (30, 2)]
+def test_a_backlog_is_shared_out_over_a_silence_of_any_length(spark):
+    reports = reports_of(spark, [report(1, 9), report(4, 8), report(7, -2), report(68, 124)])
+    shares = [(1, 9), (2, 2), (3, 3), (4, 3), (7, -2)]
+    shares += [(day, 2 + (day > 66)) for day in range(8, 69)]
+    assert sum(cases for _, cases in shares) == 9 + 8 - 2 + 124
+    assert tuples(repairs.redistribute_backlogs(reports), "calendar_date", "cases") == [
+        (july(day), cases) for day, cases in shares
     ]
 
 
@@ -74,6 +77,22 @@ def test_regions_and_scatter_have_opposite_autocorrelation(spark):
     )
 
 
+def test_flat_weeks_have_no_autocorrelation_and_a_nearly_flat_one_is_exact(spark, many_partitions):
+    _, register, borders = row_of_places(spark, ["." * 240])
+    nearly_flat = 10**7 + (np.arange(240) // 8 % 2)
+    weeks = [[7 * week + 3] * 240 for week in range(8)] + [nearly_flat.tolist()]
+    rows = [
+        report(6 + 7 * week, cases, code=code)
+        for week, counts in enumerate(weeks)
+        for code, cases in enumerate(counts)
+    ]
+    result = geography.spatial_autocorrelation(reports_of(spark, rows), register, borders)
+    *flat, last = [row[1:] for row in tuples(result, "week_start", "morans_i", "z_score")]
+    centred = nearly_flat - nearly_flat.mean()
+    assert flat == [(None, None)] * 8
+    assert last[0] == pytest.approx(np.mean(centred[1:] * centred[:-1]) / centred.var())
+
+
 def test_an_outbreak_is_followed_through_a_merge_and_ends_with_a_quiet_week(spark):
     weeks = ["#.#...#", "###....", "..##..#"]
     tracks = geography.outbreak_tracks(geography.hotspot_clusters(*row_of_places(spark, weeks)))
