@@ -8,6 +8,8 @@ only names in the same block are compared:
 * Long texts have too many variants. A register text is cut into k + 1 pieces, one of which must
   turn up unharmed, at nearly the same place, in any text within distance k (Li et al., 2011).
   Where many names share a piece, their block is split again by what remains of their texts.
+
+A block that is crowded all the same is compared in lanes, by many tasks.
 """
 
 from functools import reduce
@@ -16,8 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.partitioning import spread
-from casetide.workspace import checkpoint
+from casetide.partitioning import join_in_lanes, spread
+from casetide.workspace import checkpoint, counted_checkpoint
 
 MAX_DISTANCE = 2
 SHORT_TEXT = 32
@@ -37,7 +39,10 @@ def cleaned(name: Column | str) -> Column:
 def match_names_to_register(
     reports: DataFrame, register: DataFrame, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Each reported spelling with the smallest code among its closest register entries, if any."""
+    """Each reported spelling with the smallest code among its closest register entries, if any.
+
+    A distance is searched only for the spellings that have no closer entry.
+    """
     spellings = checkpoint(
         reports.where(F.col("municipality") != "")
         .groupBy(F.col("municipality").alias("reported_name"))
@@ -49,12 +54,16 @@ def match_names_to_register(
             F.min("municipality_code").alias("code"), F.count("*").alias("entries")
         )
     )
-    known = official.select(F.col("match").alias("text"))
-    unknown = spellings.select("text").distinct().join(known, "text", "left_anti")
-    exact = known.select("text", F.col("text").alias("match"), F.lit(0).alias("distance"))
+    known = spread(official.select(F.col("match").alias("text")))
+    matches = [known.select("text", F.col("text").alias("match"), F.lit(0).alias("distance"))]
+    unknown = spellings.select("text").distinct()
+    for distance in range(1, max_distance + 1):
+        unknown, n_unknown = counted_checkpoint(unknown.join(matches[-1], "text", "left_anti"))
+        if not n_unknown:
+            break
+        matches.append(checkpoint(similar_texts(unknown, known, distance)))
     closest = (
-        similar_texts(unknown, spread(known), max_distance)
-        .unionByName(exact)
+        reduce(DataFrame.unionByName, matches)
         .join(official, "match")
         .groupBy("text", "distance")
         .agg(F.min("code").alias("code"), F.sum("entries").alias("entries"))
@@ -84,43 +93,44 @@ def similar_texts(
     unsplit = {"block": F.lit(0).cast("bigint"), "rest": F.col("text")}
     probes, targets = probes.withColumns(unsplit), targets.withColumns(unsplit)
     length = F.length("rest")
-    candidates = []
+    blocked_probes, blocked_targets = [], []
     while True:
-        candidates.append(
-            _same_block(
-                _by_deletions(probes.where(length <= short_text + max_distance), max_distance),
-                _by_deletions(targets.where(length <= short_text), max_distance),
-            )
-        )
+        short_probes = probes.where(length <= short_text + max_distance)
+        blocked_probes.append(_by_deletions(short_probes, max_distance))
+        blocked_targets.append(_by_deletions(targets.where(length <= short_text), max_distance))
         probes = _by_pieces(probes, max_distance, short_text, slack=max_distance)
         targets = _by_pieces(targets, max_distance, short_text, slack=0)
-        targets = checkpoint(targets.join(probes.select("block").distinct(), "block", "left_semi"))
-        crowded = checkpoint(targets.groupBy("block").count().where(F.col("count") > crowded_block))
-        candidates.append(_same_block(probes, targets.join(crowded, "block", "left_anti")))
-        if crowded.isEmpty():
+        probed = probes.select("block").distinct()
+        targets, n_targets = counted_checkpoint(targets.join(probed, "block", "left_semi"))
+        if not n_targets:
+            break
+        sizes = targets.groupBy("block").count()
+        crowded, n_crowded = counted_checkpoint(sizes.where(F.col("count") > crowded_block))
+        blocked_probes.append(probes.select("text", "block"))
+        blocked_targets.append(targets.join(crowded, "block", "left_anti").select("text", "block"))
+        if not n_crowded:
             break
         probes = checkpoint(probes.join(crowded, "block", "left_semi").distinct())
         targets = targets.join(crowded, "block", "left_semi")
-    pairs = reduce(DataFrame.union, candidates).distinct()
-    distance = F.levenshtein("text", "match", max_distance)
-    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
-
-
-def _same_block(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    matches = targets.select("block", F.col("text").alias("match"))
-    # Spark would size these sides by the rows before they were multiplied, and broadcast too much.
-    return probes.hint("merge").join(matches, "block").select("text", "match")
+    matches = reduce(DataFrame.union, blocked_targets).withColumnRenamed("text", "match")
+    return (
+        join_in_lanes(reduce(DataFrame.union, blocked_probes), matches, "block", crowded_block)
+        .select("text", "match", F.levenshtein("text", "match", max_distance).alias("distance"))
+        .where(F.col("distance") >= 0)
+        .distinct()
+    )
 
 
 def _by_deletions(texts: DataFrame, deletions: int) -> DataFrame:
-    """One block per way of deleting up to so many characters from ``rest``."""
-    texts = texts.withColumn("at", F.length("rest") + 1)
+    """One block per distinct text that deleting up to so many characters from ``rest`` leaves."""
+    # Position 0 deletes nothing.
+    without_one = "left(each, at - 1) || substr(each, at + 1)"
+    shorter = f"transform(sequence(0, length(each)), at -> {without_one})"
+    variants = "array(rest)"
     for _ in range(deletions):
-        # Characters go from right to left, so each set is tried once. Position 0 deletes nothing.
-        earlier = F.explode(F.sequence(F.lit(0), F.greatest(F.col("at") - 1, F.lit(0))))
-        shorter = F.expr("concat(left(rest, at - 1), substr(rest, at + 1))")
-        texts = texts.withColumn("at", earlier).withColumn("rest", shorter)
-    return texts.select("text", F.xxhash64("block", "rest").alias("block"))
+        variants = f"array_distinct(flatten(transform({variants}, each -> {shorter})))"
+    varied = texts.withColumn("variant", F.explode(F.expr(variants)))
+    return varied.select("text", F.xxhash64("block", "variant").alias("block"))
 
 
 def _by_pieces(texts: DataFrame, max_distance: int, short_text: int, slack: int) -> DataFrame:

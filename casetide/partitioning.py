@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetide.workspace import counted_checkpoint
+
 BROADCAST_BYTES = 16 * 2**20
 # Spark holds a row in a slot of this size for each column and one for its nulls, plus its texts.
 SLOT_BYTES = 8
@@ -51,3 +53,29 @@ def with_group_totals(
     whole = Window.partitionBy(*group)
     combined = lanes.withColumns({name: of(name).over(whole) for name, (of, _) in totals.items()})
     return salted.join(combined, lane).select(*rows.columns, *totals)
+
+
+def join_in_lanes(left: DataFrame, right: DataFrame, key: str, lane_rows: int) -> DataFrame:
+    """An inner join in which no task gets all pairs of a crowded key.
+
+    Each side of such a key is dealt into lanes of about ``lane_rows``, and every pair of lanes is
+    joined under a key of its own. Finding the crowded keys reads both sides one more time.
+    """
+    sides = {"_left": left, "_right": right}
+    keys = [rows.select(key, F.lit(name).alias("side")) for name, rows in sides.items()]
+    lanes = [F.ceil(F.count_if(F.col("side") == name) / lane_rows).alias(name) for name in sides]
+    counted = DataFrame.union(*keys).groupBy(key).agg(*lanes)
+    crowded, n_crowded = counted_checkpoint(counted.where(F.greatest(*sides) > 1))
+    # Spark would size an exploded side by its rows before they were multiplied, and broadcast it.
+    if not n_crowded:
+        return left.hint("merge").join(right, key)
+    crowded = broadcast_if_small(crowded)
+
+    def dealt(own: str, other: str) -> DataFrame:
+        lane = F.pmod(F.xxhash64(*sides[own].columns), F.greatest(own, F.lit(1)))
+        each_lane = F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1))
+        sized = sides[own].join(crowded, key, "left")
+        return sized.withColumn(own, lane).withColumn(other, each_lane)
+
+    in_lanes = dealt("_left", "_right").hint("merge")
+    return in_lanes.join(dealt("_right", "_left"), [key, *sides]).drop(*sides)

@@ -58,3 +58,18 @@ def test_closest_entries_win_and_ties_are_counted(spark):
     names = [None, "", *[row[0] for row in expected]]
     reports = reports_of(spark, [report(1, 1, name) for name in names])
     assert tuples(match_names_to_register(reports, register)) == expected
+
+
+def test_a_crowded_block_of_short_names_loses_no_candidate(spark, many_partitions):
+    def name(first, second):
+        return f"stad{chr(0x4E00 + first)}{chr(0x5E00 + second)}"
+
+    official = [name(at, at) for at in range(1_500)]
+    spellings = [name(at if at % 100 == 0 else 2_000 + at, 2_000) for at in range(1_500)]
+    entries = [(code, entry, "P", 1, None) for code, entry in enumerate(official)]
+    reports = reports_of(spark, [report(1, 1, spelling) for spelling in spellings])
+    matched = match_names_to_register(reports, table(spark, "municipalities", entries))
+    assert tuples(matched) == sorted(
+        (spelling, 1, at, 1, 1) if at % 100 == 0 else (spelling, 1, 0, 2, 1_500)
+        for at, spelling in enumerate(spellings)
+    )
