@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.definitions import CHART_MUNICIPALITIES, FEED_HEADERS, SECOND_WAVE_START, WINDOW_DAYS
-from casetide.jobs import charts, inbox, report
+from casetide.jobs import charts, inbox, release, report
+from casetide.jobs.refresh import RefreshedStatistics
 from casetide.jobs.stores import CorrectedCountsStore, StatisticsStore
 from casetide.plans.catalog import date_parameters, named_queries
-from casetide.sources.feed import read_feed, read_feed_as_table, read_feed_stream, read_mixed_feed
+from casetide.sources.feed import read_feed, read_feed_as_table, read_feed_stream
 from casetide.sources.inbox import read_inbox
 from casetide.sources.published import write_csv
-from casetide.sources.tables import with_names_filled, write_table
-from casetide.streaming import ledger, live_tables, monitors, publishing
+from casetide.sources.tables import case_reports, municipalities, with_names_filled, write_table
+from casetide.streaming import digest, ledger, live_tables, monitors, publishing
 from casetide.streaming.runner import read_report_stream
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -24,6 +25,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STORE_READERS = {
     "statistics": live_tables.read_statistics,
     "corrected-counts": lambda spark, store: CorrectedCountsStore(spark, store).read(),
+    "refreshed-statistics": lambda spark, store: RefreshedStatistics(spark, store).read(),
+    "change-log": lambda spark, store: RefreshedStatistics(spark, store).log.read(),
     "closed-windows": publishing.read_rolling_report,
     "deduplicated-daily": live_tables.read_deduplicated_daily,
     "latest-status": live_tables.read_latest_status,
@@ -36,7 +39,7 @@ STORE_READERS = {
 OPTIONS = {
     "input": {"required": True, "help": "feed CSV: a file, a folder or a glob"},
     "multiline": {"action": "store_true", "help": "quoted names may hold line breaks"},
-    "mixed-layouts": {"action": "store_true", "help": "bind each feed file by its own header"},
+    "same-layout": {"action": "store_true", "help": "all files have one header; saves a pass"},
     "header": {
         "type": lambda text: text.split(","),
         "default": list(FEED_HEADERS.values()),
@@ -59,6 +62,12 @@ OPTIONS = {
     "store": {"required": True, "help": "folder of the stored table"},
     "kind": {"required": True, "choices": STORE_READERS, "help": "what the store holds"},
     "change": {"required": True, "help": "name of this update; a name takes effect only once"},
+    "run-date": {"type": date.fromisoformat, "required": True, "help": "date that names the run"},
+    "includes": {
+        "nargs": "+",
+        "default": [],
+        "help": "names of upserts still to come whose reports the archive holds already",
+    },
     "progress": {"required": True, "help": "folder in which the stream keeps its progress"},
     "available-now": {"action": "store_true", "help": "stop after the files that are there"},
     "lateness-days": {"type": int, "default": 0, "help": "days to keep a window open"},
@@ -69,7 +78,7 @@ OPTIONS = {
     "first": {"type": date.fromisoformat, "required": True, "help": "first window date"},
     "last": {"type": date.fromisoformat, "required": True, "help": "last window date"},
 }
-FEED = ("input", "multiline", "mixed-layouts")
+FEED = ("input", "multiline", "same-layout")
 CHART = ("statistics", "output", "municipalities", "since", "multiline")
 LIVE = ("output", "progress", "available-now")
 
@@ -98,10 +107,11 @@ def daily_export(spark: SparkSession, args: Namespace) -> None:
     report.export_daily_counts(_feed(spark, args), args.output)
 
 
-@command("input", "output", "multiline")
+@command(*FEED, "output")
 def load_reports(spark: SparkSession, args: Namespace) -> None:
     """Load a feed into the Parquet table of reports that the queries and live jobs read."""
-    write_table(read_feed_as_table(spark, args.input, args.multiline), args.output)
+    reports = read_feed_as_table(spark, args.input, args.multiline, args.same_layout)
+    write_table(reports, args.output)
 
 
 @command("statistics", "output", "multiline")
@@ -122,10 +132,11 @@ def wave_report_long(spark: SparkSession, args: Namespace) -> None:
     write_csv(charts.wave_report_long(spark, *_chart(args)), args.output)
 
 
-@command("input", *CHART)
+@command("input", "same-layout", *CHART)
 def feed_to_wave_report(spark: SparkSession, args: Namespace) -> None:
     """Write the statistics CSV of a feed, and from that the chart series as CSV."""
-    write_csv(charts.feed_to_wave_report(spark, args.input, *_chart(args)), args.output)
+    series = charts.feed_to_wave_report(spark, args.input, *_chart(args), args.same_layout)
+    write_csv(series, args.output)
 
 
 @command("inbox", "output")
@@ -152,11 +163,11 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
     StatisticsStore(spark, args.store).upsert(args.change, _feed(spark, args))
 
 
-@command(*FEED, "store", "change", "first", "last")
+@command(*FEED, "store", "change", "first", "last", "includes")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute a range of window dates in stored statistics from the full feed."""
     store = StatisticsStore(spark, args.store)
-    store.backfill(args.change, _feed(spark, args), args.first, args.last)
+    store.backfill(args.change, _feed(spark, args), args.first, args.last, args.includes)
 
 
 @command(*FEED, "store")
@@ -172,6 +183,26 @@ def correct(spark: SparkSession, args: Namespace) -> None:
     CorrectedCountsStore(spark, args.store).correct(args.change, issued)
 
 
+@command(*FEED, "corrections", "store", "run-date")
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Load one run's reports and corrections, and log every window that they change."""
+    issued = with_names_filled(spark.read.parquet(args.corrections))
+    RefreshedStatistics(spark, args.store).refresh(args.run_date, _feed(spark, args), issued)
+
+
+@command("statistics", "output", "multiline")
+def audit_export(spark: SparkSession, args: Namespace) -> None:
+    """Recompute a statistics CSV from its own daily counts, and list lost and wrong rows."""
+    release.audit_export(spark, args.statistics, args.output, args.multiline)
+
+
+@command("tables", "output")
+def weekly_release(spark: SparkSession, args: Namespace) -> None:
+    """Write weekly counts as open data, with small counts hidden."""
+    tables = case_reports(spark, args.tables), municipalities(spark, args.tables)
+    release.release_weekly_counts(*tables, args.output)
+
+
 @command("kind", "store", "output")
 def export_store(spark: SparkSession, args: Namespace) -> None:
     """Write what a stored or live table holds now as plain Parquet, for other tools to read."""
@@ -193,6 +224,19 @@ def stream_weekly_province_totals(spark: SparkSession, args: Namespace) -> None:
     _run_live(publishing.start_weekly_province_totals, reports, args)
 
 
+@command("reports", *LIVE)
+def stream_weekly_digest(spark: SparkSession, args: Namespace) -> None:
+    """Hand closed windows on to a second stage that publishes each week's peak mean."""
+    settings = args.output, args.progress, args.available_now
+    means = digest.start_window_means(read_report_stream(spark, args.reports), *settings)
+    if args.available_now:
+        means.awaitTermination()
+    peaks = digest.start_weekly_peaks(spark, *settings)
+    # Waiting for both in turn lets a failure of either end the job.
+    while not peaks.awaitTermination(1):
+        means.awaitTermination(1)
+
+
 @command("reports", *LIVE)
 def stream_statistics_upsert(spark: SparkSession, args: Namespace) -> None:
     """Keep live window statistics that late reports revise."""
@@ -268,8 +312,7 @@ def _session() -> SparkSession:
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    read = read_mixed_feed if args.mixed_layouts else read_feed
-    return read(spark, args.input, args.multiline)
+    return read_feed(spark, args.input, args.multiline, args.same_layout)
 
 
 def _chart(args: Namespace) -> tuple:

@@ -7,6 +7,7 @@ from casetide.definitions import MEASURE_LABELS
 
 # One cell and the comma after it. The possessive quantifiers keep long cells from backtracking.
 CELL_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+BYTE_ORDER_MARK = r"\A\x{FEFF}"
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 COUNT_PATTERN = r"\A[+-]?[0-9]+\z"
 
@@ -28,6 +29,12 @@ def unquote(cell: str) -> str:
     return f"""if({cell} like '"%"', replace({inner}, '""', '"'), {cell})"""
 
 
+def header_cells(line: str) -> str:
+    """The column names in a header line, which may start with a byte-order mark."""
+    unmarked = f"regexp_replace({line}, r'{BYTE_ORDER_MARK}', '')"
+    return f"transform({split_cells(unmarked)}, cell -> {unquote('cell')})"
+
+
 def is_date(cell: str) -> str:
     """Whether a cell is a real date written as ``yyyy-MM-dd``."""
     return f"(try_cast({cell} as date) is not null and {cell} rlike r'{DATE_PATTERN}')"
@@ -38,9 +45,9 @@ def is_label(cell: str) -> str:
     return f"({cell} is not null and {cell} in {tuple(MEASURE_LABELS.values())})"
 
 
-def is_optional_count(cell: str) -> str:
-    """Whether a cell is empty or a 32-bit integer in plain digits."""
-    integer = f"{cell} rlike r'{COUNT_PATTERN}' and try_cast({cell} as int) is not null"
+def is_optional_count(cell: str, kind: str = "int") -> str:
+    """Whether a cell is empty or an integer in plain digits, by default one of 32 bits."""
+    integer = f"{cell} rlike r'{COUNT_PATTERN}' and try_cast({cell} as {kind}) is not null"
     return f"({cell} is null or {cell} = '' or {integer})"
 
 

@@ -50,8 +50,9 @@ def feed_to_wave_report(
     municipalities: Sequence[str] = CHART_MUNICIPALITIES,
     since: date = SECOND_WAVE_START,
     multiline: bool = False,
+    same_layout: bool = False,
 ) -> DataFrame:
     """Publish the statistics CSV of all municipalities, then make the chosen series from it."""
-    rolling_report(spark, feed, statistics, multiline=multiline)
+    rolling_report(spark, feed, statistics, multiline=multiline, same_layout=same_layout)
     written = read_exports(spark, statistics, multiline)
     return facet_series(wave_rows(written, municipalities, since))

@@ -26,10 +26,15 @@ def export_daily_counts(reports: DataFrame, output: str) -> DataFrame:
 
 
 def rolling_report(
-    spark: SparkSession, feed: str, output: str, days: int = WINDOW_DAYS, multiline: bool = False
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    days: int = WINDOW_DAYS,
+    multiline: bool = False,
+    same_layout: bool = False,
 ) -> DataFrame:
     """The main job: feed CSV in, statistics CSV out. Any bad cell fails it before it publishes."""
-    return export_statistics(read_feed(spark, feed, multiline), output, days)
+    return export_statistics(read_feed(spark, feed, multiline, same_layout), output, days)
 
 
 def _publish(rows: DataFrame, output: str, headers: Mapping[str, str]) -> DataFrame:

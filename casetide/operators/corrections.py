@@ -41,21 +41,40 @@ def newest_corrections(corrections: DataFrame) -> DataFrame:
 
 def corrected_cells(cells: DataFrame, corrections: DataFrame) -> DataFrame:
     """The rows of ``cells`` that the corrections change or create, in their new state."""
-    merged, overruled = {}, []
-    for measure, version in zip(MEASURES, VERSIONS):
-        fix = F.col(f"{measure}_fix")
-        is_newer = fix.isNotNull() & (F.col(version).isNull() | (fix["version"] > F.col(version)))
-        merged[measure] = F.when(is_newer, fix["total"]).otherwise(F.col(measure))
-        merged[version] = F.when(is_newer, fix["version"]).otherwise(F.col(version))
-        overruled.append(is_newer)
     # Picked out first, the other cells needn't be shuffled when the corrections are few.
     named = cells.join(broadcast_if_small(corrections.select(DAY).distinct()), DAY, "left_semi")
-    return (
-        newest_corrections(corrections)
-        .join(named, DAY, "left")
-        .where(F.greatest(*overruled))
-        .select(*DAY, *[value.alias(name) for name, value in merged.items()])
-    )
+    with_fixes = newest_corrections(corrections).join(named, DAY, "left")
+    return _fixed(with_fixes.where(F.greatest(*map(_is_overruled, MEASURES))))
+
+
+def revised_cells(cells: DataFrame, corrections: DataFrame) -> DataFrame:
+    """One row per day from stored and newly reported ``cells``, with the corrections merged in.
+
+    Reports add up, except in a cell that a correction has set.
+    """
+    merged = []
+    for measure, version in zip(MEASURES, VERSIONS):
+        as_corrected = F.sum(F.when(F.col(version).isNotNull(), F.col(measure)))
+        total = F.when(F.count(version) > 0, as_corrected).otherwise(F.sum(measure))
+        merged += [total.alias(measure), F.max(version).alias(version)]
+    days = cells.groupBy(*DAY).agg(*merged)
+    return _fixed(days.join(newest_corrections(corrections), DAY, "full"))
+
+
+def _is_overruled(measure: str) -> Column:
+    fix, version = F.col(f"{measure}_fix"), F.col(f"{measure}_version")
+    return fix.isNotNull() & (version.isNull() | (fix["version"] > version))
+
+
+def _fixed(with_fixes: DataFrame) -> DataFrame:
+    columns = [
+        F.when(_is_overruled(measure), F.col(f"{measure}_fix.{field}"))
+        .otherwise(F.col(name))
+        .alias(name)
+        for measure, version in zip(MEASURES, VERSIONS)
+        for field, name in {"total": measure, "version": version}.items()
+    ]
+    return with_fixes.select(*DAY, *columns)
 
 
 def daily_counts_of(cells: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.jobs.release import release_weekly_counts
 from casetide.operators import areas, sketches
 from casetide.plans import sql
-from casetide.sources.tables import case_reports
+from casetide.sources.tables import case_reports, municipalities
+from casetide.workspace import new_folder
 
 
 def province_national_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +89,9 @@ def approx_case_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_affected_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About how many municipalities of each province were affected in every sliding week."""
     return sketches.approx_affected_municipalities(case_reports(spark, tables_dir))
+
+
+def protected_weekly_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release weekly counts as open data, and say which cells were hidden and why."""
+    tables = case_reports(spark, tables_dir), municipalities(spark, tables_dir)
+    return release_weekly_counts(*tables, new_folder(spark, "weekly-release"))

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetide.models import admissions, curves, forecast, series, surge
+from casetide.models import admissions, curves, forecast, peers, series, surge
 from casetide.plans import sql
-from casetide.sources.tables import case_reports
+from casetide.sources.tables import case_reports, municipalities
 
 
 def smoothed_level_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +43,12 @@ def curve_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curves.curve_clusters(case_reports(spark, tables_dir))
 
 
+def peer_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each municipality the five whose weekly incidence ran most alike, to chart beside it."""
+    tables = case_reports(spark, tables_dir), municipalities(spark, tables_dir)
+    return peers.nearest_peers(peers.incidence_curves(*tables))
+
+
 def admissions_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per province, weekly admissions as a linear function of this week's and last week's cases."""
     return admissions.admissions_regression(case_reports(spark, tables_dir))

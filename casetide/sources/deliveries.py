@@ -1,25 +1,23 @@
 """Delivered CSV files of any layout, decoded line by line without failing on bad ones.
 
 A delivery is a row with ``file_id``, ``file_name``, ``received_at`` and the whole ``csv_text``.
-Its header is read once and travels with its lines, so decoding needs no join. Only very large files
-are shuffled, in pieces, so that no task is left alone with one.
+Its header is read once and travels with its lines, so decoding needs no join. The text is scanned
+once and dealt out in pieces, so that no task is left alone with a very large file.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.definitions import FEED_HEADERS
-from casetide.functions.cells import FIRST_FAULT, TYPED_CELLS, split_cells, unquote
+from casetide.functions.cells import FIRST_FAULT, TYPED_CELLS, header_cells, split_cells, unquote
 from casetide.functions.measures import measure_name
 from casetide.partitioning import broadcast_if_small
 
-BYTE_ORDER_MARK = r"\A\x{FEFF}"
 LINE_END = r"\r?\n"
 FILE = ["file_id", "file_name"]
 # For each report column, the column that holds its position in a file's header.
 POSITIONS = {name: f"{name}_at" for name in FEED_HEADERS}
 LAYOUT = [*FILE, "width", *POSITIONS.values()]
-LARGE_FILE_BYTES = 2**20
 PIECE_LINES = 5_000
 LEDGER_SCHEMA = "file_id bigint, file_name string, verdict string, n_lines bigint, n_invalid bigint"
 TYPED_REPORT_SCHEMA = (
@@ -123,31 +121,23 @@ def _lines(deliveries: DataFrame) -> DataFrame:
 
 
 def _pieces(files: DataFrame) -> DataFrame:
-    """The small files as they are, and the large ones cut into numbered pieces and dealt out."""
+    """The files cut into numbered pieces, one for most of them, and dealt out over the tasks."""
     starts = f"sequence(1, array_size(lines), {PIECE_LINES})"
     slices = f"transform({starts}, start -> slice(lines, start, {PIECE_LINES}))"
-    small = files.where("not is_large").selectExpr(*LAYOUT, "0 as piece", "lines")
-    large = files.where("is_large")
-    pieces = large.selectExpr(*LAYOUT, f"posexplode_outer({slices}) as (piece, lines)")
-    return small.unionByName(pieces.repartition("file_id", "piece"))
+    pieces = files.selectExpr(*LAYOUT, f"posexplode_outer({slices}) as (piece, lines)")
+    return pieces.hint("rebalance", "file_id", "piece")
 
 
 def _files(deliveries: DataFrame) -> DataFrame:
     """Each file's ``LAYOUT`` and ``lines``, which are null if the header lacks a feed column."""
-    first_line = f"regexp_replace(get(lines, 0), r'{BYTE_ORDER_MARK}', '')"
-    header = f"transform({split_cells(first_line)}, cell -> {unquote('cell')})"
     positions = [
         f"int(array_position(header, '{FEED_HEADERS[name]}') - 1) as {position}"
         for name, position in POSITIONS.items()
     ]
     is_readable = f"least({', '.join(POSITIONS.values())}) >= 0"
     return (
-        deliveries.selectExpr(
-            *FILE,
-            f"coalesce(octet_length(csv_text), 0) > {LARGE_FILE_BYTES} as is_large",
-            f"split(csv_text, r'{LINE_END}') as lines",
-        )
-        .withColumn("header", F.expr(header))
+        deliveries.selectExpr(*FILE, f"split(csv_text, r'{LINE_END}') as lines")
+        .withColumn("header", F.expr(header_cells("get(lines, 0)")))
         .selectExpr("*", "size(header) as width", *positions)
-        .selectExpr(*LAYOUT, "is_large", f"if({is_readable}, lines, null) as lines")
+        .selectExpr(*LAYOUT, f"if({is_readable}, lines, null) as lines")
     )

@@ -1,18 +1,25 @@
 """The report feed as CSV, read strictly: a missing column or a bad cell fails the job."""
 
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from urllib.parse import unquote, urlsplit
+from urllib import parse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from casetide.definitions import CODE, CODE_HEADER, FEED_HEADERS, REPORT_SCHEMA
-from casetide.functions.cells import FIRST_FAULT, TYPED_CELLS
+from casetide.functions.cells import (
+    FIRST_FAULT,
+    TYPED_CELLS,
+    header_cells,
+    is_optional_count,
+    split_cells,
+    unquote,
+)
 from casetide.functions.dates import utc_clock
+from casetide.partitioning import broadcast_if_small
+from casetide.workspace import checkpoint
 
 # Every file's header is compared with the expected one, and every line must have as many cells as
 # the header, which Spark only checks while it parses all columns.
@@ -25,45 +32,41 @@ STRICT_CSV = {
     "recursiveFileLookup": True,
 }
 GLOB_CHARACTER = re.compile(r"[*?{}\[\]\\]")
+# A record of a file in which line breaks inside quotes don't end one.
+RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++|")++'
 
 
-def read_feed(spark: SparkSession, path: str | list[str], multiline: bool = False) -> DataFrame:
-    """Typed reports from a file, folder or glob of CSV files with one and the same header.
+def read_feed(
+    spark: SparkSession, path: str, multiline: bool = False, same_layout: bool = False
+) -> DataFrame:
+    """Typed reports from a file, folder or glob of CSV files, each bound by its own header.
 
-    Columns are picked by header name, and a file with another header is an error. ``multiline``
-    allows line breaks inside quoted names, at the price that a file is no longer split over tasks.
+    Finding the headers takes a pass over the text. ``same_layout`` saves it, and makes any header
+    but the first file's an error. ``multiline`` allows line breaks inside quoted names, at the
+    price that a file is no longer split over tasks.
     """
-    return decode_feed(spark.read.options(**STRICT_CSV, multiLine=multiline).csv(path))
+    return decode_feed(_feed_cells(spark, path, multiline, same_layout))
 
 
-def read_feed_as_table(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_feed_as_table(
+    spark: SparkSession, path: str, multiline: bool = False, same_layout: bool = False
+) -> DataFrame:
     """``read_feed`` with all columns of the ``case_reports`` table.
 
-    A report is received when its file was last modified. Its code is null unless the feed has one.
-    """
-    cells = spark.read.options(**STRICT_CSV, multiLine=multiline).csv(path)
-    code = F.col(CODE_HEADER) if CODE_HEADER in cells.columns else F.lit(None)
-    received = utc_clock(F.unix_millis("_metadata.file_modification_time"))
-    reports = decode_feed(cells, {CODE: code.try_cast("bigint"), "received_at": received})
-    return reports.to(StructType.fromDDL(REPORT_SCHEMA))
-
-
-def read_mixed_feed(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """``read_feed`` for files that order their columns differently, or have other extra ones.
-
-    An extra pass over the text finds each file's header, and each layout is then read on its own.
+    A report is received when its file was last modified. Its code is null if the cell is empty or
+    the file has no such column; any other cell that is no integer fails the job.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    # A data line that passes for a header only puts its file in a group of its own.
-    is_header = F.least(*[F.col("value").contains(header) for header in FEED_HEADERS.values()])
-    found = lines.where(is_header).groupBy("_metadata.file_path").agg(F.sum(F.hash("value")))
-    # One row per file, as in the listing that Spark holds already.
-    layout_of = {urlsplit(uri): layout for uri, layout in found.collect()}
-    groups = defaultdict(list)
-    for uri in lines.inputFiles():
-        groups[layout_of.get(urlsplit(uri))].append(GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
-    feeds = [read_feed(spark, files, multiline) for files in groups.values() or [path]]
-    return reduce(DataFrame.union, feeds)
+    cells = _feed_cells(spark, path, multiline, same_layout)
+    if CODE_HEADER not in cells.columns:
+        cells = cells.withColumn(CODE_HEADER, F.lit(""))
+    code = F.col(CODE_HEADER)
+    is_code = F.expr(is_optional_count(CODE_HEADER, "bigint"))
+    checked = _require(cells, is_code, F.format_string("bad code in feed row: %s", code))
+    extra = {
+        CODE: F.nullif(code, F.lit("")).try_cast("bigint"),
+        "received_at": utc_clock(F.unix_millis("_modified")),
+    }
+    return decode_feed(checked, extra).to(StructType.fromDDL(REPORT_SCHEMA))
 
 
 def read_feed_stream(
@@ -79,10 +82,7 @@ def read_feed_stream(
 
 
 def decode_feed(cells: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
-    """Check and type text cells that are named by their feed headers, beside any ``extra`` columns.
-
-    The check is a filter, so it still runs when later steps use none of the checked columns.
-    """
+    """Check and type text cells that are named by their feed headers, beside ``extra`` columns."""
     missing = [header for header in FEED_HEADERS.values() if header not in cells.columns]
     if missing:
         raise ValueError(f"the feed has no column {', '.join(missing)}")
@@ -92,5 +92,69 @@ def decode_feed(cells: DataFrame, extra: Mapping[str, Column] | None = None) ->
     fault = F.expr(FIRST_FAULT)
     shown = F.array_join(F.array(*FEED_HEADERS), ",", "")
     message = F.format_string("bad %s in feed row: %s", fault, shown)
-    checked = named.where(F.assert_true(fault.isNull(), message).isNull())
-    return checked.selectExpr(*TYPED_CELLS, *extra)
+    return _require(named, fault.isNull(), message).selectExpr(*TYPED_CELLS, *extra)
+
+
+def _require(rows: DataFrame, condition: Column, message: Column) -> DataFrame:
+    """Fail on a row without the condition. As a filter, this runs even if no column is used."""
+    return rows.where(F.assert_true(condition, message).isNull())
+
+
+def _feed_cells(spark: SparkSession, path: str, multiline: bool, same_layout: bool) -> DataFrame:
+    """The text cells under their headers, and when their file was ``_modified``."""
+    if not same_layout:
+        headers = _file_headers(spark, path)
+        differ, faulty = headers.agg(
+            F.min("header") != F.max("header"), F.min(F.expr("if(n_headers = 1, null, file)"))
+        ).first()
+        if faulty:
+            # Read on its own, the file tells which columns it lacks.
+            alone = GLOB_CHARACTER.sub(r"\\\g<0>", parse.unquote(faulty))
+            read_feed(spark, alone, same_layout=True)
+            raise ValueError(f"{faulty} repeats its header")
+        if differ:
+            return _cells_by_own_header(_records(spark, path, multiline), checkpoint(headers))
+    cells = spark.read.options(**STRICT_CSV, multiLine=multiline).csv(path)
+    return cells.withColumn("_modified", F.col("_metadata.file_modification_time"))
+
+
+def _records(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Each ``line`` that is not blank, with its ``file``."""
+    texts = spark.read.text(path, wholetext=multiline, recursiveFileLookup=True)
+    line = f"explode(regexp_extract_all(value, r'{RECORD_PATTERN}', 0))" if multiline else "value"
+    origin = ["_metadata.file_path as file", "_metadata.file_modification_time as _modified"]
+    return texts.selectExpr(*origin, f"{line} as line").where("trim(line) != ''")
+
+
+def _file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Per ``file``, how many lines name all feed columns, and that line as text and as cells."""
+    names = ", ".join(map(repr, FEED_HEADERS.values()))
+    is_header = f"""contains(line, '{FEED_HEADERS["number_cumulative"]}')
+        and size(array_except(array({names}), {header_cells("line")})) = 0"""
+    return (
+        _records(spark, path)
+        .groupBy("file", F.expr(f"if({is_header}, line, null) as header_line"))
+        .agg(F.count("*").alias("n_lines"))
+        .groupBy("file")
+        .agg(
+            F.max("header_line").alias("header_line"),
+            F.expr("sum(nvl2(header_line, n_lines, 0)) as n_headers"),
+        )
+        .withColumn("header", F.expr(header_cells("header_line")))
+    )
+
+
+def _cells_by_own_header(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Pick each line's cells by the positions that its file's header gives them."""
+    names = [*FEED_HEADERS.values(), CODE_HEADER]
+    positions = [f"int(array_position(header, '{name}') - 1) as {name}" for name in names]
+    layouts = headers.selectExpr("file", "header_line", "size(header) as width", *positions)
+    width_fault = "raise_error('bad cells in feed row: ' || line)"
+    return (
+        records.join(broadcast_if_small(layouts), "file")
+        .where("line != header_line")
+        # From a generator, the cells are split once, and no check is pushed onto a header line.
+        .withColumn("cells", F.expr(f"explode(array({split_cells('line')}))"))
+        .where(f"if(size(cells) = width, true, {width_fault})")
+        .selectExpr("_modified", *[f"{unquote(f'get(cells, {name})')} as {name}" for name in names])
+    )

@@ -26,6 +26,18 @@ def read_inbox_stream(spark: SparkSession, path: str) -> DataFrame:
     return _deliveries(_described(spark.readStream.text(path, **WHOLE_FILES)))
 
 
+def arrived_files(spark: SparkSession, progress: str, batch_id: int) -> DataFrame:
+    """The files of one batch of ``read_inbox_stream``, the empty ones too, without their text.
+
+    They come from the stream's log of what it has seen, so the inbox is not listed again. Every few
+    batches that log's entry is a compacted one, which repeats the earlier batches.
+    """
+    entry = f"{progress}/sources/0/{{{batch_id},{batch_id}.compact}}"
+    logged = spark.read.json(entry, "path string, timestamp long, batchId long")
+    own = logged.where(F.col("batchId") == batch_id)
+    return _deliveries(own.selectExpr("path as uri", "timestamp as modified_ms", "'' as value"))
+
+
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """The files of zero bytes that failed transfers leave. Spark lists them, but skips them."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)

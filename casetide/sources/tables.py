@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide.definitions import DELIVERY_SCHEMA, REPORT_SCHEMA, STATISTICS
 from casetide.functions.cells import name_or_empty
-from casetide.partitioning import spread
 
 SCHEMAS = {
     "case_reports": REPORT_SCHEMA,
@@ -41,8 +40,8 @@ def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unchecked CSV deliveries, one whole file per row, which take much work per stored byte."""
-    return spread(read_table(spark, tables_dir, "feed_files"))
+    """Unchecked CSV deliveries, one whole file per row."""
+    return read_table(spark, tables_dir, "feed_files")
 
 
 def stats_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from casetide.partitioning import spread
 from casetide.sources.deliveries import (
     LEDGER_SCHEMA,
     TYPED_REPORT_SCHEMA,
@@ -13,9 +12,9 @@ from casetide.sources.deliveries import (
     checked_lines,
     file_verdicts,
 )
-from casetide.sources.inbox import empty_files, read_inbox_stream
+from casetide.sources.inbox import arrived_files, read_inbox_stream
 from casetide.sources.stored import StoredTable
-from casetide.streaming.runner import start_batches
+from casetide.streaming.runner import BATCH_PREFIX, start_batches
 from casetide.workspace import cached
 
 
@@ -27,7 +26,7 @@ def start_feed_ledger(
     The rows are loaded by the verdicts as stored. If the job stops between the two tables, it
     replays that batch first and loads what is missing, so they agree again.
     """
-    return start_batches(deliveries, partial(_load, output), progress, available_now)
+    return start_batches(deliveries, partial(_load, output), output, progress, available_now)
 
 
 def start_inbox_ledger(
@@ -36,10 +35,10 @@ def start_inbox_ledger(
     """``start_feed_ledger`` for the files that arrive in a folder, those of zero bytes included."""
 
     def load(change: str, batch: DataFrame) -> None:
-        failed = empty_files(spark, inbox).join(read_ledger(spark, output), "file_id", "left_anti")
-        _load(output, change, batch.unionByName(failed))
+        arrived = arrived_files(spark, progress, int(change.removeprefix(BATCH_PREFIX)))
+        _load(output, change, batch, arrived)
 
-    return start_batches(read_inbox_stream(spark, inbox), load, progress, available_now)
+    return start_batches(read_inbox_stream(spark, inbox), load, output, progress, available_now)
 
 
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
@@ -52,10 +51,15 @@ def read_loaded_reports(spark: SparkSession, output: str) -> DataFrame:
     return _reports(spark, output).read()
 
 
-def _load(output: str, change: str, batch: DataFrame) -> None:
+def _load(output: str, change: str, batch: DataFrame, arrived: DataFrame | None = None) -> None:
+    """Load a batch. Any ``arrived`` file that is not in it had no text to read."""
     ledger, reports = _ledger(batch.sparkSession, output), _reports(batch.sparkSession, output)
-    with cached(checked_lines(spread(batch))) as checked:
-        ledger.commit(change, file_verdicts(checked))
+    with cached(checked_lines(batch)) as checked:
+        verdicts = file_verdicts(checked)
+        if arrived is not None:
+            empty = arrived.join(verdicts, "file_id", "left_anti")
+            verdicts = verdicts.unionByName(file_verdicts(checked_lines(empty)))
+        ledger.commit(change, verdicts)
         reports.commit(change, accepted_reports(checked, ledger.read_change(change)))
 
 

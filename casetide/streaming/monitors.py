@@ -11,7 +11,7 @@ from casetide.operators.daily import daily_cases
 from casetide.operators.incidence import inhabited
 from casetide.operators.timeliness import missed_windows, received_date
 from casetide.operators.windows import trailing_days
-from casetide.sources.stored import StoredTable
+from casetide.sources.stored import KeyedTable, StoredTable
 from casetide.streaming.runner import start_batches
 
 LATE_REPORT_SCHEMA = (
@@ -19,6 +19,7 @@ LATE_REPORT_SCHEMA = (
     "received_at timestamp_ntz, front_date date, missed_windows int"
 )
 ALERT_SCHEMA = "municipality_code bigint, window_date date, batch_month date, cases bigint"
+ALERT_KEY = [CODE, "window_date"]
 
 
 def start_late_reports(
@@ -41,7 +42,7 @@ def start_late_reports(
         late_reports.commit(change, late)
         fronts.commit(change, batch.agg(F.greatest(F.max("report_date"), front)).toDF("front_date"))
 
-    return start_batches(reports, set_aside, progress, available_now)
+    return start_batches(reports, set_aside, output, progress, available_now)
 
 
 def read_late_reports(spark: SparkSession, output: str) -> DataFrame:
@@ -74,18 +75,18 @@ def start_incidence_alerts(
     def raise_alerts(change: str, batch: DataFrame) -> None:
         totals.add(change, daily_cases(batch, CODE))
         month = batch.agg(F.trunc(F.max(received_date()), "month")).scalar()
+        days, dates = totals.around(change)
         raised = (
-            totals.around(change)
-            .withColumns({name: F.sum(name).over(week) for name in ("cases", "touched")})
+            days.withColumns({name: F.sum(name).over(week) for name in ("cases", "touched")})
             .where(F.col("touched") > 0)
             .join(inhabited(register), CODE)
             .where(reaches_level("cases", level))
             .withColumnRenamed("report_date", "window_date")
-            .join(alerts.read(), [CODE, "window_date"], "left_anti")
+            .join(alerts.read(dates), ALERT_KEY, "left_anti")
         )
         alerts.commit(change, raised.withColumn("batch_month", month))
 
-    return start_batches(reports, raise_alerts, progress, available_now)
+    return start_batches(reports, raise_alerts, output, progress, available_now)
 
 
 def read_incidence_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -93,5 +94,5 @@ def read_incidence_alerts(spark: SparkSession, output: str) -> DataFrame:
     return _alerts(spark, output).read()
 
 
-def _alerts(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/alerts", ALERT_SCHEMA)
+def _alerts(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/alerts", ALERT_SCHEMA, ALERT_KEY, "window_date")

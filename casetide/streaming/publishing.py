@@ -4,6 +4,7 @@ The feed's front is the greatest report date of all earlier batches. It drives t
 one report dated far ahead closes everything before it.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from casetide.definitions import MEASURES, STATISTICS, WINDOW_DAYS
 from casetide.functions.dates import DAY_SECONDS, date_at, utc_midnight_seconds
 from casetide.functions.measures import measure_sums, sums
-from casetide.functions.moments import moment_sums, with_moments
+from casetide.functions.moments import moment_terms, with_moments
 from casetide.operators.daily import route_measures
 from casetide.sources.published import VERBATIM_CSV
 from casetide.sources.stored import StoredTable
 from casetide.sources.tables import with_names_filled
-from casetide.streaming.runner import start, start_stateful_append
+from casetide.streaming.runner import start_parquet_append, start_stateful_append
 
 CLOSED_WINDOW_SCHEMA = (
     "municipality string, window_date date, n_days bigint, date date, province string, "
@@ -45,7 +46,10 @@ def first_date_of_window() -> Column:
 
 
 def closed_windows(
-    reports: DataFrame, days: int = WINDOW_DAYS, lateness_days: int = 0
+    reports: DataFrame,
+    days: int = WINDOW_DAYS,
+    lateness_days: int = 0,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """As each window closes, its daily sums per municipality and province.
 
@@ -58,7 +62,7 @@ def closed_windows(
     daily_sums = [
         F.expr(f"sum({measure}) filter (where age = {each}) as {measure}_{each}")
         for each in range(days)
-        for measure in MEASURES
+        for measure in measures
     ]
     return (
         with_date_watermark(route_measures(reports), lateness_days)
@@ -72,28 +76,38 @@ def closed_windows(
 
 
 def closed_window_statistics(closed: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """From one batch of ``closed_windows`` to the statistics per municipality and window."""
-    by_age = [[f"{measure}_{age}" for measure in MEASURES] for age in range(days)]
-    stacked = ", ".join(f"{age}, {', '.join(columns)}" for age, columns in enumerate(by_age))
+    """From one batch of ``closed_windows`` to the statistics per municipality and window.
+
+    Once a window's provinces are merged, all its days are in one row, and the rest is arithmetic.
+    """
+    by_age = {measure: [f"{measure}_{age}" for age in range(days)] for measure in MEASURES}
     # Of the latest day's provinces, the first that is known.
-    province = F.min(F.struct("latest_age", F.col("province") == "", "province"))["province"]
-    window = ["municipality", "window_date", "province"]
-    summed = (
-        closed.groupBy("municipality", "window_date")
-        .agg(province.alias("province"), *sums([name for columns in by_age for name in columns]))
-        .select(*window, F.expr(f"stack({days}, {stacked})").alias("age", *MEASURES))
-        .where(F.col("cases").isNotNull())
-        .groupBy(*window)
-        .agg(
-            F.count("*").alias("n_days"),
-            F.date_sub("window_date", F.min("age")).alias("date"),
-            *[F.min_by(measure, "age").alias(measure) for measure in MEASURES],
-            *moment_sums(MEASURES),
-        )
+    latest = F.min(F.struct("latest_age", F.col("province") == "", "province")).alias("latest")
+    merged = (
+        closed.repartition("municipality")
+        .groupBy("municipality", "window_date")
+        .agg(latest, *sums([name for columns in by_age.values() for name in columns]))
     )
+    figures = {
+        "province": "latest.province",
+        "date": "date_sub(window_date, int(latest.latest_age))",
+        "n_days": " + ".join(f"bigint({name} is not null)" for name in by_age["cases"]),
+    }
+    for measure, columns in by_age.items():
+        figures[measure] = f"coalesce({', '.join(columns)})"
+        daily_terms = zip(*[moment_terms([name]).values() for name in columns])
+        figures |= dict(zip(moment_terms([measure]), map(_sum_across, daily_terms)))
+    named = [f"{sql} as {name}" for name, sql in figures.items()]
+    summed = merged.selectExpr("municipality", "window_date", *named)
     return with_moments(summed, dict.fromkeys(MEASURES, "n_days"))
 
 
+def _sum_across(terms: Sequence[str]) -> str:
+    """SQL that adds terms as ``sum`` adds rows: nulls are skipped, and only nulls give null."""
+    total = " + ".join(f"coalesce({term}, 0)" for term in terms)
+    return f"nvl2(coalesce({', '.join(terms)}), {total}, null)"
+
+
 def start_rolling_report(
     reports: DataFrame,
     output: str,
@@ -141,8 +155,7 @@ def start_weekly_province_totals(
 ) -> StreamingQuery:
     """Append every province's final weekly totals to a Parquet table exactly once."""
     weeks = closed_province_weeks(reports, lateness_days)
-    writer = weeks.writeStream.format("parquet").option("path", output)
-    return start(reports.sparkSession, writer, progress, available_now)
+    return start_parquet_append(weeks, output, progress, available_now)
 
 
 def read_weekly_province_totals(spark: SparkSession, output: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting a streaming query with the settings that all live jobs share."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from casetide.definitions import REPORT_SCHEMA
 from casetide.sources.stored import StoredTable
 from casetide.sources.tables import with_names_filled
+from casetide.workspace import locate, matching_paths
 
 # To allow chains of stateful steps, Spark judges lateness by the watermark of the batch before.
 # What is late then depends on whether the stream idled or restarted between two batches. The jobs
@@ -23,6 +25,9 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# An output and its progress folder each hold an empty file of this name, followed by one id.
+PAIR_MARK = "_stream-"
+BATCH_PREFIX = "batch-"
 
 
 def read_report_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -47,10 +52,31 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def pair_folders(spark: SparkSession, output: str, progress: str) -> None:
+    """Mark two new folders as belonging together, and refuse two that don't.
+
+    With new progress, an old output would take new batches for replays and skip them. With old
+    progress, a new output would lack all earlier batches.
+    """
+    in_output, in_progress = (
+        [path.rpartition("/")[2] for path in matching_paths(spark, f"{folder}/{PAIR_MARK}*")]
+        for folder in (output, progress)
+    )
+    if in_output or matching_paths(spark, f"{progress}/offsets"):
+        if in_output != in_progress:
+            raise ValueError(f"the progress in {progress} is not that of the output in {output}")
+        return
+    mark = in_progress[0] if in_progress else f"{PAIR_MARK}{uuid.uuid4().hex}"
+    for folder in (progress, output):
+        file_system, path = locate(spark, f"{folder}/{mark}")
+        file_system.createNewFile(path)
+
+
 def start(
-    spark: SparkSession, writer: DataStreamWriter, progress: str, available_now: bool
+    spark: SparkSession, writer: DataStreamWriter, output: str, progress: str, available_now: bool
 ) -> StreamingQuery:
     """Start a query. With ``available_now`` it ends when it has taken in what is there."""
+    pair_folders(spark, output, progress)
     if available_now:
         writer = writer.trigger(availableNow=True)
     chosen = {name: spark.conf.get(name, value) for name, value in DEFAULT_SETTINGS.items()}
@@ -58,18 +84,27 @@ def start(
         return writer.option("checkpointLocation", progress).start()
 
 
+def start_parquet_append(
+    stream: DataFrame, output: str, progress: str, available_now: bool
+) -> StreamingQuery:
+    """Append a stream's rows exactly once to a plain Parquet table, with Spark's own commit log."""
+    writer = stream.writeStream.format("parquet").option("path", output)
+    return start(stream.sparkSession, writer, output, progress, available_now)
+
+
 def start_batches(
     stream: DataFrame,
     apply: Callable[[str, DataFrame], None],
+    output: str,
     progress: str,
     available_now: bool,
     mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply(change, rows)`` per batch. A batch that is replayed gets the same name again."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(
-        lambda rows, batch_id: apply(f"batch-{batch_id}", rows)
+        lambda rows, batch_id: apply(f"{BATCH_PREFIX}{batch_id}", rows)
     )
-    return start(stream.sparkSession, writer, progress, available_now)
+    return start(stream.sparkSession, writer, output, progress, available_now)
 
 
 def start_stateful_append(
@@ -89,4 +124,4 @@ def start_stateful_append(
         else:
             table.commit(change, finish(rows))
 
-    return start_batches(state_changes, append, progress, available_now, mode)
+    return start_batches(state_changes, append, table.path, progress, available_now, mode)

@@ -53,7 +53,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def locate(spark: SparkSession, path: str):
     """A path's Hadoop file system and path object, so that any URI Spark can write to works."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from casetide.cli import main
 from casetide.sources.deliveries import (
-    LARGE_FILE_BYTES,
     PIECE_LINES,
     bad_lines,
     checked_lines,
     file_verdicts,
     valid_reports,
 )
-from casetide.sources.inbox import read_inbox
+from casetide.sources.inbox import arrived_files, read_inbox
+from casetide.sources.tables import feed_files
 from casetide.streaming.ledger import read_ledger, read_loaded_reports
+from casetide.streaming.runner import settings
 from tests.odd_tables import BAD_LINES, HEADER
-from tests.rows import july, table, tuples
+from tests.rows import july, plan_of, table, tuples
 
 FILES = {
     "monday/north.csv": f"{HEADER}\n2020-07-01,Aa,Noord,Totaal,100,100\n",
@@ -86,7 +87,6 @@ def test_a_large_file_is_spread_over_tasks_and_keeps_its_line_numbers(spark, man
     for line_no in damaged:
         lines[line_no - 1] = "damaged"
     text = "\r\n".join(lines)
-    assert len(text) > LARGE_FILE_BYTES
     texts = [text, text.lower(), text[: text.index("\r\n2020")]]
     files = [(at, "a.csv", datetime(2020, 7, 1), each) for at, each in enumerate(texts)]
     checked = checked_lines(table(spark, "feed_files", files))
@@ -121,3 +121,23 @@ def test_watching_the_inbox_loads_each_file_once(spark, inbox, tmp_path):
     verdicts = [verdict for (verdict,) in tuples(read_ledger(spark, output), "verdict")]
     assert verdicts == ["accepted"] * 3 + ["refused"] + ["unreadable"] * 2
     assert tuples(read_loaded_reports(spark, output), "number") == [(1,), (10,), (100,)]
+
+
+def test_a_batch_looks_only_at_its_own_files_and_judges_the_empty_ones(spark, tmp_path):
+    folders = {name: tmp_path / name for name in ("inbox", "output", "progress")}
+    folders["inbox"].mkdir()
+    options = [f"--{name}={folder}" for name, folder in folders.items()]
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        for batch, (name, text) in enumerate([("a + 1%.csv", HEADER), ("b é.csv", "")]):
+            (folders["inbox"] / name).write_text(text)
+            main(["stream-feed-ledger", *options, "--available-now"])
+            arrived = arrived_files(spark, folders["progress"], batch)
+            assert tuples(arrived, "file_name") == [(name,)]
+    assert tuples(read_ledger(spark, folders["output"]), "file_name", "verdict") == [
+        ("a + 1%.csv", "accepted"),
+        ("b é.csv", "unreadable"),
+    ]
+
+
+def test_the_text_is_scanned_once(spark, odd_tables):
+    assert plan_of(checked_lines(feed_files(spark, odd_tables))).count("FileScan") == 1

@@ -8,7 +8,7 @@ import pytest
 
 from casetide.cli import main
 from casetide.jobs.report import rolling_report
-from casetide.sources.feed import read_feed, read_mixed_feed
+from casetide.sources.feed import read_feed
 from casetide.sources.published import read_statistics
 from casetide.sources.tables import case_reports
 from casetide.streaming.runner import settings
@@ -102,31 +102,67 @@ def test_columns_are_found_by_name(spark, feed, tmp_path, multiline):
     assert tuples(read_feed(spark, str(other), multiline)) == tuples(read_feed(spark, str(feed)))
 
 
-def test_mixed_layouts_fail_unless_asked_for(feed, tmp_path):
+@pytest.fixture
+def mixed_feed(feed):
     lines = FEED.splitlines()
     (feed / "a.csv").write_text("\n".join(lines[:5]))
     (feed / "b.csv").write_text(reordered("\n".join([HEADER, *lines[5:]])))
+    return feed
+
+
+def test_each_file_is_bound_by_its_own_header_unless_told_they_agree(mixed_feed, tmp_path):
+    job = ["rolling-report", f"--input={mixed_feed}"]
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
-        main(["rolling-report", f"--input={feed}", f"--output={tmp_path}/refused"])
-    main(["rolling-report", f"--input={feed}", f"--output={tmp_path}/out", "--mixed-layouts"])
+        main([*job, f"--output={tmp_path}/refused", "--same-layout"])
+    main([*job, f"--output={tmp_path}/out"])
     assert written(tmp_path / "out")[1] == STATISTICS
 
 
+def test_charting_and_loading_take_two_column_orders(spark, mixed_feed, tmp_path):
+    folders = [f"--statistics={tmp_path}/statistics", f"--output={tmp_path}/out"]
+    main(["feed-to-wave-report", f"--input={mixed_feed}", *folders])
+    assert written(tmp_path / "statistics")[1] == STATISTICS
+    (mixed_feed / "c.csv").write_text(f"Gemeentecode,{HEADER}\n363,2020-07-01,Aa,,Totaal,5,")
+    main(["load-reports", f"--input={mixed_feed}", f"--output={tmp_path}/case_reports.parquet"])
+    codes = tuples(case_reports(spark, str(tmp_path)), "municipality_code")
+    assert codes == [(363,)] + [(None,)] * 11
+
+
+def test_mixed_layouts_take_line_breaks_in_names(spark, mixed_feed):
+    (mixed_feed / "c.csv").write_text(f'{HEADER}\n2020-07-01,"A ""b""\nc",,Totaal,5,\n')
+    assert ('A "b"\nc',) in tuples(read_feed(spark, str(mixed_feed), True), "municipality")
+
+
+def test_a_bad_municipality_code_fails(feed, tmp_path):
+    (feed / "a.csv").write_text(f"Gemeentecode,{HEADER}\nGM0363,2020-07-01,Aa,,Totaal,5,")
+    with pytest.raises(Exception, match="bad code in feed row: GM0363"):
+        main(["load-reports", f"--input={feed}", f"--output={tmp_path}/out"])
+
+
 def test_mixed_layouts_are_split_over_tasks_whatever_the_files_are_called(spark, feed):
     expected = tuples(read_feed(spark, str(feed)))
     (feed / "b [2] 100%+{x}.csv").write_bytes(reordered(FEED).encode("utf-8-sig"))
     (feed / "c.csv").write_text(reordered(FEED).removesuffix("Extra") + f'"{HEADER}"')
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        mixed = read_mixed_feed(spark, str(feed))
+        mixed = read_feed(spark, str(feed))
         assert mixed.rdd.getNumPartitions() > 6
         assert tuples(mixed) == [row for row in expected for _ in range(3)]
 
 
-@pytest.mark.parametrize("text", [FEED + BAD_LINES[-1], FEED.lower()])
-def test_mixed_layouts_are_still_strict(feed, tmp_path, text):
-    (feed / "b.csv").write_text(text)
-    with pytest.raises(Exception, match="bad cumulative in feed row|the feed has no column Datum"):
-        main(["rolling-report", f"--input={feed}", f"--output={tmp_path}/out", "--mixed-layouts"])
+@pytest.mark.parametrize(
+    "text, fault",
+    [
+        (reordered(FEED + BAD_LINES[-1]), "bad cumulative in feed row"),
+        (reordered(FEED) + ",x", "bad cells in feed row"),
+        (reordered(FEED + HEADER), "repeats its header"),
+        (FEED.lower(), "the feed has no column Datum"),
+    ],
+    ids=range(4),
+)
+def test_mixed_layouts_are_still_strict(feed, tmp_path, text, fault):
+    (feed / "b [2].csv").write_text(text)
+    with pytest.raises(Exception, match=fault):
+        main(["rolling-report", f"--input={feed}", f"--output={tmp_path}/out"])
 
 
 @pytest.mark.parametrize("header", [HEADER.replace("Type", "Soort"), HEADER.lower()])
@@ -139,7 +175,7 @@ def test_a_missing_column_fails(spark, feed, header):
 @pytest.mark.parametrize("line", [line for line in BAD_LINES if line.strip()])
 def test_a_bad_line_fails_even_if_its_cells_are_not_used(spark, feed, line):
     (feed / "a.csv").write_text(FEED + line)
-    with pytest.raises(Exception, match="bad [a-z]+ in feed row|MALFORMED|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="in feed row|repeats its header|MALFORMED|FAILED_READ"):
         read_feed(spark, str(feed)).select("municipality").collect()
 
 

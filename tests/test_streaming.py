@@ -13,7 +13,7 @@ from casetide.definitions import DELIVERY_SCHEMA, REPORT_SCHEMA
 from casetide.operators.windows import report_statistics
 from casetide.sources.stored import StoredTable
 from casetide.sources.tables import case_reports
-from casetide.streaming import ledger, live_tables, monitors, publishing
+from casetide.streaming import digest, ledger, live_tables, monitors, publishing
 from casetide.streaming.runner import REQUIRED_SETTINGS, read_report_stream
 from tests.odd_tables import HEADER, arrow_table, odd_rows
 from tests.rows import july, report, reports_of, table, tuples
@@ -140,6 +140,33 @@ def test_a_week_waits_seven_days_for_late_reports(site):
     assert published_after_delivery(report(12, 100)) == [(july(6), 11, 2)]
 
 
+def test_a_weekly_peak_is_published_once_its_last_window_closes_even_after_a_gap(site):
+    def peaks_after_delivery(*rows):
+        site.deliver(list(rows))
+        site.run("stream-weekly-digest")
+        return site.read(digest.read_weekly_peaks)
+
+    def just_before(day):
+        return (july(day) - date(1970, 1, 1)).days * 86_400_000 - 1
+
+    # The window of Monday the 13th is timed on the Sunday before.
+    first_week = ("A", july(6), 6, 6, just_before(10))
+    assert peaks_after_delivery(report(8, 4), report(10, 9), report(13, 0)) == []
+    assert peaks_after_delivery(report(1, 99), report(40, 1)) == [
+        first_week,
+        ("A", july(13), 6, 4, just_before(14)),
+    ]
+
+
+@pytest.mark.parametrize("job", ["stream-latest-status", "stream-weekly-province-totals"])
+def test_folders_that_do_not_belong_together_are_refused(site, job):
+    site.deliver([report(1, 5)])
+    site.run(job)
+    for folder in ("progress", "output"):
+        with pytest.raises(ValueError, match="is not that of the output"):
+            site.run(job, "reports", f"--{folder}={getattr(site, folder)}-new")
+
+
 FIRST = [report(1, 5), report(1, 5), report(2, None), report(20, 3), report(3, 4, None, code=2)]
 SECOND = [report(1, 5, received=40), report(2, None, received=40), report(18, 9, received=40)]
 THIRD = [report(2, -20, received=70), report(26, 1, received=70)]
