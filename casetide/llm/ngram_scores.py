@@ -2,8 +2,8 @@
 
 The plan is relational, and nothing is broadcast or collected:
 
-1. Documents are hashed into blocks of bounded size. A block is exploded into n-grams, which are
-   counted there first, so the most common n-gram still leaves a block only once.
+1. Documents are compressed and hashed into blocks of bounded size. A block is exploded into
+   n-grams, which are counted there first, so the most common n-gram leaves a block only once.
 2. The counts are partitioned by the n-gram's hash. A partition adds them up to its share of the
    count table, and joins that table to the n-grams of each block.
 3. The joined counts return to their block, where the scores are summed per document.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from casetide.llm.batches import text_or_empty
+from casetide.llm.batches import batch_udf, text_or_empty
 from casetide.llm.words import Words, chain_hashes, split_words
 
 BLOCK_BYTES = 10 * 2**20
@@ -63,9 +63,12 @@ def score_documents(
     corpus_bytes = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(corpus_bytes / block_bytes), cores)
-
-    def blocks():
-        return rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), n_blocks)).groupBy("block")
+    compressed = batch_udf(docs.sparkSession, _compress_texts, pa.binary())
+    blocks = rows.select(
+        "id",
+        compressed("text").alias("text"),
+        F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).alias("block"),
+    )
 
     def count(block: pa.Table) -> pa.Table:
         return _count_block(block, order, n_shards=n_blocks)
@@ -74,19 +77,28 @@ def score_documents(
         return _score_block(block, counts, order, backoff)
 
     corpus_counts = (
-        blocks()
+        blocks.groupBy("block")
         .applyInArrow(count, from_arrow_schema(_BLOCK_COUNTS))
         .groupBy("n", "shard")
         .applyInArrow(_join_count_table, from_arrow_schema(_CORPUS_COUNTS))
     )
     result_type = StructType([rows.schema["id"], *StructType.fromDDL(_SCORES)]).toNullable()
-    scores = blocks().cogroup(corpus_counts.groupBy("block")).applyInArrow(score, result_type)
+    joined = blocks.groupBy("block").cogroup(corpus_counts.groupBy("block"))
+    scores = joined.applyInArrow(score, result_type)
     perplexity = F.exp(-F.try_divide("log_score", "n_words"))
     return scores.withColumn("perplexity", perplexity).withColumnRenamed("id", doc_id)
 
 
+def _compress_texts(texts: pa.Array) -> pa.Array:
+    """Entropy coding, which the default shuffle codec lacks, takes a third off shuffled text."""
+    compress = zstandard.ZstdCompressor().compress
+    return pa.array(map(compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+
 def _block_words(block: pa.Table) -> Words:
-    return split_words(pc.utf8_lower(block["text"]).combine_chunks(), trim=string.punctuation)
+    decompress = zstandard.ZstdDecompressor().decompress
+    texts = pa.array(map(decompress, block["text"].to_pylist()), pa.binary()).cast(pa.string())
+    return split_words(pc.utf8_lower(texts), trim=string.punctuation)
 
 
 def _exploded(words: Words, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
