@@ -35,6 +35,18 @@ def moment_sums(columns: Iterable[str]) -> list[Column]:
     return [F.expr(f"sum({term}) as {name}") for name, term in moment_terms(columns).items()]
 
 
+def array_moment_sums(column: str) -> list[str]:
+    """SQL for the same sums over the values of an array column, which has no nulls."""
+    total, small, large = moment_terms([column])
+    _, small_term, large_term = moment_terms(["x"]).values()
+    add_large = f"(so_far, x) -> coalesce({large_term} + coalesce(so_far, 0), so_far)"
+    return [
+        f"aggregate({column}, 0L, (so_far, x) -> so_far + x) as {total}",
+        f"aggregate({column}, 0L, (so_far, x) -> so_far + {small_term}) as {small}",
+        f"aggregate({column}, cast(null as {WIDE}), {add_large}) as {large}",
+    ]
+
+
 def spreads(column: str, n: str) -> tuple[str, str]:
     """SQL for a column's spread: a decimal that is null without large values, and else a bigint."""
     total, small, large = moment_terms([column])

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casetide.definitions import MEASURES, STATISTICS, WINDOW_DAYS
 from casetide.functions.dates import DAY_SECONDS, date_at, utc_midnight_seconds
 from casetide.functions.measures import measure_sums, sums
-from casetide.functions.moments import moment_terms, with_moments
+from casetide.functions.moments import array_moment_sums, with_moments
 from casetide.operators.daily import route_measures
 from casetide.sources.published import VERBATIM_CSV
 from casetide.sources.stored import StoredTable
@@ -88,26 +88,19 @@ def closed_window_statistics(closed: DataFrame, days: int = WINDOW_DAYS) -> Data
         .groupBy("municipality", "window_date")
         .agg(latest, *sums([name for columns in by_age.values() for name in columns]))
     )
-    figures = {
-        "province": "latest.province",
-        "date": "date_sub(window_date, int(latest.latest_age))",
-        "n_days": " + ".join(f"bigint({name} is not null)" for name in by_age["cases"]),
-    }
-    for measure, columns in by_age.items():
-        figures[measure] = f"coalesce({', '.join(columns)})"
-        daily_terms = zip(*[moment_terms([name]).values() for name in columns])
-        figures |= dict(zip(moment_terms([measure]), map(_sum_across, daily_terms)))
-    named = [f"{sql} as {name}" for name, sql in figures.items()]
-    summed = merged.selectExpr("municipality", "window_date", *named)
+    reported = {measure: F.array_compact(F.array(*columns)) for measure, columns in by_age.items()}
+    summed = merged.withColumns(reported).selectExpr(
+        "municipality",
+        "window_date",
+        "latest.province",
+        "date_sub(window_date, int(latest.latest_age)) as date",
+        "bigint(size(cases)) as n_days",
+        *[f"{measure}[0] as {measure}" for measure in MEASURES],
+        *[total for measure in MEASURES for total in array_moment_sums(measure)],
+    )
     return with_moments(summed, dict.fromkeys(MEASURES, "n_days"))
 
 
-def _sum_across(terms: Sequence[str]) -> str:
-    """SQL that adds terms as ``sum`` adds rows: nulls are skipped, and only nulls give null."""
-    total = " + ".join(f"coalesce({term}, 0)" for term in terms)
-    return f"nvl2(coalesce({', '.join(terms)}), {total}, null)"
-
-
 def start_rolling_report(
     reports: DataFrame,
     output: str,

@@ -17,6 +17,8 @@ from casetide.workspace import locate, matching_paths
 # here have one stateful step each, so they can use the current watermark.
 REQUIRED_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# Counting the state's rows for the progress report takes a lookup before every write.
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 # State grows with the number of municipalities, so it is kept off the heap, and only its changes
 # go to the progress folder. A session that sets these itself keeps its own values.
 DEFAULT_SETTINGS = {
@@ -24,6 +26,7 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    COUNT_STATE_ROWS: "false",
 }
 # An output and its progress folder each hold an empty file of this name, followed by one id.
 PAIR_MARK = "_stream-"

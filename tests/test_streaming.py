@@ -14,7 +14,12 @@ from casetide.operators.windows import report_statistics
 from casetide.sources.stored import StoredTable
 from casetide.sources.tables import case_reports
 from casetide.streaming import digest, ledger, live_tables, monitors, publishing
-from casetide.streaming.runner import REQUIRED_SETTINGS, read_report_stream
+from casetide.streaming.runner import (
+    COUNT_STATE_ROWS,
+    REQUIRED_SETTINGS,
+    read_report_stream,
+    settings,
+)
 from tests.odd_tables import HEADER, arrow_table, odd_rows
 from tests.rows import july, report, reports_of, table, tuples
 
@@ -87,9 +92,10 @@ def test_batches_back_to_back_give_the_same_windows_and_leave_only_open_ones(spa
     for arrives, _ in ARRIVALS:
         site.deliver([report(day, cases) for day, cases in arrives.items()])
     one_by_one = spark.readStream.schema(REPORT_SCHEMA).option("maxFilesPerTrigger", 1)
-    query = site.start(publishing.start_rolling_report, one_by_one.parquet(str(site.inbox)))
+    with settings(spark, {COUNT_STATE_ROWS: "true"}):
+        query = site.start(publishing.start_rolling_report, one_by_one.parquet(str(site.inbox)))
     assert published(site) == published_after(len(ARRIVALS))
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 7
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 7
     assert all(spark.conf.get(name, None) is None for name in REQUIRED_SETTINGS)
 
 
