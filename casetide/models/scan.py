@@ -11,7 +11,9 @@ replicas of the data. Real counts scatter more than Poisson counts, so scores ar
 the scatter that a typical municipality's day shows.
 
 An outbreak can be wider than a zone and need not start everywhere at once. So significant cylinders
-that share a municipality on some date are joined into one cluster, of any size and shape.
+that share a municipality for at least half of each one's run are joined into one cluster, of any
+size and shape. Sharing less doesn't join them, or every municipality that is high all year would
+chain the outbreaks around it into one that spans the country.
 """
 
 from math import expm1, log
@@ -44,15 +46,16 @@ def space_time_cluster_scan(
 
     Each zone puts forward its best runs, of any length, that don't overlap. A cluster is named by
     its ``start_date`` and ``origin_code``, the smallest member on that date. Its ``centre_code``
-    and ``p_value`` are those of its strongest cylinder, and its other figures count each member's
-    dates once. A member takes part on ``n_days`` dates from ``first_date`` through ``last_date``.
+    and ``p_value`` are those of its best cylinder. A municipality's date is in one cluster only,
+    so a member takes part on ``n_days`` of the dates from ``first_date`` through ``last_date``.
     """
     days = expected_cases(reports, register)
     graph = _inhabited_graph(register, borders)
     n_dates, scatter = _span_and_scatter(days)
     n_zones = 2 * inhabited(register).count()
     n_cylinders = max(1, n_zones * n_dates * (n_dates + 1) / 2)
-    runs = _best_runs(_zone_days(days, graph), scatter * log(n_cylinders / significance))
+    min_score = scatter * log(n_cylinders / significance)
+    runs = _best_runs(_zone_days(days, graph), min_score)
     claims = _claims(_ranked(runs), days, graph)
     members = _cluster_members(claims, days, scatter * log(max(1, n_dates) / significance))
     clusters = with_group_totals(
@@ -60,6 +63,7 @@ def space_time_cluster_scan(
         ["cluster"],
         salt=CODE,
         best=(F.min, "strongest"),
+        evidence=(F.max, "gain"),
         start=(F.min, F.struct("first_date", CODE)),
         end_date=(F.max, "last_date"),
         n_municipalities=(F.sum, F.lit(1)),
@@ -67,7 +71,7 @@ def space_time_cluster_scan(
         cluster_expected=(F.sum, "expected"),
     )
     cases, expected = F.col("cluster_cases"), F.col("cluster_expected")
-    return clusters.select(
+    return clusters.where(F.col("evidence") >= min_score).select(
         "best.centre_code",
         F.col("start.first_date").alias("start_date"),
         "end_date",
@@ -77,7 +81,7 @@ def space_time_cluster_scan(
         expected,
         (cases / expected).alias("relative_risk"),
         _score(cases, expected).alias("log_likelihood_ratio"),
-        (n_cylinders * F.exp(-F.col("best.score") / scatter)).alias("p_value"),
+        (n_cylinders * F.exp(-F.col("evidence") / scatter)).alias("p_value"),
         F.col(f"start.{CODE}").alias("origin_code"),
         "first_date",
         "last_date",
@@ -176,7 +180,7 @@ def _claims(cylinders: DataFrame, days: DataFrame, graph: Adjacency) -> DataFram
     Those are left out whose cases are likelier as expected than at the cylinder's relative risk.
     """
     members = _with_members(cylinders, graph).select(
-        F.struct("rank", "centre_code", "score").alias("cylinder"),
+        F.struct("rank", "centre_code", "score", "start_date", "end_date").alias("cylinder"),
         CODE,
         "start_date",
         "end_date",
@@ -199,7 +203,8 @@ def _by_date(claims: DataFrame) -> DataFrame:
 
 
 def _score(cases: Column, expected: Column) -> Column:
-    return F.when(cases > expected, cases * F.log(cases / expected) - cases + expected)
+    likelihood_ratio = cases * F.log(cases / expected) - cases + expected
+    return F.when(cases > expected, likelihood_ratio).otherwise(0)
 
 
 def _cluster_members(claims: DataFrame, days: DataFrame, min_gain: float) -> DataFrame:
@@ -216,19 +221,25 @@ def _cluster_members(claims: DataFrame, days: DataFrame, min_gain: float) -> Dat
         .withColumn("node", F.col("strongest.rank"))
         .join(days, CELL, "left")
     )
-    gains = cells.groupBy("node").agg(_score(F.sum("cases"), F.sum("expected")).alias("gain"))
+    gain = F.least(_score(F.sum("cases"), F.sum("expected")), F.max("strongest.score"))
+    gains = cells.groupBy("node").agg(gain.alias("gain"))
+    starts, ends = ["start_date", "strongest.start_date"], ["end_date", "strongest.end_date"]
+    shared_dates = F.datediff(F.least(*ends), F.greatest(*starts)) + 1
+    longer_run = F.greatest(*map(F.datediff, ends, starts)) + 1
     links = (
         claimed.join(cells, CELL)
+        .where(2 * shared_dates >= longer_run)
         .selectExpr("0L as graph", "node", "cylinder.rank as neighbour")
         .where(F.col("node") != F.col("neighbour"))
         .distinct()
     )
     return checkpoint(
-        cells.join(gains.where(F.col("gain") >= min_gain), "node", "left_semi")
+        cells.join(gains.where(F.col("gain") >= min_gain), "node")
         .join(connected_components(links), "node", "left")
         .groupBy(F.coalesce("component", "node").alias("cluster"), CODE)
         .agg(
             F.min("strongest").alias("strongest"),
+            F.max("gain").alias("gain"),
             F.min("report_date").alias("first_date"),
             F.max("report_date").alias("last_date"),
             F.count("*").alias("n_days"),

@@ -47,10 +47,8 @@ def test_planted_outbreaks_are_found_with_their_members_and_dates(spark):
     ]
 
 
-def test_a_wide_and_long_outbreak_comes_back_whole_and_apart_from_another(spark, many_partitions):
-    def cases(code, day):
-        return 50 if (20 <= code <= 28 and 11 <= day <= 55) or (code == 31 and day >= 50) else 10
-
+def scan_of_equals(spark, cases):
+    """Each cluster's members, where 60 equal municipalities in a row report for 70 days."""
     codes = range(60)
     rows = [report(day, cases(code, day), code=code) for code in codes for day in range(1, 71)]
     clusters = space_time_cluster_scan(
@@ -58,12 +56,27 @@ def test_a_wide_and_long_outbreak_comes_back_whole_and_apart_from_another(spark,
         table(spark, "municipalities", [(code, "A", "P", 10_000, None) for code in codes]),
         table(spark, "municipality_borders", [(code, code + 1) for code in codes]),
     )
-    assert tuples(clusters, "origin_code", *CLUSTER[1:], "n_days", "cluster_cases") == [
+    return tuples(clusters, "origin_code", *CLUSTER[1:], "n_days", "cluster_cases")
+
+
+def test_a_wide_and_long_outbreak_comes_back_whole_and_apart_from_another(spark, many_partitions):
+    def cases(code, day):
+        return 50 if (20 <= code <= 28 and 11 <= day <= 55) or (code == 31 and day >= 50) else 10
+
+    assert scan_of_equals(spark, cases) == [
         *[(20, july(11), july(55), code, 45, 9 * 45 * 50) for code in range(20, 29)],
         (31, july(50), july(70), 31, 21, 21 * 50),
     ]
 
 
+def test_a_travelling_outbreak_is_one_cluster(spark):
+    def cases(code, day):
+        return 50 if 10 <= code < 22 and 0 <= day - 2 * code < 20 else 10
+
+    found = scan_of_equals(spark, cases)
+    assert [row[:4] for row in found] == [(10, july(20), july(61), code) for code in range(10, 22)]
+
+
 def seen_and_expected(tables_dir):
     days = connect(tables_dir).sql(
         f"""WITH {sql.REGISTERED}, daily AS (
@@ -120,7 +133,7 @@ def test_the_scan_equals_trying_and_joining_every_cylinder(spark, odd_tables):
     n_dates = (days.report_date.max() - days.report_date.min()).days + 1
     min_score = scatter * log(len(zones) * n_dates * (n_dates + 1) / 2 / 0.05)
     cylinders = sorted(
-        (-np.float32(score), crossings, centre, claimed_cells(zone_days, first, last))
+        (-np.float32(score), crossings, centre, first, last, claimed_cells(zone_days, first, last))
         for crossings, centre, members in zones
         for zone_days in [days[days.code.isin(members)]]
         for score, first, last in best_runs(zone_days, min_score)
@@ -130,21 +143,22 @@ def test_the_scan_equals_trying_and_joining_every_cylinder(spark, odd_tables):
     def totals(cells):
         return by_cell[by_cell.index.isin(cells)].sum()
 
-    clusters = []
-    for *best, claimed in cylinders:
-        overlapping = [each for each in clusters if each[1] & claimed]
-        added = claimed.difference(*[each[1] for each in overlapping])
-        seen, due = totals(added)
-        gain = seen * log(seen / due) - seen + due if seen > due else 0
-        kept = added if gain >= scatter * log(n_dates / 0.05) else set()
-        for other in overlapping:
-            clusters.remove(other)
-            best, claimed, kept = min(best, other[0]), claimed | other[1], kept | other[2]
-        clusters.append((best, claimed, kept))
-    expected = []
-    for (*_, centre), _, cells in clusters:
+    owners, cluster_of, gains = {}, np.arange(len(cylinders)), np.zeros(len(cylinders))
+    for rank, (*_, first, last, claimed) in enumerate(cylinders):
+        for owner in {owners.setdefault(cell, rank) for cell in claimed}:
+            *_, start, end, _ = cylinders[owner]
+            shared = min(last, end) - max(first, start)
+            if 2 * (shared.days + 1) >= max(last - first, end - start).days + 1:
+                joined = cluster_of[[rank, owner]]
+                cluster_of[cluster_of == joined.max()] = joined.min()
+        seen, due = totals({cell for cell in claimed if owners[cell] == rank})
+        gains[rank] = seen * log(seen / due) - seen + due if seen > due else 0
+    expected, adds = [], gains >= scatter * log(n_dates / 0.05)
+    for best in set(cluster_of[gains >= min_score]):
+        cells = {cell for cell, rank in owners.items() if cluster_of[rank] == best and adds[rank]}
         codes, dates = map(set, zip(*cells))
-        expected += [(centre, min(dates), max(dates), code, totals(cells).seen) for code in codes]
+        centre, cases = cylinders[best][2], totals(cells).seen
+        expected += [(centre, min(dates), max(dates), code, cases) for code in codes]
     found = geography.space_time_cluster_scan(spark, odd_tables)
     assert tuples(found, *CLUSTER, "cluster_cases") == sorted(expected)
 
