@@ -24,14 +24,15 @@ def train_extractor(
     ``"boilerplate"`` on exceptions inside. Without that, one that has an ``article`` or ``main``
     element is labelled by its markup. Other pages, null ones and repeats teach nothing.
     """
-    sample = (
+    eligible = (
         pages.select(text_or_empty(html).alias("html"))
         .where(F.octet_length("html").between(1, max_page_bytes))
         .withColumn("draw", F.xxhash64("html"))
-        .orderBy("draw")
-        .limit(max_pages)
     )
-    sampled = sorted({row["html"] for row in sample.collect()})
+    # The draw is made among hashes, or every task would send its own best pages.
+    drawn = eligible.select("draw").distinct().orderBy("draw").limit(max_pages)
+    sample = eligible.join(F.broadcast(drawn), "draw").dropDuplicates(["draw"])
+    sampled = sorted(row["html"] for row in sample.collect())
     parsed = map(leaf_blocks, [*starter_pages(), *sampled])
     return fit_crf([(_chain(blocks), labels) for blocks in parsed if (labels := _labels(blocks))])
 
