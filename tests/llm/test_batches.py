@@ -29,7 +29,7 @@ def test_results_stay_with_their_rows_across_slices(spark):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     damaged = F.unhex(F.lit("61ff62")).cast("string")
-    assert spark.range(1).select(text_or_empty(damaged)).first()[0] == "a�b"
+    assert spark.range(1).select(text_or_empty(damaged)).first()[0] == "a\ufffdb"
 
 
 def test_index_ranges():

@@ -104,7 +104,7 @@ def test_hand_labels_teach_a_layout_of_ones_own(spark):
         ('<P title="a > b">x</P></span>y', ["x", "y"]),
         ("a<!-- <p>b</p> -->c<SCRIPT>d</SCRIPT >e<style>f", ["ace"]),
         ("<p hidden>a<p style='display: none'>b</p><svg/>c<svg><text>d</text></svg>", ["c"]),
-        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A�"]),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\ufffd"]),
         ("a" + '<a b="' * 50_001, ["a"]),
     ],
     ids=range(7),

@@ -3,7 +3,6 @@
 import re
 from random import Random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -59,7 +58,7 @@ def test_positions_lengths_and_ties(spark):
         f'🙂é token = "{HEX}"': [("assign", 12, 44), ("hex", 12, 44)],
         "passwd=12345 secret:123456": [("assign", 20, 26)],
         "secret=token = abcdefgh": [],
-        "toKen=abcdefgh token\t=abcdefgh": [],
+        "to\u212aen=abcdefgh token\t=abcdefgh": [],
         f"AKIA{'X' * 15} {HEX[:23]} {HEX.upper()}": [],
     }
     assert spans(spark, list(cases), BASE_RULES) == list(cases.values())

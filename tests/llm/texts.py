@@ -24,9 +24,9 @@ ODD_TEXTS = [
     "one",
     "It's  they'll\n\nWE'RE   done. ",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|><|endoftext|><|endoftext|>",
-    "ΟΔΟΣ İstanbul Straße ǅ ﬁ K é 한",
-    "漢字かな 🙂👩‍👩‍👧 ٣ ½ 12345",
-    "nul\x00 \x1c\x1f \x85 \xa0   　 ​ ﻿ � \U0010ffff",
+    "ΟΔΟΣ İstanbul Straße ǅ ﬁ \u212a e\u0301 \u1112\u1161\u11ab",
+    "漢字かな 🙂👩\u200d👩\u200d👧 ٣ ½ 12345",
+    "nul\x00 \x1c\x1f \x85 \xa0 \u2028 \u3000 \u200b \ufeff \ufffd \U0010ffff",
     "back\\slash </w> x</w>",
 ]
 
