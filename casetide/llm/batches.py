@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Bytes of text, or items of lists, that a model gets at once. A longer value is never cut.
-SLICE_SIZE = 4 * 2**20
+SLICE_SIZE = 2 * 2**20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -36,6 +36,8 @@ def batch_udf(
     def map_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(shared.value, slices(batch))
+        # Arrow would hold on to freed buffers while the worker runs some other model.
+        pa.default_memory_pool().release_unused()
 
     return map_slices
 

@@ -6,7 +6,7 @@ file and broadcast; its size does not depend on the data.
 """
 
 from array import array
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,29 +47,26 @@ def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Data
     return with_fields(docs, text_or_empty(text), _Codec(tokenizer_file).round_trip, ROUND_TRIP)
 
 
+def _packed_word_ids(vocabulary: Vocabulary, word: str) -> bytes:
+    if word in vocabulary.added_ids:
+        return array("i", [vocabulary.added_ids[word]]).tobytes()
+    parts = vocabulary.symbols(word)
+    if len(parts) <= SHORT_WORD_BYTES:
+        parts = merge_by_rank_array(parts, vocabulary.ranks)
+    else:
+        merge_by_heap(parts, vocabulary.ranks)
+    return array("i", [vocabulary.ids[part] for part in parts if part]).tobytes()
+
+
 class _Codec:
     def __init__(self, tokenizer_file: str):
         self._vocabulary = Vocabulary(tokenizer_file)
-
-    @cached_property
-    def _packed_ids(self) -> WordCache:
-        return WordCache(lambda word: array("i", self._word_ids(word)).tobytes())
+        self._packed_ids = WordCache(partial(_packed_word_ids, self._vocabulary))
 
     @cached_property
     def _pieces(self) -> pa.Array:
         return pa.array(self._vocabulary.pieces(), pa.binary())
 
-    def _word_ids(self, word: str) -> list[int]:
-        vocabulary = self._vocabulary
-        if word in vocabulary.added_ids:
-            return [vocabulary.added_ids[word]]
-        parts = vocabulary.symbols(word)
-        if len(parts) <= SHORT_WORD_BYTES:
-            parts = merge_by_rank_array(parts, vocabulary.ranks)
-        else:
-            merge_by_heap(parts, vocabulary.ranks)
-        return [vocabulary.ids[part] for part in parts if part]
-
     def encode(self, texts: pa.Array) -> pa.Array:
         packed_ids = self._packed_ids.__getitem__
         words = map(self._vocabulary.words, texts.to_pylist())

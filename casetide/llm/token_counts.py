@@ -1,7 +1,5 @@
 """Counting the BPE tokens of texts without making their ids, and without a shuffle."""
 
-from functools import cached_property
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -16,24 +14,19 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     No begin or end token is counted, and the string of a special token counts as one. A null or
     empty text has 0. Every row stays, repeated ones too, and a column ``n_tokens`` is replaced.
     """
-    counted = batch_udf(docs.sparkSession, _Counter(tokenizer_file).count, pa.int64())
-    return docs.withColumn("n_tokens", counted(text_or_empty(text)))
-
+    vocabulary = Vocabulary(tokenizer_file)
 
-class _Counter:
-    def __init__(self, tokenizer_file: str):
-        self._vocabulary = Vocabulary(tokenizer_file)
+    def count_word(word: str) -> int:
+        if word in vocabulary.added_ids:
+            return 1
+        symbols = vocabulary.symbols(word)
+        return len(symbols) - merge_by_heap(symbols, vocabulary.ranks)
 
-    @cached_property
-    def _counts(self) -> WordCache:
-        return WordCache(self._count_word)
+    counts = WordCache(count_word)
 
-    def _count_word(self, word: str) -> int:
-        if word in self._vocabulary.added_ids:
-            return 1
-        symbols = self._vocabulary.symbols(word)
-        return len(symbols) - merge_by_heap(symbols, self._vocabulary.ranks)
+    def count(texts: pa.Array) -> pa.Array:
+        words = map(vocabulary.words, texts.to_pylist())
+        return pa.array([sum(map(counts.__getitem__, each)) for each in words], pa.int64())
 
-    def count(self, texts: pa.Array) -> pa.Array:
-        words = map(self._vocabulary.words, texts.to_pylist())
-        return pa.array([sum(map(self._counts.__getitem__, each)) for each in words], pa.int64())
+    counted = batch_udf(docs.sparkSession, count, pa.int64())
+    return docs.withColumn("n_tokens", counted(text_or_empty(text)))

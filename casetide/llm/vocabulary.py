@@ -12,7 +12,7 @@ import regex
 # The words of a ByteLevel pre-tokenizer that brings no pattern of its own.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A worker remembers the outcome for this many words of up to this many characters.
-CACHED_WORDS = 750_000
+CACHED_WORDS = 600_000
 CACHED_WORD_CHARS = 32
 
 
@@ -24,7 +24,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Vocabulary:
     """The tokens, merge ranks and text preparation of one tokenizer file.
 
-    A setting that would change the tokens and is not supported here raises ``ValueError``.
+    A setting that would change the tokens and is not supported here raises ``ValueError``. What is
+    a letter goes by the ``regex`` package, so characters of the very latest Unicode versions may
+    be cut differently than by a library with older tables.
     """
 
     def __init__(self, path: str):
