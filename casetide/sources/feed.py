@@ -43,7 +43,7 @@ def read_feed(
 
     Finding the headers takes a pass over the text. ``same_layout`` saves it, and makes any header
     but the first file's an error. ``multiline`` allows line breaks inside quoted names, at the
-    price that a file is no longer split over tasks.
+    price that a file is no longer split over tasks. An empty file holds no reports.
     """
     return decode_feed(_feed_cells(spark, path, multiline, same_layout))
 
@@ -104,15 +104,15 @@ def _feed_cells(spark: SparkSession, path: str, multiline: bool, same_layout: bo
     """The text cells under their headers, and when their file was ``_modified``."""
     if not same_layout:
         headers = _file_headers(spark, path)
-        differ, faulty = headers.agg(
-            F.min("header") != F.max("header"), F.min(F.expr("if(n_headers = 1, null, file)"))
+        one_layout, faulty = headers.agg(
+            F.min("header") == F.max("header"), F.min(F.expr("if(n_headers = 1, null, file)"))
         ).first()
         if faulty:
             # Read on its own, the file tells which columns it lacks.
             alone = GLOB_CHARACTER.sub(r"\\\g<0>", parse.unquote(faulty))
             read_feed(spark, alone, same_layout=True)
             raise ValueError(f"{faulty} repeats its header")
-        if differ:
+        if not one_layout:
             return _cells_by_own_header(_records(spark, path, multiline), checkpoint(headers))
     cells = spark.read.options(**STRICT_CSV, multiLine=multiline).csv(path)
     return cells.withColumn("_modified", F.col("_metadata.file_modification_time"))
