@@ -1,26 +1,29 @@
 """Finding benchmark items in documents, also when they were reformatted, cut or lightly edited.
 
-The documents are never shuffled. The benchmark is indexed in shards of a bounded number of
-passages; each shard is broadcast, and the documents stream past one shard after the other.
+The benchmark is indexed in shards of a bounded number of passages. Each shard is broadcast, and the
+documents stream past one shard after the other. Only the hits are kept between these passes, and
+the documents are shuffled only if those are too many to broadcast.
 """
 
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from casetide.llm.batches import batch_udf, text_or_empty
 from casetide.llm.qgrams import GAP, PassageIndex
-from casetide.workspace import checkpoint
+from casetide.workspace import counted_checkpoint
 
 LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
+LANES = 64
 _SPACE = ord(" ")
 
 
@@ -34,7 +37,8 @@ class LeakRule:
     character. An item below ``min_chars`` would turn up by chance, and never counts.
 
     ``q`` is the length of the q-grams, which must be below 1 / ``error_rate`` with room to spare.
-    ``shard_passages`` bounds an index, by default to about 50 MB, and does not change the result.
+    ``shard_passages`` bounds an index, by default to about 50 MB, and ``broadcast_hits`` the hits
+    that are broadcast, to about 25 MB. Neither changes the result.
     """
 
     passage_chars: int = 64
@@ -42,6 +46,7 @@ class LeakRule:
     min_chars: int = 24
     q: int = 8
     shard_passages: int = 18_000
+    broadcast_hits: int = 100_000
 
     def __post_init__(self):
         lengths = range(self.min_chars, self.passage_chars + 1)
@@ -58,31 +63,72 @@ def find_leaks(
     nothing. Items that share an id, null included, are reported once. Every document stays,
     repeated ones too, and a column ``leaks`` is replaced.
     """
-    marked = docs.withColumn("leaks", F.array().cast("array<struct<item_id: long, edits: int>>"))
-    for number, found in enumerate(_leaks_by_shard(benchmark, rule, text)):
-        # One pass per shard, so that a worker never holds more than one index.
-        marked = checkpoint(marked) if number else marked
-        marked = marked.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
 
     def is_best(leak: Column, at: Column) -> Column:
         return (at == 0) | ~leak["item_id"].eqNullSafe(F.get("leaks", at - 1)["item_id"])
 
-    return marked.withColumn("leaks", F.filter("leaks", is_best))
+    rows = _with_leaks(docs, benchmark, rule, text).withColumn("leaks", F.sort_array("leaks"))
+    marked = F.col("row").withField("leaks", F.filter("leaks", is_best))
+    return rows.withColumn("row", marked).select("row.*")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), text: str = "text"
 ) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing, with their columns as they are."""
-    for number, found in enumerate(_leaks_by_shard(benchmark, rule, text)):
-        docs = (checkpoint(docs) if number else docs).where(F.size(found) == 0)
-    return docs
+    return _with_leaks(docs, benchmark, rule, text).where(F.size("leaks") == 0).select("row.*")
+
+
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, text: str) -> DataFrame:
+    """Each document as one ``row``, beside the ``leaks`` that all shards find in it."""
+    rows = docs.select(F.struct("*").alias("row"), text_or_empty(text).alias("text"))
+    found = nothing = F.array().cast(from_arrow_type(LEAKS))
+    passes = []
+    for number, in_next_shard in enumerate(_leaks_by_shard(benchmark, rule)):
+        # One pass per shard, so that a worker never holds more than one index.
+        if number:
+            hits = rows.select(_digest().alias("digest"), F.explode(found).alias("leak"))
+            passes.append(counted_checkpoint(hits.distinct()))
+        found = in_next_shard
+    if not passes:
+        return rows.select("row", found.alias("leaks"))
+    hits = reduce(DataFrame.union, [hits for hits, _ in passes])
+    are_few = sum(n_hits for _, n_hits in passes) <= rule.broadcast_hits
+    joined = (_look_up_hits if are_few else _join_hits)(rows, hits)
+    return joined.select("row", F.concat(F.coalesce("hits", nothing), found).alias("leaks"))
+
+
+def _look_up_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Give each row the ``hits`` of its text, which are few enough to send to every task."""
+    per_text = defaultdict(list)
+    for digest, leak in hits.collect():
+        per_text[bytes(digest)].append(tuple(leak))
+
+    def look_up(digests: pa.Array) -> pa.Array:
+        return pa.array(map(per_text.get, digests.to_pylist()), LEAKS)
+
+    return rows.withColumn("hits", batch_udf(rows.sparkSession, look_up, LEAKS)(_digest()))
+
+
+def _join_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """The same by a shuffle, in which the copies of a text are dealt over several lanes."""
+    in_each_lane = (
+        hits.groupBy("digest")
+        .agg(F.collect_list("leak").alias("hits"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    )
+    dealt = rows.withColumns({"digest": _digest(), "lane": F.spark_partition_id() % LANES})
+    return dealt.join(in_each_lane.hint("merge"), ["digest", "lane"], "left")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
 
 
-def _leaks_by_shard(benchmark: DataFrame, rule: LeakRule, text: str) -> Iterator[Column]:
+def _leaks_by_shard(benchmark: DataFrame, rule: LeakRule) -> Iterator[Column]:
     for shard in batched(_passages(benchmark, rule), rule.shard_passages):
         finder = _LeakFinder(shard, rule, _folding_table())
-        yield batch_udf(benchmark.sparkSession, finder.find, LEAKS)(text_or_empty(text))
+        yield batch_udf(benchmark.sparkSession, finder.find, LEAKS)(F.col("text"))
 
 
 def _passages(benchmark: DataFrame, rule: LeakRule) -> Iterator[tuple[int | None, np.ndarray]]:

@@ -113,6 +113,28 @@ def test_dropping_keeps_clean_rows_as_they_are(spark, rule):
     assert "Exchange" not in plan_of(kept)
 
 
+@pytest.mark.parametrize("broadcast_hits", [0, 1_000])
+def test_shards_give_the_result_of_one_index(spark, many_partitions, broadcast_hits):
+    texts = [ITEMS[0]] * 40 + [f"{ITEMS[4]} {ITEMS[1]} {ITEMS[0]}", ITEMS[2], "clean", *ODD_TEXTS]
+    ids = [None, None, 7, 7, *range(len(texts) - 4)]
+    docs = documents(spark, texts, ids).repartition(4)
+    docs = docs.withColumns(dict.fromkeys(["row", "digest", "hits", "lane", "leaks"], F.lit(1)))
+    benchmark = benchmark_of(spark, [*enumerate(ITEMS), (None, ITEMS[0])])
+    in_shards = LeakRule(shard_passages=12, broadcast_hits=broadcast_hits)
+    whole, sharded = find_leaks(docs, benchmark), find_leaks(docs, benchmark, in_shards)
+    assert sharded.columns == docs.columns
+    assert sorted(map(str, sharded.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_the_passes_over_a_corpus_do_not_copy_it(spark, tmp_path):
+    documents(spark, [ITEMS[0], "clean"]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    benchmark = benchmark_of(spark, enumerate(ITEMS))
+    kept = drop_contaminated(docs, benchmark, LeakRule(shard_passages=12))
+    assert sorted(kept.inputFiles()) == sorted(docs.inputFiles())
+    assert [row.text for row in kept.collect()] == ["clean"]
+
+
 def test_a_budget_that_the_lemma_cannot_filter_is_refused():
     with pytest.raises(ValueError, match="q-gram"):
         LeakRule(error_rate=0.2)
