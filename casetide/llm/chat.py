@@ -107,7 +107,8 @@ def format_chats(
     spread over tasks and comes in parts of at most that many turns. The columns are ``conv_id``,
     ``first_position`` (turns before this part), ``n_turns``, ``first_violation`` (the position of
     the part's first turn out of order, or null), ``finished`` (the whole conversation ends in a
-    final state), ``segments`` (``text`` and ``loss``) and ``text`` (the segments joined).
+    final state), ``whole`` (it has no other part), ``segments`` (``text`` and ``loss``) and
+    ``text`` (the segments joined).
 
     A turn out of order is reported and formatted like any other. A null role or text is empty, and
     an unknown role leaves the state as it was. Null turn numbers come last, ties go by role and
@@ -132,6 +133,7 @@ def format_chats(
         (F.col("turns_before") + index).alias("position"),
         template.allows(state_before, role).alias("allowed"),
         F.col("end_state").isin(*template.final_states).alias("finished"),
+        "total_turns",
         template.segments(role, F.col("text")).alias("segments"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "segments")))
@@ -140,6 +142,7 @@ def format_chats(
         F.count("*").alias("n_turns"),
         F.min(F.when(~F.col("allowed"), F.col("position"))).alias("first_violation"),
         F.bool_and("finished").alias("finished"),
+        (F.count("*") == F.max("total_turns")).alias("whole"),
         F.flatten(in_order["segments"]).alias("segments"),
     )
     joined = F.array_join("segments.text", "").alias("text")
@@ -159,6 +162,7 @@ def _block_entries(rows: DataFrame) -> DataFrame:
     return blocks.select(
         "block",
         F.coalesce(F.sum("n_turns").over(earlier), F.lit(0)).alias("turns_before"),
+        F.sum("n_turns").over(whole).alias("total_turns"),
         F.coalesce(last_state.over(earlier), F.lit(START)).alias("entry_state"),
         F.coalesce(last_state.over(whole), F.lit(START)).alias("end_state"),
     )
@@ -168,24 +172,37 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame
     """Digests per conversation of what ``format_chats`` wrote, to hold against the source.
 
     ``turns_sha256`` covers role, newline, text, newline for each turn that is read back from the
-    text, and ``loss_sha256`` the unescaped text under the mask. SHA-256 cannot be put together from
-    parts, so here, unlike in formatting, one conversation's text must fit in one task.
+    text, and ``loss_sha256`` the unescaped text under the mask. A conversation of one part is
+    digested where it lies. SHA-256 cannot be put together from parts, so the text of a longer one
+    is shuffled and, unlike in formatting, must fit in one task.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = parts.withColumn("turns", template.read_turns(F.col("text"))).withColumns(
         {"plain": F.array_join(lines, ""), "loss": loss_text(F.col("segments"))}
     )
 
+    def digest_if_whole(column: str) -> Column:
+        return F.when(F.col("whole"), F.sha2(column, 256)).otherwise(F.col(column))
+
     def digest(column: str) -> Column:
         in_order = F.sort_array(F.collect_list(F.struct("first_position", column)))
-        return F.sha2(F.array_join(in_order[column], ""), 256)
-
-    return read_back.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest("plain").alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        digest("loss").alias("loss_sha256"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+        joined = F.array_join(in_order[column], "")
+        return F.when(F.bool_and("whole"), joined).otherwise(F.sha2(joined, 256))
+
+    summaries = {
+        "n_turns": F.size("turns"),
+        "plain_piece": digest_if_whole("plain"),
+        "loss_chars": F.length("loss"),
+        "loss_piece": digest_if_whole("loss"),
+        "formatted_chars": F.length("text"),
+    }
+    by_conversation = read_back.withColumns(summaries).groupBy("conv_id")
+    return by_conversation.agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("plain_piece").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("loss_piece").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
         F.min("first_violation").isNull().alias("valid_order"),
         F.min("first_violation").alias("first_violation"),
         F.bool_and("finished").alias("finished"),

@@ -117,6 +117,15 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts_by_many_tasks(spark,
     assert audit_chats(parts).first().valid_order
 
 
+def test_only_a_conversation_of_one_part_is_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 1, 2], 3: [7, 7, 7], 4: [8], 5: [1, 2]}
+    rows = [(conv_id, turn, "assistant", "a") for conv_id in numbers for turn in numbers[conv_id]]
+    parts = format_chats(turns_of(spark, rows), turns_per_part=2)
+    assert tuples(parts.where("whole"), "conv_id") == [(1,), (4,)]
+    conversations = [[("assistant", "a")] * len(turns) for turns in numbers.values()]
+    assert audited(parts) == list(map(digests, conversations))
+
+
 def test_formatting_runs_no_python(spark):
     plan = plan_of(audit_chats(format_chats(turns_of(spark, [(1, 0, "user", "q")]))))
     assert not any(step in plan for step in ("Python", "Pandas", "Arrow", "NestedLoop"))
