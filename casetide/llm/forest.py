@@ -6,13 +6,17 @@ the smallest angle (Neyshabur and Srebro, 2015).
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
 from casetide.llm.batches import index_ranges
 
 STRING_BITS = 32
-HASHED_ROWS = 1_024
+# Rows are hashed and scored so many at a time, which keeps them in the processor's cache.
+CACHED_ROWS = 240
+# A prefix that so many rows of a tree share by chance is shortened one bit at a time.
+BUCKET_ROWS = 8
 
 
 class Forest:
@@ -25,8 +29,7 @@ class Forest:
         shape = vectors.shape[1] + 1, n_trees * STRING_BITS
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         lifted = np.column_stack([vectors / self._radius, np.sqrt(1 - (norms / self._radius) ** 2)])
-        parts = np.split(lifted, range(HASHED_ROWS, len(lifted), HASHED_ROWS))
-        trees = np.concatenate([self._hash(part) for part in parts]).T.copy()
+        trees = np.concatenate([self._hash(part) for part in _parts(lifted)]).T.copy()
         self._rows = np.argsort(trees).astype(np.int32).ravel()
         trees.sort()
         self._strings = trees.ravel()
@@ -40,27 +43,26 @@ class Forest:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact inner products of the ``k`` best rows found, besides ``query_id``.
 
-        All trees ascend together, one bit at a time. They stop when a row as good as the k-th best
-        so far would have been met with probability ``recall`` (Aumüller et al., 2019), which at
-        the root, where every row has been met, is certain.
+        All trees ascend together. They stop when a row as good as the k-th best so far would have
+        been met with probability ``recall`` (Aumüller et al., 2019), which at the root, where
+        every row has been met, is certain.
         """
         norm = math.hypot(*query)
         strings = self._hash(np.append(query / norm, 0))
         low = high = np.searchsorted(self._strings, strings)
         unmet = self._ids != query_id
         ids, scores = self._ids[:0], np.empty(0)
-        for depth in range(self._longest_prefix(strings, low), -1, -1):
+        for depth in self._ascent(self._longest_prefix(strings, low)):
             tail = (1 << STRING_BITS - depth) - 1
             wider_low = np.searchsorted(self._strings, strings & ~tail)
             wider_high = np.searchsorted(self._strings, strings | tail, "right")
             starts, ends = np.append(wider_low, high), np.append(low, wider_high)
             low, high = wider_low, wider_high
             reached = np.zeros_like(unmet)
-            reached[self._rows[index_ranges(starts, ends - starts)]] = True
+            reached.put(self._rows.take(index_ranges(starts, ends - starts)), True)
             rows = np.flatnonzero(reached & unmet)
             unmet[rows] = False
-            # Unlike a matrix product, this rounds equal rows equally, which keeps ties exact.
-            products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+            products = np.concatenate([self._products(part, query) for part in _parts(rows)])
             ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, products), k)
             if len(ids) == k and self._chance(scores[-1] / norm / self._radius, depth) > recall:
                 break
@@ -71,12 +73,27 @@ class Forest:
         beside = self._strings.take([places - 1, places], mode="clip")
         return STRING_BITS - int((beside ^ strings).min()).bit_length()
 
+    def _ascent(self, depth: int) -> Iterator[int]:
+        """Prefix lengths up to the root, in long strides while they would add next to no rows."""
+        crowded = (len(self._ids) // BUCKET_ROWS).bit_length()
+        while depth >= 0:
+            yield depth
+            depth -= max((depth - crowded + 1) // 2, 1)
+
+    def _products(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Unlike a matrix product, this rounds equal rows equally, which keeps ties exact."""
+        return np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+
     def _chance(self, cosine: float, depth: int) -> float:
         """The probability that a row at this cosine shares ``depth`` bits in at least one tree."""
         same_side = 1 - math.acos(max(-1, min(cosine, 1))) / math.pi
         return 1 - (1 - same_side**depth) ** self._n_trees
 
 
+def _parts(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + CACHED_ROWS] for start in range(0, len(rows) or 1, CACHED_ROWS)]
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     if len(scores) > k:
         contending = scores >= np.partition(scores, -k)[-k]
