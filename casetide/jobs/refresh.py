@@ -5,15 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.functions.dates import window_dates
 from casetide.jobs.stores import WINDOW_KEY, dates_within_reach
 from casetide.operators import corrections
 from casetide.operators.corrections import CELL_SCHEMA, DAY
-from casetide.operators.windows import window_statistics
 from casetide.sources.stored import KeyedTable, StoredTable
 from casetide.workspace import checkpoint
 
 FIGURES = ["n_days", "cases", "cases_avg", "cases_stddev"]
+OUTCOMES = ("inserted", "updated", "deleted")
 _KEY_SCHEMA = "municipality string, window_date date"
 _FIGURE_SCHEMA = ", ".join(f"{name} bigint" for name in FIGURES)
 WINDOW_SCHEMA = f"{_KEY_SCHEMA}, {_FIGURE_SCHEMA}"
@@ -40,7 +39,7 @@ class RefreshedStatistics:
         if not self._cells.has(change):
             self._cells.commit(change, self._revised_cells(reports, issued))
         if not self.log.has(change):
-            changed = self._changed_windows(self._cells.read_change(change))
+            changed = self._changed_windows(change)
             self.log.commit(change, changed.withColumn("run_date", F.lit(run_date)))
         self._windows.commit(change, self.log.read_change(change))
 
@@ -54,18 +53,22 @@ class RefreshedStatistics:
         stored = self._cells.read(dates_within_reach(named, 0)).join(named, DAY, "left_semi")
         return corrections.revised_cells(stored.unionByName(added), issued)
 
-    def _changed_windows(self, days: DataFrame) -> DataFrame:
-        dates = dates_within_reach(days)
-        places = days.select("municipality").distinct()
-        near = self._cells.read(dates).join(places, "municipality", "left_semi")
-        computed = window_statistics(corrections.daily_counts_of(near), measures=["cases"])
-        stored = self._windows.read(dates).join(places, "municipality", "left_semi")
-        old, new = F.col("old"), F.col("new")
-        outcome = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("deleted")
-        touched = days.select("municipality", window_dates("report_date").alias("window_date"))
-        touched = touched.distinct()
-        for side, windows in {"old": stored.dropna(), "new": computed}.items():
-            figures = windows.select(*WINDOW_KEY, F.struct(*FIGURES).alias(side))
-            touched = touched.join(figures, WINDOW_KEY, "left")
-        changed = touched.where(~old.eqNullSafe(new))
-        return changed.select(*WINDOW_KEY, outcome.alias("outcome"), "new.*")
+    def _changed_windows(self, change: str) -> DataFrame:
+        """Old and new windows both follow from the cells, in one shuffle by municipality."""
+        revised = self._cells.read_change(change)
+        earlier = self._cells.read(dates_within_reach(revised), before=change)
+        cases, is_revised = corrections.day_cases(), F.col("is_revised")
+        days = (
+            earlier.join(revised.select("municipality").distinct(), "municipality", "left_semi")
+            .withColumn("is_revised", F.lit(False))
+            .unionByName(revised.withColumn("is_revised", F.lit(True)))
+            .select(*DAY, is_revised, cases.alias("cases"))
+            .repartition("municipality")
+            .groupBy(*DAY)
+            .agg(
+                F.max(F.when(~is_revised, F.col("cases"))).alias("old"),
+                F.max_by("cases", is_revised).alias("new"),
+            )
+        )
+        changed = corrections.differing_windows(days, {name: name for name in FIGURES}, OUTCOMES)
+        return changed.withColumnsRenamed({f"new_{name}": name for name in FIGURES})

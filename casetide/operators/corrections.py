@@ -6,6 +6,8 @@ tells which correction last set it. Comparing versions makes the outcome indepen
 in which corrections arrive, and of how often they do.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,38 +89,45 @@ def daily_counts_of(cells: DataFrame) -> DataFrame:
 
 
 def restated_windows(reports: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The windows whose case statistics the corrections add, change or remove, old beside new.
-
-    Only the days within a window's reach of a day that differs are put into windows.
-    """
-    before = [F.col(measure) for measure in MEASURES]
+    """The windows whose case statistics the corrections add, change or remove, old beside new."""
     after = [F.nvl2(f"{measure}_fix", f"{measure}_fix.total", measure) for measure in MEASURES]
-    within_reach = dates_between(1 - WINDOW_DAYS, WINDOW_DAYS - 1, "municipality")
     days = (
         reported_cells(reports)
         .join(newest_corrections(corrections), DAY, "full")
-        .select(*DAY, _day_cases(before).alias("old"), _day_cases(after).alias("new"))
-        .withColumn("differs", ~F.col("old").eqNullSafe(F.col("new")))
+        .select(*DAY, day_cases().alias("old"), day_cases(after).alias("new"))
+    )
+    figures = {"cases": "cases", "avg": "cases_avg", "stddev": "cases_stddev"}
+    return differing_windows(days, figures, outcomes=("added", "changed", "removed"))
+
+
+def differing_windows(
+    days: DataFrame, figures: Mapping[str, str], outcomes: tuple[str, str, str]
+) -> DataFrame:
+    """From each day's ``old`` and ``new`` cases (null: no such day) to the windows that differ.
+
+    ``figures`` names the statistics to compare, which come as ``old_<name>`` and ``new_<name>``.
+    ``outcomes`` has the words for a window that appears, changes and disappears. Only the days
+    within a window's reach of a day that differs are needed, and put into windows.
+    """
+    within_reach = dates_between(1 - WINDOW_DAYS, WINDOW_DAYS - 1, "municipality")
+    sides = (
+        days.withColumn("differs", ~F.col("old").eqNullSafe(F.col("new")))
         .withColumn("needed", F.max("differs").over(within_reach))
         .where("needed")
         # Unlike ``unpivot``, this keeps the partitioning by municipality for the steps below.
         .selectExpr(*DAY, "stack(2, 'old', old, 'new', new) as (side, cases)")
         .where(F.col("cases").isNotNull())
     )
-    figures = {"cases": "cases", "avg": "cases_avg", "stddev": "cases_stddev"}
     side_by_side = [
         F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{side}_{figure}")
         for side in ("old", "new")
         for figure, column in figures.items()
     ]
     old, new = ([f"{side}_{figure}" for figure in figures] for side in ("old", "new"))
-    outcome = (
-        F.when(F.col("old_cases").isNull(), "added")
-        .when(F.col("new_cases").isNull(), "removed")
-        .otherwise("changed")
-    )
+    appears, changes, disappears = outcomes
+    outcome = F.nvl2(old[0], F.nvl2(new[0], F.lit(changes), F.lit(disappears)), F.lit(appears))
     return (
-        window_statistics(days, ["municipality", "side"], ["cases"])
+        window_statistics(sides, ["municipality", "side"], ["cases"])
         .groupBy("municipality", "window_date")
         .agg(*side_by_side)
         .where(F.array(*old) != F.array(*new))
@@ -126,7 +135,7 @@ def restated_windows(reports: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-def _day_cases(cells: list[Column]) -> Column:
+def day_cases(cells: Sequence[Column | str] = MEASURES) -> Column:
     """A day's cases; null if it has no cell at all and so doesn't exist."""
     cases = cells[MEASURES.index("cases")]
     return F.when(F.coalesce(*cells).isNotNull(), F.coalesce(cases, F.lit(0)))
