@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     COUNT_STATE_ROWS: "false",
+    # With a class loader of its own, a stream compiles again the code that its session already has.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # An output and its progress folder each hold an empty file of this name, followed by one id.
 PAIR_MARK = "_stream-"
