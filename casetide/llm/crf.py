@@ -46,7 +46,7 @@ def fit_crf(
     examples: Sequence[tuple[Chain, Sequence[bool]]],
     steps: int = 120,
     rate: float = 0.3,
-    penalty: float = 0.1,
+    penalty: float = 0.3,
 ) -> Crf:
     """Maximize the conditional likelihood of the labels, less an L2 ``penalty``, with Adam."""
     likelihood = Likelihood(examples)

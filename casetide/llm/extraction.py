@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from casetide.llm.batches import batch_udf, text_or_empty
 from casetide.llm.crf import Chain, Crf, fit_crf
-from casetide.llm.page_blocks import Block, block_features, leaf_blocks
+from casetide.llm.page_blocks import Block
+from casetide.llm.page_layout import block_features, page_blocks
 from casetide.llm.starter_pages import starter_pages
 
 
@@ -33,7 +34,7 @@ def train_extractor(
     drawn = eligible.select("draw").distinct().orderBy("draw").limit(max_pages)
     sample = eligible.join(F.broadcast(drawn), "draw").dropDuplicates(["draw"])
     sampled = sorted(row["html"] for row in sample.collect())
-    parsed = map(leaf_blocks, [*starter_pages(), *sampled])
+    parsed = map(page_blocks, [*starter_pages(), *sampled])
     return fit_crf([(_chain(blocks), labels) for blocks in parsed if (labels := _labels(blocks))])
 
 
@@ -53,7 +54,7 @@ def extract_main_text(pages: DataFrame, model: Crf, html: str = "html") -> DataF
 
 
 def _main_text(page: str, model: Crf) -> str:
-    blocks = leaf_blocks(page)
+    blocks = page_blocks(page)
     return " ".join(block.text for block, main in zip(blocks, model.decode(_chain(blocks))) if main)
 
 

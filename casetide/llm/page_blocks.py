@@ -1,13 +1,14 @@
-"""Cutting a web page into the text blocks at the leaves of its DOM, and describing each of them."""
+"""Cutting a web page into the text blocks at the leaves of its DOM."""
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
+from collections.abc import Collection
 from typing import NamedTuple
 
 # On a labelled page, data-label="main" or "boilerplate" labels all text inside an element.
 LABEL_ATTRIBUTE = "data-label"
-# So many different tags describe a block, which keeps endless nests of invented ones cheap.
+# So many different tags, and so many regions, describe a block. That keeps endless nests cheap.
 MAX_ANCESTOR_FEATURES = 32
 
 # HTML's elements that flow inside a line, that have no content, and whose content is not shown.
@@ -42,6 +43,8 @@ REGION_WORDS = {
     "header": "header logo masthead topbar",
     "content": "article content entry main post story",
 }
+# A header that is also named by one of these words is that of the article, not of the site.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -67,28 +70,45 @@ class Element(NamedTuple):
     block_tag: str = ""
     # Where in the page the innermost block element starts, and the two block elements around it.
     path: tuple[int, int, int] = (-1, -1, -1)
+    # How many block elements are open, in all and down to the ``article`` or other content region.
+    depth: int = 0
+    content_depth: int = 0
+    # Equal for a page's elements that are reached through the same tags, classes and table cells.
+    signature: int = 0
     ancestry: frozenset[str] = frozenset()
     regions: frozenset[str] = frozenset()
     innermost_region: str = ""
+    # Where the ancestors start that are named as boilerplate, other than as a header.
+    named: tuple[int, ...] = ()
     linked: bool = False
     hidden: bool = False
     label: str = ""
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, in the ``element`` that holds most of it."""
+    """Text between two block-level tags, in the ``element`` that holds most of it.
+
+    ``shared`` is the number of block elements that hold both this block and the one before it.
+    """
 
     text: str
     element: Element
     link_share: float
+    shared: int
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.link_share)
 
-def leaf_blocks(page: str) -> list[Block]:
+
+def leaf_blocks(page: str, wrappers: Collection[int] = ()) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
-    Any text is accepted, in linear time: missing end tags are implied and stray ones ignored.
+    Any text is accepted, in linear time: missing end tags are implied and stray ones ignored. The
+    elements that start at ``wrappers`` are not boilerplate, whatever their names say.
     """
-    tree, blocks, pieces, at = _OpenElements(), [], [], 0
+    tree, blocks, pieces, at = _OpenElements(wrappers), [], [], 0
 
     def add_text(text: str) -> None:
         if text and not tree.current.hidden:
@@ -99,7 +119,7 @@ def leaf_blocks(page: str) -> list[Block]:
         if pieces and (text := " ".join("".join(piece for piece, _ in pieces).split())):
             element = max(pieces, key=lambda each: len(each[0].strip()))[1]
             linked = sum(len(piece.strip()) for piece, holder in pieces if holder.linked)
-            blocks.append(Block(text, element, min(linked / len(text), 1)))
+            blocks.append(Block(text, element, min(linked / len(text), 1), tree.stayed_open()))
         pieces.clear()
 
     for markup in _MARKUP.finditer(page):
@@ -118,47 +138,14 @@ def leaf_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """For each block, the names of what holds for its ancestors, its text and its place.
-
-    The core is the element whose children hold the most unlinked text outside regions of
-    boilerplate. It points to the article where the markup names no regions.
-    """
-    prose = Counter()
-    for text, element, link_share in blocks:
-        if element.innermost_region in ("", "content") and "comments" not in element.regions:
-            prose[element.path[1]] += len(text) * (1 - link_share)
-    core = max(prose, key=prose.get, default=None)
-    features, place = [], "before"
-    for text, element, link_share in blocks:
-        if core in element.path:
-            place = f"within {element.path.index(core)}"
-        elif place != "before":
-            place = "after"
-        features.append(
-            [
-                "bias",
-                *[f"ancestor {tag}" for tag in element.ancestry],
-                *[f"region {region}" for region in element.regions],
-                f"innermost {element.innermost_region}",
-                f"leaf {element.block_tag}",
-                f"leaf {element.block_tag} in content {'content' in element.regions}",
-                f"length {min(len(text).bit_length(), 10)}",
-                f"links {round(4 * link_share)}",
-                f"sentence {text[-1] in '.!?…。'}",
-                f"copyright {'©' in text}",
-                f"core {place}",
-            ]
-        )
-    return features
-
-
 class _OpenElements:
     """The stack of open elements, with the places on it of each tag."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int]):
+        self._wrappers = wrappers
         self._stack = [Element()]
         self._places = defaultdict(lambda: [0])
+        self._least_depth = 0
         self.current = self._stack[0]
 
     def open(self, tag: str, attribute_text: str, position: int) -> None:
@@ -171,7 +158,8 @@ class _OpenElements:
                 self.close(innermost)
         if tag in UNSHOWN and attribute_text.endswith("/"):
             return
-        self.current = _child(self.current, tag, attribute_text, position)
+        is_wrapper = position in self._wrappers
+        self.current = _child(self.current, tag, attribute_text, position, is_wrapper)
         self._places[tag].append(len(self._stack))
         self._stack.append(self.current)
 
@@ -180,24 +168,46 @@ class _OpenElements:
             while len(self._stack) > place:
                 self._places[self._stack.pop().tag].pop()
             self.current = self._stack[-1]
+            self._least_depth = min(self._least_depth, self.current.depth)
+
+    def stayed_open(self) -> int:
+        """How many block elements have been open ever since this was last asked."""
+        depth, self._least_depth = self._least_depth, self.current.depth
+        return depth
 
 
-def _child(parent: Element, tag: str, attribute_text: str, position: int) -> Element:
+def _child(
+    parent: Element, tag: str, attribute_text: str, position: int, is_wrapper: bool
+) -> Element:
     pairs = _ATTRIBUTE.findall(attribute_text)
     attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
     names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
     words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
+    if is_wrapper:
+        words &= _REGIONS["content"]
     region = next((name for name, cues in _REGIONS.items() if not cues.isdisjoint(words)), "")
+    regions = parent.regions | {region} if region else parent.regions
+    if region == "header" and words & ARTICLE_WORDS:
+        regions |= {"content"}
     invisible = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     inline = tag in INLINE
-    describes = not inline and len(parent.ancestry) < MAX_ANCESTOR_FEATURES
+    depth = parent.depth + (not inline)
+    signature = hash((parent.signature, tag, attributes.get("class"), tag == "td" and position))
+    opens_content = tag == "article" or region == "content" and "article" not in parent.ancestry
+    is_telling = not inline and (region or not is_wrapper)
+    describes = is_telling and len(parent.ancestry) < MAX_ANCESTOR_FEATURES
+    is_named = region not in ("", "header", "content") and len(parent.named) < MAX_ANCESTOR_FEATURES
     return Element(
         tag=tag,
         block_tag=parent.block_tag if inline else tag,
         path=parent.path if inline else (position, *parent.path[:2]),
+        depth=depth,
+        content_depth=depth if opens_content else parent.content_depth,
+        signature=parent.signature if inline else signature,
         ancestry=parent.ancestry | {tag} if describes else parent.ancestry,
-        regions=parent.regions | {region} if region else parent.regions,
+        regions=regions,
         innermost_region=region or parent.innermost_region,
+        named=(*parent.named, position) if is_named else parent.named,
         linked=parent.linked or tag == "a" and "href" in attributes,
         hidden=parent.hidden or invisible or tag in UNSHOWN,
         label=attributes.get(LABEL_ATTRIBUTE, parent.label),

@@ -17,10 +17,12 @@ SEMANTIC_TAGS = {
     "footer": "footer",
 }
 # Regions are marked by those elements, by class names, or not at all.
-STYLES = ("semantic", "named", "semantic", "named", "plain")
+STYLES = ("semantic", "named", "plain", "semantic", "plain")
+MAIN = f'{LABEL_ATTRIBUTE}="main"'
+BOILERPLATE = f'{LABEL_ATTRIBUTE}="boilerplate"'
 
 
-def starter_pages(count: int = 300, seed: int = 0) -> list[str]:
+def starter_pages(count: int = 900, seed: int = 0) -> list[str]:
     """Pages that mix the usual regions around, and inside, an article."""
     random = Random(seed)
     return [_Layout(random, STYLES[at % len(STYLES)]).page() for at in range(count)]
@@ -29,39 +31,59 @@ def starter_pages(count: int = 300, seed: int = 0) -> list[str]:
 class _Layout:
     def __init__(self, random: Random, style: str):
         self._random, self._style = random, style
+        self._has_classes = self._happens(0.5)
 
     def page(self) -> str:
-        middle = self._article() if self._random.random() < 0.95 else ""
+        middle = self._article() if self._happens(0.95) else ""
         middle = self._some("menu", "advert", chance=0.2) + middle + self._some("comments", "form")
         if self._style != "plain":
             wrappers = ["{}", "<main>{}</main>", '<div id="content">{}</div>']
-            middle = self._random.choice(wrappers).format(middle)
+            middle = self._one_of(*wrappers).format(middle + self._some("sidebar", chance=0.3))
         before = self._some("notice", "header", "menu", "advert")
         before += self._some("sidebar", chance=0.2)
         after = self._some("sidebar", "advert", "notice") + self._some("footer", chance=0.8)
         wrappers = ["{}", "{}", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]
-        if self._style == "semantic" and self._random.random() < 0.1:
+        if self._style == "semantic" and self._happens(0.1):
             wrappers = ["<form>{}</form>", '<div class="with-sidebar">{}</div>']
-        page = self._random.choice(wrappers).format(before + middle + after)
-        return f'<div {LABEL_ATTRIBUTE}="boilerplate">{page}</div>'
+        return f"<div {BOILERPLATE}>{self._one_of(*wrappers).format(before + middle + after)}</div>"
 
     def _article(self) -> str:
-        random, marked = self._random, self._style != "plain"
-        title = f'<h1 {LABEL_ATTRIBUTE}="main">{self._words(1, 12)}</h1>'
-        parts = [random.choice([title, title, title, f"<header>{title}</header>" * marked, ""])]
-        for _ in range(random.randint(1 if marked else 4, 10)):
-            parts.append(self._body_part(marked))
-            if marked:
-                parts.append(self._some(*[*REGION_WORDS][:-1], chance=0.025))
-        return self._region("content", "".join(parts), "main")
+        marked, level = self._style != "plain", self._one_of(1, 1, 1, 2)
+        title = f"<h{level} {MAIN}>{self._words(1, 12)}</h{level}>"
+        n_parts = self._random.randint(1 if marked else 3, 10)
+        if not marked and self._happens(0.12):
+            paragraphs = "".join(f"<p>{self._prose(8, 120)}</p>" for _ in range(n_parts))
+            # An inline element labels these blocks without giving them a parent of their own.
+            return f"<font {MAIN}>{title}{paragraphs}</font>"
+        headed = self._one_of("<header>{}</header>", '<div class="post-header">{}</div>')
+        title = self._one_of(title, title, title, headed.format(title) if marked else title, "")
+        body = self._arranged([self._body_part(marked) + self._insertion() for _ in range(n_parts)])
+        if self._happens(0.1):
+            body += f"<font {BOILERPLATE}><h2>Comments</h2>{self._thread(100)}</font>"
+        if marked and self._happens(0.1):
+            return f"<main>{title}{self._region('content', body, MAIN, self._style)}</main>"
+        return self._region("content", title + body, MAIN, self._style)
+
+    def _arranged(self, parts: list[str]) -> str:
+        """The parts as they are, or wrapped in one or several elements, or text without ``p``."""
+        if self._happens(0.15):
+            paragraph = self._one_of("{}<br><br>", "<div>{}</div>")
+            return "".join(paragraph.format(self._prose(5, 120)) for _ in parts)
+        if self._happens(0.55):
+            return "".join(parts)
+        size, tag = self._one_of(1, 2, 4, len(parts)), self._one_of("div", "div", "section")
+        opening = f"<{tag}{self._meaningless_class()}>"
+        groups = ["".join(parts[at : at + size]) for at in range(0, len(parts), size)]
+        return "".join(f"{opening}{group}</{tag}>" for group in groups)
 
     def _body_part(self, marked: bool) -> str:
-        short, prose = self._words(1, 8), self._prose(1 if marked else 15, 120)
+        short, prose = self._words(1, 8), self._prose(1 if marked else 8, 120)
         rarer = [
             f"<h2>{short}</h2><p>{prose}</p>",
             f"<section><h3>{short}</h3><p>{prose}</p></section>",
             f"<p>{prose} {self._link()} {short}</p>",
             f"<p>{self._link()}</p>" if marked else f"<p>{prose}</p>",
+            f"<p>&copy; {short}</p>" if marked else f"<p>{short}</p>",
             f"<ul><li>{short}</li><li>{self._prose(2, 20)}</li></ul>",
             f"<ol><li>{self._prose(2, 20)}</li><li>{short}</li></ol>",
             f"<blockquote><p>{prose}</p></blockquote>",
@@ -70,50 +92,77 @@ class _Layout:
             f"<figure><figcaption>{short}</figcaption></figure>",
             f"<table><tr><th>{short}</th><td>{self._words(1, 4)}</td></tr></table>",
         ]
-        return f"<p>{prose}</p>" if self._random.random() < 0.6 else self._random.choice(rarer)
+        return f"<p>{prose}</p>" if self._happens(0.6) else self._one_of(*rarer)
 
-    def _some(self, *regions: str, chance: float = 0.5) -> str:
-        chosen = [region for region in regions if self._random.random() < chance]
-        return "".join(self._region(each, self._filling(each), "boilerplate") for each in chosen)
+    def _insertion(self) -> str:
+        """Boilerplate in the midst of an article, which only its markup or its links give away."""
+        if self._happens(0.03):
+            links = " | ".join(self._link() for _ in range(self._one_of(1, 4)))
+            return f"<div {BOILERPLATE}>{links}</div>"
+        style = self._one_of("semantic", "named")
+        chosen = [region for region in [*REGION_WORDS][:-1] if self._happens(0.02)]
+        return "".join(self._boilerplate(region, style) for region in chosen)
 
-    def _filling(self, region: str) -> str:
-        random, marked = self._random, self._style != "plain"
-        short, prose = self._words(1, 4), self._prose(3, 100 if marked else 25)
-        links = [self._link() for _ in range(random.randint(2, 6))]
+    def _some(self, *regions: str, chance: float = 0.5) -> str:
+        """Boilerplate around an article, mostly marked in the style of the page."""
+        chosen = [region for region in regions if self._happens(chance)]
+        styles = [self._style if self._happens(0.7) else self._one_of(*STYLES) for _ in chosen]
+        return "".join(map(self._boilerplate, chosen, styles))
+
+    def _boilerplate(self, region: str, style: str) -> str:
+        marked = style != "plain"
+        short, prose = self._words(1, 4), self._prose(3, 100 if marked else 40)
+        links = [self._link() for _ in range(self._random.randint(2, 6))]
         link_list = f"<ul><li>{'<li>'.join(links)}</ul>"
-        comment = random.choice(["<p>{}</p>", "<ol><li>{}</ol>", "<div><b>name</b><p>{}</div>"])
-        if marked and random.random() < 0.3:
-            comment = "<article><h4>name</h4><p>{}</p></article>"
-        thread = "".join(comment.format(self._prose(3, 100 if marked else 25)) for _ in links)
+        thread = self._thread(100, as_articles=self._happens(0.3)) if marked else self._thread(50)
+        tag = "article" if self._style == "semantic" else "div"
+        teasers = "".join(f"<{tag}><h3>{to}</h3><p>{self._prose(5, 25)}</{tag}>" for to in links)
+        about = self._one_of(f"<h2>{short}</h2><p>{prose}</p>", prose)
         choices = {
             "header": [f"<h1>{short}</h1>", f"<p>{prose}</p>", links[0] + link_list, short],
             "menu": [link_list, " | ".join(links), f"<p>{short}</p>{link_list}"],
-            "sidebar": [f"<h3>{short}</h3>{link_list}", f"<h2>{short}</h2><p>{prose}</p>", prose],
-            "advert": [prose, f"<p>{prose}</p>", links[0]],
-            "notice": [prose, f"<p>{prose} {links[0]}</p><button>{short}</button>"],
+            "sidebar": [f"<h3>{short}</h3>{link_list}", about, about, teasers],
+            "advert": [prose, f"<p>{prose}</p>", links[0], f"Sponsored: {short}"],
+            "notice": [prose, f"<p>{prose} {links[0]}</p><button>OK</button>", "We use cookies."],
             "form": [f"<label>{short}</label><input><button>{short}</button>", f"<p>{prose}</p>"],
-            "comments": [thread, f"<h2>{short}</h2>{thread}"],
+            "comments": [thread, f"<h2>{short}</h2>{thread}", f"<h3>Comments</h3>{thread}"],
             "footer": [f"&copy; {prose}", f"<p>{prose}</p>", f"{link_list}<p>&copy; {short}</p>"],
         }
-        return random.choice(choices[region])
+        return self._region(region, self._one_of(*choices[region]), BOILERPLATE, style)
+
+    def _thread(self, most_words: int, as_articles: bool = False) -> str:
+        comment = self._one_of("<p>{}</p>", "<ol><li>{}</ol>", "<div><b>name</b><p>{}</div>")
+        if as_articles:
+            comment = "<article><h4>name</h4><p>{}</p></article>"
+        n_comments = self._random.randint(2, 6)
+        return "".join(comment.format(self._prose(3, most_words)) for _ in range(n_comments))
 
-    def _region(self, region: str, filling: str, label: str) -> str:
-        tag, named = "div", ""
-        if self._style == "semantic" and region in SEMANTIC_TAGS:
+    def _region(self, region: str, filling: str, label: str, style: str) -> str:
+        tag, named = "div", self._meaningless_class()
+        if style == "semantic" and region in SEMANTIC_TAGS:
             tag = SEMANTIC_TAGS[region]
-        elif self._style != "plain":
-            tag = self._random.choice(["div", "div", "section"])
-            named = f' class="{self._random.choice(REGION_WORDS[region].split())}"'
-            tag = self._random.choice([tag, "p"]) if "<" not in filling else tag
-        elif self._random.random() < 0.3:
+        elif style != "plain":
+            tag = self._one_of("div", "div", "section")
+            named = f' class="{self._one_of(*REGION_WORDS[region].split())}"'
+            tag = self._one_of(tag, "p") if "<" not in filling else tag
+        elif self._happens(0.3):
             filling = f"<table><tr><td>{filling}</td></tr></table>"
-        return f'<{tag}{named} {LABEL_ATTRIBUTE}="{label}">{filling}</{tag}>'
+        return f"<{tag}{named} {label}>{filling}</{tag}>"
+
+    def _meaningless_class(self) -> str:
+        return f' class="c{self._random.randrange(100)}"' * self._has_classes
 
     def _words(self, least: int, most: int) -> str:
         return " ".join(["text"] * round(least * (most / least) ** self._random.random()))
 
     def _prose(self, least: int, most: int) -> str:
-        return self._words(least, most) + "." * (self._random.random() < 0.85)
+        return self._words(least, most) + "." * self._happens(0.85)
 
     def _link(self) -> str:
         return f'<a href="/">{self._words(1, 8)}</a>'
+
+    def _one_of[T](self, *options: T) -> T:
+        return self._random.choice(options)
+
+    def _happens(self, chance: float) -> bool:
+        return self._random.random() < chance

@@ -39,6 +39,23 @@ LAYOUTS = [
     <footer><p>{CHATTER}</p></footer></form>""",
     ARTICLE,
 ]
+BODY = ARTICLE.removeprefix("<h1>Title</h1>")
+TEASER = f"<article><h3><a href=/n>Other news</a></h3><p>{prose(3, 20)}.</p></article>"
+MISLEADING_LAYOUTS = {
+    "title apart": f"<div><h1>Title</h1><div>{BODY}</div></div>",
+    "wrapped paragraphs": f"""<div><h1>Title</h1><div class=b><p>{FIRST}</div>
+    <div class=b><h2>Next</h2><p>{SECOND}</div><div class=b><p>End.</div></div>""",
+    "loose text in a cell": f"""<table><tr><td><h1>Title</h1>{FIRST}<h2>Next</h2>{SECOND}<br>End.
+    <td>{prose(3, 12)}.</table>""",
+    "no container": f"{ARTICLE}<hr>",
+    "longer comments": f"<div>{ARTICLE}</div><div><h3>5 comments</h3>{f'<p>{CHATTER}' * 5}</div>",
+    "misnamed article": f'<article class="post has-comments tag-social">{ARTICLE}</article>',
+    "misnamed wrapper": f"""<div class=has-sidebar><div>{ARTICLE}</div>
+    <div class=sidebar>{CHATTER}</div></div>""",
+    "form around all": f"<form><div>{ARTICLE}</div></form>",
+    "teasers": f"<main><article>{ARTICLE}</article><section>{TEASER * 3}</section></main>",
+    "unnamed sidebar": f"<main><article>{ARTICLE}</article><div><p>{CHATTER}</p></div></main>",
+}
 
 
 def pages_of(spark, pages):
@@ -59,6 +76,12 @@ def test_the_article_is_found_in_layouts_that_were_not_trained_on(spark, model):
     assert extracted(spark, model, LAYOUTS) == [MAIN_TEXT] * len(LAYOUTS)
 
 
+def test_the_article_is_found_where_names_are_missing_or_mislead(spark, model):
+    frame = f"<div>{LINKS}</div>{{}}<div>&copy; Site</div>"
+    found = extracted(spark, model, list(map(frame.format, MISLEADING_LAYOUTS.values())))
+    assert dict(zip(MISLEADING_LAYOUTS, found)) == dict.fromkeys(MISLEADING_LAYOUTS, MAIN_TEXT)
+
+
 def test_accuracy_on_held_out_labelled_pages(spark, model):
     pages = starter_pages(200, seed=99)
     labelled = [
