@@ -103,10 +103,9 @@ def start_batches(
     output: str,
     progress: str,
     available_now: bool,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply(change, rows)`` per batch. A batch that is replayed gets the same name again."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(
+    writer = stream.writeStream.foreachBatch(
         lambda rows, batch_id: apply(f"{BATCH_PREFIX}{batch_id}", rows)
     )
     return start(stream.sparkSession, writer, output, progress, available_now)
@@ -118,7 +117,6 @@ def start_stateful_append(
     table: StoredTable,
     progress: str,
     available_now: bool,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Append ``finish(rows)`` to a table exactly once for each batch of a stateful stream."""
 
@@ -129,4 +127,4 @@ def start_stateful_append(
         else:
             table.commit(change, finish(rows))
 
-    return start_batches(state_changes, append, table.path, progress, available_now, mode)
+    return start_batches(state_changes, append, table.path, progress, available_now)
