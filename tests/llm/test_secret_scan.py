@@ -34,7 +34,7 @@ def spans(spark, texts, rules=RULES):
 
 def scan_fully(text, rules):
     found = [
-        (rule.kind, *match.span(rule.group))
+        (rule.kind, *match.span(0 if rule.kind == "assign" else rule.group))
         for rule in rules
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_chars
@@ -55,8 +55,8 @@ def test_each_rule_finds_its_example(spark):
 
 def test_positions_lengths_and_ties(spark):
     cases = {
-        f'🙂é token = "{HEX}"': [("assign", 12, 44), ("hex", 12, 44)],
-        "passwd=12345 secret:123456": [("assign", 20, 26)],
+        f'🙂é token = "{HEX}"': [("assign", 3, 44), ("hex", 12, 44)],
+        "passwd=12345 secret:123456": [("assign", 13, 26)],
         "secret=token = abcdefgh": [],
         "to\u212aen=abcdefgh token\t=abcdefgh": [],
         f"AKIA{'X' * 15} {HEX[:23]} {HEX.upper()}": [],
