@@ -11,7 +11,7 @@ decimals, which don't overflow but take three times as long. The result is exact
 values of a size up to 10^15.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +35,17 @@ def moment_sums(columns: Iterable[str]) -> list[Column]:
     return [F.expr(f"sum({term}) as {name}") for name, term in moment_terms(columns).items()]
 
 
-def array_moment_sums(column: str) -> list[str]:
-    """SQL for the same sums over the values of an array column, which has no nulls."""
-    total, small, large = moment_terms([column])
-    _, small_term, large_term = moment_terms(["x"]).values()
-    add_large = f"(so_far, x) -> coalesce({large_term} + coalesce(so_far, 0), so_far)"
+def row_moment_sums(name: str, columns: Sequence[str]) -> list[str]:
+    """SQL for the same sums, named after ``name``, over columns of one row that are never null."""
+    total, small, large = moment_terms([name])
+    _, small_term, large_term = moment_terms(["{0}"]).values()
+    add_large = f"(so_far, x) -> coalesce({large_term.format('x')} + coalesce(so_far, 0), so_far)"
+    large_sum = f"aggregate(array({', '.join(columns)}), cast(null as {WIDE}), {add_large})"
+    any_large = " or ".join(f"abs({column}) >= {LARGE}" for column in columns)
     return [
-        f"aggregate({column}, 0L, (so_far, x) -> so_far + x) as {total}",
-        f"aggregate({column}, 0L, (so_far, x) -> so_far + {small_term}) as {small}",
-        f"aggregate({column}, cast(null as {WIDE}), {add_large}) as {large}",
+        f"{' + '.join(columns)} as {total}",
+        f"{' + '.join(map(small_term.format, columns))} as {small}",
+        f"if({any_large}, {large_sum}, null) as {large}",
     ]
 
 

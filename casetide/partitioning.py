@@ -1,7 +1,8 @@
 """Spreading the work where Spark's own choice would be misled by file sizes or by a hot group."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ BROADCAST_BYTES = 16 * 2**20
 # Spark holds a row in a slot of this size for each column and one for its nulls, plus its texts.
 SLOT_BYTES = 8
 LANES = 4_096
+FOLD_ROWS = 250_000
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -21,6 +23,32 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def fold_blocks(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, str]) -> DataFrame:
+    """Merge equal keys in blocks of each task's rows, by ``sum``, ``min`` or ``max`` per column.
+
+    This thins out a hot key before a shuffle, as Spark's partial aggregate does. Unlike that, it
+    holds one block at a time, and may come before any stateful step of a stream.
+    """
+    chosen = rows.select(*keys, *merges)
+    names, block_rows = chosen.columns, FOLD_ROWS
+
+    def folded(block: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(block).group_by(keys, use_threads=False)
+        return groups.aggregate(list(merges.items())).rename_columns(names).to_batches()
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= block_rows:
+                yield from folded(block)
+                block = []
+        if block:
+            yield from folded(block)
+
+    return chosen.mapInArrow(fold, chosen.schema.toNullable())
+
+
 def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Have one side of a join broadcast if its measured size allows that, and else shuffled.
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casetide.definitions import WINDOW_DAYS
 from casetide.functions.dates import DAY_SECONDS, utc_midnight_seconds
+from casetide.streaming.open_days import day_columns
 from casetide.streaming.publishing import STREAM_TIME_SHIFT, closed_windows, first_date_of_window
 from casetide.streaming.runner import start_parquet_append
 
@@ -29,13 +30,11 @@ def timed_window_means(reports: DataFrame) -> DataFrame:
         "report_type",
         "number",
     )
-    days = [f"cases_{age}" for age in range(WINDOW_DAYS)]
-    total = " + ".join(f"coalesce({day}, 0)" for day in days)
-    n_days = " + ".join(f"int({day} is not null)" for day in days)
+    total = " + ".join(day_columns("cases", WINDOW_DAYS))
     return closed_windows(with_marks, measures=["cases"]).select(
         "municipality",
         (utc_midnight_seconds("window_date") * 1_000 - 1).alias("result_time_ms"),
-        F.expr(f"({total}) div ({n_days}) as cases_avg"),
+        F.expr(f"({total}) div n_days as cases_avg"),
     )
 
 

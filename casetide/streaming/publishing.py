@@ -13,12 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casetide.definitions import MEASURES, STATISTICS, WINDOW_DAYS
 from casetide.functions.dates import DAY_SECONDS, date_at, utc_midnight_seconds
-from casetide.functions.measures import measure_sums, sums
-from casetide.functions.moments import array_moment_sums, with_moments
+from casetide.functions.measures import measure_sums
+from casetide.functions.moments import row_moment_sums, with_moments
 from casetide.operators.daily import route_measures
+from casetide.partitioning import fold_blocks
 from casetide.sources.published import VERBATIM_CSV
 from casetide.sources.stored import StoredTable
 from casetide.sources.tables import with_names_filled
+from casetide.streaming.open_days import close_windows, day_columns
 from casetide.streaming.runner import start_parquet_append, start_stateful_append
 
 CLOSED_WINDOW_SCHEMA = (
@@ -51,52 +53,52 @@ def closed_windows(
     lateness_days: int = 0,
     measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
-    """As each window closes, its daily sums per municipality and province.
+    """As each window of a municipality closes, its daily sums in the ``day_columns``.
 
-    ``<measure>_<age>`` is the sum for the date so many days before ``window_date``, and null if
-    that date had no report. A late report still counts in those of its windows that are open, so
-    the sums must be kept per window; as columns they take one state row instead of seven. With the
-    province among the keys, the aggregates are all numbers, which Spark adds up without sorting.
+    ``date`` is the latest of its ``n_days`` reported days, and ``province`` the first of that day's
+    that is known. A late report still counts in those of its windows that are open.
     """
-    age = F.expr(f"(unix_seconds(window.end) - unix_seconds(day_start)) div {DAY_SECONDS} - 1")
-    daily_sums = [
-        F.expr(f"sum({measure}) filter (where age = {each}) as {measure}_{each}")
-        for each in range(days)
-        for measure in measures
-    ]
-    return (
-        with_date_watermark(route_measures(reports), lateness_days)
-        .withColumn("window", F.window("day_start", f"{days} days", "1 day"))
-        .withColumn("age", age)
-        .groupBy("window", "municipality", "province")
-        .agg(F.min("age").alias("latest_age"), *daily_sums)
-        .withColumn("window_date", F.date_add(first_date_of_window(), days - 1))
-        .drop("window")
+
+    def as_date(day: str) -> Column:
+        return F.date_from_unix_date((F.col(day) - STREAM_TIME_SHIFT).cast("int"))
+
+    counts = route_measures(reports.where(F.col("report_date").isNotNull())).withColumns(
+        {
+            "municipality": F.col("municipality").cast("binary"),
+            "province": F.nullif("province", F.lit("")).cast("binary"),
+        }
+    )
+    merges = {"province": "min", **dict.fromkeys(measures, "sum")}
+    daily = fold_blocks(counts, ["municipality", "report_date"], merges)
+    timed = with_date_watermark(daily, lateness_days)
+    # Timeouts need the watermarked column, but pandas can't hold instants as late as stream time.
+    no_instant = F.lit(None).cast("timestamp")
+    numbered = timed.select(
+        "municipality",
+        (F.unix_date("report_date").cast("bigint") + STREAM_TIME_SHIFT).alias("day"),
+        *merges,
+        no_instant.alias("day_start", metadata=timed.schema["day_start"].metadata),
+    )
+    return close_windows(numbered, days, measures).select(
+        F.col("municipality").cast("string"),
+        as_date("window_day").alias("window_date"),
+        "n_days",
+        as_date("day").alias("date"),
+        F.coalesce(F.col("province").cast("string"), F.lit("")).alias("province"),
+        *[column for measure in measures for column in day_columns(measure, days)],
     )
 
 
 def closed_window_statistics(closed: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """From one batch of ``closed_windows`` to the statistics per municipality and window.
-
-    Once a window's provinces are merged, all its days are in one row, and the rest is arithmetic.
-    """
-    by_age = {measure: [f"{measure}_{age}" for age in range(days)] for measure in MEASURES}
-    # Of the latest day's provinces, the first that is known.
-    latest = F.min(F.struct("latest_age", F.col("province") == "", "province")).alias("latest")
-    merged = (
-        closed.repartition("municipality")
-        .groupBy("municipality", "window_date")
-        .agg(latest, *sums([name for columns in by_age.values() for name in columns]))
-    )
-    reported = {measure: F.array_compact(F.array(*columns)) for measure, columns in by_age.items()}
-    summed = merged.withColumns(reported).selectExpr(
+    """From ``closed_windows`` to their statistics. All days of a window are in its one row."""
+    summed = closed.selectExpr(
         "municipality",
         "window_date",
-        "latest.province",
-        "date_sub(window_date, int(latest.latest_age)) as date",
-        "bigint(size(cases)) as n_days",
-        *[f"{measure}[0] as {measure}" for measure in MEASURES],
-        *[total for measure in MEASURES for total in array_moment_sums(measure)],
+        "province",
+        "date",
+        "n_days",
+        *[f"{day_columns(measure, days)[0]} as {measure}" for measure in MEASURES],
+        *[total for name in MEASURES for total in row_moment_sums(name, day_columns(name, days))],
     )
     return with_moments(summed, dict.fromkeys(MEASURES, "n_days"))
 

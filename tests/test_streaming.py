@@ -13,7 +13,7 @@ from casetide.definitions import DELIVERY_SCHEMA, REPORT_SCHEMA
 from casetide.operators.windows import report_statistics
 from casetide.sources.stored import StoredTable
 from casetide.sources.tables import case_reports
-from casetide.streaming import digest, ledger, live_tables, monitors, publishing
+from casetide.streaming import digest, ledger, live_tables, monitors, open_days, publishing
 from casetide.streaming.runner import (
     COUNT_STATE_ROWS,
     REQUIRED_SETTINGS,
@@ -99,6 +99,18 @@ def test_batches_back_to_back_give_the_same_windows_and_leave_only_open_ones(spa
     assert all(spark.conf.get(name, None) is None for name in REQUIRED_SETTINGS)
 
 
+def test_state_rows_do_not_grow_with_municipalities_or_open_windows(spark, site, monkeypatch):
+    monkeypatch.setattr(open_days, "STATE_GROUPS", 4)
+    numbers = {1: 3, 2: -(2**31), 9: 2**20, 10: None, 11: 2**31 - 1, 30: 1}
+    rows = [report(day, number, f"M{at}") for at in range(50) for day, number in numbers.items()]
+    site.deliver(rows * 2)
+    with settings(spark, {COUNT_STATE_ROWS: "true"}):
+        query = site.start(partial(publishing.start_rolling_report, lateness_days=7))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    batch = tuples(report_statistics(reports_of(spark, rows * 2)))
+    assert site.read(publishing.read_rolling_report) == [row for row in batch if row[1] < july(23)]
+
+
 def test_allowed_lateness_keeps_windows_open(site):
     for rows in ([report(1, 1), report(3, 3)], [report(1, 10), report(4, 4)]):
         site.deliver(rows)
