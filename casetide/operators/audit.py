@@ -7,6 +7,7 @@ from casetide.definitions import MEASURES, STATISTICS
 from casetide.functions.measures import sums
 from casetide.operators.corrections import DAY
 from casetide.operators.windows import window_statistics
+from casetide.partitioning import in_bounded_tasks
 
 COUNTS = ["n_published", "n_due"]
 
@@ -18,10 +19,11 @@ def compared_lines(statistics: DataFrame) -> DataFrame:
     """
     published = statistics.groupBy(*DAY, *STATISTICS).agg(F.count("*").alias("n_published"))
     greatest = [F.max(measure).alias(measure) for measure in MEASURES]
-    days = published.repartition("municipality").groupBy(*DAY).agg(*greatest)
+    days = in_bounded_tasks(published, ["municipality"], always=True).groupBy(*DAY).agg(*greatest)
     due = window_statistics(days).withColumns({"report_date": F.col("date"), "n_due": F.lit(1)})
     both = published.unionByName(due, allowMissingColumns=True)
-    return both.groupBy(*DAY, *STATISTICS).agg(*sums(COUNTS)).fillna(0, COUNTS)
+    lines = in_bounded_tasks(both, [*DAY, *STATISTICS], always=True)
+    return lines.groupBy(*DAY, *STATISTICS).agg(*sums(COUNTS)).fillna(0, COUNTS)
 
 
 def findings(compared: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ BROADCAST_BYTES = 16 * 2**20
 SLOT_BYTES = 8
 LANES = 4_096
 FOLD_ROWS = 250_000
+# Sorts and windows hold a few hundred megabytes for this many daily rows.
+TASK_ROWS = 500_000
+SHORT_LINE_BYTES = 40
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -23,6 +26,34 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the files behind ``rows`` hold: by Parquet's footers, or by a text's size."""
+    sources, total = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for source in map(sources.apply, range(sources.size())):
+        if source.nodeName() == "LogicalRelation":
+            files = source.relation()
+            if files.toString() == "parquet":
+                total += rows.sparkSession._jsparkSession.baseRelationToDataFrame(files).count()
+            elif files.toString() in ("csv", "text"):
+                total += files.sizeInBytes() // SHORT_LINE_BYTES
+    return total
+
+
+def in_bounded_tasks(
+    rows: DataFrame, keys: Sequence[str], n_rows: int | None = None, always: bool = False
+) -> DataFrame:
+    """Partition by ``keys`` into a task per ``TASK_ROWS`` of ``n_rows``, or of ``scanned_rows``.
+
+    Spark sizes tasks by compressed shuffle bytes, a twentieth or less of what sorts and windows
+    hold of such rows. Input that needs no more tasks than there are cores is left as it is, or
+    with ``always`` partitioned into as many as Spark chooses.
+    """
+    n_tasks = -(-(scanned_rows(rows) if n_rows is None else n_rows) // TASK_ROWS)
+    if n_tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(n_tasks, *keys)
+    return rows.repartition(*keys) if always else rows
+
+
 def fold_blocks(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, str]) -> DataFrame:
     """Merge equal keys in blocks of each task's rows, by ``sum``, ``min`` or ``max`` per column.
 
@@ -55,11 +86,15 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     Spark would go by the size of the files, which for sorted Parquet can be a hundredth of the size
     in memory. Measuring reads the side, whose columns must be flat, one more time.
     """
+    return side.hint("broadcast" if is_small(side, max_bytes) else "merge")
+
+
+def is_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether rows of flat columns take no more than ``max_bytes`` in memory."""
     texts = [name for name, kind in side.dtypes if kind == "string"]
     slots = F.lit(SLOT_BYTES * (1 + len(side.columns)))
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), slots)
-    size = side.agg(F.sum(row_bytes)).first()[0] or 0
-    return side.hint("broadcast" if size <= max_bytes else "merge")
+    return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
 def with_group_totals(
