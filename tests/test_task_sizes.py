@@ -5,9 +5,11 @@ import re
 import pytest
 
 from casetide import partitioning
+from casetide.jobs.stores import StatisticsStore
 from casetide.operators import audit
 from casetide.operators.daily import daily_counts
 from casetide.operators.windows import window_statistics
+from casetide.sources import stored
 from casetide.sources.tables import case_reports, write_table
 from tests.odd_tables import write_tables
 from tests.rows import plan_of, report, tuples
@@ -43,3 +45,16 @@ def test_audited_lines_are_compared_in_bounded_tasks(reports, tmp_path, n_tasks)
     compared = audit.compared_lines(write_table(lines, f"{tmp_path}/lines"))
     assert last_shuffle(compared) >= n_tasks
     assert tuples(audit.audited_days(compared), "consistent") == [(True,)] * len(REPORTS)
+
+
+def test_a_large_upsert_is_computed_and_compared_in_bounded_tasks(
+    spark, reports, tmp_path, n_tasks, monkeypatch
+):
+    monkeypatch.setattr(stored, "is_small", lambda side: False)
+    store = StatisticsStore(spark, f"{tmp_path}/store")
+    store.upsert("start", reports)
+    assert last_shuffle(store.days.around("start")[0]) >= n_tasks
+    store.upsert("again", reports.where("municipality = 'M1'"))
+    outcomes = store.windows.read_with_outcome("again")
+    assert last_shuffle(outcomes) >= n_tasks
+    assert tuples(outcomes, "outcome") == [("kept",)] * 9 * 66 + [("updated",)] * 66
