@@ -18,6 +18,7 @@ from casetide.definitions import MEASURES, WINDOW_DAYS
 from casetide.functions.dates import DAY_SECONDS, event_seconds, event_time, utc_midnight_seconds
 from casetide.functions.moments import middle, moment_terms, with_moments
 from casetide.operators.daily import daily_cases, daily_counts_with_province
+from casetide.partitioning import in_bounded_tasks
 
 
 def by_date(*keys: str) -> WindowSpec:
@@ -73,7 +74,7 @@ def with_window_sums(
 
     It is the running sum less that of ``days`` rows before, so longer windows cost no more.
     """
-    windows = window_rows(with_running_sums(daily, keys, terms), keys, days)
+    windows = window_rows(with_running_sums(in_bounded_tasks(daily, keys), keys, terms), keys, days)
     return windows.withColumns({name: gained(name, keys, days) for name in terms})
 
 

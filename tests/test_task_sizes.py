@@ -12,7 +12,7 @@ from casetide.operators.windows import window_statistics
 from casetide.sources import stored
 from casetide.sources.tables import case_reports, write_table
 from tests.odd_tables import write_tables
-from tests.rows import plan_of, report, tuples
+from tests.rows import july, plan_of, report, tuples
 
 REPORTS = [report(day, day * at, f"M{at}") for at in range(10) for day in range(1, 61)]
 
@@ -58,3 +58,10 @@ def test_a_large_upsert_is_computed_and_compared_in_bounded_tasks(
     outcomes = store.windows.read_with_outcome("again")
     assert last_shuffle(outcomes) >= n_tasks
     assert tuples(outcomes, "outcome") == [("kept",)] * 9 * 66 + [("updated",)] * 66
+
+
+def test_a_backfill_makes_its_windows_in_bounded_tasks(spark, reports, tmp_path, n_tasks):
+    store, written = StatisticsStore(spark, f"{tmp_path}/store"), []
+    store.windows.replace_range = lambda change, rows, first, last: written.append(rows)
+    store.backfill("backfill", reports, july(1), july(60))
+    assert last_shuffle(written[0]) >= n_tasks
