@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from casetide.cli import main
 from casetide.definitions import DELIVERY_SCHEMA, REPORT_SCHEMA
 from casetide.operators.windows import report_statistics
+from casetide.sources.feed import read_feed_stream
 from casetide.sources.stored import StoredTable
 from casetide.sources.tables import case_reports
 from casetide.streaming import digest, ledger, live_tables, monitors, open_days, publishing
@@ -111,6 +112,16 @@ def test_state_rows_do_not_grow_with_municipalities_or_open_windows(spark, site,
     assert site.read(publishing.read_rolling_report) == [row for row in batch if row[1] < july(23)]
 
 
+def test_silent_municipalities_of_a_csv_feed_are_published_and_forgotten(spark, site):
+    lines = [f"{july(1)},M{at},P,Totaal,5," for at in range(20)] + [f"{july(30)},A,P,Totaal,1,"]
+    (site.inbox / "feed.csv").write_text("\n".join([HEADER, *lines]))
+    feed = read_feed_stream(spark, str(site.inbox))
+    with settings(spark, {COUNT_STATE_ROWS: "true"}):
+        query = site.start(publishing.start_rolling_report, feed)
+    assert published(site) == [(july(day), 1, 5) for day in range(1, 8) for _ in range(20)]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
 def test_allowed_lateness_keeps_windows_open(site):
     for rows in ([report(1, 1), report(3, 3)], [report(1, 10), report(4, 4)]):
         site.deliver(rows)
