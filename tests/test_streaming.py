@@ -187,6 +187,16 @@ def test_a_weekly_peak_is_published_once_its_last_window_closes_even_after_a_gap
     ]
 
 
+def test_the_digest_keeps_no_state_row_per_window(spark, site, monkeypatch):
+    monkeypatch.setattr(open_days, "STATE_GROUPS", 2)
+    site.deliver([report(day, day, f"M{at}") for at in range(20) for day in (4, 5)])
+    with settings(spark, {COUNT_STATE_ROWS: "true"}):
+        query = site.start(digest.start_window_means)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    means = spark.read.parquet(f"{site.output}/windows").dropna()
+    assert tuples(means, "cases_avg") == [(4,)] * 20
+
+
 @pytest.mark.parametrize("job", ["stream-latest-status", "stream-weekly-province-totals"])
 def test_folders_that_do_not_belong_together_are_refused(site, job):
     site.deliver([report(1, 5)])
