@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.jobs.stores import WINDOW_KEY, dates_within_reach
+from casetide.jobs.stores import WINDOW_KEY, dates_within_reach, days_near
 from casetide.operators import corrections
 from casetide.operators.corrections import CELL_SCHEMA, DAY
+from casetide.partitioning import in_bounded_tasks, scanned_rows
 from casetide.sources.stored import KeyedTable, StoredTable
 from casetide.workspace import checkpoint
 
@@ -58,12 +59,15 @@ class RefreshedStatistics:
         revised = self._cells.read_change(change)
         earlier = self._cells.read(dates_within_reach(revised), before=change)
         cases, is_revised = corrections.day_cases(), F.col("is_revised")
-        days = (
-            earlier.join(revised.select("municipality").distinct(), "municipality", "left_semi")
+        versions = (
+            days_near(earlier, revised)
             .withColumn("is_revised", F.lit(False))
             .unionByName(revised.withColumn("is_revised", F.lit(True)))
             .select(*DAY, is_revised, cases.alias("cases"))
-            .repartition("municipality")
+        )
+        n_rows = scanned_rows(earlier) + scanned_rows(revised)
+        days = (
+            in_bounded_tasks(versions, ["municipality"], n_rows, always=True)
             .groupBy(*DAY)
             .agg(
                 F.max(F.when(~is_revised, F.col("cases"))).alias("old"),

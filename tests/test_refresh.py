@@ -6,6 +6,7 @@ import pytest
 
 from casetide.cli import main
 from casetide.jobs.refresh import RefreshedStatistics
+from casetide.operators import corrections
 from casetide.sources.stored import StoredTable
 from tests.odd_tables import HEADER
 from tests.rows import july, report, reports_of, table, tuples
@@ -59,3 +60,19 @@ def test_a_run_from_the_command_line(spark, tmp_path):
     main(["refresh", *inputs, f"--store={tmp_path}/store", f"--run-date={AUGUST}"])
     log = RefreshedStatistics(spark, f"{tmp_path}/store").log.read()
     assert tuples(log, "run_date", "outcome", "cases") == [(AUGUST, "inserted", 9)] * 7
+
+
+def test_a_late_report_brings_in_no_history_of_other_municipalities(spark, tmp_path, monkeypatch):
+    store = RefreshedStatistics(spark, str(tmp_path))
+    differing_windows, compared = corrections.differing_windows, []
+
+    def recorded(days, *options):
+        compared.extend(tuples(days, "municipality", "report_date"))
+        return differing_windows(days, *options)
+
+    first = reports_of(spark, [report(1, 5, "A"), report(1, 5, "B")])
+    store.refresh(AUGUST, first, corrections_of(spark))
+    monkeypatch.setattr(corrections, "differing_windows", recorded)
+    second = reports_of(spark, [report(2, 1, "A"), report(40, 1, "B")])
+    store.refresh(SEPTEMBER, second, corrections_of(spark))
+    assert compared == [("A", july(1)), ("A", july(2)), ("B", july(40))]
