@@ -9,8 +9,10 @@ from casetide.jobs.stores import StatisticsStore
 from casetide.operators import audit
 from casetide.operators.daily import daily_counts
 from casetide.operators.windows import window_statistics
+from casetide.plans import maintenance
 from casetide.sources import stored
 from casetide.sources.tables import case_reports, write_table
+from tests.compare import assert_matches_sql
 from tests.odd_tables import write_tables
 from tests.rows import july, plan_of, report, tuples
 
@@ -65,3 +67,9 @@ def test_a_backfill_makes_its_windows_in_bounded_tasks(spark, reports, tmp_path,
     store.windows.replace_range = lambda change, rows, first, last: written.append(rows)
     store.backfill("backfill", reports, july(1), july(60))
     assert last_shuffle(written[0]) >= n_tasks
+
+
+def test_past_statistics_are_made_in_bounded_tasks(spark, tables, n_tasks):
+    result = maintenance.statistics_as_known(spark, tables)
+    assert last_shuffle(result) >= n_tasks
+    assert_matches_sql(result, maintenance.STATISTICS_AS_KNOWN_SQL, tables)
