@@ -73,3 +73,15 @@ def test_past_statistics_are_made_in_bounded_tasks(spark, tables, n_tasks):
     result = maintenance.statistics_as_known(spark, tables)
     assert last_shuffle(result) >= n_tasks
     assert_matches_sql(result, maintenance.STATISTICS_AS_KNOWN_SQL, tables)
+
+
+def test_many_upserts_are_merged_in_one_shuffle_as_few_are(spark, tmp_path, monkeypatch):
+    schema = "name string, day date, value int"
+    keyed = stored.KeyedTable(spark, str(tmp_path), schema, ["name", "day"], "day")
+    for value, days in enumerate([(1, 2, 40), (2, 3), (3, 70)]):
+        rows = [(name, july(day), value) for name in ("A", None) for day in days]
+        keyed.commit(f"change-{value}", spark.createDataFrame(rows, schema).coalesce(1))
+    as_few = tuples(keyed.read())
+    monkeypatch.setattr(stored, "is_small", lambda side: False)
+    assert plan_of(keyed.read()).count("Exchange") == 1
+    assert tuples(keyed.read()) == as_few
