@@ -29,7 +29,7 @@ from casetide.operators.daily import daily_cases
 from casetide.operators.geography import border_graph
 from casetide.operators.graph import Adjacency, connected_components
 from casetide.operators.incidence import inhabited
-from casetide.partitioning import with_group_totals
+from casetide.partitioning import in_bounded_tasks, with_group_totals
 from casetide.workspace import checkpoint
 
 ZONE = ["centre_code", "crossings"]
@@ -55,9 +55,10 @@ def space_time_cluster_scan(
     n_zones = 2 * inhabited(register).count()
     n_cylinders = max(1, n_zones * n_dates * (n_dates + 1) / 2)
     min_score = scatter * log(n_cylinders / significance)
-    runs = _best_runs(_zone_days(days, graph), min_score)
-    claims = _claims(_ranked(runs), days, graph)
-    members = _cluster_members(claims, days, scatter * log(max(1, n_dates) / significance))
+    series = _Series(days)
+    runs = _best_runs(_zone_days(days, series, graph), min_score)
+    claims = _claims(_ranked(runs), series, graph)
+    members = _cluster_members(claims, days, graph, scatter * log(max(1, n_dates) / significance))
     clusters = with_group_totals(
         members,
         ["cluster"],
@@ -90,7 +91,10 @@ def space_time_cluster_scan(
 
 
 def expected_cases(reports: DataFrame, register: DataFrame) -> DataFrame:
-    """Per municipality and reported day its cases, at least 0, and its share of the country's."""
+    """Per municipality and reported day its cases, at least 0, and its share of the country's.
+
+    That share, ``expected``, is its ``population`` times the date's ``rate``.
+    """
     days = checkpoint(
         daily_cases(reports, CODE)
         .join(inhabited(register), CODE)
@@ -100,10 +104,36 @@ def expected_cases(reports: DataFrame, register: DataFrame) -> DataFrame:
     rates = days.groupBy("report_date").agg((F.sum("cases") / F.sum("population")).alias("rate"))
     expected = F.col("population") * F.col("rate")
     return days.join(F.broadcast(checkpoint(rates)), "report_date").select(
-        CODE, "report_date", "cases", expected.alias("expected")
+        CODE, "report_date", "cases", expected.alias("expected"), "population", "rate"
     )
 
 
+class _Series:
+    """The days of ``expected_cases`` in one row per municipality.
+
+    Every zone and cylinder needs the days of its members. As arrays of small whole numbers, they
+    take a fraction of the bytes in a shuffle that a row per day with its expected cases does.
+    """
+
+    def __init__(self, days: DataFrame):
+        self.n_days = days.count()
+        self._rates = checkpoint(days.select("report_date", "rate").distinct())
+        self.rows = checkpoint(
+            in_bounded_tasks(days, [CODE], self.n_days, always=True)
+            .groupBy(CODE, "population")
+            .agg(F.sort_array(F.collect_list(F.struct("report_date", "cases"))).alias("days"))
+            .selectExpr(CODE, "population", "days.report_date as dates", "days.cases as counts")
+        )
+
+    def unpacked(self, rows: DataFrame) -> DataFrame:
+        """Rows that hold a series, once for each of its days."""
+        return (
+            rows.select("*", F.posexplode("dates").alias("at", "report_date"))
+            .join(F.broadcast(self._rates), "report_date")
+            .selectExpr("*", "counts[at] as cases", "population * rate as expected")
+        )
+
+
 def _span_and_scatter(days: DataFrame) -> tuple[int, float]:
     """The dates from first to last, and how many times the Poisson variance a typical day has."""
     squared_residual = F.try_divide((F.col("cases") - F.col("expected")) ** 2, "expected")
@@ -121,15 +151,21 @@ def _inhabited_graph(register: DataFrame, borders: DataFrame) -> Adjacency:
     return border_graph(borders)
 
 
-def _zone_days(days: DataFrame, graph: Adjacency) -> DataFrame:
-    """The cases and expected cases of every zone on each date that a member reported."""
+def _zone_days(days: DataFrame, series: _Series, graph: Adjacency) -> DataFrame:
+    """The cases and expected cases of every zone on each date that a member reported.
+
+    The zone around a hub has such a row for each of its lanes.
+    """
     figures = ["report_date", "cases", "expected"]
     alone = days.select(F.col(CODE).alias("centre_code"), F.lit(0).alias("crossings"), *figures)
+    members = graph.step(series.rows.hint("merge"), CODE, stay=True)
+    in_lanes = members.withColumn("lane", graph.lane("neighbour", CODE))
+    by_zone = in_bounded_tasks(in_lanes, ["neighbour", "lane"], series.n_days, always=True)
     return alone.unionByName(
-        graph.step(days, CODE, stay=True)
-        .groupBy(F.col("neighbour").alias("centre_code"), "report_date")
+        series.unpacked(by_zone)
+        .groupBy("neighbour", "lane", "report_date")
         .agg(*sums(["cases", "expected"]))
-        .withColumn("crossings", F.lit(1))
+        .select(F.col("neighbour").alias("centre_code"), F.lit(1).alias("crossings"), *figures)
     )
 
 
@@ -144,6 +180,8 @@ def _best_runs(zone_days: DataFrame, min_score: float) -> DataFrame:
     """Per zone its best run, then the best one that overlaps no earlier choice, and so on."""
 
     def choose(dates: np.ndarray, seen: np.ndarray, due: np.ndarray) -> tuple[np.ndarray, ...]:
+        dates, lanes_from = np.unique(dates, return_index=True)
+        seen, due = np.add.reduceat(seen, lanes_from), np.add.reduceat(due, lanes_from)
         # A first or last day without an excess would only lower a run's score.
         is_high = seen > due
         starts = np.flatnonzero(is_high)[:, None]
@@ -173,7 +211,7 @@ def _ranked(runs: DataFrame) -> DataFrame:
     return checkpoint(in_order.withColumn("rank", F.monotonically_increasing_id()))
 
 
-def _claims(cylinders: DataFrame, days: DataFrame, graph: Adjacency) -> DataFrame:
+def _claims(cylinders: DataFrame, series: _Series, graph: Adjacency) -> DataFrame:
     """Each ``cylinder`` once for every member that adds to its score, with the run's dates.
 
     A zone on the edge of an outbreak is significant too, and would bring in unaffected members.
@@ -188,14 +226,18 @@ def _claims(cylinders: DataFrame, days: DataFrame, graph: Adjacency) -> DataFram
     )
     support = F.col("cases") * F.log("risk") - F.col("expected") * (F.col("risk") - 1)
     return checkpoint(
-        _by_date(members)
-        .join(days, CELL)
+        series.unpacked(graph.join(members, series.rows, CODE, salt="cylinder.rank"))
+        .where(_is_in_run(F.col("report_date")))
         .groupBy("cylinder", CODE, "start_date", "end_date")
         .agg(F.sum(support).alias("support"))
         .where(F.col("support") > 0)
     )
 
 
+def _is_in_run(day: Column) -> Column:
+    return day.between(F.col("start_date"), F.col("end_date"))
+
+
 def _by_date(claims: DataFrame) -> DataFrame:
     ahead = F.explode(F.sequence(F.lit(0), F.datediff("end_date", "start_date")))
     dated = claims.withColumn("ahead", ahead)
@@ -207,16 +249,18 @@ def _score(cases: Column, expected: Column) -> Column:
     return F.when(cases > expected, likelihood_ratio).otherwise(0)
 
 
-def _cluster_members(claims: DataFrame, days: DataFrame, min_gain: float) -> DataFrame:
+def _cluster_members(
+    claims: DataFrame, days: DataFrame, graph: Adjacency, min_gain: float
+) -> DataFrame:
     """Per ``cluster`` and municipality its dates, its figures and its ``strongest`` cylinder.
 
     The cylinders that claim a municipality's date are linked to the strongest of them, not to each
     other, so there are no more links than claims. What a cylinder adds to the stronger ones must
     score ``min_gain`` by itself, or every outbreak would grow a fringe of chance.
     """
-    claimed = _by_date(claims)
     cells = checkpoint(
-        claimed.groupBy(*CELL)
+        _by_date(claims)
+        .groupBy(*CELL)
         .agg(F.min("cylinder").alias("strongest"))
         .withColumn("node", F.col("strongest.rank"))
         .join(days, CELL, "left")
@@ -226,8 +270,10 @@ def _cluster_members(claims: DataFrame, days: DataFrame, min_gain: float) -> Dat
     starts, ends = ["start_date", "strongest.start_date"], ["end_date", "strongest.end_date"]
     shared_dates = F.datediff(F.least(*ends), F.greatest(*starts)) + 1
     longer_run = F.greatest(*map(F.datediff, ends, starts)) + 1
+    won = cells.groupBy(CODE, "node", "strongest").agg(F.collect_list("report_date").alias("dates"))
     links = (
-        claimed.join(cells, CELL)
+        graph.join(claims, won, CODE, salt="cylinder.rank")
+        .where(F.exists("dates", _is_in_run))
         .where(2 * shared_dates >= longer_run)
         .selectExpr("0L as graph", "node", "cylinder.rank as neighbour")
         .where(F.col("node") != F.col("neighbour"))

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.workspace import checkpoint, counted_checkpoint
@@ -42,16 +42,33 @@ class Adjacency:
         edges, keys = self._edges, ["_node"]
         leaving = rows.withColumn("_node", F.col(node))
         if self._lanes:
-            lanes_by_hub = F.map_from_arrays(
-                F.lit(list(self._lanes)).cast("array<bigint>"), F.lit(list(self._lanes.values()))
-            )
-            lanes = F.coalesce(F.try_element_at(lanes_by_hub, "_node"), F.lit(1))
-            edges = edges.withColumn("_lane", F.pmod(F.hash("neighbour"), lanes))
-            leaving = leaving.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            edges = edges.withColumn("_lane", self.lane("_node", "neighbour"))
+            leaving = leaving.withColumn("_lane", self._each_lane("_node"))
             keys = ["_node", "_lane"]
         moved = leaving.join(edges, keys).drop(*keys)
         return moved.unionByName(rows.withColumn("neighbour", F.col(node))) if stay else moved
 
+    def join(self, rows: DataFrame, of_nodes: DataFrame, node: str, salt: str) -> DataFrame:
+        """Join by ``node``, with the many ``rows`` of a hub dealt over its lanes by ``salt``."""
+        dealt = rows.withColumn("_lane", self.lane(node, salt))
+        copied = of_nodes.withColumn("_lane", self._each_lane(node))
+        return dealt.join(copied.hint("merge"), [node, "_lane"]).drop("_lane")
+
+    def lane(self, node: str, salt: str) -> Column:
+        """One of a hub's lanes, chosen by ``salt``. Any other node has only lane 0."""
+        return F.pmod(F.hash(salt), self._n_lanes(node))
+
+    def _each_lane(self, node: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), self._n_lanes(node) - 1))
+
+    def _n_lanes(self, node: str) -> Column:
+        if not self._lanes:
+            return F.lit(1)
+        lanes_by_hub = F.map_from_arrays(
+            F.lit(list(self._lanes)).cast("array<bigint>"), F.lit(list(self._lanes.values()))
+        )
+        return F.coalesce(F.try_element_at(lanes_by_hub, node), F.lit(1))
+
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Label the components of several graphs at once.

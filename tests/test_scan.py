@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from casetide.models.scan import TYPICAL_SQUARED_RESIDUAL, space_time_cluster_scan
+from casetide.operators.graph import Adjacency
 from casetide.plans import geography, sql
 from tests.compare import connect
 from tests.rows import july, report, reports_of, table, tuples
@@ -47,6 +48,23 @@ def test_planted_outbreaks_are_found_with_their_members_and_dates(spark):
     ]
 
 
+def test_series_cross_borders_as_one_row_also_in_the_lanes_of_hubs(spark, monkeypatch):
+    moved = []
+
+    class AllHubs(Adjacency):
+        def __init__(self, borders):
+            super().__init__(borders, min_hub_degree=1)
+
+        def step(self, rows, *args, **options):
+            moved.append(rows.count())
+            return super().step(rows, *args, **options)
+
+    monkeypatch.setattr("casetide.models.scan.border_graph", AllHubs)
+    clusters = scan(spark, lambda code, day: 2.5 if code in (9, 10, 11) and 20 <= day <= 29 else 1)
+    assert tuples(clusters, *CLUSTER) == [(10, july(20), july(29), code) for code in (9, 10, 11)]
+    assert max(moved) == len(CODES)
+
+
 def scan_of_equals(spark, cases):
     """Each cluster's members, where 60 equal municipalities in a row report for 70 days."""
     codes = range(60)
