@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from casetide.definitions import MEASURES, WINDOW_DAYS
 from casetide.functions.measures import is_measure, number
-from casetide.operators.windows import dates_between, window_statistics
-from casetide.partitioning import broadcast_if_small
+from casetide.functions.moments import moment_terms, with_moments
+from casetide.operators.windows import dates_between, gained, window_rows, with_running_sums
+from casetide.partitioning import broadcast_if_small, in_bounded_tasks
 
 DAY = ["municipality", "report_date"]
 VERSION_TYPE = "struct<issued_at: timestamp_ntz, correction_id: bigint>"
@@ -90,10 +91,17 @@ def daily_counts_of(cells: DataFrame) -> DataFrame:
 
 def restated_windows(reports: DataFrame, corrections: DataFrame) -> DataFrame:
     """The windows whose case statistics the corrections add, change or remove, old beside new."""
-    after = [F.nvl2(f"{measure}_fix", f"{measure}_fix.total", measure) for measure in MEASURES]
+    fixes = newest_corrections(corrections).select(
+        *DAY,
+        *[F.col(f"{measure}_fix").isNotNull().alias(f"{measure}_fixed") for measure in MEASURES],
+        *[F.col(f"{measure}_fix.total").alias(f"{measure}_total") for measure in MEASURES],
+    )
+    both = reported_cells(reports).drop(*VERSIONS).unionByName(fixes, allowMissingColumns=True)
+    after = [F.expr(f"if({measure}_fixed, {measure}_total, {measure})") for measure in MEASURES]
     days = (
-        reported_cells(reports)
-        .join(newest_corrections(corrections), DAY, "full")
+        in_bounded_tasks(both, ["municipality"], always=True)
+        .groupBy(*DAY)
+        .agg(*[F.max(column).alias(column) for column in both.drop(*DAY).columns])
         .select(*DAY, day_cases().alias("old"), day_cases(after).alias("new"))
     )
     figures = {"cases": "cases", "avg": "cases_avg", "stddev": "cases_stddev"}
@@ -107,29 +115,47 @@ def differing_windows(
 
     ``figures`` names the statistics to compare, which come as ``old_<name>`` and ``new_<name>``.
     ``outcomes`` has the words for a window that appears, changes and disappears. Only the days
-    within a window's reach of a day that differs are needed, and put into windows.
+    within a window's reach of a day that differs are needed, and put into windows. Both sides
+    share one row per window, and all steps one partitioning by municipality.
     """
-    within_reach = dates_between(1 - WINDOW_DAYS, WINDOW_DAYS - 1, "municipality")
-    sides = (
+    keys, sides = ["municipality"], ("old", "new")
+    within_reach = dates_between(1 - WINDOW_DAYS, WINDOW_DAYS - 1, *keys)
+    so_far = "partition by municipality order by report_date rows unbounded preceding"
+    needed = (
         days.withColumn("differs", ~F.col("old").eqNullSafe(F.col("new")))
         .withColumn("needed", F.max("differs").over(within_reach))
         .where("needed")
-        # Unlike ``unpivot``, this keeps the partitioning by municipality for the steps below.
-        .selectExpr(*DAY, "stack(2, 'old', old, 'new', new) as (side, cases)")
-        .where(F.col("cases").isNotNull())
+        .selectExpr(
+            *DAY,
+            *[f"last({side}, true) over ({so_far}) as {side}_latest" for side in sides],
+            *[f"int({side} is not null) as {side}_days" for side in sides],
+            *[f"coalesce({side}, 0) as {side}" for side in sides],
+        )
+    )
+    counts = {side: f"{side}_days" for side in sides}
+    terms = moment_terms(sides) | {name: name for name in counts.values()}
+    summed = (
+        window_rows(with_running_sums(needed, keys, terms), keys)
+        .withColumns({name: gained(name, keys, WINDOW_DAYS) for name in terms})
+        .withColumns({name: F.nullif(name, F.lit(0)) for name in counts.values()})
     )
+    statistics = {
+        "n_days": "{0}_days",
+        "cases": "nvl2({0}_days, {0}_latest, null)",
+        "cases_avg": "{0}_avg",
+        "cases_stddev": "{0}_stddev",
+    }
     side_by_side = [
-        F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{side}_{figure}")
-        for side in ("old", "new")
+        f"{statistics[column].format(side)} as {side}_{figure}"
+        for side in sides
         for figure, column in figures.items()
     ]
     old, new = ([f"{side}_{figure}" for figure in figures] for side in ("old", "new"))
     appears, changes, disappears = outcomes
     outcome = F.nvl2(old[0], F.nvl2(new[0], F.lit(changes), F.lit(disappears)), F.lit(appears))
     return (
-        window_statistics(sides, ["municipality", "side"], ["cases"])
-        .groupBy("municipality", "window_date")
-        .agg(*side_by_side)
+        with_moments(summed, counts)
+        .selectExpr("municipality", "window_date", *side_by_side)
         .where(F.array(*old) != F.array(*new))
         .select("municipality", "window_date", outcome.alias("outcome"), *old, *new)
     )

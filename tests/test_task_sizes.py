@@ -85,3 +85,8 @@ def test_many_upserts_are_merged_in_one_shuffle_as_few_are(spark, tmp_path, monk
     monkeypatch.setattr(stored, "is_small", lambda side: False)
     assert plan_of(keyed.read()).count("Exchange") == 1
     assert tuples(keyed.read()) == as_few
+
+
+def test_restated_windows_need_no_join_and_have_bounded_tasks(spark, tables, n_tasks):
+    result = maintenance.restated_windows(spark, tables)
+    assert last_shuffle(result) >= n_tasks and "Join" not in plan_of(result)
