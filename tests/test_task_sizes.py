@@ -9,7 +9,7 @@ from casetide.jobs.stores import StatisticsStore
 from casetide.operators import audit
 from casetide.operators.daily import daily_counts
 from casetide.operators.windows import window_statistics
-from casetide.plans import maintenance
+from casetide.plans import maintenance, quality
 from casetide.sources import stored
 from casetide.sources.tables import case_reports, write_table
 from tests.compare import assert_matches_sql
@@ -90,3 +90,14 @@ def test_many_upserts_are_merged_in_one_shuffle_as_few_are(spark, tmp_path, monk
 def test_restated_windows_need_no_join_and_have_bounded_tasks(spark, tables, n_tasks):
     result = maintenance.restated_windows(spark, tables)
     assert last_shuffle(result) >= n_tasks and "Join" not in plan_of(result)
+
+
+def test_copies_are_counted_across_blocks_in_bounded_tasks(spark, tmp_path, n_tasks, monkeypatch):
+    monkeypatch.setattr(partitioning, "FOLD_ROWS", 1)
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 21_000 // n_tasks)
+    copies = [report(1, None, None, received=1 + at % 9) for at in range(21_000)]
+    tables = write_tables(tmp_path, {"case_reports": REPORTS + copies + REPORTS[:3]})
+    result = quality.duplicate_reports(spark, tables)
+    assert last_shuffle(result) >= n_tasks
+    assert "HashAggregate" not in plan_of(result).split("Exchange")[-1]
+    assert_matches_sql(result, quality.DUPLICATE_REPORTS_SQL, tables)
