@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casetide.definitions import MEASURES
 from casetide.functions.dates import week_start
 from casetide.functions.measures import measure_sums, routed, sums
+from casetide.partitioning import in_bounded_tasks
 
 
 def route_measures(reports: DataFrame) -> DataFrame:
@@ -43,9 +44,9 @@ def daily_counts_with_province(reports: DataFrame) -> DataFrame:
     is chosen among the summed rows, in the partitioning that the sliding windows need next.
     """
     province = F.coalesce(F.min(F.nullif("province", F.lit(""))), F.lit(""))
+    by_province = daily_counts(reports, ["municipality", "province"])
     return (
-        daily_counts(reports, ["municipality", "province"])
-        .repartition("municipality")
+        in_bounded_tasks(by_province, ["municipality"], always=True)
         .groupBy("municipality", "report_date")
         .agg(province.alias("province"), *sums(MEASURES))
     )

@@ -8,12 +8,13 @@ from casetide import partitioning
 from casetide.jobs.stores import StatisticsStore
 from casetide.operators import audit
 from casetide.operators.daily import daily_counts
-from casetide.operators.windows import window_statistics
+from casetide.operators.windows import report_statistics, window_statistics
 from casetide.plans import maintenance, quality
 from casetide.sources import stored
+from casetide.sources.feed import read_feed
 from casetide.sources.tables import case_reports, write_table
 from tests.compare import assert_matches_sql
-from tests.odd_tables import write_tables
+from tests.odd_tables import HEADER, write_tables
 from tests.rows import july, plan_of, report, tuples
 
 REPORTS = [report(day, day * at, f"M{at}") for at in range(10) for day in range(1, 61)]
@@ -101,3 +102,15 @@ def test_copies_are_counted_across_blocks_in_bounded_tasks(spark, tmp_path, n_ta
     assert last_shuffle(result) >= n_tasks
     assert "HashAggregate" not in plan_of(result).split("Exchange")[-1]
     assert_matches_sql(result, quality.DUPLICATE_REPORTS_SQL, tables)
+
+
+@pytest.fixture
+def feed(tmp_path):
+    lines = [f"{row[0]},{row[1]},A province with a long name,Totaal,{row[5]}," for row in REPORTS]
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER, *lines]))
+    return f"{tmp_path}/feed.csv"
+
+
+def test_the_statistics_of_a_large_csv_feed_take_two_shuffles(spark, feed, n_tasks):
+    result = report_statistics(read_feed(spark, feed, same_layout=True))
+    assert last_shuffle(result) >= n_tasks and plan_of(result).count("Exchange") == 2
