@@ -9,7 +9,7 @@ from casetide.jobs.stores import StatisticsStore
 from casetide.operators import audit
 from casetide.operators.daily import daily_counts
 from casetide.operators.windows import report_statistics, window_statistics
-from casetide.plans import maintenance, quality
+from casetide.plans import exports, maintenance, quality
 from casetide.sources import stored
 from casetide.sources.feed import read_feed
 from casetide.sources.tables import case_reports, write_table
@@ -114,3 +114,9 @@ def feed(tmp_path):
 def test_the_statistics_of_a_large_csv_feed_take_two_shuffles(spark, feed, n_tasks):
     result = report_statistics(read_feed(spark, feed, same_layout=True))
     assert last_shuffle(result) >= n_tasks and plan_of(result).count("Exchange") == 2
+
+
+def test_the_layout_of_many_reports_is_made_in_bounded_tasks(spark, tables, n_tasks):
+    result = exports.report_layout(spark, tables)
+    assert last_shuffle(result) >= n_tasks and plan_of(result).count("Exchange") == 2
+    assert_matches_sql(result, exports.PUBLISHED_STATISTICS_SQL, tables)
