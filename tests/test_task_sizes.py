@@ -5,12 +5,13 @@ import re
 import pytest
 
 from casetide import partitioning
+from casetide.jobs.report import rolling_report
 from casetide.jobs.stores import StatisticsStore
 from casetide.operators import audit
 from casetide.operators.daily import daily_counts
 from casetide.operators.windows import report_statistics, window_statistics
 from casetide.plans import exports, maintenance, quality
-from casetide.sources import stored
+from casetide.sources import published, stored
 from casetide.sources.feed import read_feed
 from casetide.sources.tables import case_reports, write_table
 from tests.compare import assert_matches_sql
@@ -120,3 +121,15 @@ def test_the_layout_of_many_reports_is_made_in_bounded_tasks(spark, tables, n_ta
     result = exports.report_layout(spark, tables)
     assert last_shuffle(result) >= n_tasks and plan_of(result).count("Exchange") == 2
     assert_matches_sql(result, exports.PUBLISHED_STATISTICS_SQL, tables)
+
+
+def test_the_main_job_writes_from_bounded_tasks(spark, feed, tables, n_tasks, monkeypatch):
+    write_csv = published.write_csv
+
+    def checked_write(rows, path):
+        assert last_shuffle(rows) >= n_tasks
+        write_csv(rows, path)
+
+    monkeypatch.setattr(published, "write_csv", checked_write)
+    result = rolling_report(spark, feed, f"{tables}/out").drop("Province")
+    assert tuples(result) == tuples(exports.report_layout(spark, tables).drop("Province"))
