@@ -13,16 +13,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from casetide.definitions import MEASURES
 from casetide.functions.dates import DAY_SECONDS
+from casetide.streaming.packs import arrived_blocks, in_packs, pack, unpack, with_pack_watermark
 
 # The state rows over which municipalities are dealt. A progress folder is bound to this number.
 STATE_GROUPS = 512
 STATE_SCHEMA = "first_open bigint, days binary"
+# The days of a state row, from which the windows ``first`` until before ``stop`` are to be cut.
+CLOSING_SCHEMA = "days binary, first bigint, stop bigint"
+DAY_MS = DAY_SECONDS * 1_000
 
 
 def day_columns(measure: str, days: int) -> list[str]:
@@ -30,11 +34,21 @@ def day_columns(measure: str, days: int) -> list[str]:
     return [f"{measure}_{place}" for place in range(days)]
 
 
-def close_windows(daily: DataFrame, days: int, measures: Sequence[str] = MEASURES) -> DataFrame:
+def state_group() -> Column:
+    """The state row that holds a municipality."""
+    return F.pmod(F.xxhash64("municipality"), F.lit(STATE_GROUPS))
+
+
+def close_windows(
+    daily: DataFrame,
+    days: int,
+    measures: Sequence[str] = MEASURES,
+    lateness_days: int = 0,
+) -> DataFrame:
     """Each window, with its ``day_columns``, in the batch in which the watermark has passed it.
 
     ``daily`` has ``municipality``, ``day``, ``province`` and the measures, in any number of rows
-    per day.
+    per day. The watermark is ``lateness_days`` behind the greatest day of all earlier batches.
     """
     schema = pa.schema(
         {"municipality": pa.binary(), "day": pa.int64(), "province": pa.binary()}
@@ -43,7 +57,14 @@ def close_windows(daily: DataFrame, days: int, measures: Sequence[str] = MEASURE
     merges = [("province", "min"), *[(measure, "sum") for measure in measures]]
     columns = {measure: day_columns(measure, days) for measure in measures}
 
-    def windows(held: pa.Table, first: int, stop: int) -> pd.DataFrame:
+    def summed(rows: pa.Table, *within: str) -> pa.Table:
+        groups = rows.group_by([*within, "municipality", "day"], use_threads=False)
+        return groups.aggregate(merges).rename_columns([*within, *schema.names])
+
+    def block_sums(block: pa.Table) -> pa.Table:
+        return summed(block, "group")
+
+    def windows(held: pa.Table, first: int, stop: int) -> pa.Table:
         names = held["municipality"].combine_chunks().dictionary_encode("encode")
         # On this line, the days of one municipality are in order and far from all others.
         line = (names.indices.to_numpy().astype(np.int64) << 32) + held["day"].to_numpy()
@@ -56,8 +77,8 @@ def close_windows(daily: DataFrame, days: int, measures: Sequence[str] = MEASURE
         latest, age = np.nonzero((ahead < gaps) & (first <= ends) & (ends < stop))
         n_days = latest + 1 - line.searchsorted(line[latest] + age - days, "right")
         closed = {
-            "municipality": held["municipality"].to_numpy()[latest],
-            "province": held["province"].to_numpy()[latest],
+            "municipality": held["municipality"].take(latest),
+            "province": held["province"].take(latest),
             "window_day": day[latest] + age,
             "day": day[latest],
             "n_days": n_days,
@@ -65,12 +86,17 @@ def close_windows(daily: DataFrame, days: int, measures: Sequence[str] = MEASURE
         for measure in measures:
             values = held[measure].to_numpy().take(latest - ahead[:, None], mode="clip")
             closed |= zip(columns[measure], values * (ahead[:, None] < n_days))
-        return pd.DataFrame(closed)
+        return pa.table(closed)
+
+    def cut(closings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in closings:
+            for packed, first, stop in zip(*batch.columns):
+                yield from windows(unpack(packed.as_py()), first.as_py(), stop.as_py()).to_batches()
 
     def advance(
         _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        first_open = state.getCurrentWatermarkMs() // (DAY_SECONDS * 1_000)
+        first_open = state.getCurrentWatermarkMs() // DAY_MS
 
         def still_needed(rows: pa.Table) -> pa.Table:
             return rows.filter(pc.greater(rows["day"], first_open - days))
@@ -78,31 +104,26 @@ def close_windows(daily: DataFrame, days: int, measures: Sequence[str] = MEASURE
         held = schema.empty_table()
         if state.exists:
             was_open, packed = state.get
-            held = pa.ipc.open_stream(packed).read_all()
+            held = unpack(packed)
             if was_open < first_open:
-                yield windows(held, was_open, first_open)
+                yield pd.DataFrame({"days": [packed], "first": [was_open], "stop": [first_open]})
                 held = still_needed(held)
-        for arrived in arrivals:
-            added = pa.table([arrived[name].to_numpy() for name in schema.names], schema=schema)
-            both = pa.concat_tables([held, still_needed(added)])
-            merged = both.group_by(["municipality", "day"], use_threads=False).aggregate(merges)
-            held = merged.rename_columns(schema.names)
+        for added in arrived_blocks(arrivals):
+            held = summed(pa.concat_tables([held, still_needed(added)], promote_options="default"))
         if held.num_rows:
-            sink = pa.BufferOutputStream()
-            options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-            with pa.ipc.new_stream(sink, schema, options=options) as writer:
-                writer.write_table(held)
-            state.update((first_open, sink.getvalue().to_pybytes()))
+            state.update((first_open, pack(held)))
             state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 1)
         elif state.exists:
             state.remove()
 
     numbers = ["window_day", "day", "n_days", *[name for each in columns.values() for name in each]]
     result = "municipality binary, province binary, " + ", ".join(f"{x} bigint" for x in numbers)
+    packs = in_packs(daily.select(state_group().alias("group"), *schema.names), block_sums, "day")
     return (
-        daily.withColumn("group", F.pmod(F.xxhash64("municipality"), F.lit(STATE_GROUPS)))
+        with_pack_watermark(packs, DAY_MS, f"{lateness_days} days")
         .groupBy("group")
         .applyInPandasWithState(
-            advance, result, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+            advance, CLOSING_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
         )
+        .mapInArrow(cut, result)
     )

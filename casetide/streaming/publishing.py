@@ -16,7 +16,6 @@ from casetide.functions.dates import DAY_SECONDS, date_at, utc_midnight_seconds
 from casetide.functions.measures import measure_sums
 from casetide.functions.moments import row_moment_sums, with_moments
 from casetide.operators.daily import route_measures
-from casetide.partitioning import fold_blocks
 from casetide.sources.published import VERBATIM_CSV
 from casetide.sources.stored import StoredTable
 from casetide.sources.tables import with_names_filled
@@ -66,20 +65,10 @@ def closed_windows(
         {
             "municipality": F.col("municipality").cast("binary"),
             "province": F.nullif("province", F.lit("")).cast("binary"),
+            "day": F.unix_date("report_date").cast("bigint") + STREAM_TIME_SHIFT,
         }
     )
-    merges = {"province": "min", **dict.fromkeys(measures, "sum")}
-    daily = fold_blocks(counts, ["municipality", "report_date"], merges)
-    timed = with_date_watermark(daily, lateness_days)
-    # Timeouts need the watermarked column, but pandas can't hold instants as late as stream time.
-    no_instant = F.lit(None).cast("timestamp")
-    numbered = timed.select(
-        "municipality",
-        (F.unix_date("report_date").cast("bigint") + STREAM_TIME_SHIFT).alias("day"),
-        *merges,
-        no_instant.alias("day_start", metadata=timed.schema["day_start"].metadata),
-    )
-    return close_windows(numbered, days, measures).select(
+    return close_windows(counts, days, measures, lateness_days).select(
         F.col("municipality").cast("string"),
         as_date("window_day").alias("window_date"),
         "n_days",

@@ -122,6 +122,23 @@ def test_silent_municipalities_of_a_csv_feed_are_published_and_forgotten(spark,
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def rows_through(query, step):
+    """The rows that left a step of a stream's plan in its last batch."""
+    node = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while node.nodeName() != step:
+        node = node.children().head()
+    name = "shuffleRecordsWritten" if step == "Exchange" else "numOutputRows"
+    return node.metrics().apply(name).value()
+
+
+def test_windows_are_cut_after_the_stateful_step(site, monkeypatch):
+    monkeypatch.setattr(open_days, "STATE_GROUPS", 2)
+    site.deliver([report(day, 5, f"M{at}") for at in range(20) for day in (1, 30)])
+    query = site.start(publishing.start_rolling_report)
+    assert published(site) == [(july(day), 1, 5) for day in range(1, 8) for _ in range(20)]
+    assert rows_through(query, "FlatMapGroupsInPandasWithState") == 2
+
+
 def test_allowed_lateness_keeps_windows_open(site):
     for rows in ([report(1, 1), report(3, 3)], [report(1, 10), report(4, 4)]):
         site.deliver(rows)
