@@ -5,16 +5,28 @@ second sees each batch whole and once. Rows without a municipality tell it how f
 closed, so that a week is also published when no later window has any report.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from casetide.definitions import WINDOW_DAYS
-from casetide.functions.dates import DAY_SECONDS, utc_midnight_seconds
-from casetide.streaming.open_days import day_columns
-from casetide.streaming.publishing import STREAM_TIME_SHIFT, closed_windows, first_date_of_window
+from casetide.functions.dates import utc_midnight_seconds
+from casetide.streaming import packs
+from casetide.streaming.open_days import DAY_MS, day_columns, state_group
+from casetide.streaming.publishing import STREAM_TIME_SHIFT, closed_windows
 from casetide.streaming.runner import start_parquet_append
 
+WEEK_MS = 7 * DAY_MS
+# A week of stream time, as it is held while it is open.
+WEEK_SCHEMA = (
+    "municipality binary, week bigint, n_windows bigint, peak_avg bigint, peak_time_ms bigint"
+)
 TIMED_MEAN_SCHEMA = "municipality string, result_time_ms bigint, cases_avg bigint"
 PEAK_SCHEMA = (
     "municipality string, week_start date, n_windows bigint, peak_avg bigint, peak_time_ms bigint"
@@ -23,15 +35,9 @@ PEAK_SCHEMA = (
 
 def timed_window_means(reports: DataFrame) -> DataFrame:
     """As each window closes, its mean cases, timed a millisecond before its date starts in UTC."""
-    # The window of the day before the front is the last one closed, so a mark is put in that.
-    with_marks = reports.selectExpr(
-        "stack(2, municipality, report_date, null, report_date - 1) as (municipality, report_date)",
-        "'' as province",
-        "report_type",
-        "number",
-    )
+    no_provinces = reports.withColumn("province", F.lit(""))
     total = " + ".join(day_columns("cases", WINDOW_DAYS))
-    return closed_windows(with_marks, measures=["cases"]).select(
+    return closed_windows(no_provinces, measures=["cases"], mark_front=True).select(
         "municipality",
         (utc_midnight_seconds("window_date") * 1_000 - 1).alias("result_time_ms"),
         F.expr(f"({total}) div n_days as cases_avg"),
@@ -39,26 +45,67 @@ def timed_window_means(reports: DataFrame) -> DataFrame:
 
 
 def weekly_peaks(means: DataFrame) -> DataFrame:
-    """As each UTC week closes, a municipality's greatest mean in it and its earliest time."""
+    """As each UTC week closes, a municipality's greatest mean in it and its earliest time.
+
+    The open weeks of many municipalities share one state row.
+    """
+
+    def peaks(rows: pa.Table, *within: str) -> pa.Table:
+        keys = [*within, "municipality", "week"]
+        merges = {"n_windows": "sum", "peak_avg": "first", "peak_time_ms": "first"}
+        best_first = rows.sort_by([("peak_avg", "descending"), ("peak_time_ms", "ascending")])
+        groups = best_first.group_by(keys, use_threads=False)
+        return groups.aggregate(list(merges.items())).rename_columns([*keys, *merges])
+
+    def advance(
+        _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        first_open = state.getCurrentWatermarkMs() // WEEK_MS
+
+        def still_open(rows: pa.Table) -> pa.Table:
+            is_open = pc.greater_equal(rows["week"], first_open)
+            return rows.filter(pc.and_(is_open, rows["municipality"].is_valid()))
+
+        held = []
+        if state.exists:
+            weeks = packs.unpack(state.get[0])
+            if closed := packs.small_packs(weeks.filter(pc.less(weeks["week"], first_open))):
+                yield pd.DataFrame({"pack": closed})
+            held = [still_open(weeks)]
+        for added in packs.arrived_blocks(arrivals):
+            held = [peaks(pa.concat_tables([*held, still_open(added)]))]
+        if held and held[0].num_rows:
+            state.update((packs.pack(held[0]),))
+            state.setTimeoutTimestamp((first_open + 1) * WEEK_MS - 1)
+        elif state.exists:
+            state.remove()
+
     is_mark = F.col("municipality").isNull()
     # A mark says that its millisecond is over.
-    clock = F.col("result_time_ms") + is_mark.cast("int") + STREAM_TIME_SHIFT * DAY_SECONDS * 1_000
-    peak = F.max(F.struct("cases_avg", (-F.col("result_time_ms")).alias("earliness")))
-    return (
-        means.withColumn("clock", F.timestamp_millis(clock))
-        .withWatermark("clock", "0 seconds")
-        .groupBy(F.window("clock", "7 days"), "municipality")
-        .agg(F.count("municipality").alias("n_windows"), peak.alias("peak"))
-        # A filter on the municipality itself would be pushed below the watermark.
-        .where(F.col("n_windows") > 0)
-        .select(
-            "municipality",
-            first_date_of_window().alias("week_start"),
-            "n_windows",
-            F.col("peak.cases_avg").alias("peak_avg"),
-            (-F.col("peak.earliness")).alias("peak_time_ms"),
+    clock = F.col("result_time_ms") + is_mark.cast("int") + STREAM_TIME_SHIFT * DAY_MS
+    single = means.select(
+        state_group().alias("group"),
+        F.col("municipality").cast("binary"),
+        clock.alias("clock"),
+        F.lit(1).alias("n_windows"),
+        F.col("cases_avg").alias("peak_avg"),
+        F.col("result_time_ms").alias("peak_time_ms"),
+    ).withColumn("week", F.expr(f"clock div {WEEK_MS}"))
+    packed = packs.in_packs(single, lambda block: peaks(block, "group"), "clock")
+    closing = (
+        packs.with_pack_watermark(packed, 1, "0 seconds")
+        .groupBy("group")
+        .applyInPandasWithState(
+            advance, "pack binary", "weeks binary", "append", GroupStateTimeout.EventTimeTimeout
         )
     )
+    return packs.out_of_packs(closing, WEEK_SCHEMA).selectExpr(
+        "string(municipality) as municipality",
+        f"date_from_unix_date(int(week * 7 - {STREAM_TIME_SHIFT})) as week_start",
+        "n_windows",
+        "peak_avg",
+        "peak_time_ms",
+    )
 
 
 def start_window_means(

@@ -44,11 +44,13 @@ def close_windows(
     days: int,
     measures: Sequence[str] = MEASURES,
     lateness_days: int = 0,
+    mark_front: bool = False,
 ) -> DataFrame:
     """Each window, with its ``day_columns``, in the batch in which the watermark has passed it.
 
     ``daily`` has ``municipality``, ``day``, ``province`` and the measures, in any number of rows
     per day. The watermark is ``lateness_days`` behind the greatest day of all earlier batches.
+    With ``mark_front``, the last window closed always has a row without a municipality.
     """
     schema = pa.schema(
         {"municipality": pa.binary(), "day": pa.int64(), "province": pa.binary()}
@@ -62,7 +64,12 @@ def close_windows(
         return groups.aggregate(merges).rename_columns([*within, *schema.names])
 
     def block_sums(block: pa.Table) -> pa.Table:
-        return summed(block, "group")
+        sums = summed(block, "group")
+        if not mark_front:
+            return sums
+        # The window of the day before the front is the last one closed, so a mark is put in that.
+        mark = dict.fromkeys(["group", *measures], 0) | {"day": pc.max(sums["day"]).as_py() - 1}
+        return pa.concat_tables([sums, pa.Table.from_pylist([mark], sums.schema)])
 
     def windows(held: pa.Table, first: int, stop: int) -> pa.Table:
         names = held["municipality"].combine_chunks().dictionary_encode("encode")

@@ -51,6 +51,7 @@ def closed_windows(
     days: int = WINDOW_DAYS,
     lateness_days: int = 0,
     measures: Sequence[str] = MEASURES,
+    mark_front: bool = False,
 ) -> DataFrame:
     """As each window of a municipality closes, its daily sums in the ``day_columns``.
 
@@ -68,7 +69,7 @@ def closed_windows(
             "day": F.unix_date("report_date").cast("bigint") + STREAM_TIME_SHIFT,
         }
     )
-    return close_windows(counts, days, measures, lateness_days).select(
+    return close_windows(counts, days, measures, lateness_days, mark_front).select(
         F.col("municipality").cast("string"),
         as_date("window_day").alias("window_date"),
         "n_days",

@@ -214,6 +214,18 @@ def test_the_digest_keeps_no_state_row_per_window(spark, site, monkeypatch):
     assert tuples(means, "cases_avg") == [(4,)] * 20
 
 
+def test_the_digest_keeps_no_state_row_per_week(spark, site, monkeypatch):
+    monkeypatch.setattr(open_days, "STATE_GROUPS", 2)
+    site.deliver([report(day, at, f"M{at}") for at in range(20) for day in (8, 16)])
+    site.start(digest.start_window_means)
+    with settings(spark, {COUNT_STATE_ROWS: "true"}):
+        query = digest.start_weekly_peaks(spark, site.output, site.progress, available_now=True)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    peaks = site.read(digest.read_weekly_peaks, "week_start", "n_windows", "peak_avg")
+    assert peaks == [(july(6), 6, at) for at in range(20)]
+
+
 @pytest.mark.parametrize("job", ["stream-latest-status", "stream-weekly-province-totals"])
 def test_folders_that_do_not_belong_together_are_refused(site, job):
     site.deliver([report(1, 5)])
