@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from casetide.definitions import CODE, CODE_HEADER, FEED_HEADERS, REPORT_SCHEMA
 from casetide.functions.cells import (
+    BYTE_ORDER_MARK,
     FIRST_FAULT,
     TYPED_CELLS,
     header_cells,
@@ -18,7 +19,7 @@ from casetide.functions.cells import (
     unquote,
 )
 from casetide.functions.dates import utc_clock
-from casetide.partitioning import broadcast_if_small
+from casetide.partitioning import TASK_ROWS, broadcast_if_small, scanned_rows
 from casetide.workspace import checkpoint
 
 # Every file's header is compared with the expected one, and every line must have as many cells as
@@ -34,6 +35,12 @@ STRICT_CSV = {
 GLOB_CHARACTER = re.compile(r"[*?{}\[\]\\]")
 # A record of a file in which line breaks inside quotes don't end one.
 RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++|")++'
+MULTILINE_RECORDS = f"regexp_extract_all(value, r'{RECORD_PATTERN}', 0)"
+ORIGIN = ["_metadata.file_path as file", "_metadata.file_modification_time as _modified"]
+BOUND_HEADERS = [*FEED_HEADERS.values(), CODE_HEADER]
+# A file up to this size is read as one row, in which its lines find their header without a join.
+WHOLE_FILE_BYTES = 2**20
+TASKS_PER_CORE = 3
 
 
 def read_feed(
@@ -103,9 +110,17 @@ def _require(rows: DataFrame, condition: Column, message: Column) -> DataFrame:
 def _feed_cells(spark: SparkSession, path: str, multiline: bool, same_layout: bool) -> DataFrame:
     """The text cells under their headers, and when their file was ``_modified``."""
     if not same_layout:
-        headers = _file_headers(spark, path)
+        texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        is_large = F.col("_metadata.file_size") > min(WHOLE_FILE_BYTES, split_bytes)
+        small, large = _whole_files(texts.where(~is_large)), texts.where(is_large)
+        headers = small.select("file", "header_line", "n_headers", "header")
+        if any_large := large.rdd.getNumPartitions() > 0:
+            lines = _records(spark.read.text(path, recursiveFileLookup=True).where(is_large))
+            large_headers = _file_headers(lines)
+            headers = headers.unionByName(large_headers)
         one_layout, faulty = headers.agg(
-            F.min("header") == F.max("header"), F.min(F.expr("if(n_headers = 1, null, file)"))
+            F.min("header") == F.max("header"), F.min(F.expr("if(n_headers != 1, file, null)"))
         ).first()
         if faulty:
             # Read on its own, the file tells which columns it lacks.
@@ -113,27 +128,33 @@ def _feed_cells(spark: SparkSession, path: str, multiline: bool, same_layout: bo
             read_feed(spark, alone, same_layout=True)
             raise ValueError(f"{faulty} repeats its header")
         if not one_layout:
-            return _cells_by_own_header(_records(spark, path, multiline), checkpoint(headers))
+            records = _records_with_layout(small, multiline)
+            if any_large:
+                layouts = broadcast_if_small(_layouts(checkpoint(large_headers), "file"))
+                of_large = _records(large, multiline) if multiline else lines
+                records = records.unionByName(of_large.join(layouts, "file").drop("file"))
+            return _cells_by_own_header(records)
     cells = spark.read.options(**STRICT_CSV, multiLine=multiline).csv(path)
     return cells.withColumn("_modified", F.col("_metadata.file_modification_time"))
 
 
-def _records(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Each ``line`` that is not blank, with its ``file``."""
-    texts = spark.read.text(path, wholetext=multiline, recursiveFileLookup=True)
-    line = f"explode(regexp_extract_all(value, r'{RECORD_PATTERN}', 0))" if multiline else "value"
-    origin = ["_metadata.file_path as file", "_metadata.file_modification_time as _modified"]
-    return texts.selectExpr(*origin, f"{line} as line").where("trim(line) != ''")
+def _records(texts: DataFrame, multiline: bool = False) -> DataFrame:
+    """Each ``line`` that is not blank, with its ``file``. ``multiline`` takes whole texts."""
+    line = f"explode({MULTILINE_RECORDS})" if multiline else "value"
+    return texts.selectExpr(*ORIGIN, f"{line} as line").where("trim(line) != ''")
 
 
-def _file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Per ``file``, how many lines name all feed columns, and that line as text and as cells."""
+def _is_header(line: str) -> str:
+    """Whether a line names all feed columns."""
     names = ", ".join(map(repr, FEED_HEADERS.values()))
-    is_header = f"""contains(line, '{FEED_HEADERS["number_cumulative"]}')
-        and size(array_except(array({names}), {header_cells("line")})) = 0"""
+    return f"""contains({line}, '{FEED_HEADERS["number_cumulative"]}')
+        and size(array_except(array({names}), {header_cells(line)})) = 0"""
+
+
+def _file_headers(lines: DataFrame) -> DataFrame:
+    """Per ``file``, how many lines name all feed columns, and that line as text and as cells."""
     return (
-        _records(spark, path)
-        .groupBy("file", F.expr(f"if({is_header}, line, null) as header_line"))
+        lines.groupBy("file", F.expr(f"if({_is_header('line')}, line, null) as header_line"))
         .agg(F.count("*").alias("n_lines"))
         .groupBy("file")
         .agg(
@@ -144,17 +165,50 @@ def _file_headers(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _cells_by_own_header(records: DataFrame, headers: DataFrame) -> DataFrame:
+def _whole_files(texts: DataFrame) -> DataFrame:
+    """Each file's text and ``lines`` beside its ``_file_headers``, which are null if it is blank.
+
+    Spark reads a few dozen files per task, however small they are, and lines them up by size. So
+    they are dealt out evenly to fewer tasks before they are cut up.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(TASKS_PER_CORE * cores, scanned_rows(texts) // TASK_ROWS)
+    n_headers = "if(exists(lines, line -> trim(line) != ''), size(header_lines), null)"
+    return (
+        texts.selectExpr(*ORIGIN, f"regexp_replace(value, r'{BYTE_ORDER_MARK}', '') as value")
+        .repartition(n_tasks, "file")
+        .withColumn("lines", F.expr(r"split(replace(value, '\r', '\n'), '\n')"))
+        .withColumn("header_lines", F.expr(f"filter(lines, line -> {_is_header('line')})"))
+        .selectExpr("*", "array_max(header_lines) as header_line", f"{n_headers} as n_headers")
+        .withColumn("header", F.expr(header_cells("header_line")))
+    )
+
+
+def _layouts(headers: DataFrame, *kept: str) -> DataFrame:
+    """Each header's text and ``width``, and under the name of each column its position."""
+    positions = [f"int(array_position(header, '{name}') - 1) as {name}" for name in BOUND_HEADERS]
+    return headers.selectExpr(*kept, "header_line", "size(header) as width", *positions)
+
+
+def _records_with_layout(files: DataFrame, multiline: bool) -> DataFrame:
+    """Of ``_whole_files``, each ``line`` that is not blank, with its file's layout."""
+    records = f"{MULTILINE_RECORDS if multiline else 'lines'} as records"
+    return (
+        _layouts(files, "_modified", records)
+        .withColumn("line", F.explode_outer("records"))
+        .where("trim(line) != ''")
+        .drop("records")
+    )
+
+
+def _cells_by_own_header(records: DataFrame) -> DataFrame:
     """Pick each line's cells by the positions that its file's header gives them."""
-    names = [*FEED_HEADERS.values(), CODE_HEADER]
-    positions = [f"int(array_position(header, '{name}') - 1) as {name}" for name in names]
-    layouts = headers.selectExpr("file", "header_line", "size(header) as width", *positions)
     width_fault = "raise_error('bad cells in feed row: ' || line)"
+    picked = [f"{unquote(f'get(cells, {name})')} as {name}" for name in BOUND_HEADERS]
     return (
-        records.join(broadcast_if_small(layouts), "file")
-        .where("line != header_line")
+        records.where("line is distinct from header_line")
         # From a generator, the cells are split once, and no check is pushed onto a header line.
         .withColumn("cells", F.expr(f"explode(array({split_cells('line')}))"))
         .where(f"if(size(cells) = width, true, {width_fault})")
-        .selectExpr("_modified", *[f"{unquote(f'get(cells, {name})')} as {name}" for name in names])
+        .selectExpr("_modified", *picked)
     )

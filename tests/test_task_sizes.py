@@ -14,6 +14,7 @@ from casetide.plans import exports, maintenance, quality
 from casetide.sources import published, stored
 from casetide.sources.feed import read_feed
 from casetide.sources.tables import case_reports, write_table
+from casetide.streaming.runner import settings
 from tests.compare import assert_matches_sql
 from tests.odd_tables import HEADER, write_tables
 from tests.rows import july, plan_of, report, tuples
@@ -117,6 +118,30 @@ def test_the_statistics_of_a_large_csv_feed_take_two_shuffles(spark, feed, n_tas
     assert last_shuffle(result) >= n_tasks and plan_of(result).count("Exchange") == 2
 
 
+def test_many_small_files_share_tasks_and_need_no_join(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    n_files = 4 * cores
+    texts = [
+        f"\ufeff{HEADER}\r\n\r\n2020-07-01,A,P,Totaal,{{}},",
+        f"X,{HEADER}\rx,2020-07-01,A,P,Totaal,{{}},\n",
+    ]
+    for at in range(n_files):
+        (tmp_path / f"{at}.csv").write_bytes(texts[at % 2].format(at).encode())
+    (tmp_path / "blank.csv").write_text(" \n\n")
+    with settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        result = read_feed(spark, str(tmp_path))
+        assert "Join" not in plan_of(result) and result.rdd.getNumPartitions() <= 3 * cores
+        assert tuples(result, "number") == [(at,) for at in range(n_files)]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_small_and_large_files_are_each_read_once(spark, feed, tmp_path, multiline):
+    (tmp_path / "small.csv").write_text(f"X,{HEADER}\nx,2020-07-01,A,P,Totaal,-1,")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        numbers = tuples(read_feed(spark, str(tmp_path), multiline), "number")
+    assert numbers == sorted([(-1,), *[(row[5],) for row in REPORTS]])
+
+
 def test_the_layout_of_many_reports_is_made_in_bounded_tasks(spark, tables, n_tasks):
     result = exports.report_layout(spark, tables)
     assert last_shuffle(result) >= n_tasks and plan_of(result).count("Exchange") == 2
