@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.definitions import MEASURES, WINDOW_DAYS
-from casetide.functions.measures import is_measure, measure_sums, number, ratio, sums
+from casetide.functions.measures import is_measure, number, ratio, routed, sums
 from casetide.operators.daily import daily_cases
 from casetide.operators.windows import dates_between
+from casetide.partitioning import folded_in_bounded_tasks
 
 LATENESS_CHOICES = (0, 1, 2, 3, 7, 14, 28)
 
@@ -35,9 +36,12 @@ def daily_count_history(reports: DataFrame) -> DataFrame:
     day = ["municipality", "report_date"]
     arrivals = Window.partitionBy(*day).orderBy("valid_from")
     changes_a_total = F.greatest(*[F.col(measure) != 0 for measure in MEASURES])
+    counts = [routed(measure).alias(measure) for measure in MEASURES]
+    single = reports.select(*day, received_date().alias("valid_from"), *counts)
     return (
-        reports.groupBy(*day, received_date().alias("valid_from"))
-        .agg(*measure_sums())
+        folded_in_bounded_tasks(single, dict.fromkeys(MEASURES, "sum"), ["municipality"])
+        .groupBy(*day, "valid_from")
+        .agg(*sums(MEASURES))
         .withColumn("arrival_no", F.row_number().over(arrivals))
         .where((F.col("arrival_no") == 1) | changes_a_total)
         .select(

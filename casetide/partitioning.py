@@ -84,6 +84,22 @@ def fold_blocks(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, str])
     return chosen.mapInArrow(fold, chosen.schema.toNullable())
 
 
+def folded_in_bounded_tasks(
+    rows: DataFrame, merges: Mapping[str, str], by: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
+    """Prepare rows for an aggregate that does ``merges`` and groups by all other columns.
+
+    Spark's partial aggregate holds the keys of a whole split, and its final one those of a task
+    sized by compressed bytes. So large input is folded in blocks, and then partitioned ``by`` some
+    of the keys as ``in_bounded_tasks`` does. Small input is left as it is.
+    """
+    n_rows = scanned_rows(rows) if n_rows is None else n_rows
+    if n_rows <= TASK_ROWS * rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    keys = [column for column in rows.columns if column not in merges]
+    return in_bounded_tasks(fold_blocks(rows, keys, merges), by, n_rows)
+
+
 def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Have one side of a join broadcast if its measured size allows that, and else shuffled.
 

@@ -9,6 +9,7 @@ from casetide.jobs.report import rolling_report
 from casetide.jobs.stores import StatisticsStore
 from casetide.operators import audit
 from casetide.operators.daily import daily_counts
+from casetide.operators.timeliness import daily_count_history
 from casetide.operators.windows import report_statistics, window_statistics
 from casetide.plans import exports, maintenance, quality
 from casetide.sources import published, stored
@@ -78,6 +79,20 @@ def test_past_statistics_are_made_in_bounded_tasks(spark, tables, n_tasks):
     assert_matches_sql(result, maintenance.STATISTICS_AS_KNOWN_SQL, tables)
 
 
+def assert_all_steps_bounded(result, n_tasks):
+    """No aggregate holds a whole split, and every shuffle goes into enough tasks."""
+    plan = plan_of(result)
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\), (\w+)", plan)
+    assert shuffles and all(int(n) >= n_tasks and by == "REPARTITION_BY_NUM" for n, by in shuffles)
+    assert "Aggregate" not in plan.split("Exchange")[-1]
+
+
+def test_the_history_is_summed_and_versioned_in_bounded_tasks(reports, tables, n_tasks):
+    history = daily_count_history(reports)
+    assert_all_steps_bounded(history, n_tasks)
+    assert_matches_sql(history, maintenance.DAILY_COUNT_HISTORY_SQL, tables)
+
+
 def test_many_upserts_are_merged_in_one_shuffle_as_few_are(spark, tmp_path, monkeypatch):
     schema = "name string, day date, value int"
     keyed = stored.KeyedTable(spark, str(tmp_path), schema, ["name", "day"], "day")
