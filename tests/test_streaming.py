@@ -274,6 +274,16 @@ def check_alerts(site):
     ]
 
 
+def test_seen_reports_take_no_state_row_each(spark, site):
+    rows = [report(1, number, f"M{at}") for at in range(50) for number in (None, 0, 2)]
+    with settings(spark, {COUNT_STATE_ROWS: "true"}):
+        for delivery in (rows[::2] * 2, rows):
+            site.deliver(delivery)
+            query = site.start(live_tables.start_deduplicated_daily)
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 8
+    assert site.read(live_tables.read_deduplicated_daily, "n_reports", "cases") == [(3, 2)] * 50
+
+
 def crash_after_each_commit(monkeypatch, run):
     """Stop a job whenever it has written to a table, and restart it until it gets through."""
     commit = StoredTable.commit
