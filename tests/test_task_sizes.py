@@ -15,6 +15,7 @@ from casetide.plans import exports, maintenance, quality
 from casetide.sources import published, stored
 from casetide.sources.feed import read_feed
 from casetide.sources.tables import case_reports, write_table
+from casetide.streaming.live_tables import changed_statuses, status_board
 from casetide.streaming.runner import settings
 from tests.compare import assert_matches_sql
 from tests.odd_tables import HEADER, write_tables
@@ -93,6 +94,16 @@ def test_the_history_is_summed_and_versioned_in_bounded_tasks(reports, tables, n
     assert_matches_sql(history, maintenance.DAILY_COUNT_HISTORY_SQL, tables)
 
 
+def test_a_large_batch_changes_statuses_in_bounded_tasks(spark, reports, tmp_path, n_tasks):
+    board = status_board(spark, f"{tmp_path}/board")
+    board.commit("start", changed_statuses(board.read(), reports))
+    changed = changed_statuses(board.read(), reports.replace("M0", "M1"))
+    assert_all_steps_bounded(changed, n_tasks)
+    assert tuples(changed, "last_date", "cases", "n_days", "cases_avg", "cases_total") == [
+        (july(60), 120 * at, 7, 114 * at, 3_660 * at) for at in range(1, 10)
+    ]
+
+
 def test_many_upserts_are_merged_in_one_shuffle_as_few_are(spark, tmp_path, monkeypatch):
     schema = "name string, day date, value int"
     keyed = stored.KeyedTable(spark, str(tmp_path), schema, ["name", "day"], "day")
