@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casetide.definitions import MEASURES
 from casetide.functions.dates import week_start
 from casetide.functions.measures import measure_sums, routed, sums
-from casetide.partitioning import in_bounded_tasks
+from casetide.partitioning import folded_in_bounded_tasks, in_bounded_tasks, scanned_rows
 
 
 def route_measures(reports: DataFrame) -> DataFrame:
@@ -44,9 +44,12 @@ def daily_counts_with_province(reports: DataFrame) -> DataFrame:
     is chosen among the summed rows, in the partitioning that the sliding windows need next.
     """
     province = F.coalesce(F.min(F.nullif("province", F.lit(""))), F.lit(""))
-    by_province = daily_counts(reports, ["municipality", "province"])
+    keys, n_rows = ["municipality", "province"], scanned_rows(reports)
+    merges = dict.fromkeys(MEASURES, "sum")
+    counts = folded_in_bounded_tasks(route_measures(reports), merges, keys, n_rows)
+    by_province = counts.groupBy(*keys, "report_date").agg(*sums(MEASURES))
     return (
-        in_bounded_tasks(by_province, ["municipality"], always=True)
+        in_bounded_tasks(by_province, ["municipality"], n_rows, always=True)
         .groupBy("municipality", "report_date")
         .agg(province.alias("province"), *sums(MEASURES))
     )

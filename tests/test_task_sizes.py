@@ -174,6 +174,15 @@ def test_the_layout_of_many_reports_is_made_in_bounded_tasks(spark, tables, n_ta
     assert_matches_sql(result, exports.PUBLISHED_STATISTICS_SQL, tables)
 
 
+def test_the_days_behind_the_layout_are_summed_in_bounded_tasks(spark, odd_tables, monkeypatch):
+    n_tasks = spark.sparkContext.defaultParallelism + 2
+    n_reports = case_reports(spark, odd_tables).count()
+    monkeypatch.setattr(partitioning, "TASK_ROWS", n_reports // n_tasks)
+    result = exports.report_layout(spark, odd_tables)
+    assert_all_steps_bounded(result, n_tasks)
+    assert_matches_sql(result, exports.PUBLISHED_STATISTICS_SQL, odd_tables)
+
+
 def test_the_main_job_writes_from_bounded_tasks(spark, feed, tables, n_tasks, monkeypatch):
     write_csv = published.write_csv
 
