@@ -193,3 +193,14 @@ def test_the_main_job_writes_from_bounded_tasks(spark, feed, tables, n_tasks, mo
     monkeypatch.setattr(published, "write_csv", checked_write)
     result = rolling_report(spark, feed, f"{tables}/out").drop("Province")
     assert tuples(result) == tuples(exports.report_layout(spark, tables).drop("Province"))
+
+
+def test_the_main_job_sums_its_days_in_bounded_tasks(spark, feed, tmp_path, n_tasks, monkeypatch):
+    write_csv = published.write_csv
+
+    def checked_write(rows, path):
+        assert_all_steps_bounded(rows, n_tasks)
+        write_csv(rows, path)
+
+    monkeypatch.setattr(published, "write_csv", checked_write)
+    assert rolling_report(spark, feed, f"{tmp_path}/out").count() == 10 * 66
